@@ -56,7 +56,7 @@ def _sites(points: DataFrame) -> DataFrame:
     return materialize(points.groupBy("x", "y").agg(F.count("*").alias("weight")))
 
 
-def neighbor_counts(points: DataFrame, radius: float, crowded: int = CROWDED_CELL) -> DataFrame:
+def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
     """Add ``n_neighbors``, the points within the radius, the point itself among them.
 
     A crowded cell that lies wholly in reach adds its weight in one row. Only where the circle
@@ -69,7 +69,7 @@ def neighbor_counts(points: DataFrame, radius: float, crowded: int = CROWDED_CEL
         boxes = materialize(
             placed.groupBy(CELL)
             .agg(F.count("*").alias("n"), F.sum("weight").alias("inside"), grid.box().alias("box"))
-            .where(F.col("n") > crowded)
+            .where(F.col("n") > CROWDED_CELL)
         )
         is_last = boxes.isEmpty()
         near, others = (

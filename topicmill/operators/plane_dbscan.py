@@ -39,7 +39,7 @@ def _other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _dense_links(dense: DataFrame, side: float, radius: float, small: int) -> DataFrame:
+def _dense_links(dense: DataFrame, side: float, radius: float) -> DataFrame:
     """``(node, other_node)`` for dense cells that hold a pair of points within the radius.
 
     Boxes rule pairs of cells out and corner points rule them in. What stays open is compared
@@ -64,7 +64,7 @@ def _dense_links(dense: DataFrame, side: float, radius: float, small: int) -> Da
             pairs.join(outlines, CELL)
             .join(_other(outlines), OTHER_CELL)
             .where(grid.least_distance(F.col("box"), F.col("other_box")) <= radius)
-            .withColumns({"touch": touch, "is_small": F.greatest("n", "other_n") <= small})
+            .withColumns({"touch": touch, "is_small": F.greatest("n", "other_n") <= SMALL_CELL})
             .select(*nodes, *CELL, *OTHER_CELL, "touch", "is_small")
         )
         links.append(judged.where("touch").select(nodes))
@@ -88,7 +88,7 @@ def _dense_links(dense: DataFrame, side: float, radius: float, small: int) -> Da
 
 
 def graph(
-    points: DataFrame, radius: float, min_points: int, small: int = SMALL_CELL
+    points: DataFrame, radius: float, min_points: int
 ) -> tuple[DataFrame, DataFrame]:
     """The points with their ``node``, and the arcs between nodes that ``density`` works on."""
     side = grid.side_at_least(radius / 3)
@@ -112,13 +112,13 @@ def graph(
         .groupBy("node", "other_node")
         .count()
     )
-    links = _dense_links(members.where("is_dense").select(position), side, radius, small)
+    links = _dense_links(members.where("is_dense").select(position), side, radius)
     arcs = seen.union(links.withColumn("count", F.lit(0))).toDF("src", "dst", "weight")
     return members.drop("is_dense"), arcs
 
 
-def cluster(points: DataFrame, radius: float, min_points: int, small: int = SMALL_CELL) -> DataFrame:
+def cluster(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     """Add ``cluster_id``, -1 for noise, and ``is_core`` to rows of ``(point_id, x, y)``."""
-    members, arcs = graph(points, radius, min_points, small)
+    members, arcs = graph(points, radius, min_points)
     nodes = members.groupBy("node").agg(F.count("*").alias("weight"))
     return lookup(members, density.label(nodes, arcs, min_points), ["node"]).drop("node")

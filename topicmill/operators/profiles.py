@@ -3,7 +3,7 @@
 Functions take ``weights``, the rows of ``tfidf.weights`` with a ``label`` column.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.plans.joins import lookup
@@ -53,10 +53,19 @@ def exemplars(weights: DataFrame, centers: DataFrame, n: int) -> DataFrame:
     return top_per_group(cosines, ["label"], order, n, "exemplar_rank")
 
 
+def _candidate(label: Column, sq_distance: Column) -> Column:
+    ranked = F.struct(
+        F.round(sq_distance, DECIMALS).alias("rank"),
+        label.alias("label"),
+        F.greatest(sq_distance, F.lit(0.0)).alias("sq_distance"),
+    )
+    return F.when(label.isNotNull(), ranked)
+
+
 def nearest_centroid(
     docs: DataFrame, weights: DataFrame, centers: DataFrame, labels: DataFrame
 ) -> DataFrame:
-    """Add the ``label`` of the nearest centre and ``sq_distance`` to each document.
+    """Per ``doc_id``: ``n_known`` weighed occurrences, nearest ``label`` and ``sq_distance``.
 
     ``labels`` lists all centres, also those that are the zero vector. A document meets only the
     centres that share a term with it. Of all others the shortest is nearest, so it alone is tried.
@@ -64,31 +73,27 @@ def nearest_centroid(
     lengths = materialize(
         labels.select("label").join(_sq_lengths(centers), "label", "left").fillna(0, "sq_length")
     )
-
-    def candidate(distance, label):
-        return F.struct(
-            F.round(distance, DECIMALS).alias("rank"),
-            label.alias("label"),
-            F.greatest(distance, F.lit(0.0)).alias("sq_distance"),
-        )
-
     dots = (
         lookup(weights, centers.select("term", "label", "mean_weight"), ["term"])
         .groupBy("doc_id", "label")
         .agg(F.sum(F.col("weight") * F.col("mean_weight")).alias("dot"))
     )
-    distance = 1 + F.col("sq_length") - 2 * F.col("dot")
-    met = (
-        lookup(dots, lengths, ["label"])
+    to_center = _candidate(F.col("label"), 1 + F.col("sq_length") - 2 * F.col("dot"))
+    met = lookup(dots, lengths, ["label"]).select("doc_id", F.lit(0), to_center)
+
+    shortest = lengths.agg(F.min(_candidate(F.col("label"), F.col("sq_length")))).scalar()
+    apart = (F.col("n_known") > 0).cast("double") + F.col("shortest.sq_distance")
+    unmet = (
+        weights.select("doc_id", "tf")
+        .union(docs.select("doc_id", F.lit(0)))
         .groupBy("doc_id")
-        .agg(F.min(candidate(distance, F.col("label"))).alias("met"))
+        .agg(F.sum("tf").alias("n_known"))
+        .withColumn("shortest", shortest)
+        .select("doc_id", "n_known", _candidate(F.col("shortest.label"), apart).alias("best"))
     )
-    shortest = lengths.agg(F.min(candidate(F.col("sq_length"), F.col("label")))).scalar()
-    own_length = F.col("met").isNotNull().cast("double")
-    unmet = candidate(own_length + F.col("shortest.sq_distance"), F.col("shortest.label"))
-    best = F.when(F.col("shortest").isNotNull(), F.least("met", unmet))
     return (
-        docs.join(met, "doc_id", "left")
-        .withColumn("shortest", shortest)
-        .select(*docs.columns, best["label"].alias("label"), best["sq_distance"].alias("sq_distance"))
+        unmet.union(met)
+        .groupBy("doc_id")
+        .agg(F.max("n_known").alias("n_known"), F.min("best").alias("best"))
+        .select("doc_id", "n_known", "best.label", "best.sq_distance")
     )
