@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions import arrays, text
 from topicmill.jobs import inputs
 from topicmill.operators import embeddings, hashing, sketches, tfidf
+from topicmill.operators.embeddings import Training
 from topicmill.operators.hashing import N_BUCKETS
 from topicmill.operators.profiles import DECIMALS
 from topicmill.plans.joins import lookup
@@ -124,33 +125,33 @@ def _saved(embedding: embeddings.Embedding, out_dir: str) -> embeddings.Embeddin
 
 
 def paragraph_vectors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **training
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """Learn a vector for every line, and save word and document vectors as ``model``.
-
-    Further arguments are those of ``embeddings.Training``.
-    """
+    """Learn a vector for every line, and save word and document vectors as ``model``."""
     docs = materialize(inputs.review_words(spark, data_dir))
-    trained = embeddings.paragraph_vectors(docs, embeddings.Training(**training))
+    trained = embeddings.paragraph_vectors(docs, training)
     return _by_line(_saved(trained, output_folder(spark, out_dir, "paragraph_vectors")).docs)
 
 
 def paragraph_vector_inference(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **training
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
     """Train and save a ``model`` on the unlabelled lines, then infer vectors for the others."""
     docs = materialize(inputs.review_words(spark, data_dir))
     labelled = inputs.review_labels(spark, data_dir).select("doc_id")
     seen, unseen = (docs.join(labelled, "doc_id", how) for how in ("left_anti", "left_semi"))
-    trained = embeddings.paragraph_vectors(seen, embeddings.Training(**training))
+    trained = embeddings.paragraph_vectors(seen, training)
     model = _saved(trained, output_folder(spark, out_dir, "paragraph_vector_inference"))
     return _by_line(model.infer(unseen))
 
 
 def word_vector_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **training
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    training: Training = Training(merges=3),
 ) -> DataFrame:
     """Learn and save word vectors, and describe each line by their mean: a cheaper baseline."""
     docs = materialize(inputs.review_words(spark, data_dir))
-    trained = embeddings.word_means(docs, embeddings.Training(**{"merges": 3} | training))
+    trained = embeddings.word_means(docs, training)
     return _by_line(_saved(trained, output_folder(spark, out_dir, "word_vector_means")).docs)
