@@ -91,6 +91,10 @@ def stop_words(tables: Tables, list_name: str) -> set[str]:
     return {strip(line) for _, name, line in tables.rows("stop_lines") if name == list_name}
 
 
+def _content(tokens: list[str], stop: set[str]) -> list[str]:
+    return [token for token in tokens if strip(token) and token not in stop]
+
+
 @cache
 def note_cuts(tables: Tables) -> dict[int, list[str]]:
     bodies = {note[0]: strip(note[4]) for note in tables.rows("travel_notes")}
@@ -100,7 +104,7 @@ def note_cuts(tables: Tables) -> dict[int, list[str]]:
 @cache
 def note_tokens(tables: Tables) -> dict[int, list[str]]:
     stop = stop_words(tables, "general")
-    return {n: [t for t in cut if strip(t) and t not in stop] for n, cut in note_cuts(tables).items()}
+    return {n: _content(cut, stop) for n, cut in note_cuts(tables).items()}
 
 
 def note_lines(tables: Tables) -> dict[int, str]:
@@ -117,7 +121,7 @@ def news_tokens(tables: Tables, lines: dict) -> dict:
     stop, known = stop_words(tables, "news"), lexicon(tables, "base", "inline")
     valid = {n: line for n, line in lines.items() if regex.match(r"[^\t]+\.txt\t", line or "")}
     cuts = {n: known.best_path(strip(line.split("\t", 1)[1])) for n, line in sorted(valid.items())}
-    return {n: [t.replace(" ", "") for t in cut if strip(t) and t not in stop] for n, cut in cuts.items()}
+    return {n: [t.replace(" ", "") for t in _content(cut, stop)] for n, cut in cuts.items()}
 
 
 def review_terms(tables: Tables) -> dict[int, list[str]]:

@@ -49,7 +49,8 @@ def _word_lists() -> dict:
     entries += [("sights", word, None, "ns") for word in TOPICS[0][:4]]
     entries += [("sights", " Blue Bay　", 30, "ns"), ("sights", None, 3, "n")]
     entries += [("food", word, 700, None) for word in TOPICS[1][:3] + TOPICS[0][:1]]
-    entries += [("food", TOPICS[2][0], 0, "n"), ("food", TOPICS[2][1], -4, "n"), ("food", " ", 2, "n")]
+    entries += [("food", TOPICS[2][0], 0, "n"), ("food", TOPICS[2][1], -4, "n")]
+    entries += [("food", " ", 2, "n")]
     entries += [("inline", field, None, None) for field in FIELDS]
     stops = [("general", line) for line in ["的 ", "的", "了\r", "，", "The", "我们　", "", None]]
     stops += [("news", line) for line in ["和", "【", "】\t", "正  文", " "]]
@@ -61,7 +62,8 @@ def _word_lists() -> dict:
 
 def _notes(rng: random.Random) -> list[tuple]:
     bodies = ODD_TEXTS + ["".join(_words(rng, 0, 900))]
-    bodies += ["，".join("".join(_words(rng, n % N_TOPICS, 5)) for _ in range(3)) for n in range(150)]
+    for n in range(150):
+        bodies.append("，".join("".join(_words(rng, n % N_TOPICS, 5)) for _ in range(3)))
     sites = ["big.example"] * 5 + ["small.example", "", None]
     notes = [
         (
@@ -100,7 +102,8 @@ def _news(rng: random.Random) -> dict:
         "s9/only lost.txt": None,
     }
     lines = [f"{n % 4 + 1}{n}.txt\t{_article(rng, n % 4, ' ')}" for n in range(100)]
-    lines += [None, "", "no tab.txt", ".txt\tno name", "1.TXT\tcase", "2.txt\t", "a.txt.txt\tx.txt\t y "]
+    lines += [None, "", "no tab.txt", ".txt\tno name", "1.TXT\tcase", "2.txt\t"]
+    lines += ["a.txt.txt\tx.txt\t y "]
     return {
         "news_files": [
             (path, START - timedelta(days=30 * at), content)
@@ -140,7 +143,8 @@ def _predictions(rng: random.Random) -> list[tuple]:
 def _points(rng: np.random.Generator) -> list[tuple]:
     thread = np.column_stack([np.arange(150) * 0.03 - 2, np.zeros(150)])
     # The middle point borders on both clusters beside it, and must not merge them.
-    bridge = [[20 + side * dx, 9.0] for side in (1, -1) for dx in [0.19] + [0.3] * 9] + [[20.0, 9.0]]
+    bridge = [[20 + side * dx, 9.0] for side in (1, -1) for dx in [0.19] + [0.3] * 9]
+    bridge.append([20.0, 9.0])
     groups = [
         rng.normal([5, -3], 0.25, (150, 2)),
         thread,
@@ -149,7 +153,8 @@ def _points(rng: np.random.Generator) -> list[tuple]:
         np.array(bridge + [[0.0, -0.0], [-0.0, 0.0], [-1e-30, 0.2]]),
     ]
     points = [(vec.tolist(), at % 3) for at, group in enumerate(groups) for vec in group]
-    points += [(vec, 0) for vec in [None, [], [1.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0] * 3]]
+    broken = [None, [], [1.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0] * 3]
+    points += [(vec, 0) for vec in broken]
     ids = 2 * rng.permutation(len(points)) - 9
     return [(int(n), vec, None if n % 11 == 0 else label) for n, (vec, label) in zip(ids, points)]
 

@@ -74,7 +74,7 @@ def test_crowded_cells_are_counted_exactly(spark, hard_points, monkeypatch):
 
 
 def tenth_distances(ids, matrix: np.ndarray) -> list[tuple]:
-    return [(n, np.partition(plain.distances(matrix, point), 9)[9]) for n, point in zip(ids, matrix)]
+    return [(n, np.partition(plain.distances(matrix, at), 9)[9]) for n, at in zip(ids, matrix)]
 
 
 def test_core_distances(spark, tables):

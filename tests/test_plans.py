@@ -52,8 +52,8 @@ def test_tiled_join_equals_a_plain_join(spark):
 
 
 def test_size_check_counts_the_bytes_inside_values(spark):
-    table = spark.range(10).select(F.array(F.struct(F.repeat(F.lit("字"), 1000).alias("s"))).alias("v"))
-    assert 30_000 < joins.measure(table) < 31_000
+    table = spark.range(10).selectExpr("array(struct(repeat('字', 1000) AS s)) AS v")
+    assert 30_000 < joins.measure(table)[1] < 31_000
 
 
 def test_rows_are_numbered_across_partitions(spark):
@@ -81,11 +81,13 @@ def test_counting_terms_needs_no_aggregation(spark, built, job):
 
 
 def test_names_are_classified_without_reading_file_contents(spark, built):
-    assert "ReadSchema: struct<file_path:string>" in plan_of(ingest.label_from_name(spark, built.path))
+    plan = plan_of(ingest.label_from_name(spark, built.path))
+    assert "ReadSchema: struct<file_path:string>" in plan
 
 
 def test_previews_are_cut_before_the_shuffle(spark, built):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(labels.label_preview(spark, built.path)))
+    plan = plan_of(labels.label_preview(spark, built.path))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_log_rising_is_exact_for_small_and_huge_counts(spark):

@@ -3,12 +3,19 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import plain
-from tests.support import assert_rows, records, stored, summary, text_lines
-from topicmill.jobs import density, news, notes, reviews
-from topicmill.operators import kmeans
+from tests.support import assert_rows, records, rows_of, stored, summary, text_lines
+from topicmill.jobs import density, features, inputs, news, notes, reviews
+from topicmill.kernels import gibbs
+from topicmill.kernels.rows import rows_of as kernel_rows
+from topicmill.operators import kmeans, mixture
+
+LONGS = pa.list_(pa.int64())
 
 
 def column(rows: list[dict], name: str) -> list:
@@ -34,7 +41,8 @@ def class_rows(labels: list, tokens: list[list], clusters: list[int]) -> list[tu
         mine = [at for at, other in enumerate(labels) if other == label]
         counts = np.bincount([clusters[at] for at in mine], minlength=10).tolist()
         n_tokens = sum(len(tokens[at]) for at in mine)
-        rows.append((label, len(mine), n_tokens, counts, max(counts), 100 * max(counts) / len(mine)))
+        correct = max(counts)
+        rows.append((label, len(mine), n_tokens, counts, correct, 100 * correct / len(mine)))
     return rows
 
 
@@ -192,7 +200,8 @@ def text_dbscans(docs, radii, min_points: int = 10):
     matrix = plain.tfidf(docs)
     squares = plain.sq_distances(matrix, matrix)
     for radius in radii:
-        yield plain.dbscan([np.flatnonzero(row <= radius**2 + 1e-12) for row in squares], min_points)
+        near = [np.flatnonzero(row <= radius**2 + 1e-12) for row in squares]
+        yield plain.dbscan(near, min_points)
 
 
 def test_review_dbscan(spark, tables):
@@ -277,10 +286,12 @@ def test_mixture_clusters(spark, tables, tmp_path):
 def test_method_comparison(spark, tables, tmp_path):
     docs, labels = plain.review_terms(tables), plain.labels(tables)
     everything = records(reviews.method_comparison(spark, tables.path, str(tmp_path)), "line_no")
-    floors = {"mixture_clusters": 0.5, "paragraph_kmeans": 0.3, "tfidf_dbscan": 0, "tfidf_kmeans": 0.4}
-    for (method, floor), written in zip(floors.items(), stored(tmp_path / "methods", "method_name")):
+    floors = dict(mixture_clusters=0.5, paragraph_kmeans=0.3, tfidf_dbscan=0, tfidf_kmeans=0.4)
+    summaries = stored(tmp_path / "methods", "method_name")
+    for (method, floor), written in zip(floors.items(), summaries, strict=True):
         rows = [row for row in everything if row["method_name"] == f"reviews_{method}"]
-        assert [(r["line_no"], r["topic_label"]) for r in rows] == [(n, labels.get(n)) for n in docs]
+        assert column(rows, "line_no") == list(docs)
+        assert column(rows, "topic_label") == [labels.get(n) for n in docs]
         tagged = [row for row in rows if row["line_no"] in labels]
         expected = plain.indices(column(tagged, "topic_label"), column(tagged, "cluster_id"))
         assert all(row.items() >= written.items() for row in rows)
@@ -289,3 +300,69 @@ def test_method_comparison(spark, tables, tmp_path):
         assert floor <= written["v_measure"] == pytest.approx(expected["v_measure"])
         if method == "tfidf_dbscan":
             assert column(rows, "cluster_id") == next(text_dbscans(docs.values(), [0.005]))[0]
+
+
+def test_mixture_draws_the_same_topics_however_it_is_run(spark, built, request):
+    docs, how = inputs.review_terms(spark, built.path), mixture.Sampling(k=5, sweeps=3)
+    expected = rows_of(mixture.cluster(docs, how))
+    request.getfixturevalue("no_broadcast")
+    assert_rows(mixture.cluster(docs.repartition(3), how), expected)
+
+
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 5), max_size=9), st.integers(0, 2)), min_size=1))
+def test_a_sweep_scores_each_document_against_all_others(labelled):
+    docs, topics = zip(*labelled)
+    text = gibbs.number_repeats(kernel_rows(pa.table({"features": pa.array(docs, LONGS)})))
+    counts = gibbs.term_counts(text, np.arange(len(docs)), np.array(topics), 3).T
+    found = gibbs.log_likelihoods(text, np.array(topics), counts + 0.1, counts.sum(1) + 0.6, 0.1)
+    for (topic, at), score in np.ndenumerate(found):
+        members = [doc for n, doc in enumerate(docs) if n != at and topics[n] == topic]
+        others = Counter(term for doc in members for term in doc)
+        expected = plain.mixture_score(docs[at], 0.9, others, others.total(), 6)
+        assert score == pytest.approx(expected, abs=1e-9)
+
+
+def test_labels_in_several_bands_give_the_same_scores(spark, built, monkeypatch, tmp_path):
+    monkeypatch.setattr("topicmill.plans.products.BAND_LABELS", 3)
+    test_mixture_scores(spark, built)
+    test_saved_model_places_notes(spark, built, tmp_path)
+
+
+def test_news_of_unit_length_with_classes_by_pattern(spark, built):
+    lines = dict(built.rows("news_lines"))
+    result = news.news_hashed_kmeans(spark, built.path, class_pattern="^..?", normalize=True)
+    rows, tokens = records(result, "line_id"), plain.news_tokens(built, lines)
+    matrix = plain.hashed_tfidf(tokens.values())
+    plain.assert_settled(matrix / np.linalg.norm(matrix, axis=1).clip(1e-9)[:, None], rows, 10)
+    stems = [lines[n].split("\t")[0].removesuffix(".txt") for n in tokens]
+    assert column(rows, "class_name") == [stem[:2] for stem in stems]
+
+
+def test_dense_text_export_is_the_whole_matrix(spark, built, tmp_path):
+    docs = plain.review_terms(built).values()
+    features.export_weight_matrix(spark, built.path, str(tmp_path), dense_text=True)
+    assert text_lines(tmp_path / "terms.txt") == list(plain.idf_factors(docs))
+    assert np.loadtxt(text_lines(tmp_path / "matrix.txt")) == pytest.approx(plain.tfidf(docs))
+
+
+def test_digest_describes_the_written_clusters(spark, tables, tmp_path):
+    rows = records(reviews.cluster_digest(spark, tables.path, str(tmp_path)), "cluster_id")
+    assigned = stored(tmp_path / "assignments", "line_no")
+    plain.assert_settled(plain.tfidf(plain.review_terms(tables).values()), assigned, 20)
+    texts, centers = dict(tables.rows("review_texts")), stored(tmp_path / "centers", "term")
+    stop = {word.lower() for word in plain.stop_words(tables, "general")}
+    assert column(rows, "cluster_id") == list(range(20))
+    for cluster, row in enumerate(rows):
+        members = [line for line in assigned if line["cluster_id"] == cluster]
+        cells = [c for c in centers if c["cluster_id"] == cluster and c["term"] not in stop]
+        cells.sort(key=lambda cell: -round(cell["value"], 9))
+        nearest = sorted(
+            (line["sq_distance"], plain.one_line(texts.get(line["line_no"])))
+            for line in members
+            if line["n_terms"]
+        )
+        assert row["n_lines"] == len(members)
+        assert row["mean_sq_distance"] == pytest.approx(np.mean(column(members, "sq_distance")))
+        assert row["keywords"] == column(cells[:10], "term")
+        assert row["excerpts"] == list(dict.fromkeys(text for _, text in nearest if text))[:3]

@@ -36,13 +36,15 @@ def frame(spark, matrix: np.ndarray, clusters=None):
 
 
 def test_refinement_equals_plain_lloyd_steps(spark, tables, tmp_path):
-    assert_rows(vectors.kmeans_refine_centers(spark, tables.path, str(tmp_path)), refined(tables)[1])
+    result = vectors.kmeans_refine_centers(spark, tables.path, str(tmp_path))
+    assert_rows(result, refined(tables)[1])
 
 
 def test_centres_too_large_for_one_broadcast(spark, built):
     spark.conf.set("spark.topicmill.broadcastBytes", "4000")
     try:
-        assert_rows(vectors.kmeans_refine_centers(spark, built.path, max_iter=2), refined(built, 2)[1])
+        result = vectors.kmeans_refine_centers(spark, built.path, max_iter=2)
+        assert_rows(result, refined(built, 2)[1])
     finally:
         spark.conf.unset("spark.topicmill.broadcastBytes")
 
@@ -56,7 +58,8 @@ def test_fit(spark, tables, tmp_path):
     assert_rows([tuple(row.values()) for row in rows], list(zip(ids, own, squares)))
     assert summary(tmp_path)["cost"] == pytest.approx(squares.sum())
     assert squares.sum() <= 1.05 * nearest(matrix, refined(tables)[0])[1].sum()
-    assert len(stored(tmp_path / "broken", "doc_id")) == len(tables.rows("stored_vectors")) - len(ids)
+    n_broken = len(tables.rows("stored_vectors")) - len(ids)
+    assert len(stored(tmp_path / "broken", "doc_id")) == n_broken
 
 
 def test_no_cluster_stays_empty_when_copies_fill_the_seed_sample(spark, monkeypatch):
@@ -77,7 +80,8 @@ def test_elbow(spark, tables, tmp_path):
     saved = stored(tmp_path / "centers", "center_id")
     for at, row in enumerate(rows):
         centers = np.array([center["vec"] for center in saved if center["k"] == row["k"]])
-        assert (len(centers), row["n_docs"], row["is_elbow"]) == (row["k"], len(matrix), at == elbow)
+        assert (len(centers), row["n_docs"]) == (row["k"], len(matrix))
+        assert row["is_elbow"] == (at == elbow)
         assert row["cost"] == pytest.approx(nearest(matrix, centers)[1].sum())
         assert row["total_ss"] == pytest.approx(matrix.var(axis=0).sum() * len(matrix), rel=1e-9)
     assert costs[4] <= 1.15 * nearest(matrix, refined(tables)[0])[1].sum()

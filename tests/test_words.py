@@ -107,6 +107,7 @@ def test_words_held_out_of_the_dictionary_come_out_whole(spark, tmp_path):
         tmp_path,
         travel_notes=[(n, n, None, None, body) for n, body in enumerate(bodies)],
         dict_entries=[(n, "base", term, 100 * freqs[term], "n") for n, term in enumerate(freqs)],
+        stop_lines=[],
     )
     cuts = records(words.segment_unknown_words(spark, made.path), "note_id")
     assert ["".join(row["tokens"]) for row in cuts] == [plain.strip(body) for body in bodies]
@@ -114,6 +115,14 @@ def test_words_held_out_of_the_dictionary_come_out_whole(spark, tmp_path):
     assert {word for row in cuts for word in row["new_words"]} >= set(names)
     assert cuts[len(texts)]["tokens"] == ["去", "Zanzibar", "住", "１２", "天"]
 
+    suggested = rows_of(words.suggest_dictionary_words(spark, made.path, str(tmp_path)))
+    assert {row[0] for row in suggested} >= set(names)
+    for term, _, n_notes, n_occurrences in suggested:
+        uses = [row["tokens"].count(term) for row in cuts]
+        assert (n_notes, n_occurrences) == (np.count_nonzero(uses), sum(uses))
+    recut = notes.notes_token_file(spark, made.path, dictionary_files=[f"{tmp_path}/dictionary"])
+    assert {token for row in rows_of(recut) for token in row[2].split()} >= set(names)
+
 
 def test_unlisted_names_are_tagged_by_their_context(spark, tmp_path):
     rng, frames = random.Random(2), {"nr": "记者{}报道", "ns": "前往{}旅行", "nt": "加入{}工作"}
@@ -123,7 +132,7 @@ def test_unlisted_names_are_tagged_by_their_context(spark, tmp_path):
     entries += [("作  者", None)]
     lines = [
         f"1.txt\t【 作  者 】{han(2000 + 3 * n, 3)} 2024 "
-        + "，".join(frames[tag].format(rng.choice(names[tag])) for tag in rng.sample(list(frames), 3))
+        + "，".join(frames[t].format(rng.choice(names[t])) for t in rng.sample(list(frames), 3))
         for n in range(150)
     ]
     made = Tables.write(

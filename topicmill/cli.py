@@ -7,10 +7,11 @@ needs no code here.
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,13 +68,17 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(parser, kind)
             parser.set_defaults(**dataclasses.asdict(parameter.default))
             continue
+        option = f"--{parameter.name.replace('_', '-')}"
+        if kind is bool:
+            parser.add_argument(option, action="store_true")
+            continue
         origin = typing.get_origin(kind)
         if origin in (Sequence, types.UnionType):
             kind = typing.get_args(kind)[0]
         is_required = parameter.default is parameter.empty
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=kind,
+            option,
+            type=json.loads if origin is Mapping else kind,
             nargs="+" if origin is Sequence else None,
             required=is_required,
             default=None if is_required else parameter.default,

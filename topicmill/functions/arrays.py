@@ -61,6 +61,15 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def unit(values: Column) -> Column:
+    """An array of doubles scaled to Euclidean length 1; zeros stay zeros."""
+
+    def divide(length: Column) -> Column:
+        return F.transform(values, lambda value: F.coalesce(F.try_divide(value, length), value))
+
+    return let(F.sqrt(total(F.transform(values, lambda value: value * value))), divide)
+
+
 def is_vector(vec: Column | str, dims: int) -> Column:
     """Whether an array holds exactly ``dims`` finite values; never null."""
     # NaN sorts above infinity, so the two extremes vouch for every value.

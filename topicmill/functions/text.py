@@ -69,6 +69,6 @@ def top_folder(path: Column | str) -> Column:
     return F.regexp_extract(path, "^([^/]*)/", 1)
 
 
-def class_of(file_name: Column | str) -> Column:
-    """The true class that a file name carries: its first character."""
-    return F.substring(file_name, 1, 1)
+def class_of(file_name: Column | str, pattern: str | None = None) -> Column:
+    """The true class that a file name carries: its first character, or a pattern's first match."""
+    return F.regexp_extract(file_name, pattern, 0) if pattern else F.substring(file_name, 1, 1)

@@ -16,17 +16,22 @@ from topicmill.operators import (
     plane_dbscan,
     scaling,
     silhouette,
+    tfidf,
 )
 from topicmill.operators.density import NOISE, role
 from topicmill.operators.profiles import DECIMALS
-from topicmill.plans.workspace import materialize, output_folder
+from topicmill.plans.workspace import materialize, output_folder, side_by_side
 from topicmill.sources import sinks
 from topicmill.sources.tables import read_table
 
-POINT_RADIUS, VECTOR_RADIUS, MIN_POINTS = 0.2, 0.5, 10
+POINT_RADIUS = 0.2
+VECTOR_RADIUS = 0.5
+MIN_POINTS = 10
 
 
-def radius_pairs_points(spark: SparkSession, data_dir: str, radius: float = POINT_RADIUS) -> DataFrame:
+def radius_pairs_points(
+    spark: SparkSession, data_dir: str, radius: float = POINT_RADIUS
+) -> DataFrame:
     """All pairs of points within the radius: the neighbour graph behind density clustering."""
     return plane.radius_pairs(inputs.plane_points(spark, data_dir), radius)
 
@@ -40,7 +45,9 @@ def dbscan_core_points(
     return counted.select("point_id", "n_neighbors", is_core)
 
 
-def dbscan_k_distance(spark: SparkSession, data_dir: str, min_points: int = MIN_POINTS) -> DataFrame:
+def dbscan_k_distance(
+    spark: SparkSession, data_dir: str, min_points: int = MIN_POINTS
+) -> DataFrame:
     """The least radius at which each point is a core: the curve from which to choose one."""
     reached = plane.core_distances(inputs.plane_points(spark, data_dir), min_points)
     return reached.select("point_id", "core_distance")
@@ -68,23 +75,31 @@ def points_dbscan_quality(
     scaled coordinates, cluster and role, ready for a scatter plot.
     """
     out_dir = output_folder(spark, out_dir, "points_dbscan_quality")
-    stored, is_whole = read_table(spark, data_dir, "plane_points", spread=True), arrays.is_vector("vec", 2)
-    sinks.write_table(stored.where(~is_whole), f"{out_dir}/broken")
-    scaled = inputs.as_points(materialize(scaling.standardize(stored.where(is_whole))))
-    clustered = plane_dbscan.cluster(scaled, radius, min_points).withColumn("point_role", role())
-    points = sinks.write_table(clustered, f"{out_dir}/points").withColumnsRenamed(
-        {"cluster_id": "cluster", "true_class": "label"}
+    stored = read_table(spark, data_dir, "plane_points", spread=True)
+    is_whole = arrays.is_vector("vec", 2)
+    scaled, _ = side_by_side(
+        spark,
+        lambda: materialize(scaling.standardize(stored.where(is_whole))),
+        lambda: sinks.write_table(stored.where(~is_whole), f"{out_dir}/broken"),
     )
-    counts = points.agg(
+    clustered = plane_dbscan.cluster(inputs.as_points(scaled), radius, min_points)
+    points = sinks.write_table(clustered.withColumn("point_role", role()), f"{out_dir}/points")
+    points = points.withColumnsRenamed({"cluster_id": "cluster", "true_class": "label"})
+    counting = points.agg(
         F.count("*").alias("n_points"),
         F.count_distinct(F.nullif("cluster", F.lit(NOISE))).alias("n_clusters"),
         F.count_if("is_core").alias("n_core"),
         F.count_if(F.col("cluster") == NOISE).alias("n_noise"),
     )
-    mean_silhouette = silhouette.estimate_in_plane(points, silhouette_tolerance)
     cells = agreement.contingency(points.where("label is not null"))
-    return agreement.adjusted_indices(cells).select(
-        *(F.lit(n).cast("long").alias(name) for name, n in counts.first().asDict().items()),
+    counts, indices, mean_silhouette = side_by_side(
+        spark,
+        counting.first,
+        lambda: materialize(agreement.adjusted_indices(cells)),
+        lambda: silhouette.estimate_in_plane(points, silhouette_tolerance),
+    )
+    return indices.select(
+        *(F.lit(n).cast("long").alias(name) for name, n in counts.asDict().items()),
         "homogeneity",
         "completeness",
         "v_measure",
@@ -98,15 +113,19 @@ def _vector_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.merge_copies(inputs.stored_vectors(spark, data_dir), "vec")
 
 
-def radius_pairs_vectors(spark: SparkSession, data_dir: str, radius: float = VECTOR_RADIUS) -> DataFrame:
-    """Exactly all pairs of distinct document vectors within the radius, with their copies' counts."""
+def radius_pairs_vectors(
+    spark: SparkSession, data_dir: str, radius: float = VECTOR_RADIUS
+) -> DataFrame:
+    """Exactly all pairs of distinct vectors within the radius, with their numbers of copies."""
     pairs = neighbors.dense_pairs(_vector_points(spark, data_dir), neighbors.Search([radius**2]))
     measured = pairs.withColumn("sq_distance", F.sqrt("sq_distance"))
     return measured.toDF("doc_a", "doc_b", "n_a", "n_b", "distance")
 
 
-def approx_radius_pairs(spark: SparkSession, data_dir: str, radius: float = VECTOR_RADIUS) -> DataFrame:
-    """Nearly all close pairs of document vectors, for corpora where the exact search is too dear."""
+def approx_radius_pairs(
+    spark: SparkSession, data_dir: str, radius: float = VECTOR_RADIUS
+) -> DataFrame:
+    """Nearly all close pairs of document vectors, where the exact search costs too much."""
     pairs = neighbors.approximate_dense_pairs(_vector_points(spark, data_dir), radius)
     return pairs.select("id_a", "id_b", F.sqrt("sq_distance")).toDF("doc_a", "doc_b", "distance")
 
@@ -118,10 +137,12 @@ def dbscan_vectors(
     return dbscan.cluster_vectors(inputs.stored_vectors(spark, data_dir), radius, min_points)
 
 
-def radius_pairs_tfidf(spark: SparkSession, data_dir: str, radius: float = VECTOR_RADIUS) -> DataFrame:
+def radius_pairs_tfidf(
+    spark: SparkSession, data_dir: str, radius: float = VECTOR_RADIUS
+) -> DataFrame:
     """All pairs of distinct texts whose TF-IDF vectors lie within the radius, with their cosine."""
-    docs = materialize(inputs.review_counts(spark, data_dir))
-    points = dbscan.text_points(docs, neighbors.merge_copies(docs, "counts"))
+    docs, factors = tfidf.fit(inputs.review_counts(spark, data_dir))
+    points = dbscan.text_points(neighbors.merge_copies(docs, "counts"), factors)
     # A cosine counts if it reaches the limit at the decimals that scores are compared at.
     pairs = neighbors.sparse_pairs(points, neighbors.Search([radius**2 + 10**-DECIMALS]))
     measured = pairs.withColumn("sq_distance", 1 - F.col("sq_distance") / 2)

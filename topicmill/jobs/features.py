@@ -13,7 +13,7 @@ from topicmill.operators.hashing import N_BUCKETS
 from topicmill.operators.profiles import DECIMALS
 from topicmill.plans.joins import lookup
 from topicmill.plans.ordering import number_rows
-from topicmill.plans.workspace import materialize, output_folder
+from topicmill.plans.workspace import output_folder
 from topicmill.sources.tables import read_table
 
 
@@ -39,8 +39,8 @@ def corpus_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed, length-normalised TF-IDF weight of each term in each line."""
-    docs = materialize(inputs.review_counts(spark, data_dir))
-    return _by_line(tfidf.weights(docs, tfidf.fit(docs))).drop("tf")
+    docs, factors = tfidf.fit(inputs.review_counts(spark, data_dir))
+    return _by_line(tfidf.weights(docs, factors)).drop("tf")
 
 
 def tfidf_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,21 @@ def tfidf_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.toDF("line_no", "n_dims", "term_ids", "weights")
 
 
-def export_weight_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export ``vocabulary`` and ``weights`` for other tools, and describe each line as stored."""
+def export_weight_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dense_text: bool = False
+) -> DataFrame:
+    """Export ``vocabulary`` and ``weights`` for other tools, and describe each line as stored.
+
+    ``dense_text`` also writes the full matrix as text, whose size is lines times terms.
+    """
     out_dir = output_folder(spark, out_dir, "export_weight_matrix")
     terms, vectors = tfidf.export(inputs.review_counts(spark, data_dir), out_dir)
+    if dense_text:
+        tfidf.export_dense(terms, vectors, out_dir)
     ranked = F.zip_with(
-        "values", "features", lambda weight, term: F.struct(-F.round(weight, DECIMALS), term.alias("id"))
+        "values",
+        "features",
+        lambda weight, term_id: F.struct(-F.rint(weight * 10**DECIMALS), term_id.alias("id")),
     )
     described = vectors.select(
         F.col("doc_id").alias("line_no"),
@@ -69,31 +78,33 @@ def export_weight_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def hashed_term_counts(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Each line's term counts folded into buckets, which needs no vocabulary."""
-    counted = hashing.bucket_counts(inputs.review_terms(spark, data_dir), n_buckets)
-    return _by_line(hashing.entries(counted))
+    counts = hashing.bucket_counts(inputs.review_terms(spark, data_dir), n_buckets)
+    return _by_line(hashing.entries(counts))
 
 
 def idf_fit(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
     """The document frequency and its inverse for every bucket."""
-    counted = hashing.bucket_counts(inputs.review_terms(spark, data_dir), n_buckets)
-    return hashing.fit_idf(counted, n_buckets).withColumnRenamed("n_docs", "n_lines")
+    counts = hashing.bucket_counts(inputs.review_terms(spark, data_dir), n_buckets)
+    _, factors = hashing.fit(counts.select("features"), n_buckets)
+    return factors.withColumnRenamed("n_docs", "n_lines")
 
 
 def idf_apply(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
     """The bucket weights of all lines under an IDF fitted on the labelled lines alone."""
     docs = inputs.review_terms(spark, data_dir)
     labelled = docs.join(inputs.review_labels(spark, data_dir), "doc_id", "left_semi")
-    factors = hashing.fit_idf(hashing.bucket_counts(labelled, n_buckets), n_buckets)
+    _, factors = hashing.fit(hashing.bucket_counts(labelled, n_buckets), n_buckets)
     return _by_line(hashing.weights(hashing.bucket_counts(docs, n_buckets), factors))
 
 
-def sentence_hashed_tfidf(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
+def sentence_hashed_tfidf(
+    spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """Spaced documents taken from white-space tokens to hashed TF-IDF, with their language."""
     docs = read_table(spark, data_dir, "documents", spread=True)
     tokens = docs.select("doc_id", "lang", text.whitespace_tokens("text").alias("tokens"))
-    counted = materialize(hashing.bucket_counts(tokens, n_buckets))
-    weights = hashing.weights(counted, hashing.fit_idf(counted, n_buckets))
-    return weights.select("doc_id", "bucket_id", "lang", "tf", "weight")
+    counts, factors = hashing.fit(hashing.bucket_counts(tokens, n_buckets), n_buckets)
+    return hashing.weights(counts, factors).select("doc_id", "bucket_id", "lang", "tf", "weight")
 
 
 def hash_width_profile(
@@ -116,7 +127,8 @@ def context_windows(
     spark: SparkSession, data_dir: str, window: int = 2, min_count: int = 3
 ) -> DataFrame:
     """Each frequent word with its neighbours on either side, as paragraph vectors are trained."""
-    return _by_line(embeddings.context_windows(inputs.review_words(spark, data_dir), window, min_count))
+    docs = inputs.review_words(spark, data_dir)
+    return _by_line(embeddings.context_windows(docs, window, min_count))
 
 
 def _saved(embedding: embeddings.Embedding, out_dir: str) -> embeddings.Embedding:
@@ -128,8 +140,7 @@ def paragraph_vectors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
     """Learn a vector for every line, and save word and document vectors as ``model``."""
-    docs = materialize(inputs.review_words(spark, data_dir))
-    trained = embeddings.paragraph_vectors(docs, training)
+    trained = embeddings.paragraph_vectors(inputs.review_words(spark, data_dir), training)
     return _by_line(_saved(trained, output_folder(spark, out_dir, "paragraph_vectors")).docs)
 
 
@@ -137,7 +148,7 @@ def paragraph_vector_inference(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
     """Train and save a ``model`` on the unlabelled lines, then infer vectors for the others."""
-    docs = materialize(inputs.review_words(spark, data_dir))
+    docs = inputs.review_words(spark, data_dir)
     labelled = inputs.review_labels(spark, data_dir).select("doc_id")
     seen, unseen = (docs.join(labelled, "doc_id", how) for how in ("left_anti", "left_semi"))
     trained = embeddings.paragraph_vectors(seen, training)
@@ -152,6 +163,5 @@ def word_vector_means(
     training: Training = Training(merges=3),
 ) -> DataFrame:
     """Learn and save word vectors, and describe each line by their mean: a cheaper baseline."""
-    docs = materialize(inputs.review_words(spark, data_dir))
-    trained = embeddings.word_means(docs, training)
+    trained = embeddings.word_means(inputs.review_words(spark, data_dir), training)
     return _by_line(_saved(trained, output_folder(spark, out_dir, "word_vector_means")).docs)

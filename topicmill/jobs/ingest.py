@@ -72,15 +72,19 @@ def encoding_audit(
     )
 
 
-def label_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's true class, taken from its name; a class in several sections is ambiguous."""
-    files = read_table(spark, data_dir, "news_files").select(
-        "file_path", text.class_of(text.base_name("file_path")).alias("class_name")
-    )
+def label_from_name(
+    spark: SparkSession, data_dir: str, class_pattern: str | None = None
+) -> DataFrame:
+    """Each file's true class, taken from its name; a class in several sections is ambiguous.
+
+    The class is the name's first character, or what ``class_pattern`` matches in it.
+    """
+    class_name = text.class_of(text.base_name("file_path"), class_pattern).alias("class_name")
+    files = read_table(spark, data_dir, "news_files").select("file_path", class_name)
     sections = files.groupBy("class_name").agg(
         F.count_distinct(text.top_folder("file_path")).alias("n_sections")
     )
-    is_digit = F.col("class_name").between("0", "9").alias("is_digit")
+    is_digit = F.col("class_name").rlike(r"^[0-9]+\z").alias("is_digit")
     return lookup(files, sections, ["class_name"]).select(*files.columns, is_digit, "n_sections")
 
 

@@ -21,7 +21,7 @@ def merged_lexicon(
     dictionaries: Sequence[str] | None = None,
     dictionary_files: Sequence[str] = (),
 ) -> DataFrame:
-    """The lexicon of all or some dictionaries of ``dict_entries``, with any files loaded over it."""
+    """The lexicon of all or some dictionaries of ``dict_entries``, with files loaded over it."""
     entries = read_table(spark, data_dir, "dict_entries")
     if dictionaries is not None:
         entries = entries.where(F.col("dict_name").isin(*dictionaries))
@@ -56,7 +56,8 @@ def news_files(spark: SparkSession, data_dir: str, tree_root: str | None = None)
 
 def notes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each travel note once, as ``doc_id``, ``body`` and the further columns."""
-    rows = read_table(spark, data_dir, "travel_notes", spread=True, distinct=["note_id", "body", *columns])
+    wanted = ["note_id", "body", *columns]
+    rows = read_table(spark, data_dir, "travel_notes", spread=True, distinct=wanted)
     return rows.withColumnRenamed("note_id", "doc_id")
 
 
@@ -72,14 +73,16 @@ def review_counts(spark: SparkSession, data_dir: str, token_file: str | None = N
     return token_lines(spark, data_dir, token_file).select("doc_id", tfidf.count_terms("line"))
 
 
-def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_terms(spark: SparkSession, data_dir: str, token_file: str | None = None) -> DataFrame:
     """``(doc_id, tokens)`` with each token line's terms in order."""
-    return token_lines(spark, data_dir).select("doc_id", text.terms("line").alias("tokens"))
+    rows = token_lines(spark, data_dir, token_file)
+    return rows.select("doc_id", text.terms("line").alias("tokens"))
 
 
 def review_words(spark: SparkSession, data_dir: str, token_file: str | None = None) -> DataFrame:
     """``(doc_id, words)`` with each token line's words in order, case kept."""
-    return token_lines(spark, data_dir, token_file).select("doc_id", text.words("line").alias("words"))
+    rows = token_lines(spark, data_dir, token_file)
+    return rows.select("doc_id", text.words("line").alias("words"))
 
 
 def review_texts(spark: SparkSession, data_dir: str, text_file: str | None = None) -> DataFrame:

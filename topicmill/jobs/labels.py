@@ -5,27 +5,34 @@ from pyspark.sql import functions as F
 
 from topicmill.jobs import inputs
 from topicmill.operators import profiles, reports, tfidf
+from topicmill.plans.joins import lookup
 from topicmill.plans.workspace import materialize, output_folder
 
 NAMES = {"doc_id": "line_no", "label": "topic_label", "n_docs": "n_lines"}
 UNTAGGED = "untagged"
 
 
+def _shown(rows: DataFrame, *columns: str) -> DataFrame:
+    """The columns, under the names that the review tables use."""
+    return rows.select(*columns).withColumnsRenamed(NAMES)
+
+
 def _labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.review_texts(spark, data_dir).join(inputs.review_labels(spark, data_dir), "doc_id")
+    labels = inputs.review_labels(spark, data_dir)
+    return inputs.review_texts(spark, data_dir).join(labels, "doc_id")
 
 
 def _weighed_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The weights of the labelled lines, under factors fitted on all lines, and those lines."""
-    docs = materialize(inputs.review_counts(spark, data_dir))
+    docs, factors = tfidf.fit(inputs.review_counts(spark, data_dir))
     members = docs.join(inputs.review_labels(spark, data_dir), "doc_id")
-    return tfidf.weights(members, tfidf.fit(docs)), members
+    return tfidf.weights(members, factors), members
 
 
 def _report(spark: SparkSession, data_dir: str, out_dir: str, by_label: bool) -> DataFrame:
     texts = _labelled_texts(spark, data_dir)
     written = reports.write_report(texts, "label", f"{out_dir}/report", by_label)
-    return written.select("doc_id", "report_pos", "label", "body").withColumnsRenamed(NAMES)
+    return _shown(written, "doc_id", "report_pos", "label", "body")
 
 
 def label_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,7 +40,9 @@ def label_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _report(spark, data_dir, output_folder(spark, out_dir, "label_report"), False)
 
 
-def label_report_sorted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def label_report_sorted(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write a ``report`` of labels and texts sorted by label, so that each group can be read."""
     return _report(spark, data_dir, output_folder(spark, out_dir, "label_report_sorted"), True)
 
@@ -41,13 +50,13 @@ def label_report_sorted(spark: SparkSession, data_dir: str, out_dir: str | None
 def label_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The first few texts of every group, with the group's size."""
     first = reports.preview(_labelled_texts(spark, data_dir), "label", n)
-    return first.select("label", "preview_pos", "doc_id", "body", "n_docs").withColumnsRenamed(NAMES)
+    return _shown(first, "label", "preview_pos", "doc_id", "body", "n_docs")
 
 
 def label_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each group in TF-IDF space."""
     centers = profiles.centroids(*_weighed_members(spark, data_dir))
-    return centers.drop("n_holding").withColumnsRenamed(NAMES)
+    return _shown(centers, "label", "term", "mean_weight", "n_docs")
 
 
 def label_keywords(
@@ -56,7 +65,7 @@ def label_keywords(
     """The heaviest terms of each group's centre, to help a person name its theme."""
     centers = profiles.centroids(*_weighed_members(spark, data_dir))
     top = profiles.keywords(centers, inputs.stop_terms(spark, data_dir, stop_list), n)
-    return top.select("label", "term_rank", "term", "mean_weight", "n_holding").withColumnsRenamed(NAMES)
+    return _shown(top, "label", "term_rank", "term", "mean_weight", "n_holding")
 
 
 def label_exemplars(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -64,23 +73,23 @@ def label_exemplars(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
     weights, members = _weighed_members(spark, data_dir)
     weights, texts = materialize(weights), inputs.review_texts(spark, data_dir)
     candidates = weights.join(texts.select("doc_id"), "doc_id", "left_semi")
-    return (
-        profiles.exemplars(candidates, profiles.centroids(weights, members), n)
-        .join(texts, "doc_id")
-        .select("label", "exemplar_rank", "doc_id", "cosine", "body")
-        .withColumnsRenamed(NAMES)
-    )
+    nearest = profiles.exemplars(candidates, profiles.centroids(weights, members), n)
+    excerpts = lookup(texts, nearest, ["doc_id"])
+    return _shown(excerpts, "label", "exemplar_rank", "doc_id", "cosine", "body")
 
 
-def topic_corpus_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def topic_corpus_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store one corpus per topic under ``topics``, and one of untagged lines; returns a manifest.
 
     A rerun replaces all folders, so a retagged line never stays behind in its old one.
     """
     path = f"{output_folder(spark, out_dir, 'topic_corpus_export')}/topics"
     texts, labels = inputs.review_texts(spark, data_dir), inputs.review_labels(spark, data_dir)
-    topic = F.coalesce(F.col("label").cast("string"), F.lit(UNTAGGED)).alias("topic")
-    rows = texts.join(labels, "doc_id", "left").select(F.col("doc_id").alias("line_no"), "body", topic)
+    topic = F.coalesce(F.col("label").cast("string"), F.lit(UNTAGGED))
+    tagged = texts.join(labels, "doc_id", "left").withColumn("topic", topic)
+    rows = _shown(tagged, "doc_id", "body", "topic")
     # Rebalancing gives a small topic one file and splits a large one over many tasks.
     writer = rows.hint("rebalance", "topic").write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="topic")

@@ -10,9 +10,9 @@ from topicmill.functions.numbers import percent
 from topicmill.jobs import inputs
 from topicmill.operators import hashing, kmeans, segmentation
 from topicmill.operators.hashing import N_BUCKETS
-from topicmill.plans.joins import lookup, with_totals
+from topicmill.plans.joins import lookup
 from topicmill.plans.stages import Stages
-from topicmill.plans.workspace import materialize, output_folder
+from topicmill.plans.workspace import materialize_with, output_folder, side_by_side
 from topicmill.sources import gbk, lines, sinks
 from topicmill.sources.tables import read_table, table_path
 
@@ -24,42 +24,56 @@ MAX_ITER = 20
 def _article_tokens(
     parsed: DataFrame, data_dir: str, dictionary_files: Sequence[str] = ()
 ) -> DataFrame:
-    """``(doc_id, file_stem, tokens)`` for the valid lines; no token is a stop word or has a space."""
+    """``(doc_id, file_stem, tokens)`` of the valid lines, without stop words and inner spaces."""
     spark = parsed.sparkSession
     cut = segmentation.content_words(
-        parsed.where("is_valid").select(F.col("line_id").alias("doc_id"), "file_stem", "body"),
+        parsed.where("is_valid").selectExpr("line_id AS doc_id", "file_stem", "body"),
         inputs.merged_lexicon(spark, data_dir, NEWS_DICTIONARIES, dictionary_files),
         inputs.stop_list(spark, data_dir, "news"),
     )
-    closed_up = F.transform("tokens", lambda token: F.replace(token, F.lit(" "), F.lit("")))
-    return cut.select("doc_id", "file_stem", closed_up.alias("tokens"))
+    closed_up = "transform(tokens, token -> replace(token, ' ', '')) AS tokens"
+    return cut.selectExpr("doc_id", "file_stem", closed_up)
 
 
 def _count_buckets(docs: DataFrame, n_buckets: int) -> DataFrame:
-    return hashing.bucket_counts(docs.withColumn("n_tokens", F.size("tokens").cast("long")), n_buckets)
+    sized = docs.withColumn("n_tokens", F.size("tokens").cast("long"))
+    return hashing.bucket_counts(sized, n_buckets)
 
 
 def _count_articles(
-    named_lines: DataFrame, data_dir: str, out_dir: str, n_buckets: int, dictionary_files: Sequence[str]
+    named_lines: DataFrame,
+    data_dir: str,
+    out_dir: str,
+    n_buckets: int,
+    class_pattern: str | None,
+    dictionary_files: Sequence[str] = (),
 ) -> DataFrame:
+    """Set ``malformed`` lines aside, and give the others their ``label`` and bucket counts."""
     parsed = lines.parse_named_lines(named_lines.toDF("line_id", "raw_line"))
     malformed = parsed.where("not is_valid").select("line_id", "raw_line")
-    sinks.write_table(malformed, f"{out_dir}/malformed")
-    tokens = _article_tokens(parsed, data_dir, dictionary_files)
-    return _count_buckets(tokens.withColumn("label", text.class_of("file_stem")), n_buckets)
+    tokens, _ = side_by_side(
+        parsed.sparkSession,
+        lambda: _article_tokens(parsed, data_dir, dictionary_files),
+        lambda: sinks.write_table(malformed, f"{out_dir}/malformed"),
+    )
+    labelled = tokens.withColumn("label", text.class_of("file_stem", class_pattern))
+    return _count_buckets(labelled, n_buckets)
 
 
-def _cluster(counted: DataFrame, n_buckets: int, k: int, seed: int) -> DataFrame:
-    """Replace stored bucket counts by ``cluster_id`` and ``sq_distance``."""
-    vectors = hashing.vectors(counted, materialize(hashing.fit_idf(counted, n_buckets)), n_buckets)
-    assigned = kmeans.fit(vectors, k, max_iter=MAX_ITER, seed=seed).assign(vectors)
-    return counted.drop("features", "values").join(assigned, "doc_id")
+def _cluster(counts: DataFrame, n_buckets: int, k: int, seed: int, normalize: bool) -> DataFrame:
+    """Replace bucket counts by ``cluster_id`` and ``sq_distance``."""
+    counts, factors = hashing.fit(counts, n_buckets)
+    vectors = hashing.vectors(counts, factors, n_buckets, normalize)
+    assigned = kmeans.fit(vectors, k, max_iter=MAX_ITER, seed=seed).assign()
+    return counts.drop("features", "values").join(assigned.drop("n_features"), "doc_id")
 
 
 def _class_table(assigned: DataFrame, k: int) -> DataFrame:
-    """Per ``label``: its size and tokens, its documents in each cluster, and its accuracy."""
+    """Per ``label``: its size and tokens, its documents in each cluster, accuracy and cost."""
     cells = assigned.groupBy("label", "cluster_id").agg(
-        F.count("*").alias("n"), F.sum("n_tokens").alias("n_tokens"), F.sum("sq_distance").alias("cost")
+        F.count("*").alias("n"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("sq_distance").alias("cost"),
     )
     classes = cells.groupBy("label").agg(
         F.sum("n").alias("total"),
@@ -73,22 +87,28 @@ def _class_table(assigned: DataFrame, k: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(k - 1)),
         lambda cluster: F.coalesce(F.try_element_at("cluster_counts", cluster), F.lit(0)),
     )
-    return with_totals(
-        materialize(classes.withColumn("cluster_counts", in_order)),
-        [],
-        overall_accuracy_pct=percent(F.sum("correct"), F.sum("total")),
-        cost=F.sum("class_cost"),
-    ).drop("class_cost")
+    return classes.withColumn("cluster_counts", in_order)
 
 
 def _report_accuracy(assigned: DataFrame, k: int, out_dir: str) -> DataFrame:
-    classes = _class_table(assigned, k).withColumnRenamed("label", "class_name")
-    classes = sinks.write_table(classes, f"{out_dir}/accuracy")
-    overall = classes.agg(
-        *(F.sum(name).alias(name) for name in ("total", "correct")),
-        *(F.max(name).alias(name) for name in ("overall_accuracy_pct", "cost")),
+    """Write and return the class table with the overall figures, and write those as ``summary``."""
+    spark = assigned.sparkSession
+    classes, total, correct, overall_pct, cost = materialize_with(
+        _class_table(assigned, k).withColumnRenamed("label", "class_name"),
+        F.sum("total"),
+        F.sum("correct"),
+        percent(F.sum("correct"), F.sum("total")),
+        F.sum("class_cost"),
+    )
+    overall = {"overall_accuracy_pct": overall_pct, "cost": cost}
+    classes = classes.drop("class_cost").withColumns(
+        {name: F.lit(value).cast("double") for name, value in overall.items()}
+    )
+    side_by_side(
+        spark,
+        lambda: sinks.write_table(classes, f"{out_dir}/accuracy"),
+        lambda: sinks.write_summary(spark, out_dir, total=total, correct=correct, **overall),
     )
-    sinks.write_summary(assigned.sparkSession, out_dir, **overall.first().asDict())
     return classes
 
 
@@ -109,23 +129,29 @@ def news_hashed_kmeans(
     k: int = 10,
     seed: int = 1,
     dictionary_files: Sequence[str] = (),
+    class_pattern: str | None = None,
+    normalize: bool = False,
 ) -> DataFrame:
     """Cluster merged news by hashed TF-IDF and k-means, and score it against the file names.
 
     Takes the table ``news_lines``, or text files of named lines at ``lines_path``. Writes
     ``malformed``, ``assignments``, the per-class ``accuracy`` and a ``summary`` with the cost,
     and returns each article with its cluster. Accuracy is the share of a class that lies in its
-    largest cluster.
+    largest cluster. The class is a name's first character, or what ``class_pattern`` matches in
+    it. ``normalize`` scales articles to unit length, so long ones form no clusters of their own.
     """
     out_dir = output_folder(spark, out_dir, "news_hashed_kmeans")
     if lines_path:
         named_lines = lines.read_numbered_lines(spark, lines_path)
     else:
         named_lines = read_table(spark, data_dir, "news_lines", spread=True)
-    counted = materialize(_count_articles(named_lines, data_dir, out_dir, n_buckets, dictionary_files))
-    assigned = sinks.write_table(_cluster(counted, n_buckets, k, seed), f"{out_dir}/assignments")
-    scores = _report_accuracy(assigned, k, out_dir).select(
-        "class_name", F.col("accuracy_pct").alias("class_accuracy_pct"), "overall_accuracy_pct"
+    counts = _count_articles(
+        named_lines, data_dir, out_dir, n_buckets, class_pattern, dictionary_files
+    )
+    assigned = _cluster(counts, n_buckets, k, seed, normalize)
+    assigned = sinks.write_table(assigned, f"{out_dir}/assignments")
+    scores = _report_accuracy(assigned, k, out_dir).selectExpr(
+        "class_name", "accuracy_pct AS class_accuracy_pct", "overall_accuracy_pct"
     )
     articles = assigned.selectExpr(
         "doc_id AS line_id", "label AS class_name", "n_tokens", "cluster_id", "sq_distance"
@@ -141,6 +167,8 @@ def news_files_to_accuracy(
     n_buckets: int = N_BUCKETS,
     k: int = 10,
     seed: int = 1,
+    class_pattern: str | None = None,
+    normalize: bool = False,
 ) -> DataFrame:
     """The whole news flow, from raw GBK files to the accuracy table.
 
@@ -152,18 +180,20 @@ def news_files_to_accuracy(
     stages = Stages(spark, out_dir, [tree_root or table_path(data_dir, "news_files"), *word_lists])
 
     def merge(path: str) -> None:
-        gbk.consolidate(inputs.news_files(spark, data_dir, tree_root), path, f"{out_dir}/unreadable")
+        files = inputs.news_files(spark, data_dir, tree_root)
+        gbk.consolidate(files, path, f"{out_dir}/unreadable")
 
     def count(path: str) -> None:
         named_lines = lines.read_numbered_lines(spark, merged)
-        sinks.write_table(_count_articles(named_lines, data_dir, out_dir, n_buckets, ()), path)
+        articles = _count_articles(named_lines, data_dir, out_dir, n_buckets, class_pattern)
+        sinks.write_table(articles, path)
 
     def cluster(path: str) -> None:
-        sinks.write_table(_cluster(spark.read.parquet(counts), n_buckets, k, seed), path)
+        sinks.write_table(_cluster(spark.read.parquet(counts), n_buckets, k, seed, normalize), path)
 
     merged = stages.run("merged", merge)
-    counts = stages.run("counts", count, n_buckets=n_buckets)
-    assignments = stages.run("assignments", cluster, k=k, seed=seed)
+    counts = stages.run("counts", count, n_buckets=n_buckets, class_pattern=class_pattern)
+    assignments = stages.run("assignments", cluster, k=k, seed=seed, normalize=normalize)
     return _report_accuracy(spark.read.parquet(assignments), k, out_dir)
 
 
@@ -174,6 +204,7 @@ def language_cluster_accuracy(
     n_buckets: int = N_BUCKETS,
     k: int = 10,
     seed: int = 1,
+    normalize: bool = False,
 ) -> DataFrame:
     """Test whether the same clustering recovers the language of long, spaced documents.
 
@@ -183,10 +214,9 @@ def language_cluster_accuracy(
     docs = read_table(spark, data_dir, "documents", spread=True).select(
         "doc_id", F.col("lang").alias("label"), text.terms("text").alias("tokens")
     )
-    counted = materialize(_count_buckets(docs, n_buckets))
-    assigned = sinks.write_table(_cluster(counted, n_buckets, k, seed), f"{out_dir}/assignments")
+    assigned = _cluster(_count_buckets(docs, n_buckets), n_buckets, k, seed, normalize)
     return (
-        _class_table(assigned, k)
+        _class_table(sinks.write_table(assigned, f"{out_dir}/assignments"), k)
         .withColumnsRenamed({"label": "lang", "n_tokens": "n_occurrences"})
-        .drop("overall_accuracy_pct", "cost")
+        .drop("class_cost")
     )

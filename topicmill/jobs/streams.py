@@ -120,7 +120,7 @@ def stream_density_clusters(
     radius: float = POINT_RADIUS,
     min_points: int = MIN_POINTS,
 ) -> DataFrame:
-    """Maintain density clusters as points arrive, letting noise join clusters and clusters merge."""
+    """Maintain density clusters as points arrive: noise may join them, and they may merge."""
     out_dir = output_folder(spark, out_dir, "stream_density_clusters")
     points = inputs.as_points(stream_table(spark, data_dir, "plane_points", batch_files))
     clustered = DensityClusters(spark, out_dir, radius, min_points).follow(points)

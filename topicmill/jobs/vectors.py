@@ -46,7 +46,7 @@ def kmeans_fit(
     out_dir = output_folder(spark, out_dir, "kmeans_fit")
     stored = read_table(spark, data_dir, "stored_vectors")
     sinks.write_table(stored.where(~arrays.is_vector("vec", VECTOR_DIMS)), f"{out_dir}/broken")
-    vectors = materialize(inputs.stored_vectors(spark, data_dir))
+    vectors = inputs.stored_vectors(spark, data_dir)
     return cluster_dense(vectors, VECTOR_DIMS, out_dir, k, n_starts, seed)
 
 
@@ -58,7 +58,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's within-cluster sum of squares, per centre and in total."""
     unused = inputs.saved_centers(spark, data_dir).select("center_id", F.lit(0.0), F.lit(0))
-    costs = materialize(
+    costs = (
         _assigned(spark, data_dir)
         .select("center_id", "sq_distance", F.lit(1).alias("n"))
         .union(unused)
@@ -91,7 +91,7 @@ def kmeans_elbow_sweep(
     All fits share their passes over the data. Their ``centers`` are saved by k.
     """
     out_dir, ks = output_folder(spark, out_dir, "kmeans_elbow_sweep"), sorted({1, *ks})
-    vectors = materialize(inputs.stored_vectors(spark, data_dir))
+    vectors = inputs.stored_vectors(spark, data_dir)
     model = kmeans.fit_settings(vectors, [(k, seed) for k in ks], n_starts)
     fitted, costs = materialize(model.dense_centers(VECTOR_DIMS)), model.costs[0].copy()
     found = [fitted.where(F.col("setting") == at).drop("setting") for at in range(len(ks))]
@@ -124,14 +124,14 @@ def kmeans_seed_stability(
     max_iter: int = 20,
 ) -> DataFrame:
     """One fit per seed, each with its cost and its adjusted Rand index against the cheapest."""
-    vectors = materialize(inputs.stored_vectors(spark, data_dir))
+    vectors = inputs.stored_vectors(spark, data_dir)
     model = kmeans.fit_settings(vectors, [(k, seed) for seed in seeds], max_iter=max_iter)
     seed = arrays.literal(seeds, "int")[F.col("setting")].alias("seed")
-    runs = materialize(model.assign(vectors).select(seed, "doc_id", "cluster_id"))
+    runs = materialize(model.assign().select(seed, "doc_id", "cluster_id"))
     costs = centers.scatter(runs.join(vectors, "doc_id"), "seed", "cluster_id")
     costs = materialize(costs.withColumnRenamed("cost", "run_cost"))
     cheapest = costs.agg(F.min(F.struct("run_cost", "seed"))["seed"]).scalar()
-    best = runs.where(F.col("seed") == cheapest).select("doc_id", F.col("cluster_id").alias("label"))
+    best = runs.where(F.col("seed") == cheapest).selectExpr("doc_id", "cluster_id AS label")
     paired = runs.withColumnRenamed("cluster_id", "cluster").join(best, "doc_id")
     scores = agreement.indices(agreement.contingency(paired, ["seed"]), ["seed"])
     per_seed = costs.join(scores.selectExpr("seed", "adjusted_rand AS rand_to_best"), "seed")

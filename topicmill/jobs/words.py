@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from topicmill.functions import text
 from topicmill.jobs import inputs
 from topicmill.operators import new_words, segmentation, stopwords, tagging
-from topicmill.plans.joins import lookup
-from topicmill.plans.workspace import materialize
-from topicmill.sources import lines
+from topicmill.plans.joins import lookup, reusable
+from topicmill.plans.workspace import materialize, output_folder
+from topicmill.sources import lines, sinks
 from topicmill.sources.tables import read_table
 
 # In a news article, the word after the field name "writer" is a person's name.
@@ -61,11 +61,33 @@ def segment_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     cut, learnt = new_words.segment(notes, lexicon)
     cut = materialize(_listed(cut, "note_id"))
     used = cut.select("note_id", F.explode(F.array_distinct("tokens")).alias("term"))
-    found = lookup(used, learnt, ["term"]).groupBy("note_id").agg(F.collect_list("term").alias("new"))
+    found = lookup(used, learnt, ["term"]).groupBy("note_id").agg(F.expr("collect_list(term) new"))
     listed = F.sort_array(F.coalesce("new", F.array().cast("array<string>")))
     return cut.join(found, "note_id", "left").select(*cut.columns, listed.alias("new_words"))
 
 
+def suggest_dictionary_words(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_notes: int = 2
+) -> DataFrame:
+    """Words that the notes use and no dictionary lists, with their notes and occurrences.
+
+    They are also written to ``dictionary``, in the format of a user dictionary, so that after a
+    look they can be passed to other jobs as one of their ``dictionary_files``.
+    """
+    out_dir = output_folder(spark, out_dir, "suggest_dictionary_words")
+    notes, lexicon = inputs.notes(spark, data_dir), inputs.merged_lexicon(spark, data_dir)
+    cut, learnt = new_words.segment(notes, lexicon)
+    used = materialize(
+        lookup(cut.select("doc_id", F.explode("tokens").alias("term")), learnt, ["term"])
+        .groupBy("term", "freq")
+        .agg(F.count_distinct("doc_id").alias("n_notes"), F.count("*").alias("n_occurrences"))
+        .where(F.col("n_notes") >= min_notes)
+    )
+    entry = F.concat_ws(" ", "term", "freq")
+    sinks.write_lines(used.orderBy(F.desc("n_notes"), "term"), entry, f"{out_dir}/dictionary")
+    return used
+
+
 def index_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A positional index of every dictionary word in the notes, overlaps included."""
     notes, lexicon = inputs.notes(spark, data_dir), inputs.merged_lexicon(spark, data_dir)
@@ -79,7 +101,7 @@ def index_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the notes with the word class or entity type that the dictionary gives it."""
-    lexicon = materialize(inputs.merged_lexicon(spark, data_dir))
+    lexicon = reusable(inputs.merged_lexicon(spark, data_dir))
     cut = segmentation.best_path(inputs.notes(spark, data_dir), lexicon)
     return tagging.tag_from_lexicon(cut, lexicon).withColumnRenamed("doc_id", "note_id")
 
@@ -93,6 +115,6 @@ def tag_entities_in_context(
     """
     parsed = lines.parse_named_lines(read_table(spark, data_dir, "news_lines", spread=True))
     articles = parsed.where("is_valid").select(F.col("line_id").alias("doc_id"), "body")
-    lexicon = materialize(inputs.merged_lexicon(spark, data_dir))
+    lexicon = reusable(inputs.merged_lexicon(spark, data_dir))
     cut, _ = new_words.segment(articles, lexicon)
     return tagging.tag_in_context(cut, lexicon, cues).withColumnRenamed("doc_id", "line_id")

@@ -40,6 +40,12 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def stretches(loads: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive stretches of items whose loads add up to about ``limit`` each."""
+    edges = [0, *(np.flatnonzero(np.diff(offsets_of(loads)[:-1] // limit)) + 1), len(loads)]
+    return [slice(int(first), int(end)) for first, end in zip(edges, edges[1:])]
+
+
 def to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     """Named vectors, matrices and Arrow arrays as a batch of the given schema."""
 

@@ -1,8 +1,10 @@
 """Choosing token borders for a batch of texts, vectorised over all of their characters."""
 
 import unicodedata
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from topicmill.kernels.arrow import lists, offsets_of
@@ -11,96 +13,129 @@ CODE_POINT_BITS = 21
 NO_TERM = np.iinfo(np.int64).min
 
 
+class Prefixes(NamedTuple):
+    """All prefixes of a lexicon's terms, and the ``scores`` of those that are whole terms.
+
+    A key packs the place, from 1, of the prefix one character shorter with the added character.
+    """
+
+    keys: pd.Index
+    scores: np.ndarray
+
+
+class _Matches(NamedTuple):
+    """Where terms of two or more characters occur."""
+
+    start: np.ndarray
+    end: np.ndarray
+    score: np.ndarray
+
+
 def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
     return codes, offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
 
 
-def prefix_table(terms: list[str], scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys for all prefixes of the terms, and the score of those that are whole terms.
-
-    A key packs the rank, from 1, of the prefix one character shorter with the added character.
-    """
+def prefix_table(terms: list[str], scores: np.ndarray) -> Prefixes:
+    """Index scored terms by their prefixes."""
     codes, offsets = _code_points(terms)
-    at, ends, parents = offsets[:-1], offsets[1:], np.zeros(len(terms), np.int64)
-    keys, values, n_keys = [], [], 0
+    at, ends = offsets[:-1], offsets[1:]
+    parents = np.zeros(len(terms), np.int64)
+    keys, values = [], []
     while len(at):
         level, rank = np.unique(parents << CODE_POINT_BITS | codes[at], return_inverse=True)
         whole = at + 1 == ends
+        parents = rank[~whole] + sum(map(len, keys)) + 1
         keys.append(level)
         values.append(np.full(len(level), NO_TERM))
         values[-1][rank[whole]] = scores[whole]
         at, ends, scores = at[~whole] + 1, ends[~whole], scores[~whole]
-        parents, n_keys = rank[~whole] + n_keys + 1, n_keys + len(level)
-    return np.concatenate([*keys, [np.iinfo(np.int64).max]]), np.concatenate([*values, [NO_TERM]])
-
-
-def _candidates(codes, offsets, prefixes, unknown_score) -> tuple[np.ndarray, ...]:
-    """Start, end and score of every possible token: each character, and each longer term."""
-    keys, scores = prefixes
-    start, limit = np.arange(len(codes)), np.repeat(offsets[1:], np.diff(offsets))
-    found = [(start, start + 1, np.full(len(codes), unknown_score))]
-    parents, length = np.zeros(len(codes), np.int64), 1
-    while len(start):
-        wanted = parents << CODE_POINT_BITS | codes[start + length - 1]
-        rank = np.searchsorted(keys, wanted)
-        known = keys[rank] == wanted
-        whole = known & (scores[rank] != NO_TERM)
-        if length == 1:
-            found[0][2][whole] = scores[rank[whole]]
-        else:
-            found.append((start[whole], start[whole] + length, scores[rank[whole]]))
-        going = known & (start + length < limit[start])
-        start, parents, length = start[going], rank[going] + 1, length + 1
-    return tuple(np.concatenate(column) for column in zip(*found))
-
-
-def _on_best_path(start, end, score, is_border) -> np.ndarray:
-    """Which candidates begin a best-scoring cut of the text up to the next certain border."""
-    borders = np.flatnonzero(is_border)
-    remaining = borders[np.cumsum(is_border)[start]] - start
-    rest = np.where(is_border[end], borders[-1], end)
-    best = np.full(len(is_border), NO_TERM)
-    best[-1] = 0
-    order = np.argsort(remaining)
-    for step in np.split(order, np.flatnonzero(np.diff(remaining[order])) + 1):
-        np.maximum.at(best, start[step], score[step] + best[rest[step]])
-    return score + best[rest] == best[start]
+    # A failed search gives place -1, so the last entry stands for every unknown prefix.
+    return Prefixes(pd.Index(np.concatenate([*keys, [-1]])), np.concatenate([*values, [NO_TERM]]))
+
+
+def _match(codes: np.ndarray, offsets: np.ndarray, known: Prefixes) -> tuple[np.ndarray, _Matches]:
+    """The score of each single character, and the occurrences of longer terms."""
+    starts_text = np.zeros(len(codes) + 1, bool)
+    starts_text[offsets] = True
+    start = np.arange(len(codes))
+    place = known.keys.get_indexer(codes.astype(np.int64))
+    singles = known.scores[place]
+    found = [(start[:0], start[:0], singles[:0])]
+    length = 1
+    while len(going := np.flatnonzero((place >= 0) & ~starts_text[start + length])):
+        start = start[going]
+        longer = (place[going] + 1) << CODE_POINT_BITS | codes[start + length]
+        place = known.keys.get_indexer(longer)
+        length += 1
+        whole = np.flatnonzero(known.scores[place] != NO_TERM)
+        found.append((start[whole], start[whole] + length, known.scores[place[whole]]))
+    return singles, _Matches(*(np.concatenate(column) for column in zip(*found)))
+
+
+def _token_ends(n_chars: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each position, the end of the longest given match there, or else of its character."""
+    ends = np.arange(1, n_chars + 1)
+    np.maximum.at(ends, start, end)
+    return ends
+
+
+def _on_best_path(singles: np.ndarray, matches: _Matches, is_border: np.ndarray) -> np.ndarray:
+    """Which matches begin a best-scoring cut of the text up to the next certain border.
+
+    All pieces are solved side by side, one character at a time from their ends.
+    """
+    # The best score from each position to the end of its piece; 0 at the borders themselves.
+    best = np.zeros(len(is_border), np.int64)
+    inner = np.flatnonzero(~is_border)
+    inner_matches = np.flatnonzero(~is_border[matches.start])
+    start = np.concatenate([inner, matches.start[inner_matches]])
+    end = np.concatenate([inner + 1, matches.end[inner_matches]])
+    score = np.concatenate([singles[inner], matches.score[inner_matches]])
+    remaining = np.flatnonzero(is_border)[np.cumsum(is_border)[start]] - start
+    order = np.argsort(remaining.astype(np.min_scalar_type(remaining.max(initial=0))), stable=True)
+    best[inner] = NO_TERM
+    for step in np.split(order, np.cumsum(np.bincount(remaining))):
+        np.maximum.at(best, start[step], score[step] + best[end[step]])
+    reached = matches.score + best[matches.end]
+    top = singles + best[1:]
+    np.maximum.at(top, matches.start, reached)
+    return reached == top[matches.start]
 
 
 def _is_spelled(codes: np.ndarray) -> np.ndarray:
     """Whether each character is a digit or a letter of a script that has case."""
-    distinct, which = np.unique(codes, return_inverse=True)
-    kinds = [unicodedata.category(chr(code)) for code in distinct]
-    return np.isin(kinds, ["Lu", "Ll", "Nd"])[which]
+    table = np.bincount(codes) > 0
+    kinds = [unicodedata.category(chr(code)) for code in np.flatnonzero(table)]
+    table[table.copy()] = np.isin(kinds, ["Lu", "Ll", "Nd"])
+    return table[codes]
 
 
 def cut(
-    texts: list[str], prefixes, unknown_score: int, best_path: bool, keep_spelled: bool
+    texts: list[str], known: Prefixes, unknown_score: int, best_path: bool, keep_spelled: bool
 ) -> pa.ListArray:
     """Each text's tokens, on the best-scoring path or else by longest match."""
     codes, offsets = _code_points(texts)
-    start, end, score = _candidates(codes, offsets, prefixes, unknown_score)
-    after = np.zeros(len(codes), np.int64)
-    np.maximum.at(after, start, end)
-    # Where no candidate crosses, every cut has a border; the pieces between are independent.
-    is_border = np.append(True, np.maximum.accumulate(after) == np.arange(1, len(codes) + 1))
+    singles, matches = _match(codes, offsets, known)
+    ends = _token_ends(len(codes), matches.start, matches.end)
+    # Where no match crosses, every cut has a border; the pieces between are independent.
+    is_border = np.append(True, np.maximum.accumulate(ends) == np.arange(1, len(codes) + 1))
     if best_path:
-        chosen = _on_best_path(start, end, score, is_border)
-        after[:] = 0
-        np.maximum.at(after, start[chosen], end[chosen])
+        singles[singles == NO_TERM] = unknown_score
+        chosen = _on_best_path(singles, matches, is_border)
+        ends = _token_ends(len(codes), matches.start[chosen], matches.end[chosen])
 
-    at = np.flatnonzero(is_border[:-1])
-    while len(at):
-        at = after[at][~is_border[after[at]]]
+    at = ends[is_border[:-1]]
+    while len(at := at[~is_border[at]]):
         is_border[at] = True
+        at = ends[at]
     if keep_spelled and len(codes):
         spelled = _is_spelled(codes)
         is_border[1:-1] &= ~(spelled[:-1] & spelled[1:])
         is_border[offsets] = True
 
     borders = np.flatnonzero(is_border)
-    utf8_offsets = offsets_of(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))
+    utf8_offsets = offsets_of(np.uint8(1) + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))
     tokens = pa.StringArray.from_buffers(
         len(borders) - 1,
         pa.py_buffer(utf8_offsets[borders].astype(np.int32)),

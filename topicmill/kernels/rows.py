@@ -3,9 +3,10 @@
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from topicmill.kernels.arrow import ragged, to_numpy
+from topicmill.kernels.arrow import lists, offsets_of, ragged, spans, to_numpy
 
 # Sparse rows are multiplied in bundles of about this many entries, which stay in the CPU cache.
 BUNDLE_ENTRIES = 4096
@@ -25,12 +26,21 @@ def sq_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def _from_products(products: np.ndarray, of_rows: np.ndarray, of_columns: np.ndarray) -> np.ndarray:
+    """Turn inner products into squared distances, in place, given the squared norms."""
+    products *= -2
+    products += of_rows[:, None]
+    products += of_columns
+    return np.maximum(products, 0, out=products)
+
+
 class DenseRows:
     """Vectors as the rows of a matrix. Centres are passed and returned as columns."""
 
     def __init__(self, matrix: np.ndarray):
         self.matrix = matrix.astype(np.float64, copy=False)
         self.features = np.arange(matrix.shape[1])
+        self.lengths = np.full(len(matrix), matrix.shape[1])
 
     def __len__(self) -> int:
         return len(self.matrix)
@@ -51,8 +61,7 @@ class DenseRows:
     def sq_distances(self, centers: np.ndarray, center_sq_norms=None) -> np.ndarray:
         """Rows by centres. The centres are whole here, so their norms need not be given."""
         shifted = centers - self._origin[:, None]
-        products = self._shifted @ (-2 * shifted)
-        return np.maximum(products + self.sq_norms[:, None] + sq_lengths(shifted.T), 0)
+        return _from_products(self._shifted @ shifted, self.sq_norms, sq_lengths(shifted.T))
 
     def sums(self, labels: np.ndarray, k: int) -> np.ndarray:
         """Features by clusters: the sum of each cluster's rows."""
@@ -64,21 +73,41 @@ class DenseRows:
         """The chosen rows as columns."""
         return self.matrix[rows].T
 
+    def take(self, rows: np.ndarray) -> dict:
+        """The chosen rows in the form that ``rows_of`` reads."""
+        return {"vec": self.matrix[rows]}
+
 
 class SparseRows:
     """Vectors in compressed sparse row form, with a column for each of their own ``features``."""
 
-    def __init__(self, features, offsets, columns, values):
-        self.features, self.offsets, self.columns, self.values = features, offsets, columns, values
+    def __init__(
+        self, features: np.ndarray, offsets: np.ndarray, columns: np.ndarray, values: np.ndarray
+    ):
+        self.features = features
+        self.offsets = offsets
+        self.columns = columns
+        self.values = values
         self.lengths = np.diff(offsets)
-        self.row_of = np.repeat(np.arange(len(self)), self.lengths)
 
     def __len__(self) -> int:
         return len(self.lengths)
 
+    @cached_property
+    def row_of(self) -> np.ndarray:
+        """The row of each entry."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
+    def row_sums(self, values: np.ndarray) -> np.ndarray:
+        """Add up one value per entry into one per row."""
+        sums = np.zeros(len(self))
+        filled = np.flatnonzero(self.lengths)
+        sums[filled] = np.add.reduceat(values, self.offsets[filled])
+        return sums
+
     @cached_property
     def sq_norms(self) -> np.ndarray:
-        return np.bincount(self.row_of, self.values**2, len(self))
+        return self.row_sums(self.values**2)
 
     @cached_property
     def _bundles(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -107,7 +136,7 @@ class SparseRows:
         """Rows by centres. Give the norms if the centres have features that these rows lack."""
         if center_sq_norms is None:
             center_sq_norms = sq_lengths(centers.T)
-        return np.maximum(self.sq_norms[:, None] - 2 * self.dot(centers) + center_sq_norms, 0)
+        return _from_products(self.dot(centers), self.sq_norms, center_sq_norms)
 
     def sums(self, labels: np.ndarray, k: int) -> np.ndarray:
         """Features by clusters: the sum of each cluster's rows."""
@@ -123,12 +152,23 @@ class SparseRows:
             centers[self.columns[entries], center] = self.values[entries]
         return centers
 
+    def take(self, rows: np.ndarray) -> dict:
+        """The chosen rows in the form that ``rows_of`` reads."""
+        entries = spans(self.offsets[rows], self.lengths[rows])
+        offsets = offsets_of(self.lengths[rows])
+        return {
+            "features": lists(offsets, self.features[self.columns[entries]]),
+            "values": lists(offsets, self.values[entries]),
+        }
+
 
 def rows_of(table: pa.Table) -> DenseRows | SparseRows:
-    """The vectors of a table with ``vec``, or with ``features`` and ``values``."""
+    """The vectors of a table with ``vec``, or with ``features`` and optionally ``values``."""
     if "vec" in table.column_names:
         return DenseRows(to_numpy(table["vec"]))
     offsets, entries = ragged(table["features"])
-    features, columns = np.unique(entries, return_inverse=True)
-    values = ragged(table["values"])[1].astype(np.float64, copy=False)
+    columns, features = pd.factorize(entries, sort=True)
+    values = np.ones(len(entries))
+    if "values" in table.column_names:
+        values[:] = ragged(table["values"])[1]
     return SparseRows(features.astype(np.int64), offsets, columns.astype(np.int32), values)

@@ -3,7 +3,7 @@
 Distances are squared Euclidean in double precision, and ties go to the lowest ``center_id``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from topicmill.kernels.arrow import to_batch, to_numpy
 from topicmill.kernels.lloyd import nearest_center
-from topicmill.operators.kmeans import tally
-from topicmill.plans.blocks import CELL, Block, arrow_schema, map_blocks, pack
-from topicmill.plans.joins import broadcast_slices, fits_broadcast
+from topicmill.operators.kmeans import N_FIGURES, tally
+from topicmill.plans.blocks import Block, arrow_schema, map_blocks, pack
+from topicmill.plans.joins import broadcast_limit, broadcast_slices, measure
+from topicmill.plans.models import CELL, CELL_BYTES, sum_cells
 from topicmill.plans.workspace import materialize
 
 NEAREST = "sq_distance double, center_id long"
@@ -22,7 +23,7 @@ NEAREST = "sq_distance double, center_id long"
 
 def _nearest_in(spark: SparkSession, centers: pa.Table) -> Column:
     centers = centers.sort_by("center_id")
-    shared = spark.sparkContext.broadcast((to_numpy(centers["center_id"]), to_numpy(centers["vec"])))
+    shared = spark.sparkContext.broadcast([to_numpy(centers[n]) for n in ("center_id", "vec")])
 
     @F.arrow_udf(NEAREST)
     def nearest(vecs: pa.Array) -> pa.Array:
@@ -34,7 +35,7 @@ def _nearest_in(spark: SparkSession, centers: pa.Table) -> Column:
     return nearest.asNondeterministic()("vec")
 
 
-def assigner(centers: DataFrame):
+def assigner(centers: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that adds ``center_id`` and ``sq_distance`` to vectors, or to a stream of them.
 
     Centres too large for one broadcast are searched slice by slice. Without centres the function
@@ -60,7 +61,7 @@ def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def coordinate_sums(assigned: DataFrame) -> DataFrame:
-    """Per ``center_id`` and ``dim``: the members' ``total`` there, their ``n_docs`` and ``cost``."""
+    """Per ``center_id`` and ``dim``: the members' ``total`` there, ``n_docs`` and ``cost``."""
     return (
         assigned.select("center_id", "sq_distance", F.posexplode("vec").alias("dim", "value"))
         .groupBy("center_id", "dim")
@@ -103,41 +104,50 @@ def move(centers: DataFrame, vectors: DataFrame, decay: float) -> DataFrame:
     )
 
 
-def _lloyd_step(blocks: DataFrame, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
+def _lloyd_step(blocks: DataFrame, n_blocks: int, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
     """The moved centres, their sizes, and marks that change whenever their members do."""
-    shared, k = blocks.sparkSession.sparkContext.broadcast(matrix), len(matrix)
+    shared = blocks.sparkSession.sparkContext.broadcast(matrix)
+    k, dims = matrix.shape
 
     def reassign(block: Block) -> Iterator[dict]:
         yield tally(block, *nearest_center(block.rows.matrix, shared.value), k, 0)
 
-    cells = map_blocks(blocks, reassign, CELL).groupBy("feature", "slot").sum("value").toArrow()
+    table = np.zeros((k, dims + N_FIGURES))
+    cells = sum_cells(map_blocks(blocks, reassign, CELL), n_blocks * table.size, table.size).rows
     shared.unpersist()
-    feature, slot, value = map(to_numpy, cells.columns)
-    table = np.zeros((k, matrix.shape[1] + 3))
-    table[slot, feature] = value
-    sums, marks, sizes = table[:, :-3], table[:, -3], table[:, -1:]
+    table[to_numpy(cells["slot"]), to_numpy(cells["feature"])] = to_numpy(cells["value"])
+    sums, marks, sizes = table[:, :dims], table[:, -3], table[:, -1:]
     return np.where(sizes > 0, sums / np.maximum(sizes, 1), matrix), sizes[:, 0], marks
 
 
+def _refine_table(vectors: DataFrame, centers: DataFrame, max_iter: int) -> DataFrame:
+    """``refine`` for centres that are too many to hold in one place."""
+    centers = centers.withColumn("weight", F.lit(0.0))
+    for _ in range(max_iter):
+        before, centers = centers, materialize(move(centers, vectors, decay=0.0))
+        if centers.exceptAll(before).isEmpty():
+            break
+    return centers.select("center_id", "vec", F.col("weight").cast("long").alias("n_docs"))
+
+
 def refine(vectors: DataFrame, centers: DataFrame, max_iter: int = 20) -> DataFrame:
     """Lloyd iterations from the given centres, until no assignment changes.
 
     Returns ``center_id, vec`` and ``n_docs``, the members in the last iteration.
     """
-    centers = centers.select("center_id", "vec", F.lit(0.0).alias("weight"))
-    if not fits_broadcast(centers):
-        for _ in range(max_iter):
-            centers, before = materialize(move(centers, vectors, decay=0.0)), centers
-            if centers.exceptAll(before).isEmpty():
-                break
-        return centers.select("center_id", "vec", F.col("weight").cast("long").alias("n_docs"))
+    centers, n_bytes = measure(centers.select("center_id", "vec"))
+    if n_bytes // 8 * CELL_BYTES > broadcast_limit(vectors.sparkSession):
+        return _refine_table(vectors, centers, max_iter)
 
-    held, blocks = centers.toArrow().sort_by("center_id"), pack(vectors).persist()
+    held = centers.toArrow().sort_by("center_id")
     matrix, sizes, marks = to_numpy(held["vec"]), np.zeros(len(held)), None
+    blocks = pack(vectors).persist()
     try:
+        n_blocks = blocks.count()
         for _ in range(max_iter if len(held) else 0):
-            before, (matrix, sizes, marks) = marks, _lloyd_step(blocks, matrix)
-            if np.array_equal(marks, before):
+            last_marks = marks
+            matrix, sizes, marks = _lloyd_step(blocks, n_blocks, matrix)
+            if np.array_equal(marks, last_marks):
                 break
     finally:
         blocks.unpersist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicmill.kernels.arrow import to_numpy
 from topicmill.kernels.graphs import lowest_connected
 from topicmill.plans.joins import lookup
-from topicmill.plans.workspace import materialize
+from topicmill.plans.workspace import counted, materialize
 
 EDGES_PER_TASK = 1_000_000
 
@@ -50,12 +50,12 @@ def _contract(edges: DataFrame, max_edges: int, depth: int = 0) -> DataFrame:
 
     With random priorities, every step removes a constant share of the nodes.
     """
-    edges = materialize(
+    edges, n_edges = counted(
         edges.where("src != dst")
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
     )
-    if edges.count() <= max_edges:
+    if n_edges <= max_edges:
         return _local_components(edges.coalesce(1), max_edges)
 
     luckier = F.least(
@@ -80,10 +80,13 @@ def connected_components(edges: DataFrame, max_edges: int = EDGES_PER_TASK) -> D
 
     Every partition first contracts its own edges, so only links between their roots go on.
     """
+    stars, n_edges = counted(_local_components(edges, max_edges))
+    if n_edges <= max_edges:
+        return _local_components(stars.toDF("src", "dst").coalesce(1), max_edges)
     local = materialize(
-        _local_components(edges, max_edges)
-        .groupBy("node")
-        .agg(F.min("component").alias("component"), F.collect_set("component").alias("roots"))
+        stars.groupBy("node").agg(
+            F.min("component").alias("component"), F.collect_set("component").alias("roots")
+        )
     )
     links = local.select(F.col("component").alias("src"), F.explode("roots").alias("dst"))
     return relabel(local.drop("roots"), "component", _contract(links, max_edges))

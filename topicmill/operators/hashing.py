@@ -1,6 +1,6 @@
 """TF-IDF over hashed buckets, which needs no vocabulary and never shuffles the documents.
 
-A bucket weighs ``count * ln((1 + N) / (1 + df))``, and documents are not scaled.
+A bucket weighs ``count * ln((1 + N) / (1 + df))``, and by default documents are not scaled.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions import arrays
 from topicmill.plans.joins import ROW_OVERHEAD_BYTES, broadcast_limit, lookup
+from topicmill.plans.workspace import counted
 
 N_BUCKETS = 2000
 
@@ -29,52 +30,62 @@ def bucket_counts(docs: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
     )
 
 
-def entries(counted: DataFrame) -> DataFrame:
+def entries(counts: DataFrame) -> DataFrame:
     """One row per document and ``bucket_id``, with the count ``tf``."""
-    others = [name for name in counted.columns if name not in ("features", "values")]
+    others = [name for name in counts.columns if name not in ("features", "values")]
     pairs = F.arrays_zip("features", F.col("values").cast("array<long>"))
-    return counted.select(*others, F.inline(pairs).alias("bucket_id", "tf"))
+    return counts.select(*others, F.inline(pairs).alias("bucket_id", "tf"))
 
 
-def fit_idf(counted: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """``bucket_id, df, n_docs, idf`` for every bucket, used or not."""
-    used = entries(counted.select("features", "values")).select("bucket_id", F.lit(1).alias("n"))
-    every = counted.sparkSession.range(n_buckets).select(F.col("id").cast("int"), F.lit(0))
-    return (
+def fit(counts: DataFrame, n_buckets: int = N_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """A checkpoint of the counts, and ``bucket_id, df, n_docs, idf`` for every bucket."""
+    counts, n_docs = counted(counts)
+    used = counts.selectExpr("explode(features) AS bucket_id", "1 AS n")
+    every = counts.sparkSession.range(n_buckets).selectExpr("int(id)", "0")
+    factors = (
         used.union(every)
         .groupBy("bucket_id")
-        .agg(F.sum("n").alias("df"))
-        .withColumn("n_docs", counted.agg(F.count("*")).scalar())
-        .withColumn("idf", F.log((1 + F.col("n_docs")) / (1 + F.col("df"))))
+        .agg(F.sum("n").alias("df"), F.lit(n_docs).cast("long").alias("n_docs"))
+        .withColumn("idf", F.expr("ln((1 + n_docs) / (1 + df))"))
     )
+    return counts, factors
 
 
-def weights(counted: DataFrame, factors: DataFrame) -> DataFrame:
+def weights(counts: DataFrame, factors: DataFrame) -> DataFrame:
     """The ``entries`` of any documents, with their ``weight`` under fitted factors."""
-    rows = entries(counted)
+    rows = entries(counts)
     return lookup(rows, factors.select("bucket_id", "idf"), ["bucket_id"]).select(
         *rows.columns, (F.col("tf") * F.col("idf")).alias("weight")
     )
 
 
-def vectors(counted: DataFrame, factors: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """``(doc_id, features, values)`` with weights in place of counts."""
-    counted = counted.select("doc_id", "features", "values")
-    if n_buckets * ROW_OVERHEAD_BYTES <= broadcast_limit(counted.sparkSession):
-        table = factors.agg(F.sort_array(F.collect_list(F.struct("bucket_id", "idf")))["idf"])
-        weighed = F.zip_with("features", "values", lambda bucket, tf: tf * F.col("_idf")[bucket])
-        return counted.withColumn("_idf", table.scalar()).withColumn("values", weighed).drop("_idf")
+def _weigh_in_place(counts: DataFrame, factors: DataFrame) -> DataFrame:
+    table = factors.agg(F.sort_array(F.collect_list(F.struct("bucket_id", "idf")))["idf"])
+    weighed = "zip_with(features, `values`, (bucket, tf) -> tf * idf[bucket]) AS `values`"
+    return counts.withColumn("idf", table.scalar()).selectExpr("doc_id", "features", weighed)
+
 
+def _weigh_by_join(counts: DataFrame, factors: DataFrame) -> DataFrame:
     weighed = (
-        weights(counted, factors)
+        weights(counts, factors)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("bucket_id", "weight"))).alias("entries"))
     )
-    return counted.join(weighed, "doc_id", "left").select(
+    return counts.join(weighed, "doc_id", "left").select(
         "doc_id", "features", F.coalesce("entries.weight", "values").alias("values")
     )
 
 
+def vectors(
+    counts: DataFrame, factors: DataFrame, n_buckets: int = N_BUCKETS, normalize: bool = False
+) -> DataFrame:
+    """``(doc_id, features, values)`` with weights in place of counts, of unit length if asked."""
+    fits = n_buckets * ROW_OVERHEAD_BYTES <= broadcast_limit(counts.sparkSession)
+    weigh = _weigh_in_place if fits else _weigh_by_join
+    weighed = weigh(counts.select("doc_id", "features", "values"), factors)
+    return weighed.withColumn("values", arrays.unit(F.col("values"))) if normalize else weighed
+
+
 def collisions(terms: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Per bucket count, how a vocabulary of ``(term, n_occurrences)`` would collide."""
     hashed = terms.select(F.array("term").alias("tokens"), "n_occurrences")

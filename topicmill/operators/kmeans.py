@@ -5,85 +5,130 @@ empty. Here all starts, seeds and values of k share every pass, and centres are
 that may be as wide as the vocabulary.
 
 Vectors are rows of ``doc_id`` with a dense ``vec`` or with sparse ``features`` and ``values``.
-An optional ``group``, numbered from 0, gives each group a model of its own.
+An optional ``group``, numbered from 0, gives each group a model of its own. A *run* is one start
+of one setting. Every cluster of every run and group has a *slot* in the table of sums.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions import arrays
 from topicmill.kernels.arrow import offsets_of, to_batch
 from topicmill.kernels.lloyd import cluster_rows, denoised
 from topicmill.kernels.rows import rows_of, uniform
-from topicmill.plans.blocks import CELL, Block, Model, arrow_schema, block_of, cells_of, pack
+from topicmill.plans.blocks import Block, arrow_schema, map_blocks, pack
 from topicmill.plans.joins import lookup
+from topicmill.plans.models import CELL, Columns, Model, cells_of, figures, sum_cells
 from topicmill.plans.ordering import number_rows
-from topicmill.plans.workspace import materialize, task_count
+from topicmill.plans.workspace import counted, materialize, task_count
 
 log = logging.getLogger(__name__)
 
 # Each start takes its first centres from a random sample of about this size.
-SEED_DOCS, SEED_ENTRIES, SEED_DOCS_PER_CLUSTER, SEED_ITERATIONS = 4000, 500_000, 16, 50
+SEED_DOCS = 4000
+SEED_ENTRIES = 500_000
+SEED_DOCS_PER_CLUSTER = 16
+SEED_ITERATIONS = 50
+SAMPLES_PER_TASK = 16
 # A run has settled once a pass moves at most this share of the documents and of the cost.
-SETTLED_DOCS, SETTLED_COST = 0.01, 1e-3
+SETTLED_DOCS = 0.01
+SETTLED_COST = 1e-3
 # A group within these bounds is clustered by one task, all others by passes over blocks.
-SMALL_GROUP_DOCS, SMALL_GROUP_ENTRIES = 10_000, 500_000
+SMALL_GROUP_DOCS = 10_000
+SMALL_GROUP_ENTRIES = 500_000
 GROUPS_PER_FIT = 5000
 
 MARK_RANGE = 1 << 16
-ASSIGNMENT = "doc_id long, group int, run int, cluster_id int, sq_distance double"
+N_FIGURES = 3
+ASSIGNMENT = "doc_id long, n_features long, group int, run int, cluster_id int, sq_distance double"
 
 
-def tally(block: Block, labels: np.ndarray, sq_distances: np.ndarray, k: int, slot: int) -> dict:
+def tally(block: Block, labels: np.ndarray, sq_distances: np.ndarray, k: int, slot: int) -> Columns:
     """Cells with each cluster's sum of vectors, and three figures: size, cost and mark.
 
     A mark sums a random integer per member. It stays the same while the members do, and the
     squared change of the marks estimates how many documents moved, with no labels being kept.
     """
     marks = np.floor((uniform(block.doc_ids) - 0.5) * MARK_RANGE) + 0.5
-    figures = [np.bincount(labels, weights, k) for weights in (None, sq_distances, marks)]
-    return cells_of(block.rows.features, block.rows.sums(labels, k), figures, slot)
+    per_cluster = [np.bincount(labels, weights, k) for weights in (None, sq_distances, marks)]
+    return cells_of(block.rows.features, block.rows.sums(labels, k), per_cluster, slot)
+
+
+class _Runs:
+    """The runs of a fit, and where their slots lie."""
+
+    def __init__(self, settings: Sequence[tuple[int, int]], n_starts: int):
+        self.n_starts = n_starts
+        self.ks = np.repeat([k for k, _ in settings], n_starts)
+        self.seeds = [(seed, start) for _, seed in settings for start in range(n_starts)]
+        self.offsets = offsets_of(self.ks)
+        self.slots_per_group = int(self.offsets[-1])
+
+    def places(self, run: int) -> slice:
+        """The run's clusters among the slots of any one group."""
+        return slice(self.offsets[run], self.offsets[run + 1])
+
+    def first_slot(self, group: int, run: int) -> int:
+        return group * self.slots_per_group + int(self.offsets[run])
+
+    def totals(self, per_slot: np.ndarray) -> np.ndarray:
+        """From groups by slots to groups by runs."""
+        return np.add.reduceat(per_slot, self.offsets[:-1], axis=1)
+
+    def cheapest(self, costs: np.ndarray) -> np.ndarray:
+        """Groups by runs: whether the run is the cheapest start of its setting."""
+        best_start = costs.reshape(len(costs), -1, self.n_starts).argmin(axis=2)
+        return (best_start[..., None] == np.arange(self.n_starts)).reshape(costs.shape)
+
+
+class _Totals(NamedTuple):
+    """What a pass added up: the table of ``sums``, and figures as groups by slots."""
+
+    sums: Model
+    sq_sums: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
+    marks: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Centers:
-    """What tasks need, besides the table of sums, to find nearest centres.
-
-    Every cluster of every run and group has a slot. Arrays are groups by slots or by runs.
-    """
+    """What tasks need, besides the table of sums, to find the nearest centres of active runs."""
 
-    run_offsets: np.ndarray
+    runs: _Runs
     active: np.ndarray
     sizes: np.ndarray
     sq_sums: np.ndarray
 
-    def nearest(self, block: Block, cells: dict) -> Iterator[tuple]:
-        """Per active run: its number, k and first slot, and each row's label and distance."""
+    def nearest(self, block: Block, cells: Columns) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per active run: its number, and each row's label and squared distance."""
         for run in np.flatnonzero(self.active[block.group]):
-            first, end = self.run_offsets[run : run + 2]
-            slot, k = block.group * self.run_offsets[-1] + first, end - first
-            sizes, sq_sums = self.sizes[block.group, first:end], self.sq_sums[block.group, first:end]
+            slot, k = self.runs.first_slot(block.group, run), int(self.runs.ks[run])
             mine = np.flatnonzero((cells["slot"] >= slot) & (cells["slot"] < slot + k))
-            centers, divisors = np.zeros((len(block.rows.features), k)), np.maximum(sizes, 1)
-            centers[cells["column"][mine], cells["slot"][mine] - slot] = cells["value"][mine]
-            distances = block.rows.sq_distances(centers / divisors, sq_sums / divisors**2)
+            clusters = cells["slot"][mine] - slot
+            sizes = self.sizes[block.group, self.runs.places(run)]
+            means = cells["value"][mine] / sizes[clusters]
+            centers = np.zeros((len(block.rows.features), k))
+            centers.put(cells["column"][mine] * k + clusters, means)
+            sq_norms = self.sq_sums[block.group, self.runs.places(run)] / np.maximum(sizes, 1) ** 2
+            distances = block.rows.sq_distances(centers, sq_norms)
             distances[:, sizes == 0] = np.inf
             labels = distances.argmin(axis=1)
-            least = distances[np.arange(len(labels)), labels]
-            yield run, k, slot, labels, denoised(least, block.rows)
+            yield run, labels, denoised(distances[np.arange(len(labels)), labels], block.rows)
 
-    def assignments(self, block: Block, cells: dict) -> Iterator[dict]:
+    def assignments(self, block: Block, cells: Columns) -> Iterator[Columns]:
         """Rows of ``ASSIGNMENT``."""
-        for run, _, _, labels, sq_distances in self.nearest(block, cells):
+        for run, labels, sq_distances in self.nearest(block, cells):
             yield {
                 "doc_id": block.doc_ids,
+                "n_features": block.rows.lengths,
                 "group": np.full(len(labels), block.group),
                 "run": np.full(len(labels), run),
                 "cluster_id": labels,
@@ -98,36 +143,39 @@ class KMeansModel:
     costs: np.ndarray
     n_docs: int
     n_passes: int
+    _blocks: DataFrame
     _sums: Model
     _centers: _Centers
-    _n_starts: int
 
     @property
     def cost(self) -> float:
         """All documents' summed squared distance to their centres, under the first setting."""
         return float(self.costs[:, 0].sum())
 
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """``doc_id, cluster_id, sq_distance``, once for each ``setting`` if there are several."""
-        rows = self._sums.map_blocks(pack(vectors), self._centers.assignments, ASSIGNMENT)
+    def assign(self, vectors: DataFrame | None = None) -> DataFrame:
+        """``doc_id, n_features, cluster_id, sq_distance`` for the fitted vectors, or for others.
+
+        If there are several settings, each vector gets a row per ``setting``.
+        """
+        blocks = self._blocks if vectors is None else materialize(pack(vectors))
+        rows = self._sums.map_blocks(blocks, self._centers.assignments, ASSIGNMENT)
         if self.costs.shape[1] > 1:
-            rows = rows.withColumn("setting", (F.col("run") / self._n_starts).cast("int"))
+            setting = F.col("run") / self._centers.runs.n_starts
+            rows = rows.withColumn("setting", setting.cast("int"))
         return rows.drop("group", "run")
 
     def _cells(self) -> DataFrame:
-        offsets, sums = self._centers.run_offsets, self._sums.table()
-        run_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        runs = self._centers.runs
+        run_of = np.repeat(np.arange(len(runs.ks)), runs.ks)
         group, place = np.nonzero(self._centers.active[:, run_of])
-        slots = pa.table(
-            {
-                "slot": group * offsets[-1] + place,
-                "group": group.astype(np.int32),
-                "setting": (run_of[place] // self._n_starts).astype(np.int32),
-                "cluster_id": (place - offsets[run_of[place]]).astype(np.int32),
-                "size": self._centers.sizes[group, place],
-            }
-        )
-        chosen = lookup(sums, sums.sparkSession.createDataFrame(slots), ["slot"])
+        slots = {
+            "slot": (group * runs.slots_per_group + place).astype(np.int32),
+            "group": group.astype(np.int32),
+            "setting": (run_of[place] // runs.n_starts).astype(np.int32),
+            "cluster_id": (place - runs.offsets[run_of[place]]).astype(np.int32),
+            "size": self._centers.sizes[group, place],
+        }
+        chosen = self._sums.matching(pa.table(slots), "slot")
         mean = (F.col("value") / F.col("size")).alias("value")
         return chosen.select("group", "setting", "cluster_id", "feature", mean)
 
@@ -142,104 +190,138 @@ class KMeansModel:
             F.sequence(F.lit(0), F.lit(dims - 1)),
             lambda dim: F.coalesce(F.try_element_at("filled", dim), F.lit(0.0)),
         )
-        centers = self._cells().groupBy("setting", "cluster_id").agg(filled.alias("filled"))
-        return centers.select("setting", F.col("cluster_id").cast("long"), vec).toDF(
-            "setting", "center_id", "vec"
+        return (
+            self._cells()
+            .groupBy("setting", F.col("cluster_id").cast("long").alias("center_id"))
+            .agg(filled.alias("filled"))
+            .select("setting", "center_id", vec.alias("vec"))
         )
 
 
-@dataclass(frozen=True)
-class _Extent:
-    """How much there is to cluster, per group, and the bounds on model size that follow."""
-
-    n_docs: np.ndarray
-    n_entries: np.ndarray
-    n_features: int
-    n_blocks: int
-
-    @classmethod
-    def of(cls, blocks: DataFrame) -> "_Extent":
-        found = (
-            blocks.groupBy("group")
-            .agg(
-                F.sum(F.length("doc_ids") / 8),
-                F.sum(F.length("values") / 8),
-                F.max(F.coalesce(F.array_max("features") + 1, F.lit(0))),
-                F.count("*"),
-            )
-            .collect()
+class _Fit:
+    """The passes of one fit over its cached blocks."""
+
+    def __init__(self, blocks: DataFrame, runs: _Runs):
+        self.blocks = blocks
+        self.runs = runs
+        groups = blocks.groupBy("group").agg(
+            F.sum("n_docs"),
+            F.sum("n_entries"),
+            F.count("*"),
+            F.sum(F.size("features")),
+            F.max(F.coalesce(F.array_max("features") + 1, F.lit(0))),
         )
-        table = np.zeros((4, max((row[0] for row in found), default=0) + 1), np.int64)
-        for group, *figures in found:
-            table[:, group] = figures
-        return cls(table[0], table[1], int(table[2].max()), int(table[3].sum()))
-
-    def add_up(self, partial: DataFrame, ks: np.ndarray) -> Model:
-        width, by_entries = int(ks.sum()), int(self.n_entries.sum()) * len(ks)
-
-        def bound(n_parts: int) -> int:
-            return min(n_parts * self.n_features * width, by_entries) + 3 * n_parts * width
-
-        return Model.of_cells(partial, bound(self.n_blocks), bound(len(self.n_docs)))
-
-
-def _seed_cells(vectors: DataFrame, extent: _Extent, ks: np.ndarray, seeds: list) -> DataFrame:
-    """Cluster a bounded sample for each run, in a task of its own, and tally the result."""
-    offsets, schema = offsets_of(ks), arrow_schema(CELL)
-    n_docs, n_entries = np.maximum(extent.n_docs, 1), np.maximum(extent.n_entries, 1)
-    shares = np.minimum(SEED_DOCS / n_docs, SEED_ENTRIES / n_entries)
-    shares = np.maximum(shares, SEED_DOCS_PER_CLUSTER * max(ks.max(), 4) / n_docs)
-
-    def cluster_sample(sample: pa.Table) -> pa.Table:
-        run, block = sample["run"][0].as_py(), block_of(sample.sort_by("doc_id"))
-        rng = np.random.default_rng(seeds[run])
-        labels, sq_distances = cluster_rows(block.rows, ks[run], SEED_ITERATIONS, rng)
-        slot = block.group * offsets[-1] + offsets[run]
-        return pa.table(to_batch(tally(block, labels, sq_distances, ks[run], slot), schema))
-
-    if "group" not in vectors.columns:
-        vectors = vectors.withColumn("group", F.lit(0))
-    runs = F.posexplode(arrays.literal(seeds, "array<long>")).alias("run", "seed")
-    draw = F.xxhash64("doc_id", "seed") / 2.0**64 + 0.5
-    return (
-        vectors.select("*", runs)
-        .where(draw <= arrays.literal(shares.tolist(), "double")[F.col("group")])
-        .withColumn("sample", F.col("group") * len(ks) + F.col("run"))
-        .repartitionById(task_count(vectors.sparkSession, len(n_docs) * len(ks), 16), "sample")
-        .groupBy("sample")
-        .applyInArrow(cluster_sample, CELL)
-    )
-
-
-def _lloyd_cells(blocks: DataFrame, sums: Model, centers: _Centers, moves: dict) -> DataFrame:
-    """One pass. ``moves`` sends a document per group and run into a cluster that fell empty."""
-
-    def reassign(block: Block, cells: dict) -> Iterator[dict]:
-        for run, k, slot, labels, sq_distances in centers.nearest(block, cells):
-            if (block.group, run) in moves:
-                doc_id, cluster = moves[block.group, run]
-                labels[block.doc_ids == doc_id] = cluster
-            yield tally(block, labels, sq_distances, k, slot)
-
-    return sums.map_blocks(blocks, reassign, CELL)
-
-
-def _refills(blocks: DataFrame, sums: Model, centers: _Centers, sizes: np.ndarray) -> dict:
-    """For each active run with an empty cluster: its worst-placed document and that cluster."""
-    offsets = centers.run_offsets
-    lacking = centers.active & np.logical_or.reduceat(sizes == 0, offsets[:-1], axis=1)
-    if not lacking.any():
-        return {}
-    farthest = (
-        sums.map_blocks(blocks, replace(centers, active=lacking).assignments, ASSIGNMENT)
-        .where("sq_distance > 0")
-        .groupBy("group", "run")
-        .agg(F.max(F.struct("sq_distance", "doc_id"))["doc_id"])
-    )
-    return {
-        (group, run): (doc_id, sizes[group, offsets[run] : offsets[run + 1]].argmin())
-        for group, run, doc_id in farthest.collect()
-    }
+        found = {group: figures for group, *figures in groups.collect()}
+        extents = np.array([found.get(at, [0] * 5) for at in range(max(found, default=0) + 1)])
+        self.n_docs, self.n_entries, self.n_blocks, self.n_block_features, widths = extents.T
+        self.n_features = np.minimum(widths, self.n_block_features)
+
+    def _add_up(self, partial: DataFrame, active: np.ndarray) -> _Totals:
+        """Sum cells. An entry fills one cell per run at most, and a feature one per slot."""
+        n_slots = active @ self.runs.ks
+
+        def bound(n_features: np.ndarray, n_parts: np.ndarray | int) -> int:
+            sums = np.minimum(n_features * n_slots, self.n_entries * active.sum(axis=1))
+            return int((sums + N_FIGURES * n_parts * n_slots).sum())
+
+        max_partial = bound(self.n_block_features, self.n_blocks)
+        sums = sum_cells(partial, max_partial, bound(self.n_features, 1))
+        per_slot = figures(sums, N_FIGURES, len(active) * self.runs.slots_per_group)
+        return _Totals(sums, *per_slot.reshape(N_FIGURES + 1, len(active), -1))
+
+    def seed(self, active: np.ndarray, vector_ddl: str) -> _Totals:
+        """Cluster a bounded sample for each run, in a task of its own, and tally the result."""
+        runs, schema = self.runs, arrow_schema(CELL)
+        n_docs = np.maximum(self.n_docs, 1)
+        shares = np.minimum(SEED_DOCS / n_docs, SEED_ENTRIES / np.maximum(self.n_entries, 1))
+        shares = np.maximum(shares, SEED_DOCS_PER_CLUSTER * max(runs.ks.max(), 4) / n_docs)
+
+        def draw(block: Block) -> Iterator[dict]:
+            for run, seed in enumerate(runs.seeds):
+                chosen = np.flatnonzero(uniform(block.doc_ids, *seed) < shares[block.group])
+                sample = np.full(len(chosen), block.group * len(runs.ks) + run)
+                yield {"sample": sample, "doc_id": block.doc_ids[chosen]} | block.rows.take(chosen)
+
+        def cluster_sample(sample: pa.Table) -> pa.Table:
+            group, run = divmod(sample["sample"][0].as_py(), len(runs.ks))
+            block = Block.of(sample.sort_by("doc_id"))
+            rng = np.random.default_rng(runs.seeds[run])
+            found = cluster_rows(block.rows, runs.ks[run], SEED_ITERATIONS, rng)
+            cells = tally(block, *found, runs.ks[run], runs.first_slot(group, run))
+            return pa.table(to_batch(cells, schema))
+
+        n_tasks = task_count(self.blocks.sparkSession, active.size, SAMPLES_PER_TASK)
+        partial = (
+            map_blocks(self.blocks, draw, f"sample int, doc_id long, {vector_ddl}")
+            .repartitionById(min(n_tasks, active.size), "sample")
+            .groupBy("sample")
+            .applyInArrow(cluster_sample, CELL)
+        )
+        return self._add_up(partial, active)
+
+    def reassign(self, sums: Model, centers: _Centers, refills: dict) -> _Totals:
+        """One pass. ``refills`` sends a document per group and run into an empty cluster."""
+        runs = self.runs
+
+        def visit(block: Block, cells: Columns) -> Iterator[Columns]:
+            for run, labels, sq_distances in centers.nearest(block, cells):
+                if (block.group, run) in refills:
+                    doc_id, cluster = refills[block.group, run]
+                    labels[block.doc_ids == doc_id] = cluster
+                slot = runs.first_slot(block.group, run)
+                yield tally(block, labels, sq_distances, runs.ks[run], slot)
+
+        partial = sums.map_blocks(self.blocks, visit, CELL)
+        return self._add_up(partial, centers.active)
+
+    def refills(self, sums: Model, centers: _Centers, sizes: np.ndarray) -> dict:
+        """For each active run with an empty cluster: its worst-placed document and that cluster."""
+        lacking = centers.active & (self.runs.totals(sizes == 0) > 0)
+        if not lacking.any():
+            return {}
+        farthest = (
+            sums.map_blocks(self.blocks, replace(centers, active=lacking).assignments, ASSIGNMENT)
+            .where("sq_distance > 0")
+            .groupBy("group", "run")
+            .agg(F.max(F.struct("sq_distance", "doc_id"))["doc_id"])
+        )
+        return {
+            (group, run): (doc_id, sizes[group, self.runs.places(run)].argmin())
+            for group, run, doc_id in farthest.collect()
+        }
+
+    def has_settled(self, before: _Totals, after: _Totals, last_costs: np.ndarray) -> np.ndarray:
+        """Groups by runs: whether the pass from ``before`` to ``after`` changed next to nothing."""
+        n_moved = self.runs.totals((after.marks - before.marks) ** 2) / (MARK_RANGE**2 / 6)
+        is_flat = self.runs.totals(after.costs) >= (1 - SETTLED_COST) * last_costs
+        return (n_moved == 0) | (is_flat & (n_moved <= SETTLED_DOCS * self.n_docs[:, None]))
+
+    def run(self, vector_ddl: str, max_iter: int) -> KMeansModel:
+        """Costs only fall, so a start that has settled above a rival leaves the later passes."""
+        active = np.ones((len(self.n_docs), len(self.runs.ks)), bool)
+        costs = np.full(active.shape, np.inf)
+        after = self.seed(active, vector_ddl)
+        refills = {}
+        for n_passes in range(1, max_iter + 1):
+            before, refilled = after, refills
+            centers = _Centers(self.runs, active, before.sizes, before.sq_sums)
+            after = self.reassign(before.sums, centers, refilled)
+            refills = self.refills(before.sums, centers, after.sizes)
+            before.sums.release()
+
+            settled = self.has_settled(before, after, costs)
+            for place in [*refilled, *refills]:
+                settled[place] = False
+            costs = np.where(active, self.runs.totals(after.costs), np.inf)
+            leading = self.runs.cheapest(costs)
+            active = active & (leading | ~settled)
+            log.info("pass %d: cost %g, %d runs left", n_passes, costs[leading].sum(), active.sum())
+            if settled[active].all():
+                break
+        best_costs = costs[leading].reshape(len(costs), -1)
+        best = replace(centers, active=leading)
+        n_docs = int(self.n_docs.sum())
+        return KMeansModel(best_costs, n_docs, n_passes, self.blocks, before.sums, best)
 
 
 def fit_settings(
@@ -248,51 +330,16 @@ def fit_settings(
     n_starts: int = 1,
     max_iter: int = 300,
 ) -> KMeansModel:
-    """Fit one model per ``(k, seed)`` setting, each the cheapest of ``n_starts`` starts.
-
-    The vectors are read twice, so pass them materialised. Costs only fall, so a start that has
-    settled above a rival's current cost leaves the later passes.
-    """
-    ks = np.repeat([k for k, _ in settings], n_starts)
-    if ks.min() < 1 or max_iter < 1:
-        raise ValueError("k and max_iter must be at least 1")
-    seeds = [(seed, start) for _, seed in settings for start in range(n_starts)]
-    offsets, blocks = offsets_of(ks), pack(vectors).persist()
+    """Fit one model per ``(k, seed)`` setting, each the cheapest of ``n_starts`` starts."""
+    if min(n_starts, max_iter, *(k for k, _ in settings)) < 1:
+        raise ValueError("k, n_starts and max_iter must be at least 1")
+    is_dense = "vec" in vectors.columns
+    vector_ddl = "vec array<double>" if is_dense else "features array<long>, values array<double>"
+    blocks = materialize(pack(vectors)).persist()
     try:
-        extent = _Extent.of(blocks)
-        n_groups = len(extent.n_docs)
-
-        def figures(sums: Model) -> np.ndarray:
-            return sums.figures(3, n_groups * offsets[-1]).reshape(4, n_groups, -1)
-
-        def per_run(per_slot: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(per_slot, offsets[:-1], axis=1)
-
-        following = extent.add_up(_seed_cells(vectors, extent, ks, seeds), ks)
-        sq_sums, sizes, _, marks = figures(following)
-        active, moves = np.ones((n_groups, len(ks)), bool), {}
-        costs = np.full(active.shape, np.inf)
-        for n_passes in range(1, max_iter + 1):
-            sums, centers, old_marks = following, _Centers(offsets, active, sizes, sq_sums), marks
-            following = extent.add_up(_lloyd_cells(blocks, sums, centers, moves), ks)
-            sq_sums, sizes, slot_costs, marks = figures(following)
-            moved = per_run((marks - old_marks) ** 2) / (MARK_RANGE**2 / 6)
-            is_flat = per_run(slot_costs) >= (1 - SETTLED_COST) * costs.reshape(active.shape)
-            settled = (moved == 0) | (is_flat & (moved <= SETTLED_DOCS * extent.n_docs[:, None]))
-            just_moved, moves = moves, _refills(blocks, sums, centers, sizes)
-            for place in [*just_moved, *moves]:
-                settled[place] = False
-            costs = np.where(active, per_run(slot_costs), np.inf).reshape(n_groups, -1, n_starts)
-            leading = (costs.argmin(axis=2)[..., None] == np.arange(n_starts)).reshape(active.shape)
-            active = active & (leading | ~settled)
-            sums.release()
-            log.debug("pass %d: cost %s, %d runs left", n_passes, costs.min(), active.sum())
-            if settled[active].all():
-                break
+        return _Fit(blocks, _Runs(settings, n_starts)).run(vector_ddl, max_iter)
     finally:
         blocks.unpersist()
-    n_docs, best = int(extent.n_docs.sum()), replace(centers, active=leading)
-    return KMeansModel(costs.min(axis=2), n_docs, n_passes, sums, best, n_starts)
 
 
 def fit(
@@ -307,37 +354,34 @@ def cluster_groups(
 ) -> DataFrame:
     """Cluster the sparse vectors of each non-null ``by`` value on their own.
 
-    Returns ``doc_id, cluster_id, sq_distance``. Groups measured to be small take one task each.
-    The others are spread over blocks and fitted together, sharing their passes.
+    Returns ``doc_id, n_features, cluster_id, sq_distance``. Groups measured to be small take one
+    task each. The others are spread over blocks and fitted together, sharing their passes.
     """
-    spark, vectors = vectors.sparkSession, materialize(vectors)
-    ddl = "doc_id long, cluster_id int, sq_distance double"
+    ddl = "doc_id long, n_features long, cluster_id int, sq_distance double"
     schema = arrow_schema(ddl)
 
     def cluster_whole(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
-        found = cluster_rows(rows_of(group), k, max_iter, np.random.default_rng(seed))
-        return pa.table([group["doc_id"], *found], schema=schema)
-
-    is_small = (F.count("*") <= SMALL_GROUP_DOCS) & (
-        F.sum(F.size("features")) <= SMALL_GROUP_ENTRIES
-    )
-    large = number_rows(
-        vectors.groupBy(by).agg(is_small.alias("is_small")).where("not is_small").select(by),
-        [by],
-        "large_no",
-    )
-    placed = lookup(vectors.select("doc_id", by, "features", "values"), large, [by], "left")
-    n_tasks = task_count(spark, vectors.count(), 10 * SMALL_GROUP_DOCS)
-    small = placed.where("large_no is null").repartition(4 * n_tasks, by)
-    results = [small.groupBy(by).applyInArrow(cluster_whole, ddl)]
-    for first in range(0, large.count(), GROUPS_PER_FIT):
-        some = materialize(
+        rows = rows_of(group)
+        found = cluster_rows(rows, k, max_iter, np.random.default_rng(seed))
+        return pa.table([group["doc_id"], rows.lengths, *found], schema=schema)
+
+    vectors, n_docs = counted(vectors.select("doc_id", by, "features", "values"))
+    n_entries = F.sum(F.size("features"))
+    is_large = (F.count("*") > SMALL_GROUP_DOCS) | (n_entries > SMALL_GROUP_ENTRIES)
+    large, n_large = counted(vectors.groupBy(by).agg(is_large.alias("is_large")).where("is_large"))
+    n_tasks = task_count(vectors.sparkSession, n_docs, 10 * SMALL_GROUP_DOCS)
+    small, results = vectors, []
+    if n_large:
+        placed = lookup(vectors, number_rows(large.select(by), [by], "large_no"), [by], "left")
+        small = placed.where("large_no is null")
+    for first in range(0, n_large, GROUPS_PER_FIT):
+        some = (
             placed.withColumn("group", (F.col("large_no") - first).cast("int"))
             .where(F.col("group").between(0, GROUPS_PER_FIT - 1))
-            .select("group", "doc_id", "features", "values")
             .repartitionByRange(n_tasks, "group", "doc_id")
             .sortWithinPartitions("group")
         )
-        results.append(fit(some, k, max_iter=max_iter, seed=seed).assign(some))
+        results.append(fit(some, k, max_iter=max_iter, seed=seed).assign())
+    results.append(small.repartition(2 * n_tasks, by).groupBy(by).applyInArrow(cluster_whole, ddl))
     return reduce(DataFrame.unionByName, results)

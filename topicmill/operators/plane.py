@@ -15,9 +15,9 @@ from topicmill.functions import arrays
 from topicmill.kernels.arrow import to_numpy
 from topicmill.plans import grid
 from topicmill.plans.grid import CELL
-from topicmill.plans.joins import lookup, tiled_join
+from topicmill.plans.joins import lookup, measure, tiled_join
 from topicmill.plans.ordering import top_per_group
-from topicmill.plans.workspace import materialize
+from topicmill.plans.workspace import materialize, materialize_with
 
 TILE_SIDE = 4000
 # A cell with more distinct positions than this is judged by its bounding box, or quartered.
@@ -26,7 +26,7 @@ WHOLE_PLANE = 1e200
 
 
 def _as_others(placed: DataFrame, keys: list[str]) -> DataFrame:
-    return placed.select(*(c if c in keys else F.col(c).alias(f"other_{c}") for c in placed.columns))
+    return placed.toDF(*(name if name in keys else f"other_{name}" for name in placed.columns))
 
 
 def _distance() -> Column:
@@ -66,12 +66,12 @@ def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
     probes, found = grid.probe(sites.drop("weight"), radius, side), []
     while True:
         placed = grid.place(sites, side)
-        boxes = materialize(
+        boxes, n_bytes = measure(
             placed.groupBy(CELL)
             .agg(F.count("*").alias("n"), F.sum("weight").alias("inside"), grid.box().alias("box"))
             .where(F.col("n") > CROWDED_CELL)
         )
-        is_last = boxes.isEmpty()
+        is_last = n_bytes == 0
         near, others = (
             rows if is_last else lookup(rows, boxes, CELL, "left_anti") for rows in (probes, placed)
         )
@@ -79,16 +79,17 @@ def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
         found.append(met.select("x", "y", "other_weight"))
         if is_last:
             break
-        touching = materialize(
+        touching, n_cut = materialize_with(
             lookup(probes, boxes, CELL)
             .where(grid.least_distance(grid.point_box(), F.col("box")) <= radius)
             .withColumn("whole", grid.greatest_distance(grid.point_box(), F.col("box")) <= radius)
-            .drop("n", "box")
+            .drop("n", "box"),
+            F.count_if(~F.col("whole")),
         )
         found.append(touching.where("whole").select("x", "y", "inside"))
-        cut = touching.where("not whole").select("x", "y", *CELL)
-        if cut.isEmpty():
+        if not n_cut:
             break
+        cut = touching.where("not whole").select("x", "y", *CELL)
         sites = materialize(lookup(placed, cut.select(CELL).distinct(), CELL).drop(*CELL))
         probes, side = grid.quarter(cut, side), side / 2
     counts = reduce(DataFrame.union, found).groupBy("x", "y").sum("other_weight")
@@ -130,7 +131,7 @@ def _with_bounds(sites: DataFrame, k: int) -> DataFrame:
 
     keyed = materialize(sites.withColumn("key", _curve_key()))
     ordered = keyed.repartitionByRange("key").sortWithinPartitions("key").select("x", "y", "weight")
-    return materialize(ordered.mapInArrow(bound, "x double, y double, weight long, radius double"))
+    return ordered.mapInArrow(bound, "x double, y double, weight long, radius double")
 
 
 def core_distances(points: DataFrame, k: int) -> DataFrame:
@@ -139,13 +140,13 @@ def core_distances(points: DataFrame, k: int) -> DataFrame:
     Each position searches a grid as coarse as its own bound, so lone points and tight clumps
     both meet few candidates. The distance is null if there are fewer than ``k`` points.
     """
-    sites = _with_bounds(_sites(points), k)
     side = F.pow(4.0, F.ceil(F.log(4.0, 2 * F.col("radius") * grid.REACH**2)))
-    queries = sites.where("radius > 0").select("x", "y", "radius", side.alias("side"))
     # A double allows about a thousand different sides.
-    sides = arrays.literal([row.side for row in queries.select("side").distinct().collect()], "double")
+    sites, sides = materialize_with(_with_bounds(_sites(points), k), F.collect_set(side))
+    queries = sites.where("radius > 0").select("x", "y", "radius", side.alias("side"))
     keys = ["side", *CELL]
-    others = grid.place(sites.drop("radius").withColumn("side", F.explode(sides)), F.col("side"))
+    every_side = F.explode(arrays.literal(sides, "double"))
+    others = grid.place(sites.drop("radius").withColumn("side", every_side), F.col("side"))
     probes = grid.probe(queries, F.col("radius"), F.col("side"))
     met = (
         tiled_join(probes, _as_others(others, keys), keys, 25 * TILE_SIDE)

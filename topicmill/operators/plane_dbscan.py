@@ -7,18 +7,19 @@ of the other cells search for neighbours, and between two dense cells one close
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators import density, plane
 from topicmill.plans import grid
 from topicmill.plans.grid import CELL
 from topicmill.plans.joins import lookup
-from topicmill.plans.workspace import materialize
+from topicmill.plans.workspace import materialize, materialize_with, side_by_side
 
 # Two cells with up to this many points each are compared point by point.
 SMALL_CELL = 128
 OTHER_CELL = ["other_cx", "other_cy"]
+NODES = ["node", "other_node"]
 
 
 def _outlines(placed: DataFrame) -> DataFrame:
@@ -39,6 +40,22 @@ def _other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
+def _close(a: Column, b: Column, radius: float) -> Column:
+    return grid.length(a["x"] - b["x"], a["y"] - b["y"]) <= radius
+
+
+def _points_of(cell_pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    cells = cell_pairs.select(CELL).union(cell_pairs.select(OTHER_CELL))
+    return materialize(lookup(placed, cells, CELL, "left_semi"))
+
+
+def _compare_points(cell_pairs: DataFrame, placed: DataFrame, radius: float) -> DataFrame:
+    """The links that the points of small cells give."""
+    points = _points_of(cell_pairs, placed).select(*CELL, "node", F.struct("x", "y").alias("at"))
+    met = cell_pairs.join(points, CELL).join(_other(points), OTHER_CELL)
+    return met.where(_close(F.col("at"), F.col("other_at"), radius)).select(NODES)
+
+
 def _dense_links(dense: DataFrame, side: float, radius: float) -> DataFrame:
     """``(node, other_node)`` for dense cells that hold a pair of points within the radius.
 
@@ -54,42 +71,34 @@ def _dense_links(dense: DataFrame, side: float, radius: float) -> DataFrame:
         pairs = pairs.withColumn(other, F.explode(shifted))
     pairs = pairs.where("cx < other_cx or (cx = other_cx and cy < other_cy)")
 
-    def close(a, b):
-        return grid.length(a["x"] - b["x"], a["y"] - b["y"]) <= radius
-
-    touch = F.exists("corners", lambda a: F.exists("other_corners", lambda b: close(a, b)))
-    nodes, links = ["node", "other_node"], []
+    touch = F.exists("corners", lambda a: F.exists("other_corners", lambda b: _close(a, b, radius)))
+    is_small = F.greatest("n", "other_n") <= SMALL_CELL
+    links = []
     while True:
         judged = materialize(
-            pairs.join(outlines, CELL)
-            .join(_other(outlines), OTHER_CELL)
+            pairs.join(_other(outlines), OTHER_CELL)
+            .join(outlines, CELL)
             .where(grid.least_distance(F.col("box"), F.col("other_box")) <= radius)
-            .withColumns({"touch": touch, "is_small": F.greatest("n", "other_n") <= SMALL_CELL})
-            .select(*nodes, *CELL, *OTHER_CELL, "touch", "is_small")
+            .select(*NODES, *CELL, *OTHER_CELL, touch.alias("touch"), is_small.alias("is_small"))
+        )
+        links.append(judged.where("touch").select(NODES))
+        undecided, n_undecided, n_small = materialize_with(
+            judged.join(links[-1], NODES, "left_anti").select(*CELL, *OTHER_CELL, "is_small"),
+            F.count("*"),
+            F.count_if("is_small"),
         )
-        links.append(judged.where("touch").select(nodes))
-        undecided = materialize(judged.join(links[-1], nodes, "left_anti").drop(*nodes))
-        kinds = {row.is_small for row in undecided.select("is_small").distinct().collect()}
-
-        def points_of(cell_pairs: DataFrame) -> DataFrame:
-            cells = cell_pairs.select(CELL).union(cell_pairs.select(OTHER_CELL)).distinct()
-            return materialize(lookup(placed, cells, CELL))
-
-        if True in kinds:
-            few = points_of(undecided.where("is_small"))
-            other_position = F.struct(F.col("other_x").alias("x"), F.col("other_y").alias("y"))
-            met = undecided.where("is_small").join(few, CELL).join(_other(few), OTHER_CELL)
-            links.append(met.where(close(F.struct("x", "y"), other_position)).select(nodes))
-        if False not in kinds:
+        if n_small:
+            links.append(_compare_points(undecided.where("is_small"), placed, radius))
+        if n_small == n_undecided:
             return reduce(DataFrame.union, links).distinct()
-        pairs = undecided.where("not is_small").select(*CELL, *OTHER_CELL)
-        placed = grid.place(points_of(pairs), side / 2)
-        pairs, outlines, side = grid.quarter(pairs, side, CELL + OTHER_CELL), _outlines(placed), side / 2
+        large = undecided.where("not is_small").drop("is_small")
+        pairs = grid.quarter(large, side, CELL + OTHER_CELL)
+        side /= 2
+        placed = grid.place(_points_of(large, placed), side)
+        outlines = _outlines(placed)
 
 
-def graph(
-    points: DataFrame, radius: float, min_points: int
-) -> tuple[DataFrame, DataFrame]:
+def graph(points: DataFrame, radius: float, min_points: int) -> tuple[DataFrame, DataFrame]:
     """The points with their ``node``, and the arcs between nodes that ``density`` works on."""
     side = grid.side_at_least(radius / 3)
     placed = grid.place(points, side)
@@ -106,13 +115,13 @@ def graph(
         )
     )
     position = ["node", "x", "y"]
-    seen = (
-        plane.within(members.where("not is_dense").select(position), members.select(position), radius)
-        .where("node != other_node")
-        .groupBy("node", "other_node")
-        .count()
+    sparse, dense = (members.where(kind).select(position) for kind in ("not is_dense", "is_dense"))
+    met, links = side_by_side(
+        points.sparkSession,
+        lambda: plane.within(sparse, members.select(position), radius),
+        lambda: _dense_links(dense, side, radius),
     )
-    links = _dense_links(members.where("is_dense").select(position), side, radius)
+    seen = met.where("node != other_node").groupBy(NODES).count()
     arcs = seen.union(links.withColumn("count", F.lit(0))).toDF("src", "dst", "weight")
     return members.drop("is_dense"), arcs
 
@@ -120,5 +129,5 @@ def graph(
 def cluster(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     """Add ``cluster_id``, -1 for noise, and ``is_core`` to rows of ``(point_id, x, y)``."""
     members, arcs = graph(points, radius, min_points)
-    nodes = members.groupBy("node").agg(F.count("*").alias("weight"))
-    return lookup(members, density.label(nodes, arcs, min_points), ["node"]).drop("node")
+    nodes = members.select("node", F.lit(1).alias("weight"))
+    return density.label(members, density.reach(nodes, arcs, min_points))

@@ -3,12 +3,14 @@
 Functions take ``weights``, the rows of ``tfidf.weights`` with a ``label`` column.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators import tfidf
 from topicmill.plans.joins import lookup
-from topicmill.plans.ordering import top_per_group
-from topicmill.plans.workspace import materialize
+from topicmill.plans.ordering import number_rows, top_per_group
+from topicmill.plans.products import label_sums
+from topicmill.plans.workspace import counted, materialize
 
 # Scores are compared at this many decimals, so that the order of summing cannot break a tie.
 DECIMALS = 9
@@ -53,47 +55,30 @@ def exemplars(weights: DataFrame, centers: DataFrame, n: int) -> DataFrame:
     return top_per_group(cosines, ["label"], order, n, "exemplar_rank")
 
 
-def _candidate(label: Column, sq_distance: Column) -> Column:
-    ranked = F.struct(
-        F.round(sq_distance, DECIMALS).alias("rank"),
-        label.alias("label"),
-        F.greatest(sq_distance, F.lit(0.0)).alias("sq_distance"),
-    )
-    return F.when(label.isNotNull(), ranked)
-
-
 def nearest_centroid(
-    docs: DataFrame, weights: DataFrame, centers: DataFrame, labels: DataFrame
+    docs: DataFrame, factors: DataFrame, centers: DataFrame, labels: DataFrame
 ) -> DataFrame:
-    """Per ``doc_id``: ``n_known`` weighed occurrences, nearest ``label`` and ``sq_distance``.
+    """Weigh ``(doc_id, counts)`` rows by fitted factors, and find the nearest centre of each.
 
-    ``labels`` lists all centres, also those that are the zero vector. A document meets only the
-    centres that share a term with it. Of all others the shortest is nearest, so it alone is tried.
+    Returns ``doc_id``, the ``n_known`` occurrences of fitted terms, ``label`` and ``sq_distance``.
+    ``labels`` lists all centres, also those that are the zero vector; without any, the last two
+    columns are null.
     """
-    lengths = materialize(
-        labels.select("label").join(_sq_lengths(centers), "label", "left").fillna(0, "sq_length")
-    )
-    dots = (
-        lookup(weights, centers.select("term", "label", "mean_weight"), ["term"])
-        .groupBy("doc_id", "label")
-        .agg(F.sum(F.col("weight") * F.col("mean_weight")).alias("dot"))
-    )
-    to_center = _candidate(F.col("label"), 1 + F.col("sq_length") - 2 * F.col("dot"))
-    met = lookup(dots, lengths, ["label"]).select("doc_id", F.lit(0), to_center)
-
-    shortest = lengths.agg(F.min(_candidate(F.col("label"), F.col("sq_length")))).scalar()
-    apart = (F.col("n_known") > 0).cast("double") + F.col("shortest.sq_distance")
-    unmet = (
-        weights.select("doc_id", "tf")
-        .union(docs.select("doc_id", F.lit(0)))
-        .groupBy("doc_id")
-        .agg(F.sum("tf").alias("n_known"))
-        .withColumn("shortest", shortest)
-        .select("doc_id", "n_known", _candidate(F.col("shortest.label"), apart).alias("best"))
+    lengths = labels.select("label").join(_sq_lengths(centers), "label", "left")
+    lengths, n_labels = counted(number_rows(lengths.fillna(0, "sq_length"), ["label"], "label_no"))
+    cells = lookup(centers.withColumnRenamed("mean_weight", "value"), lengths, ["label"])
+    entries = tfidf.term_counts(docs.repartition("doc_id"), keep_empty=True)
+    products = label_sums(
+        lookup(entries, factors.select("term", "idf"), ["term"], "left"),
+        cells,
+        max(n_labels, 1),
+        lambda mean_weight: f"tf * idf * {mean_weight}",
+        n_known="sum(if(idf is null, 0, tf))",
+        length="sqrt(sum(tf * idf * tf * idf))",
     )
-    return (
-        unmet.union(met)
-        .groupBy("doc_id")
-        .agg(F.max("n_known").alias("n_known"), F.min("best").alias("best"))
-        .select("doc_id", "n_known", "best.label", "best.sq_distance")
+    sq_distance = F.expr("abs(sq_length + coalesce(1 - 2 * total / length, 0))")
+    distances = lookup(products, lengths, ["label_no"], "left").select(
+        "doc_id", "n_known", "label", sq_distance.alias("sq_distance")
     )
+    order = [F.rint(F.col("sq_distance") * 10**DECIMALS), "label"]
+    return top_per_group(distances, ["doc_id"], order, 1, "rank").drop("rank")

@@ -7,20 +7,24 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions import text
-from topicmill.kernels.cuts import cut, prefix_table
+from topicmill.kernels.arrow import stretches
+from topicmill.kernels.cuts import Prefixes, cut, prefix_table
 from topicmill.operators import stopwords
-from topicmill.plans.joins import fits_broadcast, lookup
-from topicmill.plans.workspace import materialize
+from topicmill.plans.joins import fits_broadcast, lookup, reusable
+from topicmill.plans.workspace import materialize_with
 
 # Scores are whole millionths, so sums are exact and ties are real ties.
 SCORE_SCALE = 1_000_000
 # Texts are searched in windows of this many start positions, because taking a substring costs
 # time in proportion to its offset.
 WINDOW = 48
+# So much text is cut at once; its arrays then stay in the CPU cache.
+BYTES_PER_CUT = 300_000
 
 
 def find_terms(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -29,8 +33,8 @@ def find_terms(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     Each position is joined to the terms that begin with its next one or two characters. The
     lexicon's columns come along.
     """
-    lexicon = materialize(lexicon.withColumn("head", F.substring("term", 1, 2)))
-    longest = lexicon.agg(F.max(F.length("term"))).first()[0] or 1
+    lexicon, longest = materialize_with(lexicon, F.max(F.length("term")))
+    longest = longest or 1
     overlapping = f"(?s)(?=(.{{1,{WINDOW + longest - 1}}})).{{1,{WINDOW}}}"
     windows = F.regexp_extract_all(text.or_empty("body"), F.lit(overlapping), 1)
     offsets = F.sequence(F.lit(0), F.least(F.length("window"), F.lit(WINDOW)) - 1)
@@ -46,40 +50,48 @@ def find_terms(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
         .withColumn("head", F.explode(F.array(one, F.nullif(two, one))))
     )
     return (
-        lookup(probes, lexicon, ["head"])
+        lookup(probes, lexicon.withColumn("head", F.substring("term", 1, 2)), ["head"])
         .where(F.startswith("ahead", "term"))
         .drop("head", "ahead")
     )
 
 
 def _segment(docs: DataFrame, lexicon: DataFrame, best_path: bool, keep_spelled: bool) -> DataFrame:
-    lexicon = materialize(lexicon.select("term", "freq"))
+    lexicon = reusable(lexicon)
     docs = docs.withColumn("body", text.strip(F.make_valid_utf8("body")))
-    held = lexicon.toArrow() if fits_broadcast(lexicon) else None
+    held = lexicon.select("term", "freq").toArrow() if fits_broadcast(lexicon) else None
     if held is None:
         total = lexicon.agg(F.sum(F.col("freq").cast("double"))).first()[0] or 1.0
     else:
         total = held["freq"].to_numpy().sum(dtype=np.float64) or 1.0
     unknown_score = round(SCORE_SCALE * math.log(1 / total))
 
-    def prefixes_of(terms: pa.Array, freqs: pa.Array):
+    def prefixes_of(terms: pa.Array, freqs: pa.Array) -> Prefixes:
         scores = np.rint(SCORE_SCALE * np.log(freqs.to_numpy() / total)).astype(np.int64)
         return prefix_table(terms.to_pylist(), scores)
 
+    def cut_all(bodies: pa.Array, known: Prefixes) -> pa.Array:
+        pieces = stretches(pc.binary_length(bodies).to_numpy(), BYTES_PER_CUT)
+        texts = (bodies[piece].to_pylist() for piece in pieces)
+        return pa.concat_arrays(
+            [cut(some, known, unknown_score, best_path, keep_spelled) for some in texts]
+        )
+
     if held is not None:
-        shared = docs.sparkSession.sparkContext.broadcast(prefixes_of(held["term"], held["freq"]))
+        # Sent as a plain tuple: unlike task code, a broadcast does not carry its classes along.
+        known = tuple(prefixes_of(held["term"], held["freq"]))
+        shared = docs.sparkSession.sparkContext.broadcast(known)
 
         @F.arrow_udf("array<string>")
         def cut_by_lexicon(bodies: pa.Array) -> pa.Array:
-            return cut(bodies.to_pylist(), shared.value, unknown_score, best_path, keep_spelled)
+            return cut_all(bodies, Prefixes(*shared.value))
 
         # Marked so that no filter on the tokens is pushed below the cut, which would repeat it.
         return docs.withColumn("tokens", cut_by_lexicon.asNondeterministic()("body"))
 
     @F.arrow_udf("array<string>")
     def cut_by_own_terms(bodies: pa.Array, found: pa.Array) -> pa.Array:
-        prefixes = prefixes_of(*found.flatten().flatten())
-        return cut(bodies.to_pylist(), prefixes, unknown_score, best_path, keep_spelled)
+        return cut_all(bodies, prefixes_of(*found.flatten().flatten()))
 
     # The lexicon is too large to broadcast, so a join brings each document its own terms.
     own_terms = (
@@ -111,5 +123,4 @@ def longest_match(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 def content_words(docs: DataFrame, lexicon: DataFrame, stop_list: DataFrame) -> DataFrame:
     """``best_path`` without white-space tokens and without the words of a stop list."""
     # Lexicon terms are stripped, so a blank token is always a single character.
-    blanks = docs.sparkSession.createDataFrame(pa.table({"term": list(text.WHITE_SPACE)}))
-    return stopwords.remove(best_path(docs, lexicon), stop_list.select("term").union(blanks))
+    return stopwords.remove(best_path(docs, lexicon), stop_list, also=list(text.WHITE_SPACE))

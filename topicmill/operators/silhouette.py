@@ -21,15 +21,19 @@ from topicmill.kernels.distances import Members, distance_sums
 from topicmill.operators.neighbors import merge_copies
 from topicmill.plans import grid
 from topicmill.plans.blocks import arrow_schema
-from topicmill.plans.joins import broadcast_slices, fits_broadcast, lookup, with_totals
+from topicmill.plans.joins import broadcast_slices, fits_broadcast, lookup, reusable, with_totals
 from topicmill.plans.tiles import map_tiles
-from topicmill.plans.workspace import cores, materialize, task_count
+from topicmill.plans.workspace import cores, materialize, materialize_with, task_count
 
+POINT = ["doc_id", "cluster", "weight"]
 DISTANCE_SUM = "doc_id long, cluster long, weight long, other long, total double"
-MIN_TILE_SIDE, MAX_TILE_SIDE = 256, 32_000
+MIN_TILE_SIDE = 256
+MAX_TILE_SIDE = 32_000
 # Bounds the points-by-clusters matrix of sums that a task holds.
 SUMS_PER_TASK = 4_000_000
-FIRST_SAMPLE, STANDARD_ERRORS, VECTORS_PER_TASK = 4000, 4, 50_000
+FIRST_SAMPLE = 4000
+STANDARD_ERRORS = 4
+VECTORS_PER_TASK = 50_000
 GRID_RESOLUTIONS = (24, 64)
 
 
@@ -38,25 +42,25 @@ def _members(points: pa.Table) -> Members:
 
 
 def _sum_rows(points: pa.Table, others: Members, sums: np.ndarray) -> dict:
-    own = {n: np.repeat(to_numpy(points[n]), sums.shape[1]) for n in ("doc_id", "cluster", "weight")}
+    own = {name: np.repeat(to_numpy(points[name]), sums.shape[1]) for name in POINT}
     return own | {"other": np.tile(others.clusters, len(sums)), "total": sums.ravel()}
 
 
 def _sizes(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    sizes = materialize(rows.groupBy("cluster").agg(F.count("*").alias("n_docs")))
-    n_docs, n_clusters = sizes.agg(F.sum("n_docs"), F.count("*")).first()
+    sizes = rows.groupBy("cluster").agg(F.count("*").alias("n_docs"))
+    sizes, n_docs, n_clusters = materialize_with(sizes, F.sum("n_docs"), F.count("*"))
     return sizes, n_docs or 0, n_clusters
 
 
 def _scores(sums: DataFrame, sizes: DataFrame) -> DataFrame:
     """``(cluster, weight, score)`` per point, from its partial sums of distances."""
-    point, is_own = ["doc_id", "cluster", "weight"], F.col("other") == F.col("cluster")
-    totals = sums.groupBy(*point, "other").agg(F.sum("total").alias("total"))
+    is_own = F.col("other") == F.col("cluster")
+    totals = sums.groupBy(*POINT, "other").agg(F.sum("total").alias("total"))
     a = F.max(F.when(is_own, F.try_divide("total", F.col("n_docs") - 1)))
     b = F.min(F.when(~is_own, F.col("total") / F.col("n_docs")))
     score = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
     sized = lookup(totals, sizes.withColumnRenamed("cluster", "other"), ["other"])
-    return sized.groupBy(*point).agg(score.alias("score"))
+    return sized.groupBy(POINT).agg(score.alias("score"))
 
 
 def exact(vectors: DataFrame) -> DataFrame:
@@ -81,10 +85,10 @@ def exact(vectors: DataFrame) -> DataFrame:
     side = min(side, MAX_TILE_SIDE, max(SUMS_PER_TASK // n_clusters, math.isqrt(SUMS_PER_TASK)))
     points = merge_copies(vectors, "cluster", "vec").withColumn("cell", F.lit(0))
     sums = map_tiles(points, max(side, MIN_TILE_SIDE), sum_tile, DISTANCE_SUM)
-    clusters = materialize(
+    clusters = (
         _scores(sums, sizes)
         .groupBy("cluster")
-        .agg(F.sum("weight").alias("n_docs"), F.sum(F.col("weight") * F.col("score")).alias("total"))
+        .agg(F.sum("weight").alias("n_docs"), F.expr("sum(weight * score) AS total"))
     )
     return with_totals(clusters, [], overall_silhouette=F.sum("total") / n_docs).select(
         "cluster",
@@ -120,7 +124,8 @@ def estimate(vectors: DataFrame, tolerance: float, seed: int = 1) -> tuple[int,
     sizes, n_docs, n_clusters = _sizes(vectors)
     if not 2 <= n_clusters < n_docs:
         return n_docs, n_clusters, None
-    dealt = vectors.repartition(task_count(vectors.sparkSession, n_docs, VECTORS_PER_TASK), "doc_id")
+    n_tasks = task_count(vectors.sparkSession, n_docs, VECTORS_PER_TASK)
+    dealt = vectors.repartition(n_tasks, "doc_id")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
     covered, wanted, moments = 0.0, FIRST_SAMPLE / n_docs, np.zeros(3)
     while covered < min(wanted, 1):
@@ -137,36 +142,42 @@ def estimate(vectors: DataFrame, tolerance: float, seed: int = 1) -> tuple[int,
     return n_docs, n_clusters, float(mean)
 
 
-def _plane_bounds(points: DataFrame, cells: pa.Table) -> tuple[float, float]:
-    """Certain bounds on the mean silhouette from each cluster's cells.
+def _score_bounds(points: pa.Table, cells: pa.Table) -> pa.RecordBatch:
+    """Certain ``low`` and ``high`` bounds on each point's score, from the cells of all clusters.
 
     The mean distance to a cell's points is at least the distance to their mean, and at most the
     root of the mean squared distance, which is that of a point lifted by the cell's spread.
     """
-    shared = points.sparkSession.sparkContext.broadcast(cells.sort_by("cluster"))
 
     def score(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.nan_to_num((b - a) / np.maximum(np.maximum(a, b), np.finfo(float).tiny))
 
+    lifted, flat = _members(cells), _members(cells)
+    flat.matrix = flat.matrix * [1, 1, 0]
+    sizes = np.bincount(np.searchsorted(flat.clusters, to_numpy(cells["cluster"])), flat.weights)
+    own = np.arange(len(points)), np.searchsorted(flat.clusters, to_numpy(points["cluster"]))
+    inner, outer = [], []
+    for others in (flat, lifted):
+        (sums,) = distance_sums(_members(points), others)
+        inner.append(sums[own] / np.where(sizes > 1, sizes - 1, np.nan)[own[1]])
+        sums[own] = np.inf
+        outer.append((sums / sizes).min(axis=1))
+    return pa.record_batch({"low": score(inner[1], outer[0]), "high": score(inner[0], outer[1])})
+
+
+def _plane_bounds(points: DataFrame, cells: pa.Table, n_clusters: int) -> tuple[float, float]:
+    """The means of ``_score_bounds`` over all points."""
+    shared = points.sparkSession.sparkContext.broadcast(cells.sort_by("cluster"))
+    step = SUMS_PER_TASK // n_clusters + 1
+
     def bound_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lifted, flat = _members(shared.value), _members(shared.value)
-        flat.matrix = flat.matrix * [1, 1, 0]
-        ranks = np.searchsorted(flat.clusters, to_numpy(shared.value["cluster"]))
-        sizes = np.bincount(ranks, flat.weights)
         for batch in batches:
-            for some in pa.table(batch).sort_by("cluster").to_batches(SUMS_PER_TASK // len(sizes) + 1):
-                own = np.arange(len(some)), np.searchsorted(flat.clusters, to_numpy(some["cluster"]))
-                inner, outer = [], []
-                for others in (flat, lifted):
-                    (sums,) = distance_sums(_members(some), others)
-                    inner.append(sums[own] / np.where(sizes > 1, sizes - 1, np.nan)[own[1]])
-                    sums[own] = np.inf
-                    outer.append((sums / sizes).min(axis=1))
-                low, high = score(inner[1], outer[0]), score(inner[0], outer[1])
-                yield pa.record_batch({"low": low, "high": high})
+            for some in pa.table(batch).sort_by("cluster").to_batches(step):
+                yield _score_bounds(some, shared.value)
 
-    raised = points.select("cluster", F.array("x", "y", F.lit(0.0)).alias("vec"), F.lit(1).alias("weight"))
-    return tuple(raised.mapInArrow(bound_batches, "low double, high double").groupBy().avg().first())
+    vectors = points.selectExpr("cluster", "array(x, y, 0d) AS vec", "1 AS weight")
+    bounds = vectors.mapInArrow(bound_batches, "low double, high double")
+    return tuple(bounds.groupBy().avg().first())
 
 
 def estimate_in_plane(points: DataFrame, tolerance: float) -> float | None:
@@ -185,12 +196,13 @@ def estimate_in_plane(points: DataFrame, tolerance: float) -> float | None:
     outline = F.array(F.avg("x"), F.avg("y"), F.sqrt(F.var_pop("x") + F.var_pop("y")))
     for resolution in GRID_RESOLUTIONS:
         cell = [F.floor(F.try_divide(F.expr(f"{a} - box.{a}0"), width) * resolution) for a in "xy"]
-        cells = boxed.groupBy("cluster", *cell).agg(outline.alias("vec"), F.count("*").alias("weight"))
-        cells = materialize(cells.select("cluster", "vec", "weight"))
+        cells = boxed.groupBy("cluster", *cell).agg(outline.alias("vec"), F.expr("count(*) weight"))
+        cells = reusable(cells.select("cluster", "vec", "weight"))
         if not fits_broadcast(cells):
             break
-        low, high = _plane_bounds(points.repartition(n_tasks, "point_id"), cells.toArrow())
+        dealt = points.repartition(n_tasks, "point_id")
+        low, high = _plane_bounds(dealt, cells.toArrow(), n_clusters)
         if high - low <= 2 * tolerance:
             return (low + high) / 2
-    vectors = points.select(F.col("point_id").alias("doc_id"), "cluster", F.array("x", "y").alias("vec"))
+    vectors = points.selectExpr("point_id AS doc_id", "cluster", "array(x, y) AS vec")
     return estimate(vectors, tolerance)[2]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from topicmill.functions import arrays, text
 from topicmill.plans.joins import lookup
 from topicmill.plans.ordering import number_rows
-from topicmill.plans.workspace import materialize
-from topicmill.sources.sinks import write_table
+from topicmill.plans.workspace import counted, side_by_side
+from topicmill.sources.sinks import write_lines, write_table
 
 
 def count_terms(line: Column | str) -> Column:
@@ -49,67 +49,88 @@ def idf(n_docs: Column, df: Column) -> Column:
     return F.log((1 + n_docs) / (1 + df)) + 1
 
 
-def fit(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every ``term`` with its ``df`` and its factor ``idf``."""
+def fit(docs: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """A checkpoint of the documents, and every ``term`` with its ``df`` and its factor ``idf``."""
+    docs, n_docs = counted(docs)
     terms = vocabulary(docs, by)
     if by:
         terms = lookup(terms, docs.groupBy(*by).agg(F.count("*").alias("n_docs")), by)
     else:
-        terms = terms.withColumn("n_docs", docs.agg(F.count("*")).scalar())
-    return terms.select(*by, "term", "df", idf(F.col("n_docs"), F.col("df")).alias("idf"))
+        terms = terms.withColumn("n_docs", F.lit(n_docs).cast("long"))
+    return docs, terms.select(*by, "term", "df", idf(F.col("n_docs"), F.col("df")).alias("idf"))
 
 
 def number_terms(terms: DataFrame, order: Sequence[str] = ("term",)) -> DataFrame:
     """Add ``term_id``, from 0 without gaps; by default in code point order."""
-    return materialize(number_rows(terms, order, "term_id"))
+    return number_rows(terms, order, "term_id")
 
 
 def weights(docs: DataFrame, factors: DataFrame) -> DataFrame:
     """One row per document and known ``term``, with ``tf`` and its scaled ``weight``."""
-    rows = term_counts(docs)
+    # Whole documents are cheaper to shuffle than their terms one by one.
+    rows = term_counts(docs.repartition("doc_id"))
     raw = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("doc_id")))
     return lookup(rows, factors, ["term"]).select(*rows.columns, (raw / length).alias("weight"))
 
 
-def _sparse(docs: DataFrame, terms: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+def vectors(docs: DataFrame, factors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Replace ``counts`` by a sparse vector: ascending term ids ``features``, and ``values``.
+
+    The factors must be numbered. A document without known terms gets two empty arrays.
+    """
+    raw = F.col("tf") * F.col("idf")
+    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", raw.alias("raw")))
     others = [name for name in docs.columns if name != "counts"]
-    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", value.alias("value")))
     return (
-        lookup(term_counts(docs, keep_empty=True), terms, [*by, "term"], "left")
+        lookup(term_counts(docs, keep_empty=True), factors, [*by, "term"], "left")
         .groupBy(*others)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumns({"features": F.col("entries.term_id"), "values": F.col("entries.value")})
-        .drop("entries")
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.sqrt(F.sum(raw * raw)).alias("length"),
+        )
+        .select(
+            *others,
+            F.col("entries.term_id").alias("features"),
+            F.transform("entries.raw", lambda raw: raw / F.col("length")).alias("values"),
+        )
     )
 
 
-def count_vectors(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Replace ``counts`` by a sparse vector: ascending term ids ``features``, and ``values``.
-
-    ``terms`` must be numbered. A document without known terms gets two empty arrays.
-    """
-    return _sparse(docs, terms, (), F.col("tf").cast("double"))
-
-
-def vectors(docs: DataFrame, factors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Like ``count_vectors``, with scaled weights as the values."""
-    length = F.sqrt(arrays.total(F.transform("values", lambda raw: raw * raw)))
-    scaled = arrays.let(length, lambda length: F.transform("values", lambda raw: raw / length))
-    return _sparse(docs, factors, by, F.col("tf") * F.col("idf")).withColumn("values", scaled)
-
-
 def fit_vectors(docs: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The numbered vocabulary of the documents, and their vectors under it."""
-    docs = materialize(docs)
-    terms = number_terms(fit(docs, by), [*by, "term"])
+    docs, factors = fit(docs, by)
+    terms = number_terms(factors, [*by, "term"])
     return terms, vectors(docs, terms, by)
 
 
-def export(docs: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def export(docs: DataFrame, out_dir: str) -> list[DataFrame]:
     """Store what ``fit_vectors`` gives as ``vocabulary`` and ``weights``, and return the tables."""
     terms, weighed = fit_vectors(docs)
-    return write_table(terms, f"{out_dir}/vocabulary"), write_table(weighed, f"{out_dir}/weights")
+    return side_by_side(
+        docs.sparkSession,
+        lambda: write_table(terms, f"{out_dir}/vocabulary"),
+        lambda: write_table(weighed, f"{out_dir}/weights"),
+    )
+
+
+def export_dense(terms: DataFrame, weighed: DataFrame, out_dir: str) -> None:
+    """Write the matrix as plain text, zeros included, for tools that read nothing else.
+
+    ``terms.txt`` has a line per column, and ``matrix.txt`` a line per document in id order.
+    """
+
+    def zeros(after: Column, before: Column | int) -> Column:
+        return F.repeat(F.lit("0.0 "), (before - F.coalesce(after, F.lit(-1)) - 1).cast("int"))
+
+    def cell(term_id: Column, at: Column) -> Column:
+        weight = F.get("values", at).cast("string")
+        return F.concat(zeros(F.get("features", at - 1), term_id), weight, F.lit(" "))
+
+    filled = F.array_join(F.transform("features", cell), "")
+    line = F.concat(filled, zeros(F.array_max("features"), terms.count()))
+    write_lines(terms.orderBy("term_id"), "term", f"{out_dir}/terms.txt")
+    write_lines(weighed.orderBy("doc_id"), line, f"{out_dir}/matrix.txt")
 
 
 def shape(docs: DataFrame) -> DataFrame:

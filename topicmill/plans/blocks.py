@@ -1,40 +1,30 @@
-"""Blocks of documents for iterative training, and the model table that each pass joins them to.
+"""Blocks of documents, for training that passes over a corpus many times.
 
-Like the blocks of ALS, a block is one row that packs many documents into flat arrays and lists
-the features they use. A pass hands each block just the model rows of those features, so neither
-the corpus nor the model ever has to fit in one place.
+Like the blocks of MLlib's ALS, a block is one row that packs many documents into flat arrays and
+lists the features they use. It crosses between the JVM and Python as plain bytes, and a pass can
+hand it just the model rows of its own features; see ``models``.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicmill.kernels.arrow import flat, lists, spans, to_batch, to_numpy
+from topicmill.kernels.arrow import flat, lists, stretches, to_batch, to_numpy
 from topicmill.kernels.rows import DenseRows, SparseRows, rows_of
-from topicmill.plans.joins import broadcast_limit
-from topicmill.plans.workspace import materialize
 
 BLOCK = (
-    "block_id long, group int, features array<long>,"
+    "block_id long, group int, n_docs long, n_entries long, features array<long>,"
     " doc_ids binary, offsets binary, columns binary, values binary, state binary"
 )
-BLOCK_ENTRIES = 500_000
+BLOCK_ENTRIES = 1_000_000
 BLOCK_DOCS = 50_000
 
-# A sparse matrix of sums. Negative features hold one figure per slot, such as a cluster's size.
-CELL = "feature long, slot int, value double"
-CELL_BYTES = 20
-# So few partial cells are added up where they are collected, which saves a shuffle per pass.
-DIRECT_CELLS = 600_000
-
-Columns = dict[str, np.ndarray]
-
 
 class Block(NamedTuple):
     """Documents of one group, and whatever ``state`` the last pass left for them."""
@@ -42,42 +32,49 @@ class Block(NamedTuple):
     group: int
     doc_ids: np.ndarray
     rows: DenseRows | SparseRows
-    state: bytes | None = None
+    state: pa.Buffer | None = None
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "Block":
+        """One block from rows of ``doc_id``, a vector and optionally a common ``group``."""
+        group = table["group"][0].as_py() if "group" in table.column_names else 0
+        return cls(group, to_numpy(table["doc_id"]).astype(np.int64), rows_of(table))
 
     def encode(self, state: np.ndarray | None = None) -> dict:
-        """The block as the columns of one row."""
-        rows, dense = self.rows, isinstance(self.rows, DenseRows)
+        """The block as the columns of one row of ``BLOCK``."""
+        rows = self.rows
+        is_dense = isinstance(rows, DenseRows)
+        values = rows.matrix if is_dense else rows.values
         return {
             "block_id": [self.doc_ids.min()],
             "group": [self.group],
+            "n_docs": [len(rows)],
+            "n_entries": [values.size],
             "features": lists(np.array([0, len(rows.features)]), rows.features),
             "doc_ids": [self.doc_ids.tobytes()],
-            "offsets": [None if dense else rows.offsets.tobytes()],
-            "columns": [None if dense else rows.columns.tobytes()],
-            "values": [(rows.matrix if dense else rows.values).tobytes()],
+            "offsets": [None if is_dense else rows.offsets.tobytes()],
+            "columns": [None if is_dense else rows.columns.tobytes()],
+            "values": [values.tobytes()],
             "state": [None if state is None else state.tobytes()],
         }
 
+    @classmethod
+    def decode(cls, batch: pa.RecordBatch | pa.Table, at: int) -> "Block":
+        """The inverse of ``encode``, for one row."""
 
-def block_of(table: pa.Table) -> Block:
-    """One block from rows of ``doc_id``, a vector and optionally a common ``group``."""
-    group = table["group"][0].as_py() if "group" in table.column_names else 0
-    return Block(group, to_numpy(table["doc_id"]).astype(np.int64), rows_of(table))
-
-
-def _decode(batch: pa.RecordBatch | pa.Table, at: int) -> Block:
-    def array(name: str, dtype) -> np.ndarray:
-        return np.frombuffer(batch[name][at].as_py(), dtype)
+        def array(name: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(batch[name][at].as_buffer(), dtype)
 
-    doc_ids, values = array("doc_ids", np.int64), array("values", np.float64)
-    if batch["offsets"][at].is_valid:
-        features = batch["features"][at].values.to_numpy()
-        rows = SparseRows(features, array("offsets", np.int64), array("columns", np.int32), values)
-    else:
-        rows = DenseRows(values.reshape(len(doc_ids), -1))
-    return Block(batch["group"][at].as_py(), doc_ids, rows, batch["state"][at].as_py())
+        doc_ids, values = array("doc_ids", np.int64), array("values", np.float64)
+        if batch["offsets"][at].is_valid:
+            offsets, columns = array("offsets", np.int64), array("columns", np.int32)
+            rows = SparseRows(batch["features"][at].values.to_numpy(), offsets, columns, values)
+        else:
+            rows = DenseRows(values.reshape(len(doc_ids), -1))
+        return cls(batch["group"][at].as_py(), doc_ids, rows, batch["state"][at].as_buffer())
 
 
+@cache
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -85,133 +82,43 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def _cut_into_blocks(table: pa.Table) -> list[pa.Table]:
     vector = flat(table["vec" if "vec" in table.column_names else "features"])
-    load = np.maximum(vector.value_lengths().to_numpy(), BLOCK_ENTRIES // BLOCK_DOCS)
-    is_cut = np.diff(np.cumsum(load) // BLOCK_ENTRIES) != 0
-    if "group" in table.column_names:
-        is_cut |= np.diff(to_numpy(table["group"])) != 0
-    edges = [0, *(np.flatnonzero(is_cut) + 1), len(table)]
-    return [table.slice(first, end - first) for first, end in zip(edges, edges[1:])]
+    loads = np.maximum(vector.value_lengths().to_numpy(), BLOCK_ENTRIES // BLOCK_DOCS)
+    groups = to_numpy(table["group"]) if "group" in table.column_names else np.zeros(len(table))
+    edges = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(table)]
+    return [
+        table[first:end][stretch]
+        for first, end in zip(edges, edges[1:])
+        for stretch in stretches(loads[first:end], BLOCK_ENTRIES)
+    ]
 
 
-def pack(vectors: DataFrame) -> DataFrame:
-    """Pack documents into blocks where they lie; rows of one ``group`` should be adjacent."""
-    schema = arrow_schema(BLOCK)
+def _encode(block: Block) -> Iterator[dict]:
+    yield block.encode()
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            *finished, last = _cut_into_blocks(pa.concat_tables([*unfinished, pa.table(batch)]))
-            unfinished = [last]
-            yield from (to_batch(block_of(table).encode(), schema) for table in finished)
-        yield from (to_batch(block_of(table).encode(), schema) for table in unfinished)
 
-    used = [c for c in vectors.columns if c in ("doc_id", "group", "vec", "features", "values")]
-    return vectors.select(*used).mapInArrow(pack_partition, BLOCK)
+def pack(
+    vectors: DataFrame, visit: Callable[[Block], Iterable[dict]] = _encode, ddl: str = BLOCK
+) -> DataFrame:
+    """Pack documents into blocks where they lie; rows of one ``group`` should be adjacent.
 
-
-def cells_of(features: np.ndarray, sums: np.ndarray, figures: list, first_slot: int = 0) -> Columns:
-    """The non-zero cells of a features-by-slots matrix, and the figures as features -1, -2..."""
-    matrix = np.vstack([sums, *figures])
-    names = np.concatenate([features, -1 - np.arange(len(figures))])
-    row, slot = np.divmod(np.flatnonzero(matrix != 0), matrix.shape[1])
-    return {"feature": names[row], "slot": slot + first_slot, "value": matrix[row, slot]}
-
-
-class Model:
-    """Parameters as a table with a ``feature`` column.
-
-    While it fits the broadcast limit it is broadcast; beyond that it stays a checkpointed table
-    and is joined to the blocks.
+    With ``visit`` and ``ddl``, this is ``map_blocks`` of the new blocks in a single step.
     """
+    schema = arrow_schema(ddl)
 
-    def __init__(self, rows: DataFrame, max_rows: int, row_bytes: int, held: pa.Table | None = None):
-        """``max_rows`` is a bound known in advance; if that is too loose, rows are counted."""
-        room = broadcast_limit(rows.sparkSession) // row_bytes
-        if held is None and max_rows > room:
-            rows = materialize(rows)
-            max_rows = rows.count()
-        if held is None and max_rows <= room:
-            held = rows.toArrow()
-        self._rows, self._held, self._broadcast = rows, None, None
-        if held is not None:
-            order = np.argsort(to_numpy(held["feature"]), kind="stable")
-            self._held = {name: to_numpy(held[name])[order] for name in held.column_names}
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        unfinished = []
+        for batch in filter(len, batches):
+            *finished, last = _cut_into_blocks(pa.concat_tables([*unfinished, pa.table(batch)]))
+            unfinished = [last]
+            yield from finished
+        yield from unfinished
 
-    @classmethod
-    def of_cells(cls, partial: DataFrame, max_partial: int, max_cells: int) -> "Model":
-        """Add up the partial cells that blocks gave; the bounds count rows before and after."""
-        if max_partial <= min(DIRECT_CELLS, broadcast_limit(partial.sparkSession) // CELL_BYTES):
-            grouped = partial.toArrow().group_by(["feature", "slot"], use_threads=False)
-            held = grouped.aggregate([("value", "sum")]).rename_columns({"value_sum": "value"})
-            return cls(partial, max_cells, CELL_BYTES, held)
-        summed = partial.groupBy("feature", "slot").agg(F.sum("value").alias("value"))
-        return cls(summed, min(max_partial, max_cells), CELL_BYTES)
-
-    def table(self) -> DataFrame:
-        """The parameters as a DataFrame."""
-        if self._held is None:
-            return self._rows
-        batch = to_batch(self._held, to_arrow_schema(self._rows.schema))
-        return self._rows.sparkSession.createDataFrame(pa.table(batch))
-
-    def figures(self, n_figures: int, n_slots: int) -> np.ndarray:
-        """For a model of cells: a row with each slot's sum of squares, then one per figure."""
-        if self._held is None:
-            value = F.when(F.col("feature") < 0, F.col("value")).otherwise(F.pow("value", 2))
-            sums = self._rows.groupBy(F.least("feature", F.lit(0)), "slot").agg(F.sum(value))
-            feature, slot, value = map(to_numpy, sums.toArrow().columns)
-        else:
-            feature, slot, value = (self._held[name] for name in ("feature", "slot", "value"))
-            value = np.where(feature < 0, value, value**2)
-        place = -np.minimum(feature, 0) * n_slots + slot
-        sums = np.bincount(place, value, (n_figures + 1) * n_slots).astype(np.float64)
-        return sums.reshape(n_figures + 1, n_slots)
-
-    def release(self) -> None:
-        """Free the executors' copies. A task that is run again can still fetch the model."""
-        if self._broadcast is not None:
-            self._broadcast.unpersist()
-
-    def map_blocks(
-        self, blocks: DataFrame, visit: Callable[[Block, Columns], Iterable[dict]], ddl: str
-    ) -> DataFrame:
-        """Call ``visit`` with each block and the model rows of its features.
-
-        In place of ``feature`` those rows have ``column``, the feature's place in the block.
-        """
-        if self._held is None:
-            return self._map_joined(blocks, visit, ddl)
-        if self._broadcast is None:
-            self._broadcast = blocks.sparkSession.sparkContext.broadcast(self._held)
-        shared = self._broadcast
-
-        def visit_with_rows(block: Block) -> Iterable[dict]:
-            held = dict(shared.value)
-            features = held.pop("feature")
-            first = np.searchsorted(features, block.rows.features)
-            counts = np.searchsorted(features, block.rows.features, "right") - first
-            needed = spans(first, counts)
-            rows = {name: values[needed] for name, values in held.items()}
-            return visit(block, rows | {"column": np.repeat(np.arange(len(counts)), counts)})
-
-        return map_blocks(blocks, visit_with_rows, ddl)
-
-    def _map_joined(self, blocks: DataFrame, visit, ddl: str) -> DataFrame:
-        schema = arrow_schema(ddl)
-
-        def visit_pair(packed: pa.Table, needed: pa.Table) -> pa.Table:
-            block = _decode(packed, 0)
-            rows = {name: to_numpy(needed[name]) for name in needed.column_names}
-            rows["column"] = np.searchsorted(block.rows.features, rows.pop("feature"))
-            batches = [to_batch(columns, schema) for columns in visit(block, rows)]
-            return pa.Table.from_batches(batches, schema)
-
-        # A feature occurs once per block, however many documents use it, so this join is even.
-        needed = blocks.select(
-            F.col("block_id").alias("needed_by"), F.explode("features").alias("feature")
-        ).join(self._rows.hint("merge"), "feature")
-        pairs = blocks.groupBy("block_id").cogroup(needed.groupBy("needed_by"))
-        return pairs.applyInArrow(visit_pair, ddl)
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables(batches):
+            yield from (to_batch(columns, schema) for columns in visit(Block.of(table)))
+
+    used = [c for c in vectors.columns if c in ("doc_id", "group", "vec", "features", "values")]
+    return vectors.select(*used).mapInArrow(pack_partition, ddl)
 
 
 def map_blocks(blocks: DataFrame, visit: Callable[[Block], Iterable[dict]], ddl: str) -> DataFrame:
@@ -221,6 +128,6 @@ def map_blocks(blocks: DataFrame, visit: Callable[[Block], Iterable[dict]], ddl:
     def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                yield from (to_batch(columns, schema) for columns in visit(_decode(batch, at)))
+                yield from (to_batch(found, schema) for found in visit(Block.decode(batch, at)))
 
     return blocks.mapInArrow(visit_partition, ddl)

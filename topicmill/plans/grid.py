@@ -55,9 +55,7 @@ def quarter(rows: DataFrame, side: float, names: list[str] = CELL) -> DataFrame:
 
 def box() -> Column:
     """The aggregate that gives a group's bounding box."""
-    return F.struct(
-        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")
-    )
+    return F.expr("struct(min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1)")
 
 
 def point_box() -> Column:

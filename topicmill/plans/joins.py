@@ -1,6 +1,7 @@
 """Joins that broadcast only what they have measured and split keys that hold too many rows."""
 
 import math
+import weakref
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -8,49 +9,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicmill.plans.workspace import materialize
+from topicmill.plans.workspace import materialize_with, side_by_side
 
 BROADCAST_SETTING = "spark.topicmill.broadcastBytes"
 BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 32
 LOOKUP_ROWS_PER_TASK = 1_000_000
+# Hot keys are found in a sample that shows about this many rows of a key that fills one part.
+SIGHTINGS_PER_PART = 100
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/200,000 of the rows.
 MAX_HOT_KEYS = 200_000
 
+_measured: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        extra = F.octet_length(value)
+        extra = f"octet_length({value})"
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        extra = f"8L * array_size({value})"
     elif isinstance(kind, T.ArrayType):
-        extra = F.aggregate(
-            value, F.lit(0).cast("long"), lambda n, item: n + _value_bytes(item, kind.elementType)
-        )
+        extra = f"aggregate({value}, 0L, (n, item) -> n + {_value_bytes('item', kind.elementType)})"
     elif isinstance(kind, T.StructType):
-        extra = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        extra = " + ".join(_value_bytes(f"{value}.`{one.name}`", one.dataType) for one in kind)
     else:
-        return F.lit(8)
-    return 8 + F.coalesce(extra, F.lit(0)).cast("long")
+        return "8L"
+    return f"8L + coalesce({extra}, 0)"
+
+
+def measure(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table's checkpoint, and the bytes it takes in memory, counted from its rows."""
+    if table not in _measured:
+        row = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        table, n_bytes = materialize_with(table, F.expr(f"sum({ROW_OVERHEAD_BYTES} + {row})"))
+        _measured[table] = n_bytes or 0
+    return table, _measured[table]
 
 
-def measure(table: DataFrame) -> int:
-    """The bytes that the table takes in memory, counted from its rows."""
-    row = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return table.agg(F.sum(row + ROW_OVERHEAD_BYTES)).first()[0] or 0
+def reusable(table: DataFrame) -> DataFrame:
+    """The table, computed and measured once for all the lookups that follow."""
+    return measure(table)[0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is small enough to send to every executor."""
-    return measure(table) <= broadcast_limit(table.sparkSession)
+    """Whether a ``reusable`` table is small enough to send to every executor."""
+    return measure(table)[1] <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_slices(table: DataFrame, key: str) -> Iterator[pa.Table]:
     """Cut a table by key into non-empty slices that can be broadcast one at a time."""
-    share = measure(table) / broadcast_limit(table.sparkSession)
+    table, n_bytes = measure(table)
+    share = n_bytes / broadcast_limit(table.sparkSession)
     n_slices = 1 if share <= 1 else math.ceil(2 * share)
     for number in range(n_slices):
         rows = table.where(F.pmod(F.xxhash64(key), F.lit(n_slices)) == number).toArrow()
@@ -58,11 +73,17 @@ def broadcast_slices(table: DataFrame, key: str) -> Iterator[pa.Table]:
             yield rows
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], part_rows: int) -> DataFrame | None:
-    """The hashes of keys with over ``part_rows`` rows and the parts each needs; None if none."""
+def _hot_keys(rows: DataFrame, on: Sequence[str], part_rows: int) -> DataFrame | None:
+    """The hashes of keys with over ``part_rows`` rows and the parts each needs; None if none.
+
+    The counts are estimates. They decide where rows meet, never which rows do.
+    """
+    share = min(1.0, SIGHTINGS_PER_PART / part_rows)
     hot = (
-        rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / part_rows).cast("int").alias("_parts"))
+        rows.select(F.xxhash64(*on).alias("_key"))
+        .sample(share, seed=0)
+        .groupBy("_key")
+        .agg(F.ceil(F.count("*") / (share * part_rows)).cast("int").alias("_parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"), "_key")
         .limit(MAX_HOT_KEYS)
@@ -71,28 +92,19 @@ def hot_keys(rows: DataFrame, on: Sequence[str], part_rows: int) -> DataFrame |
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
-def with_part_count(
-    rows: DataFrame, on: Sequence[str], hot: DataFrame | None, name: str
-) -> DataFrame:
-    """Add the number of parts that ``hot_keys`` gave each row's key, 1 for an ordinary key."""
-    if hot is None:
-        return rows.withColumn(name, F.lit(1))
-    return (
-        rows.withColumn("_key", F.xxhash64(*on))
-        .join(F.broadcast(hot), "_key", "left")
-        .select(*rows.columns, F.coalesce("_parts", F.lit(1)).alias(name))
-    )
-
-
 def _salt(
     crowded: DataFrame, other: DataFrame, on: Sequence[str], hot: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's ``crowded`` rows into parts and repeat its ``other`` rows for each."""
-    dealt = F.pmod(F.xxhash64(*crowded.columns), F.col(salt)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+
+    def salted(rows: DataFrame, part: Column) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(*on))
+        return keyed.join(F.broadcast(hot), "_key", "left").select(*rows.columns, part.alias(salt))
+
+    n_parts = F.coalesce("_parts", F.lit(1))
     return (
-        with_part_count(crowded, on, hot, salt).withColumn(salt, dealt),
-        with_part_count(other, on, hot, salt).withColumn(salt, every),
+        salted(crowded, F.pmod(F.xxhash64(*crowded.columns), n_parts).cast("int")),
+        salted(other, F.explode(F.sequence(F.lit(0), n_parts - 1))),
     )
 
 
@@ -102,10 +114,10 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     A table that fits is broadcast, so the facts do not move. Otherwise both sides are shuffled,
     with the facts of hot keys salted over many tasks.
     """
-    table = materialize(table)
+    table = reusable(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    hot = hot_keys(facts, on, LOOKUP_ROWS_PER_TASK)
+    hot = _hot_keys(facts, on, LOOKUP_ROWS_PER_TASK)
     if hot is None:
         return facts.join(table.hint("merge"), list(on), how)
     facts, table = _salt(facts, table, on, hot, "_salt")
@@ -117,7 +129,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], side: int)
 
     Such a key is cut into tiles of about ``side`` by ``side`` rows, which go to different tasks.
     """
-    hot_left, hot_right = hot_keys(left, on, side), hot_keys(right, on, side)
+    hot_left, hot_right = side_by_side(
+        left.sparkSession, lambda: _hot_keys(left, on, side), lambda: _hot_keys(right, on, side)
+    )
     salts = []
     if hot_left is not None:
         left, right = _salt(left, right, on, hot_left, "_left_salt")
@@ -130,9 +144,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], side: int)
 
 def with_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group, or over all rows, without gathering the group."""
+    named = [total.alias(name) for name, total in totals.items()]
     if not by:
-        return rows.withColumns({name: rows.agg(total).scalar() for name, total in totals.items()})
-    sums = rows.groupBy(F.struct(*by).alias("_group")).agg(
-        *(total.alias(name) for name, total in totals.items())
-    )
+        fields = rows.agg(*named).schema
+        rows, *values = materialize_with(rows, *totals.values())
+        return rows.withColumns(
+            {field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, values)}
+        )
+    sums = rows.groupBy(F.struct(*by).alias("_group")).agg(*named)
     return rows.withColumn("_group", F.struct(*by)).join(sums, "_group").drop("_group")

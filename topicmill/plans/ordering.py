@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions import arrays
-from topicmill.plans.workspace import materialize
+from topicmill.plans.workspace import materialize_with
 
 # monotonically_increasing_id() keeps the position within a partition in this many low bits.
 POSITION_BITS = 33
@@ -18,14 +18,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
 
     Ranges are sorted in parallel and checkpointed, and only their sizes are collected.
     """
-    ranges = materialize(
+    part = F.shiftright(name, POSITION_BITS).cast("int")
+    ranges, last_part = materialize_with(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
+        .withColumn(name, F.monotonically_increasing_id()),
+        F.max(part),
     )
-    part = F.shiftright(name, POSITION_BITS).cast("int")
+    if not last_part:
+        return ranges.withColumn(name, F.col(name) + start)
     sizes = dict(ranges.groupBy(part).count().collect())
-    firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start)
+    firsts = accumulate((sizes.get(at, 0) for at in range(last_part)), initial=start)
     position = F.col(name).bitwiseAND((1 << POSITION_BITS) - 1)
     return ranges.withColumn(name, arrays.literal(list(firsts), "long")[part] + position)
 

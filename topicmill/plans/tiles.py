@@ -8,8 +8,39 @@ from pyspark.sql import functions as F
 
 from topicmill.kernels.arrow import to_batch, to_numpy
 from topicmill.plans.blocks import arrow_schema
-from topicmill.plans.joins import hot_keys, with_part_count
-from topicmill.plans.workspace import cores, materialize
+from topicmill.plans.joins import lookup
+from topicmill.plans.workspace import cores, counted, materialize_with
+
+
+def _deal_into_tiles(rows: DataFrame, side: int) -> tuple[DataFrame, int]:
+    """Each row once per tile, named by the parts ``_low`` and ``_high``; and how many that makes.
+
+    The parts of a cell's own rows are numbered first, then those of its visitors.
+    """
+    rows, n_rows = counted(rows)
+    is_visitor = F.col("is_visitor") if "is_visitor" in rows.columns else F.lit(False)
+    parts = rows.groupBy("cell").agg(
+        (F.floor(F.count_if(~is_visitor) / side) + 1).alias("_own"),
+        F.ceil(F.count_if(is_visitor) / side).alias("_visiting"),
+    )
+    own, visiting = F.coalesce("_own", F.lit(1)), F.coalesce("_visiting", F.lit(0))
+    several, n_copies = materialize_with(
+        parts.where(own + visiting > 1), F.sum(own * (own + 2 * visiting))
+    )
+    draw = F.xxhash64("doc_id")
+    part = F.when(is_visitor, own + F.pmod(draw, visiting)).otherwise(F.pmod(draw, own))
+    n_partners = F.when(is_visitor, own).otherwise(own + visiting)
+    tiles = (
+        lookup(rows, several, ["cell"], "left")
+        .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .select(
+            *rows.columns,
+            part.alias("_part"),
+            F.least(part, "_partner").alias("_low"),
+            F.greatest(part, "_partner").alias("_high"),
+        )
+    )
+    return tiles, n_rows + side * (n_copies or 0)
 
 
 def map_tiles(
@@ -21,22 +52,7 @@ def map_tiles(
     ``visit`` gets the tile and the size of its first part: with two parts it should compare
     across them, otherwise within the one. Rows marked ``is_visitor`` do not meet each other.
     """
-    rows, schema = materialize(rows), arrow_schema(ddl)
-    has_visitors = "is_visitor" in rows.columns
-    visitor = F.col("is_visitor") if has_visitors else F.lit(False)
-    sized = with_part_count(rows, ["cell"], hot_keys(rows.where(~visitor), ["cell"], side), "_homes")
-    homes, all_parts = F.col("_homes"), F.col("_homes")
-    part = F.pmod(F.xxhash64("doc_id"), homes)
-    if has_visitors:
-        crowded = hot_keys(rows.where(visitor), ["cell"], side)
-        sized = with_part_count(sized, ["cell"], crowded, "_visitors")
-        part = F.when(visitor, homes + F.pmod(F.xxhash64("doc_id"), "_visitors")).otherwise(part)
-        all_parts = F.when(visitor, homes).otherwise(homes + F.col("_visitors"))
-    tiles = sized.select(
-        *rows.columns,
-        part.cast("int").alias("_part"),
-        F.explode(F.sequence(F.lit(0), all_parts - 1)).alias("_partner"),
-    ).withColumns({"_low": F.least("_part", "_partner"), "_high": F.greatest("_part", "_partner")})
+    schema = arrow_schema(ddl)
 
     def visit_tile(tile: pa.Table) -> pa.Table:
         low, high = tile["_low"][0].as_py(), tile["_high"][0].as_py()
@@ -45,6 +61,7 @@ def map_tiles(
         found = [] if lacks_a_part else visit(tile.sort_by("_part"), n_first)
         return pa.Table.from_batches([to_batch(columns, schema) for columns in found], schema)
 
-    n_tasks = max(2 * cores(rows.sparkSession), tiles.count() // side)
+    tiles, max_rows = _deal_into_tiles(rows, side)
+    n_tasks = max(2 * cores(rows.sparkSession), max_rows // (8 * side))
     keys = ["cell", "_low", "_high"]
     return tiles.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(visit_tile, ddl)

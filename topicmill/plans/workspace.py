@@ -5,8 +5,12 @@ import re
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from topicmill.sources import folders
 
@@ -19,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
     if named:
         if not (current and current.startswith(folders.qualify(spark, named))):
             context.setCheckpointDir(named)
@@ -44,6 +49,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The checkpoint of the rows, followed by aggregates over them that cost no further pass."""
+    if rows in _checkpoints:
+        return rows, *rows.agg(*aggregates).first()
+    seen = Observation()
+    names = [f"figure_{place}" for place in range(len(aggregates))]
+    rows = materialize(rows.observe(seen, *(one.alias(n) for one, n in zip(aggregates, names))))
+    figures = seen.get
+    return rows, *(figures[name] for name in names)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpoint of the rows, and their number."""
+    return materialize_with(rows, F.count("*"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each fills the cores that the others leave idle."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

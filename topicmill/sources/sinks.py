@@ -2,10 +2,12 @@
 
 import json
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.plans.workspace import side_by_side
 from topicmill.sources import folders
 
 log = logging.getLogger(__name__)
@@ -40,8 +42,8 @@ def _contents(spark: SparkSession, path: str, names: list[str]) -> str:
 
 def save_model(path: str, **tables: DataFrame) -> None:
     """Store a model's tables, then a manifest of their files that marks the model as whole."""
-    for name, rows in tables.items():
-        spark = write_table(rows, f"{path}/{name}").sparkSession
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, *(partial(write_table, tables[name], f"{path}/{name}") for name in tables))
     manifest = F.lit(_contents(spark, path, list(tables)))
     write_lines(spark.range(1, numPartitions=1), manifest, f"{path}/manifest")
 

@@ -1,13 +1,16 @@
 """Running a stream batch by batch, into Parquet tables that a replayed batch cannot change."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicmill.kernels.arrow import to_numpy
 from topicmill.plans.workspace import cores
 from topicmill.sources import folders
 
@@ -32,6 +35,20 @@ def dealt(batch: DataFrame, key: str) -> DataFrame:
     return batch.repartition(cores(batch.sparkSession), key)
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row. No watermark ends the memory, so a repeat may come at any time.
+
+    Spark shuffles all rows to its state store, so tasks first drop the repeats they can see
+    themselves; otherwise one row that is sent endlessly would swamp a single task.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(to_numpy(batch[key]), return_index=True)[1])
+
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
+
+
 def summing(*keys: str) -> Fold:
     """A fold that adds up all other columns per key."""
 

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from topicmill.functions import text
 from topicmill.functions.numbers import utc_date
 from topicmill.operators import segmentation, tfidf
-from topicmill.plans.joins import lookup
+from topicmill.plans.joins import lookup, reusable
 from topicmill.plans.workspace import materialize
 from topicmill.sources import gbk
-from topicmill.streaming.batches import BatchTable, dealt, drain, for_each_batch, newest, summing
+from topicmill.streaming.batches import (
+    BatchTable,
+    dealt,
+    drain,
+    for_each_batch,
+    newest,
+    once_each,
+    summing,
+)
 
 
 def append_articles(files: DataFrame, out_dir: str) -> DataFrame:
@@ -24,17 +32,20 @@ def append_articles(files: DataFrame, out_dir: str) -> DataFrame:
         "file_path", "modified_at", "file_name", "body", status.alias("status")
     )
     path = f"{out_dir}/corpus"
-    drain(articles.writeStream.format("parquet").partitionBy("status").option("path", path), out_dir)
+    writer = articles.writeStream.format("parquet").partitionBy("status").option("path", path)
+    drain(writer, out_dir)
     stored = files.sparkSession.read.schema(articles.schema).parquet(path)
     return stored.where(F.col("status") == "readable").drop("status")
 
 
-def upsert_pages(notes: DataFrame, lexicon: DataFrame, stop_list: DataFrame, out_dir: str) -> DataFrame:
+def upsert_pages(
+    notes: DataFrame, lexicon: DataFrame, stop_list: DataFrame, out_dir: str
+) -> DataFrame:
     """Keep each page's newest note, in token form, in ``pages``."""
     latest_fetch = newest(["page_id"], ["fetched_at", "note_id"])
     schema = "page_id long, note_id long, site string, fetched_at timestamp, token_line string"
     pages = BatchTable(notes.sparkSession, f"{out_dir}/pages", schema, latest_fetch)
-    lexicon = materialize(lexicon)
+    lexicon = reusable(lexicon)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         docs = latest_fetch(batch).withColumnRenamed("note_id", "doc_id")
@@ -73,13 +84,13 @@ def count_daily_mentions(
 ) -> DataFrame:
     """Keep ``mentions``: per UTC day, site and dictionary, the mentions and the notes with any.
 
-    A repeated note may come at any later time, so the ids seen are kept without a watermark.
+    A late note changes the counts of its own day, and a repeated one changes nothing.
     """
     keys = ["fetch_date", "site", "dict_name"]
     schema = "fetch_date date, site string, dict_name string, n_mentions long, n_notes long"
     mentions = BatchTable(notes.sparkSession, f"{out_dir}/mentions", schema, summing(*keys))
-    lexicon = materialize(lexicon)
-    watched = materialize(
+    lexicon = reusable(lexicon)
+    watched = reusable(
         lexicon.where(F.col("dict_name").isin(*dictionaries)).select("term", "dict_name")
     )
 
@@ -93,5 +104,5 @@ def count_daily_mentions(
     docs = notes.where("fetched_at is not null").select(
         F.col("note_id").alias("doc_id"), utc_date("fetched_at").alias("fetch_date"), "site", "body"
     )
-    for_each_batch(docs.dropDuplicates(["doc_id"]), out_dir, add)
+    for_each_batch(once_each(docs, "doc_id"), out_dir, add)
     return mentions.read()

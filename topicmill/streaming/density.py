@@ -54,13 +54,14 @@ class DensityClusters:
             return
         region = self._surroundings(materialize(batch), batch_id)
         members, arcs = plane_dbscan.graph(region, self.radius, self.min_points)
-        # A core at the rim of the region misses neighbours here, so it gets the weight to stay one.
-        weight = F.sum(F.when(F.col("was_core"), self.min_points).otherwise(1)).alias("weight")
-        reached = density.reach(members.groupBy("node").agg(weight), arcs, self.min_points)
-        region = materialize(lookup(members, reached, ["node"]))
+        # A core at the region's rim misses neighbours here, so it gets the weight to stay one.
+        weight = F.when(F.col("was_core"), self.min_points).otherwise(1).alias("weight")
+        reached = density.reach(members.select("node", weight), arcs, self.min_points)
+        region = lookup(members, reached, ["node"], "left").fillna(False, "is_core")
+        region = region.withColumn("roots", F.coalesce("roots", F.array().cast("array<long>")))
 
-        roots = reached.where("is_core and node = roots[0]").select("node", F.col("node").alias("root"))
-        anchors = region.select("point_id", "x", "y", "is_core", F.col("roots").alias("anchors"))
+        roots = reached.where("is_core and node = roots[0]").selectExpr("node", "node AS root")
+        anchors = region.selectExpr("point_id", "x", "y", "is_core", "roots AS anchors")
         if batch_id:
             roots, anchors = self._merge(region, roots, self.clusters.latest(before=batch_id))
         numbers = number_rows(roots.select("root").distinct(), ["root"], "cluster_id")
@@ -68,11 +69,14 @@ class DensityClusters:
         self.clusters.write(batch_id, lookup(roots.toDF("anchor", "root"), numbers, ["root"]))
 
     @staticmethod
-    def _merge(region: DataFrame, roots: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _merge(
+        region: DataFrame, roots: DataFrame, known: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
         """Join the region's clusters with the stored ones through the cores they share."""
+        region = materialize(region)
         known = materialize(known.select("anchor", "root").toDF("node", "component"))
-        shared = region.where("was_core").selectExpr("roots[0] AS src", "anchors[0] AS dst").distinct()
-        merges = connected_components(relabel(shared, "dst", known))
+        shared = region.where("was_core").selectExpr("roots[0] AS src", "anchors[0] AS dst")
+        merges = connected_components(relabel(shared.distinct(), "dst", known))
         roots = materialize(relabel(known.union(roots), "component", merges).distinct())
         touching = region.withColumn(
             "anchor", F.explode_outer(F.concat("roots", F.coalesce("anchors", "roots")))

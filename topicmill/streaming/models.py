@@ -77,22 +77,21 @@ def track_accuracy(predictions: DataFrame, out_dir: str) -> DataFrame:
     Spark's state store keeps the count of each cell and hands over those that changed.
     """
     spark, keys = predictions.sparkSession, ["run_name", "label", "cluster"]
-    cells = BatchTable(
-        spark, f"{out_dir}/cells", "run_name string, label string, cluster int, n long", newest(keys)
-    )
+    cell = "run_name string, label string, cluster int, n long"
+    cells = BatchTable(spark, f"{out_dir}/cells", cell, newest(keys))
     accuracy = BatchTable(
         spark,
         f"{out_dir}/accuracy",
         "run_name string, class_name string, total long,"
         " top_prediction int, correct long, accuracy_pct double",
     )
-    names = {"label": "class_name", "top": "top_prediction", "top_n": "correct", "top_pct": "accuracy_pct"}
+    names = ["run_name", "class_name", "total", "top_prediction", "correct", "accuracy_pct"]
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         # The state store commits only once the batch is computed, so a replay must compute it too.
         cells.write(batch_id, materialize(changed))
         tops = agreement.largest_cluster(cells.read(), ["run_name"]).drop("n_cells")
-        accuracy.write(batch_id, tops.withColumnsRenamed(names))
+        accuracy.write(batch_id, tops.toDF(*names))
 
     for_each_batch(agreement.contingency(predictions, ["run_name"]), out_dir, refresh, "update")
     return accuracy.latest()
