@@ -314,9 +314,9 @@ def test_mixture_draws_the_same_topics_however_it_is_run(spark, built, request):
 def test_a_sweep_scores_each_document_against_all_others(labelled):
     docs, topics = zip(*labelled)
     text = gibbs.number_repeats(kernel_rows(pa.table({"features": pa.array(docs, LONGS)})))
-    counts = gibbs.term_counts(text, np.arange(len(docs)), np.array(topics), 3).T
-    found = gibbs.log_likelihoods(text, np.array(topics), counts + 0.1, counts.sum(1) + 0.6, 0.1)
-    for (topic, at), score in np.ndenumerate(found):
+    counts = gibbs.term_counts(text, np.arange(len(docs)), np.array(topics), 3)
+    found = gibbs.log_likelihoods(text, np.array(topics), counts + 0.1, counts.sum(0) + 0.6, 0.1)
+    for (at, topic), score in np.ndenumerate(found):
         members = [doc for n, doc in enumerate(docs) if n != at and topics[n] == topic]
         others = Counter(term for doc in members for term in doc)
         expected = plain.mixture_score(docs[at], 0.9, others, others.total(), 6)

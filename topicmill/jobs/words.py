@@ -103,7 +103,8 @@ def tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the notes with the word class or entity type that the dictionary gives it."""
     lexicon = reusable(inputs.merged_lexicon(spark, data_dir))
     cut = segmentation.best_path(inputs.notes(spark, data_dir), lexicon)
-    return tagging.tag_from_lexicon(cut, lexicon).withColumnRenamed("doc_id", "note_id")
+    tagged = tagging.tag_from_lexicon(cut, lexicon)
+    return tagged.drop("freq").withColumnRenamed("doc_id", "note_id")
 
 
 def tag_entities_in_context(

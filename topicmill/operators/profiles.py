@@ -71,7 +71,7 @@ def nearest_centroid(
     products = label_sums(
         lookup(entries, factors.select("term", "idf"), ["term"], "left"),
         cells,
-        max(n_labels, 1),
+        n_labels,
         lambda mean_weight: f"tf * idf * {mean_weight}",
         n_known="sum(if(idf is null, 0, tf))",
         length="sqrt(sum(tf * idf * tf * idf))",

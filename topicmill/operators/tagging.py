@@ -5,21 +5,34 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.plans.joins import lookup, with_totals
-from topicmill.plans.workspace import materialize
+from topicmill.plans.joins import lookup
+from topicmill.plans.ordering import number_rows, top_per_group
+from topicmill.plans.products import label_sums
+from topicmill.plans.workspace import counted, materialize
 
 # The tags that Chinese word lists commonly give to names.
 ENTITY_TYPES = {"nr": "person", "ns": "place", "nt": "organisation"}
 # How many sightings of a clue weigh as much as the overall share of a tag.
 SMOOTHING = 20.0
+WORD = ["doc_id", "token_pos"]
+# What hints at a word's tag: its neighbours, their tags, its spelling, and how common it is.
+CLUES = [
+    "word_before",
+    "word_after",
+    "tag_before",
+    "tag_after",
+    "left(token, 1)",
+    "right(token, 1)",
+    "string(length(token))",
+    "string(floor(ln(freq)))",
+]
 
 
 def tag_from_lexicon(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per token: ``doc_id, token_pos, token, in_lexicon, word_tag``."""
-    tokens = docs.select("doc_id", F.posexplode("tokens").alias("token_pos", "token"))
-    tags = lexicon.select(F.col("term").alias("token"), F.lit(True).alias("listed"), "word_tag")
-    return lookup(tokens, tags, ["token"], "left").select(
-        "doc_id", "token_pos", "token", F.col("listed").isNotNull().alias("in_lexicon"), "word_tag"
+    """One row per token: ``doc_id, token_pos, token, in_lexicon, word_tag, freq``."""
+    tokens = docs.select("doc_id", F.posexplode("tokens").alias("token_pos", "term"))
+    return lookup(tokens, lexicon, ["term"], "left").selectExpr(
+        "doc_id", "token_pos", "term AS token", "freq is not null in_lexicon", "word_tag", "freq"
     )
 
 
@@ -31,47 +44,41 @@ def _translate(key: Column, meanings: Mapping[str, str]) -> Column:
 
 
 def _clues(words: DataFrame, *columns: str) -> DataFrame:
-    """One row per word and clue to its tag: a neighbour, a neighbour's tag, or its spelling."""
-    values = F.array(
-        "word_before",
-        "word_after",
-        "tag_before",
-        "tag_after",
-        F.left("token", F.lit(1)),
-        F.right("token", F.lit(1)),
-        F.length("token").cast("string"),
-    )
-    clues = words.select(*columns, F.posexplode(values).alias("kind", "clue"))
-    return clues.where(F.col("clue").isNotNull())
+    """One row per word and clue; ``term`` is the clue's ``kind`` followed by its value."""
+    values = ", ".join(f"concat('{kind}:', {clue})" for kind, clue in enumerate(CLUES))
+    clues = words.selectExpr(*columns, f"posexplode(array({values})) AS (kind, term)")
+    return clues.where("term is not null")
 
 
-def _infer_tags(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Naive Bayes, learnt from the known words: ``guess`` for each unknown word with a clue.
+def _evidence(known: DataFrame) -> DataFrame:
+    """Per clue and ``word_tag``, as ``value``: how much the clue raises the tag's log odds.
 
     A clue counts once per distinct word that shows it, because unknown words resemble rare words
-    more than frequent ones. Smoothing towards the tags' overall shares makes the evidence zero
-    for a tag that was never seen with the clue, so the model stays sparse.
+    more than frequent ones. Smoothing towards the tag's share of all clues of that kind makes the
+    evidence zero for a tag that was never seen with the clue, so the model stays sparse.
     """
-    word_types = known.groupBy("word_tag").agg(F.count_distinct("token").alias("n_words"))
-    shares = with_totals(word_types, [], all_words=F.sum("n_words")).select(
-        "word_tag", (F.col("n_words") / F.col("all_words")).alias("share")
-    )
-    counts = (
+    counts = materialize(
         _clues(known, "token", "word_tag")
-        .groupBy("kind", "clue", "word_tag")
+        .groupBy("kind", "term", "word_tag")
         .agg(F.count_distinct("token").alias("n"))
     )
-    evidence = F.log1p(F.col("n") / (SMOOTHING * F.col("share"))).alias("evidence")
-    model = lookup(counts, shares, ["word_tag"]).select(
-        "kind", "clue", "word_tag", "share", evidence
-    )
-    return (
-        lookup(_clues(unknown, "doc_id", "token_pos"), model, ["kind", "clue"])
-        .groupBy("doc_id", "token_pos", "word_tag")
-        .agg(F.round(-F.log(F.max("share")) - F.sum("evidence"), 9).alias("surprise"))
-        .groupBy("doc_id", "token_pos")
-        .agg(F.min(F.struct("surprise", "word_tag"))["word_tag"].alias("guess"))
+    shares = counts.groupBy("kind", "word_tag").agg(
+        F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY kind) AS share")
     )
+    value = F.log1p(F.col("n") / (SMOOTHING * F.col("share"))).alias("value")
+    return lookup(counts, shares, ["kind", "word_tag"]).select("term", "word_tag", value)
+
+
+def _infer_tags(known: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Naive Bayes, learnt from the known words: a ``guess`` for each unknown word."""
+    tags = known.groupBy("word_tag").agg(F.count_distinct("token").alias("n_words"))
+    tags, n_tags = counted(number_rows(tags, ["word_tag"], "label_no"))
+    model = lookup(_evidence(known), tags, ["word_tag"])
+    clues = _clues(unknown.repartition("doc_id"), *WORD)
+    sums = label_sums(clues, model, n_tags, lambda value: value, keys=WORD)
+    order = [F.expr("rint(1e9 * (ln(n_words) + total))").desc(), "word_tag"]
+    best = top_per_group(lookup(sums, tags, ["label_no"]), WORD, order, 1, "rank")
+    return best.selectExpr(*WORD, "word_tag AS guess")
 
 
 def tag_in_context(
@@ -85,7 +92,7 @@ def tag_in_context(
     """
     in_text = Window.partitionBy("doc_id").orderBy("token_pos")
     words = materialize(
-        tag_from_lexicon(docs, lexicon)
+        tag_from_lexicon(docs.select("doc_id", "tokens").repartition("doc_id"), lexicon)
         .where(F.col("token").rlike(r"[\p{L}\p{N}]"))
         .withColumns(
             {
@@ -108,7 +115,7 @@ def tag_in_context(
     tag = F.coalesce(*sources.values())
     source = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()))
     return (
-        unknown.join(guesses, ["doc_id", "token_pos"], "left")
+        unknown.join(guesses, WORD, "left")
         .unionByName(words.where(~is_open), allowMissingColumns=True)
         .select(
             "doc_id",

@@ -1,7 +1,7 @@
 """Scoring documents against every label of a sparse model, without a row per term and label."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,22 @@ BAND_LABELS = 32
 
 
 def label_sums(
-    entries: DataFrame, cells: DataFrame, n_labels: int, score: Callable[[str], str], **totals: str
+    entries: DataFrame,
+    cells: DataFrame,
+    n_labels: int,
+    score: Callable[[str], str],
+    keys: Sequence[str] = ("doc_id",),
+    **totals: str,
 ) -> DataFrame:
-    """Per ``doc_id`` and ``label_no``: the ``total`` score of the document's entries.
+    """Per document and ``label_no``: the ``total`` score of the document's entries.
 
-    ``entries`` have a ``doc_id`` and a ``term``, which may be null. ``cells`` are the model, as
-    ``(term, label_no, value)`` with labels numbered from 0. ``score`` turns the name of a value
-    into SQL for an entry's score; where the model has no value, the entry scores 0. ``totals`` are
-    further SQL aggregates over each document's entries.
+    ``entries`` have the ``keys`` of their document and a ``term``, which may be null. ``cells``
+    are the model, as ``(term, label_no, value)`` with labels numbered from 0; without any label,
+    each document still gets a row for number 0. ``score`` turns the name of a value into SQL for
+    an entry's score, which is 0 where the model has no value. ``totals`` are further SQL
+    aggregates over each document's entries.
     """
+    n_labels = max(n_labels, 1)
     n_bands = math.ceil(n_labels / BAND_LABELS)
     width = math.ceil(n_labels / n_bands)
     values = [f"value_{place}" for place in range(width)]
@@ -35,9 +42,9 @@ def label_sums(
     in_bands = entries.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
     return (
         lookup(in_bands, bands, ["term", "band"], "left")
-        .groupBy("doc_id", "band")
+        .groupBy(*keys, "band")
         .agg(F.expr(f"array({sums}) AS sums"), *(F.expr(f"{s} AS {n}") for n, s in totals.items()))
-        .selectExpr("doc_id", "band", *totals, "posexplode(sums) AS (place, total)")
-        .selectExpr("doc_id", f"band * {width}L + place AS label_no", "total", *totals)
+        .selectExpr(*keys, "band", *totals, "posexplode(sums) AS (place, total)")
+        .selectExpr(*keys, f"band * {width}L + place AS label_no", "total", *totals)
         .where(F.col("label_no") < n_labels)
     )
