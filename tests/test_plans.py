@@ -23,7 +23,7 @@ def plan_of(rows) -> str:
 def skewed(spark, n: int, name: str):
     """A third of the rows share key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 != 1, F.col("id") % 200)
-    return spark.range(n).select(key.alias("key"), F.col("id").alias(name))
+    return spark.range(n, numPartitions=8).select(key.alias("key"), F.col("id").alias(name))
 
 
 def largest_share(rows) -> float:
@@ -31,16 +31,24 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture(params=[200, 0], ids=["hot rows broadcast", "hot keys salted"])
+def large_table(spark, request):
+    """Sets a limit under which one row of a table can be broadcast, or none."""
+    spark.conf.set(joins.BROADCAST_SETTING, request.param)
+    yield
+    spark.conf.unset(joins.BROADCAST_SETTING)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, monkeypatch, how):
+def test_lookup_in_a_large_table_equals_a_plain_join(spark, large_table, monkeypatch, how):
     monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_TASK", 50)
-    facts, table = skewed(spark, 6000, "fact"), spark.range(150).selectExpr("id AS key", "-id AS v")
+    facts, table = skewed(spark, 6000, "fact"), spark.range(150).selectExpr("int(id) key", "-id v")
     joined = joins.lookup(facts, table, ["key"], how)
     assert "SortMergeJoin" in plan_of(joined)
     assert_rows(joined, rows_of(facts.join(table, "key", how)))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, monkeypatch):
+def test_a_hot_key_is_spread_over_tasks(spark, large_table, monkeypatch):
     monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_TASK", 200)
     joined = joins.lookup(skewed(spark, 60_000, "fact"), spark.range(200).toDF("key"), ["key"])
     assert largest_share(workspace.materialize(joined).where("key = 0")) < 0.4

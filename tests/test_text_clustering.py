@@ -13,7 +13,8 @@ from tests.support import assert_rows, records, rows_of, stored, summary, text_l
 from topicmill.jobs import density, features, inputs, news, notes, reviews
 from topicmill.kernels import gibbs
 from topicmill.kernels.rows import rows_of as kernel_rows
-from topicmill.operators import kmeans, mixture
+from topicmill.operators import kmeans, mixture, tfidf
+from topicmill.plans.models import figures
 
 LONGS = pa.list_(pa.int64())
 
@@ -302,6 +303,25 @@ def test_method_comparison(spark, tables, tmp_path):
             assert column(rows, "cluster_id") == next(text_dbscans(docs.values(), [0.005]))[0]
 
 
+def test_lost_caches_change_no_result(spark, built, monkeypatch):
+    def run() -> list[list]:
+        _, vectors = tfidf.fit_vectors(inputs.review_counts(spark, built.path))
+        topics = mixture.cluster(inputs.review_terms(spark, built.path), mixture.Sampling(sweeps=4))
+        return [rows_of(topics), rows_of(kmeans.fit(vectors, 4, max_iter=3).assign())]
+
+    def lose_caches(*args):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return figures(*args)
+
+    monkeypatch.setattr(kmeans, "SEED_DOCS", 10)
+    undisturbed = run()
+    monkeypatch.setattr(mixture, "figures", lose_caches)
+    monkeypatch.setattr(kmeans, "figures", lose_caches)
+    for found, expected in zip(run(), undisturbed):
+        assert_rows(found, expected)
+
+
 def test_mixture_draws_the_same_topics_however_it_is_run(spark, built, request):
     docs, how = inputs.review_terms(spark, built.path), mixture.Sampling(k=5, sweeps=3)
     expected = rows_of(mixture.cluster(docs, how))

@@ -49,6 +49,11 @@ def test_centres_too_large_for_one_broadcast(spark, built):
         spark.conf.unset("spark.topicmill.broadcastBytes")
 
 
+def test_without_centres_there_is_nothing_to_refine(spark, tmp_path):
+    made = Tables.write(tmp_path, stored_vectors=[(0, [0.0] * 100)], saved_centers=[])
+    assert vectors.kmeans_refine_centers(spark, made.path).isEmpty()
+
+
 def test_fit(spark, tables, tmp_path):
     ids, matrix = plain.whole_vectors(tables, "stored_vectors", 100)
     rows = records(vectors.kmeans_fit(spark, tables.path, str(tmp_path)), "doc_id")

@@ -43,6 +43,13 @@ JOB_MODULES = (
     labels,
     streams,
 )
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Iterative jobs write many checkpoints; Spark drops each once nothing reads it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def find_jobs() -> dict[str, Job]:
@@ -120,11 +127,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("topicmill").setLevel(logging.INFO)
-    spark = (
-        SparkSession.builder.appName(f"topicmill {options.job.__name__}")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"topicmill {options.job.__name__}")
+    spark = SparkSession.getActiveSession() or builder.config(map=SESSION_SETTINGS).getOrCreate()
     result = options.job(spark, **_arguments(options.job, options))
     if options.result:
         result.write.parquet(options.result)

@@ -6,7 +6,9 @@ import pyarrow as pa
 
 def flat(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The column as a single array."""
-    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if isinstance(column, pa.Array):
+        return column
+    return column.combine_chunks() if len(column) else pa.array([], column.type)
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -153,4 +153,4 @@ def refine(vectors: DataFrame, centers: DataFrame, max_iter: int = 20) -> DataFr
         blocks.unpersist()
     moved = {"center_id": to_numpy(held["center_id"]), "vec": matrix, "n_docs": sizes}
     schema = arrow_schema("center_id long, vec array<double>, n_docs long")
-    return vectors.sparkSession.createDataFrame(pa.table(to_batch(moved, schema)))
+    return vectors.sparkSession.createDataFrame(pa.Table.from_batches([to_batch(moved, schema)]))

@@ -1,4 +1,4 @@
-"""Connected components, in a number of steps that does not depend on how long a chain is."""
+"""Connected components, in a number of steps that is logarithmic even for a long chain."""
 
 from collections.abc import Iterator
 
@@ -84,9 +84,8 @@ def connected_components(edges: DataFrame, max_edges: int = EDGES_PER_TASK) -> D
     if n_edges <= max_edges:
         return _local_components(stars.toDF("src", "dst").coalesce(1), max_edges)
     local = materialize(
-        stars.groupBy("node").agg(
-            F.min("component").alias("component"), F.collect_set("component").alias("roots")
-        )
+        stars.groupBy("node").agg(F.min("component").alias("component"), F.count("*").alias("n"))
     )
-    links = local.select(F.col("component").alias("src"), F.explode("roots").alias("dst"))
-    return relabel(local.drop("roots"), "component", _contract(links, max_edges))
+    shared = local.where("n > 1").selectExpr("node", "component AS src")
+    links = stars.toDF("node", "dst").join(shared, "node")
+    return relabel(local.drop("n"), "component", _contract(links, max_edges))

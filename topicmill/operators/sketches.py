@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.plans.workspace import materialize
+
 # 2^14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 # Tracking this many items per unit of 1 / share keeps every count within share / 4 of the truth.
@@ -19,11 +21,16 @@ def vocabulary_sizes(docs: DataFrame, group: str) -> DataFrame:
         F.count("token").alias("n_tokens"),
         F.hll_sketch_agg("token", REGISTER_BITS).alias("sketch"),
     )
-    return per_group.rollup(group).agg(
-        (F.grouping(group) == 1).alias("is_total"),
-        F.sum("n_docs").alias("n_docs"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    per_group = materialize(per_group).withColumn("is_total", F.lit(False))
+    total = per_group.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_docs", "n_tokens")),
+        F.hll_union_agg("sketch").alias("sketch"),
+        F.lit(True).alias("is_total"),
+    )
+    return (
+        per_group.unionByName(total, allowMissingColumns=True)
+        .withColumn("approx_distinct", F.hll_sketch_estimate("sketch"))
+        .drop("sketch")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions import arrays, text
-from topicmill.plans.joins import lookup
+from topicmill.plans.joins import fits_broadcast, lookup, reusable
 from topicmill.plans.ordering import number_rows
 from topicmill.plans.workspace import counted, side_by_side
 from topicmill.sources.sinks import write_lines, write_table
@@ -67,8 +67,9 @@ def number_terms(terms: DataFrame, order: Sequence[str] = ("term",)) -> DataFram
 
 def weights(docs: DataFrame, factors: DataFrame) -> DataFrame:
     """One row per document and known ``term``, with ``tf`` and its scaled ``weight``."""
+    factors = reusable(factors)
     # Whole documents are cheaper to shuffle than their terms one by one.
-    rows = term_counts(docs.repartition("doc_id"))
+    rows = term_counts(docs.repartition("doc_id") if fits_broadcast(factors) else docs)
     raw = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("doc_id")))
     return lookup(rows, factors, ["term"]).select(*rows.columns, (raw / length).alias("weight"))

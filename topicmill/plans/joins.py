@@ -92,18 +92,24 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], part_rows: int) -> DataFrame |
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
+def _with_parts(rows: DataFrame, on: Sequence[str], hot: DataFrame, how: str) -> DataFrame:
+    """Join rows to the hot keys, which brings their ``_parts`` or filters by them."""
+    return rows.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", how).drop("_key")
+
+
 def _salt(
     crowded: DataFrame, other: DataFrame, on: Sequence[str], hot: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's ``crowded`` rows into parts and repeat its ``other`` rows for each."""
 
     def salted(rows: DataFrame, part: Column) -> DataFrame:
-        keyed = rows.withColumn("_key", F.xxhash64(*on))
-        return keyed.join(F.broadcast(hot), "_key", "left").select(*rows.columns, part.alias(salt))
+        return _with_parts(rows, on, hot, "left").select(*rows.columns, part.alias(salt))
 
     n_parts = F.coalesce("_parts", F.lit(1))
+    # The task's number also deals out rows that are equal in every column.
+    draw = F.xxhash64(*crowded.columns, F.spark_partition_id())
     return (
-        salted(crowded, F.pmod(F.xxhash64(*crowded.columns), n_parts).cast("int")),
+        salted(crowded, F.pmod(draw, n_parts).cast("int")),
         salted(other, F.explode(F.sequence(F.lit(0), n_parts - 1))),
     )
 
@@ -111,15 +117,23 @@ def _salt(
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, whose keys may be very uneven, to a table with few rows per key.
 
-    A table that fits is broadcast, so the facts do not move. Otherwise both sides are shuffled,
-    with the facts of hot keys salted over many tasks.
+    A table that fits is broadcast, so the facts do not move. Of a larger one, the rows of the hot
+    keys are broadcast and only the other facts are shuffled: for terms, that is a small share.
+    If even those rows do not fit, the hot keys are salted over many tasks.
     """
-    table = reusable(table)
+    table, on = reusable(table), list(on)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), list(on), how)
+        return facts.join(F.broadcast(table), on, how)
+    # Both sides must hash a key alike.
+    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
     hot = _hot_keys(facts, on, LOOKUP_ROWS_PER_TASK)
     if hot is None:
-        return facts.join(table.hint("merge"), list(on), how)
+        return facts.join(table.hint("merge"), on, how)
+    hot_rows = reusable(_with_parts(table, on, hot, "left_semi"))
+    if fits_broadcast(hot_rows):
+        in_place = _with_parts(facts, on, hot, "left_semi").join(F.broadcast(hot_rows), on, how)
+        shuffled = _with_parts(facts, on, hot, "left_anti").join(table.hint("merge"), on, how)
+        return in_place.union(shuffled)
     facts, table = _salt(facts, table, on, hot, "_salt")
     return facts.join(table.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

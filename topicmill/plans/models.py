@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.kernels.arrow import spans, to_batch, to_numpy
+from topicmill.kernels.arrow import flat, spans, to_batch, to_numpy
 from topicmill.plans.blocks import Block, arrow_schema, map_blocks
 from topicmill.plans.joins import broadcast_limit, lookup
 from topicmill.plans.workspace import counted
@@ -86,17 +86,21 @@ class JoinedModel:
     def map_blocks(self, blocks: DataFrame, visit: Visit, ddl: str) -> DataFrame:
         """Visit each block with the model rows of its features."""
         schema = arrow_schema(ddl)
+        names = [name for name in self._stored.columns if name != "feature"]
 
         def visit_pair(packed: pa.Table, needed: pa.Table) -> pa.Table:
-            block = Block.decode(packed, 0)
-            rows = {name: to_numpy(needed[name]) for name in needed.column_names}
-            rows["column"] = np.searchsorted(block.rows.features, rows.pop("feature"))
-            batches = [to_batch(columns, schema) for columns in visit(block, rows)]
+            block, per_feature = Block.decode(packed, 0), flat(needed["rows"])
+            rows = dict(zip(names, map(to_numpy, per_feature.flatten().flatten())))
+            columns = np.searchsorted(block.rows.features, to_numpy(needed["feature"]))
+            rows["column"] = np.repeat(columns, per_feature.value_lengths())
+            batches = [to_batch(found, schema) for found in visit(block, rows)]
             return pa.Table.from_batches(batches, schema)
 
-        # A feature occurs once per block, however many documents use it, so this join is even.
+        # A feature has a row per slot at most. These travel together, once to each block that
+        # uses the feature, however many of its documents do.
+        by_feature = self._stored.groupBy("feature").agg(F.collect_list(F.struct(*names)))
         wanted = blocks.selectExpr("block_id AS needed_by", "explode(features) AS feature")
-        needed = wanted.join(self._stored.hint("merge"), "feature")
+        needed = wanted.join(by_feature.toDF("feature", "rows").hint("merge"), "feature")
         pairs = blocks.groupBy("block_id").cogroup(needed.groupBy("needed_by"))
         return pairs.applyInArrow(visit_pair, ddl)
 
