@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators import density, plane
+from topicmill.operators.components import connected_components
 from topicmill.plans import grid
 from topicmill.plans.grid import CELL
-from topicmill.plans.joins import lookup
+from topicmill.plans.joins import lookup, reusable
 from topicmill.plans.workspace import materialize, materialize_with, side_by_side
 
 # Two cells with up to this many points each are compared point by point.
@@ -53,14 +54,24 @@ def _compare_points(cell_pairs: DataFrame, placed: DataFrame, radius: float) ->
     """The links that the points of small cells give."""
     points = _points_of(cell_pairs, placed).select(*CELL, "node", F.struct("x", "y").alias("at"))
     met = cell_pairs.join(points, CELL).join(_other(points), OTHER_CELL)
-    return met.where(_close(F.col("at"), F.col("other_at"), radius)).select(NODES)
+    close = met.where(_close(F.col("at"), F.col("other_at"), radius))
+    return materialize(close.select(NODES).distinct())
+
+
+def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose two nodes no chain of the links connects."""
+    roots = reusable(connected_components(links.toDF("src", "dst")))
+    own = lookup(pairs, roots, ["node"], "left").drop("node")
+    own = own.withColumnsRenamed({"component": "own_root", "other_node": "node"})
+    return lookup(own, roots, ["node"], "left").where("(own_root = component) is not true")
 
 
 def _dense_links(dense: DataFrame, side: float, radius: float) -> DataFrame:
-    """``(node, other_node)`` for dense cells that hold a pair of points within the radius.
+    """Links ``(node, other_node)`` that connect dense cells just as their close points do.
 
-    Boxes rule pairs of cells out and corner points rule them in. What stays open is compared
-    point by point if it is small, and otherwise judged again by quarters.
+    Boxes rule pairs of cells out and corner points rule them in. An open pair matters only if the
+    links so far leave its cells apart. It is then compared point by point if it is small, and
+    otherwise judged again by quarters.
     """
     steps = [step * side for step in range(-int(radius / side) - 1, int(radius / side) + 2)]
     placed = grid.place(dense, side)
@@ -75,27 +86,30 @@ def _dense_links(dense: DataFrame, side: float, radius: float) -> DataFrame:
     is_small = F.greatest("n", "other_n") <= SMALL_CELL
     links = []
     while True:
-        judged = materialize(
+        judged, all_touch = materialize_with(
             pairs.join(_other(outlines), OTHER_CELL)
             .join(outlines, CELL)
             .where(grid.least_distance(F.col("box"), F.col("other_box")) <= radius)
-            .select(*NODES, *CELL, *OTHER_CELL, touch.alias("touch"), is_small.alias("is_small"))
+            .select(*NODES, *CELL, *OTHER_CELL, touch.alias("touch"), is_small.alias("is_small")),
+            F.count_if("touch") == F.count("*"),
         )
         links.append(judged.where("touch").select(NODES))
+        if all_touch:
+            break
+        apart = _still_apart(judged.where("not touch"), reduce(DataFrame.union, links))
         undecided, n_undecided, n_small = materialize_with(
-            judged.join(links[-1], NODES, "left_anti").select(*CELL, *OTHER_CELL, "is_small"),
-            F.count("*"),
-            F.count_if("is_small"),
+            apart.select(*CELL, *OTHER_CELL, "is_small"), F.count("*"), F.count_if("is_small")
         )
         if n_small:
             links.append(_compare_points(undecided.where("is_small"), placed, radius))
         if n_small == n_undecided:
-            return reduce(DataFrame.union, links).distinct()
+            break
         large = undecided.where("not is_small").drop("is_small")
         pairs = grid.quarter(large, side, CELL + OTHER_CELL)
         side /= 2
         placed = grid.place(_points_of(large, placed), side)
         outlines = _outlines(placed)
+    return reduce(DataFrame.union, links)
 
 
 def graph(points: DataFrame, radius: float, min_points: int) -> tuple[DataFrame, DataFrame]:

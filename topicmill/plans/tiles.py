@@ -62,6 +62,12 @@ def map_tiles(
         return pa.Table.from_batches([to_batch(columns, schema) for columns in found], schema)
 
     tiles, max_rows = _deal_into_tiles(rows, side)
-    n_tasks = max(2 * cores(rows.sparkSession), max_rows // (8 * side))
-    keys = ["cell", "_low", "_high"]
-    return tiles.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(visit_tile, ddl)
+    n_tasks = max(3 * cores(rows.sparkSession), max_rows // (8 * side))
+    # A cell's tiles go to the tasks in turn; hashing so few, large keys would load them unevenly.
+    turn = f"pmod(xxhash64(cell), {n_tasks}) + _high * (_high + 1) div 2 + _low"
+    return (
+        tiles.withColumn("_task", F.expr(f"int(({turn}) % {n_tasks})"))
+        .repartitionById(n_tasks, "_task")
+        .groupBy("_task", "cell", "_low", "_high")
+        .applyInArrow(visit_tile, ddl)
+    )
