@@ -147,6 +147,25 @@ def test_pivot_cells_and_tiles_lose_no_pair(spark, monkeypatch):
     assert_rows(clustered, list(zip(range(len(matrix)), *plain.dbscan(near, 6))))
 
 
+def test_near_copies_do_not_all_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "DENSE_TILE_SIDE", 100)
+    rng = np.random.default_rng(8)
+    matrix = np.vstack([rng.normal(0, 0.01, (1500, 3)), rng.normal(0, 0.6, (150, 3))])
+    rows = [(n, 1, vec) for n, vec in enumerate(matrix.tolist())]
+    points = spark.createDataFrame(rows, "doc_id long, weight long, vec array<double>")
+    compared, in_tile = spark.sparkContext.accumulator(0), neighbors.Search.in_tile
+
+    def count_comparisons(search, tile, n_first):
+        compared.add(n_first * (len(tile) - n_first) or n_first**2 // 2)
+        return in_tile(search, tile, n_first)
+
+    monkeypatch.setattr(neighbors.Search, "in_tile", count_comparisons)
+    clustered = dbscan.cluster_vectors(points.drop("weight"), 0.5, 6)
+    expected = plain.dbscan(plain.neighbors(matrix, 0.5), 6)
+    assert_rows(clustered, list(zip(range(len(matrix)), *expected)))
+    assert 0 < compared.value < 0.3 * len(matrix) ** 2 / 2
+
+
 @settings(deadline=None, max_examples=100, database=None)
 @given(st.integers(0, 10**6), st.integers(1, 6))
 def test_thinning_parts_of_a_graph_keeps_its_density_clusters(seed, min_points):

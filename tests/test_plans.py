@@ -2,6 +2,7 @@
 
 import math
 import re
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from topicmill.jobs import features, ingest, labels
 from topicmill.operators import agreement
 from topicmill.plans import joins, workspace
 from topicmill.plans.ordering import number_rows
+from topicmill.plans.tiles import map_tiles
 
 CELLS = "label int, cluster int, n long"
 
@@ -59,6 +61,20 @@ def test_tiled_join_equals_a_plain_join(spark):
     assert_rows(joins.tiled_join(left, right, ["key"], 20), rows_of(left.join(right, "key")))
 
 
+def test_rows_of_a_cell_meet_once_unless_their_kinds_share_a_bit(spark):
+    rows = [(n, n % 3 and n % 7, n // 5 % 4 if n % 7 < 4 else 0) for n in range(150)]
+
+    def all_pairs(tile, n_first):
+        ids = tile["doc_id"].to_pylist()
+        pairs = list(product(ids[:n_first], ids[n_first:])) or list(combinations(ids, 2))
+        yield {"a": [min(pair) for pair in pairs], "b": [max(pair) for pair in pairs]}
+
+    placed = spark.createDataFrame(rows, "doc_id long, cell int, kind int")
+    expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and not a[2] & b[2]]
+    for side in (2, 20):
+        assert_rows(map_tiles(placed, side, all_pairs, "a long, b long"), expected)
+
+
 def test_size_check_counts_the_bytes_inside_values(spark):
     table = spark.range(10).selectExpr("array(struct(repeat('字', 1000) AS s)) AS v")
     assert 30_000 < joins.measure(table)[1] < 31_000

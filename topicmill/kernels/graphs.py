@@ -15,6 +15,14 @@ def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def largest_cluster(a: np.ndarray, b: np.ndarray, n_nodes: int, min_points: int) -> np.ndarray:
+    """Whether each node is a core of the density cluster that has the most cores."""
+    is_core = np.bincount(np.concatenate([a, b]), minlength=n_nodes) + 1 >= min_points
+    inner = is_core[a] & is_core[b]
+    root = lowest_connected(n_nodes, a[inner], b[inner])
+    return is_core & (root == np.bincount(root, is_core).argmax())
+
+
 def thin(a: np.ndarray, b: np.ndarray, n_nodes: int, min_points: int) -> tuple[np.ndarray, ...]:
     """Far fewer edges that give the same density clusters, whatever edges are found elsewhere.
 

@@ -83,7 +83,7 @@ def exact(vectors: DataFrame) -> DataFrame:
 
     side = n_docs // math.isqrt(8 * cores(vectors.sparkSession))
     side = min(side, MAX_TILE_SIDE, max(SUMS_PER_TASK // n_clusters, math.isqrt(SUMS_PER_TASK)))
-    points = merge_copies(vectors, "cluster", "vec").withColumn("cell", F.lit(0))
+    points = merge_copies(vectors, "cluster", "vec").selectExpr("*", "0 AS cell", "0 AS kind")
     sums = map_tiles(points, max(side, MIN_TILE_SIDE), sum_tile, DISTANCE_SUM)
     clusters = (
         _scores(sums, sizes)

@@ -1,4 +1,8 @@
-"""Comparing the rows of a cell with each other in tiles, so that no task holds a whole cell."""
+"""Comparing the rows of a cell with each other in tiles, so that no task holds a whole cell.
+
+Rows have a ``doc_id``, a ``cell`` and a ``kind`` of two bits. Rows whose kinds share a bit need
+not be compared; kind 0 is compared with every row.
+"""
 
 from collections.abc import Callable, Iterable
 
@@ -11,62 +15,65 @@ from topicmill.plans.blocks import arrow_schema
 from topicmill.plans.joins import lookup
 from topicmill.plans.workspace import cores, counted, materialize_with
 
+KINDS = range(4)
+# The parts of each kind in most cells.
+ONE_PART = "array(1L, 0L, 0L, 0L)"
+PARTS_PER_TASK = 8
 
-def _deal_into_tiles(rows: DataFrame, side: int) -> tuple[DataFrame, int]:
-    """Each row once per tile, named by the parts ``_low`` and ``_high``; and how many that makes.
 
-    The parts of a cell's own rows are numbered first, then those of its visitors.
-    """
+def _deal_into_tiles(rows: DataFrame, side: int) -> tuple[DataFrame, int]:
+    """Each row once per tile, with its ``_part`` and its ``_partner``; and the parts this fills."""
     rows, n_rows = counted(rows)
-    is_visitor = F.col("is_visitor") if "is_visitor" in rows.columns else F.lit(False)
-    parts = rows.groupBy("cell").agg(
-        (F.floor(F.count_if(~is_visitor) / side) + 1).alias("_own"),
-        F.ceil(F.count_if(is_visitor) / side).alias("_visiting"),
-    )
-    own, visiting = F.coalesce("_own", F.lit(1)), F.coalesce("_visiting", F.lit(0))
+    per_kind = ", ".join(f"ceil(count_if(kind = {kind}) / {side})" for kind in KINDS)
+    meetings = " + ".join(f"_parts[{a}] * _parts[{b}]" for a in KINDS for b in KINDS if not a & b)
+    parts = rows.groupBy("cell").agg(F.expr(f"array({per_kind}) AS _parts"))
     several, n_copies = materialize_with(
-        parts.where(own + visiting > 1), F.sum(own * (own + 2 * visiting))
+        parts.where(f"_parts != {ONE_PART}"), F.expr(f"coalesce(sum({meetings}), 0)")
     )
-    draw = F.xxhash64("doc_id")
-    part = F.when(is_visitor, own + F.pmod(draw, visiting)).otherwise(F.pmod(draw, own))
-    n_partners = F.when(is_visitor, own).otherwise(own + visiting)
     tiles = (
         lookup(rows, several, ["cell"], "left")
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(
-            *rows.columns,
-            part.alias("_part"),
-            F.least(part, "_partner").alias("_low"),
-            F.greatest(part, "_partner").alias("_high"),
+        .withColumn("_parts", F.expr(f"coalesce(_parts, {ONE_PART})"))
+        .selectExpr("*", "posexplode(_parts) AS (_other_kind, _n_partners)")
+        .where("(kind & _other_kind) = 0 and _n_partners > 0")
+        .withColumn("_place", F.expr("explode(sequence(0, _n_partners - 1))"))
+        .selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            f"pmod(xxhash64(doc_id), _parts[kind]) * {len(KINDS)} + kind AS _part",
+            f"_place * {len(KINDS)} + _other_kind AS _partner",
         )
     )
-    return tiles, n_rows + side * (n_copies or 0)
+    return tiles, n_rows // side + n_copies
 
 
 def map_tiles(
     rows: DataFrame, side: int, visit: Callable[[pa.Table, int], Iterable[dict]], ddl: str
 ) -> DataFrame:
-    """Bring every two rows of a ``cell`` together in exactly one tile.
+    """Bring every two rows of a cell that must be compared together in exactly one tile.
 
-    A cell is dealt by ``doc_id`` into parts of about ``side`` rows, and a tile is one part or two.
-    ``visit`` gets the tile and the size of its first part: with two parts it should compare
-    across them, otherwise within the one. Rows marked ``is_visitor`` do not meet each other.
+    Each kind of a cell is dealt into parts of about ``side`` rows, and a tile is one part or two.
+    ``visit`` gets the tile, in order of part and id, and the size of its first part. With two
+    parts it should compare across them, otherwise within the one.
     """
     schema = arrow_schema(ddl)
 
     def visit_tile(tile: pa.Table) -> pa.Table:
         low, high = tile["_low"][0].as_py(), tile["_high"][0].as_py()
         n_first = int((to_numpy(tile["_part"]) == low).sum())
-        lacks_a_part = low != high and n_first in (0, len(tile))
-        found = [] if lacks_a_part else visit(tile.sort_by("_part"), n_first)
+        if low != high and n_first in (0, len(tile)):
+            return schema.empty_table()
+        found = visit(tile.sort_by([("_part", "ascending"), ("doc_id", "ascending")]), n_first)
         return pa.Table.from_batches([to_batch(columns, schema) for columns in found], schema)
 
-    tiles, max_rows = _deal_into_tiles(rows, side)
-    n_tasks = max(3 * cores(rows.sparkSession), max_rows // (8 * side))
+    tiles, n_parts = _deal_into_tiles(rows, side)
+    n_tasks = max(3 * cores(rows.sparkSession), n_parts // PARTS_PER_TASK)
+    ends = {"_low": F.least("_part", "_partner"), "_high": F.greatest("_part", "_partner")}
     # A cell's tiles go to the tasks in turn; hashing so few, large keys would load them unevenly.
-    turn = f"pmod(xxhash64(cell), {n_tasks}) + _high * (_high + 1) div 2 + _low"
+    first = f"pmod(xxhash64(cell, _low % {len(KINDS)}, _high % {len(KINDS)}), {n_tasks})"
+    row, column = f"(_high div {len(KINDS)})", f"(_low div {len(KINDS)})"
+    turn = F.expr(f"int(({first} + {row} * ({row} + 1) div 2 + {column}) % {n_tasks})")
     return (
-        tiles.withColumn("_task", F.expr(f"int(({turn}) % {n_tasks})"))
+        tiles.withColumns(ends)
+        .withColumn("_task", turn)
         .repartitionById(n_tasks, "_task")
         .groupBy("_task", "cell", "_low", "_high")
         .applyInArrow(visit_tile, ddl)
