@@ -12,6 +12,7 @@ from tests.small_tables import FILLERS, ODD_TEXTS, TOPICS, han
 from tests.support import Tables, assert_rows, records, rows_of, text_lines
 from topicmill.jobs import features, news, notes, words
 from topicmill.kernels.cuts import cut, prefix_table
+from topicmill.operators import tagging
 
 
 def listed(tokens_by_id: dict) -> list[tuple]:
@@ -150,6 +151,22 @@ def test_unlisted_names_are_tagged_by_their_context(spark, tmp_path):
     assert found["2024"] == {("m", "numeral", None)}
 
 
+def test_rare_words_are_not_taken_for_the_particles_that_stand_everywhere(spark):
+    rng, nouns = random.Random(3), [han(2 * n, 2) for n in range(600)]
+    particles = [han(2000 + 2 * n, 2) for n in range(6)]
+    held_out = set(nouns[::10])
+    texts = [(n, rng.choices(nouns + particles * 60, k=20)) for n in range(200)] + [(200, [])]
+    entries = [(word, 5, None if word in held_out else "n") for word in nouns]
+    entries += [(word, 300, "u") for word in particles]
+    tagged = tagging.tag_in_context(
+        spark.createDataFrame(texts, "doc_id long, tokens array<string>"),
+        spark.createDataFrame(entries, "term string, freq long, word_tag string"),
+        cues={},
+    )
+    guesses = [row["word_tag"] for row in records(tagged, "doc_id") if row["token"] in held_out]
+    assert guesses.count("n") >= 0.95 * len(guesses) > 0
+
+
 def test_vocabulary_estimates(spark, tables):
     tokens, groups = plain.note_tokens(tables), defaultdict(list)
     for note_id, site in {(note[0], note[2]) for note in tables.rows("travel_notes")}:

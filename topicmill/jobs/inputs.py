@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions import arrays, text
 from topicmill.operators import lexicon, stopwords, tfidf
+from topicmill.plans.workspace import materialize
 from topicmill.sources import lines, tree
 from topicmill.sources.tables import read_table
 
@@ -50,7 +51,8 @@ def stop_terms(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def news_files(spark: SparkSession, data_dir: str, tree_root: str | None = None) -> DataFrame:
     """The table ``news_files``, or the same columns for the folder or file ``tree_root``."""
     if tree_root:
-        return tree.read_tree(spark, tree_root)
+        # Small files are slow to open and may change, so they are read only once.
+        return materialize(tree.read_tree(spark, tree_root))
     return read_table(spark, data_dir, "news_files")
 
 

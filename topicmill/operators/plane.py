@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from topicmill.functions import arrays
 from topicmill.kernels.arrow import to_numpy
+from topicmill.kernels.curve import curve_keys, radius_bounds
 from topicmill.plans import grid
-from topicmill.plans.grid import CELL
+from topicmill.plans.grid import CELL, REACH
 from topicmill.plans.joins import lookup, measure, tiled_join
 from topicmill.plans.ordering import top_per_group
 from topicmill.plans.workspace import materialize, materialize_with
@@ -96,40 +97,21 @@ def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
     return lookup(points, counts.toDF("x", "y", "n_neighbors"), ["x", "y"])
 
 
-def _curve_key() -> Column:
-    """The position on the Z curve: the bits of x and y in 64.64 fixed point, interleaved."""
+def _with_bounds(sites: DataFrame, k: int) -> DataFrame:
+    """Add a ``radius`` that holds ``k`` points for certain, found among neighbours on the curve."""
 
     @F.arrow_udf("binary")
     def curve_key(x: pa.Array, y: pa.Array) -> pa.Array:
-        both = np.clip(np.column_stack([to_numpy(x), to_numpy(y)]), -(2.0**62), 2.0**62)
-        digits = np.floor(both[:, :, None] * 2.0 ** np.array([-32, 0, 32, 64])) % 2.0**32
-        bits = np.unpackbits(digits.astype(">u4").view(np.uint8), axis=2)
-        keys = np.packbits(bits.swapaxes(1, 2).reshape(len(both), -1), axis=1)
-        fixed = pa.Array.from_buffers(pa.binary(32), len(both), [None, pa.py_buffer(keys)])
-        return fixed.cast(pa.binary())
-
-    return curve_key("x", "y")
-
-
-def _with_bounds(sites: DataFrame, k: int) -> DataFrame:
-    """Add a ``radius`` that holds ``k`` points for certain, found among neighbours on the curve."""
-    steps = np.arange(-2 * k, 2 * k + 1)
+        return curve_keys(to_numpy(x), to_numpy(y))
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros((3, 0))
         for batch in batches:
             known = np.hstack([known[:, -2 * k :], [to_numpy(column) for column in batch.columns]])
-            x, y, weight = known
-            own = np.arange(len(x) - len(batch), len(x))[:, None]
-            other = np.clip(own + steps, 0, len(x) - 1)
-            distances = np.hypot(x[own] - x[other], y[own] - y[other])
-            order = np.argsort(distances, axis=1)
-            held = np.take_along_axis(weight[other] * (other == own + steps), order, 1).cumsum(1)
-            enough = np.where(held >= k, np.take_along_axis(distances, order, 1), WHOLE_PLANE)
-            radius = np.minimum(enough.min(axis=1) * grid.REACH, WHOLE_PLANE)
-            yield batch.append_column("radius", pa.array(radius))
-
-    keyed = materialize(sites.withColumn("key", _curve_key()))
+            radii = radius_bounds(*known, k)[-len(batch) :]
+            yield batch.append_column("radius", pa.array(np.minimum(radii * REACH, WHOLE_PLANE)))
+
+    keyed = materialize(sites.withColumn("key", curve_key("x", "y")))
     ordered = keyed.repartitionByRange("key").sortWithinPartitions("key").select("x", "y", "weight")
     return ordered.mapInArrow(bound, "x double, y double, weight long, radius double")
 
@@ -140,7 +122,7 @@ def core_distances(points: DataFrame, k: int) -> DataFrame:
     Each position searches a grid as coarse as its own bound, so lone points and tight clumps
     both meet few candidates. The distance is null if there are fewer than ``k`` points.
     """
-    side = F.pow(4.0, F.ceil(F.log(4.0, 2 * F.col("radius") * grid.REACH**2)))
+    side = F.pow(4.0, F.ceil(F.log(4.0, 2 * F.col("radius") * REACH**2)))
     # A double allows about a thousand different sides.
     sites, sides = materialize_with(_with_bounds(_sites(points), k), F.collect_set(side))
     queries = sites.where("radius > 0").select("x", "y", "radius", side.alias("side"))

@@ -4,6 +4,7 @@ Documents are rows of ``(doc_id, body)``; further columns are carried along.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,44 +57,47 @@ def find_terms(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _segment(docs: DataFrame, lexicon: DataFrame, best_path: bool, keep_spelled: bool) -> DataFrame:
-    lexicon = reusable(lexicon)
-    docs = docs.withColumn("body", text.strip(F.make_valid_utf8("body")))
-    held = lexicon.select("term", "freq").toArrow() if fits_broadcast(lexicon) else None
-    if held is None:
-        total = lexicon.agg(F.sum(F.col("freq").cast("double"))).first()[0] or 1.0
-    else:
-        total = held["freq"].to_numpy().sum(dtype=np.float64) or 1.0
-    unknown_score = round(SCORE_SCALE * math.log(1 / total))
-
-    def prefixes_of(terms: pa.Array, freqs: pa.Array) -> Prefixes:
-        scores = np.rint(SCORE_SCALE * np.log(freqs.to_numpy() / total)).astype(np.int64)
+@dataclass(frozen=True)
+class _Cutter:
+    """Cuts texts inside a task, by terms of a lexicon whose frequencies add up to ``total``."""
+
+    total: float
+    best_path: bool
+    keep_spelled: bool
+
+    def index(self, terms: pa.Array, freqs: pa.Array) -> Prefixes:
+        scores = np.rint(SCORE_SCALE * np.log(freqs.to_numpy() / self.total)).astype(np.int64)
         return prefix_table(terms.to_pylist(), scores)
 
-    def cut_all(bodies: pa.Array, known: Prefixes) -> pa.Array:
+    def cut(self, bodies: pa.Array, known: Prefixes) -> pa.Array:
+        unknown_score = round(SCORE_SCALE * math.log(1 / self.total))
         pieces = stretches(pc.binary_length(bodies).to_numpy(), BYTES_PER_CUT)
         texts = (bodies[piece].to_pylist() for piece in pieces)
         return pa.concat_arrays(
-            [cut(some, known, unknown_score, best_path, keep_spelled) for some in texts]
+            [cut(some, known, unknown_score, self.best_path, self.keep_spelled) for some in texts]
         )
 
-    if held is not None:
-        # Sent as a plain tuple: unlike task code, a broadcast does not carry its classes along.
-        known = tuple(prefixes_of(held["term"], held["freq"]))
-        shared = docs.sparkSession.sparkContext.broadcast(known)
 
-        @F.arrow_udf("array<string>")
-        def cut_by_lexicon(bodies: pa.Array) -> pa.Array:
-            return cut_all(bodies, Prefixes(*shared.value))
+def _cut_by_broadcast(docs: DataFrame, lexicon: pa.Table, cutter: _Cutter) -> DataFrame:
+    # Sent as a plain tuple: unlike task code, a broadcast does not carry its classes along.
+    known = tuple(cutter.index(lexicon["term"], lexicon["freq"]))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    @F.arrow_udf("array<string>")
+    def tokens(bodies: pa.Array) -> pa.Array:
+        return cutter.cut(bodies, Prefixes(*shared.value))
+
+    # Marked so that no filter on the tokens is pushed below the cut, which would repeat it.
+    return docs.withColumn("tokens", tokens.asNondeterministic()("body"))
+
 
-        # Marked so that no filter on the tokens is pushed below the cut, which would repeat it.
-        return docs.withColumn("tokens", cut_by_lexicon.asNondeterministic()("body"))
+def _cut_by_join(docs: DataFrame, lexicon: DataFrame, cutter: _Cutter) -> DataFrame:
+    """For a lexicon too large to broadcast: a join brings each document the terms it holds."""
 
     @F.arrow_udf("array<string>")
-    def cut_by_own_terms(bodies: pa.Array, found: pa.Array) -> pa.Array:
-        return cut_all(bodies, prefixes_of(*found.flatten().flatten()))
+    def tokens(bodies: pa.Array, found: pa.Array) -> pa.Array:
+        return cutter.cut(bodies, cutter.index(*found.flatten().flatten()))
 
-    # The lexicon is too large to broadcast, so a join brings each document its own terms.
     own_terms = (
         find_terms(docs, lexicon)
         .groupBy("doc_id")
@@ -101,23 +105,36 @@ def _segment(docs: DataFrame, lexicon: DataFrame, best_path: bool, keep_spelled:
     )
     return (
         docs.join(own_terms, "doc_id", "left")
-        .withColumn("tokens", cut_by_own_terms.asNondeterministic()("body", "_found"))
+        .withColumn("tokens", tokens.asNondeterministic()("body", "_found"))
         .drop("_found")
     )
 
 
+def _segment(
+    docs: DataFrame, lexicon: DataFrame, *, best_path: bool, keep_spelled: bool
+) -> DataFrame:
+    docs = docs.withColumn("body", text.strip(F.make_valid_utf8("body")))
+    lexicon = reusable(lexicon)
+    if fits_broadcast(lexicon):
+        held = lexicon.select("term", "freq").toArrow()
+        total = held["freq"].to_numpy().sum(dtype=np.float64)
+        return _cut_by_broadcast(docs, held, _Cutter(total or 1, best_path, keep_spelled))
+    total = lexicon.agg(F.sum(F.col("freq").cast("double"))).first()[0]
+    return _cut_by_join(docs, lexicon, _Cutter(total or 1, best_path, keep_spelled))
+
+
 def best_path(docs: DataFrame, lexicon: DataFrame, keep_spelled: bool = False) -> DataFrame:
     """Strip ``body`` and add ``tokens``: its likeliest cut under the lexicon's frequencies.
 
     A character outside the lexicon has frequency 1; among equal cuts the longer token comes
     first. With ``keep_spelled``, runs of digits and of letters that have case are never cut.
     """
-    return _segment(docs, lexicon, True, keep_spelled)
+    return _segment(docs, lexicon, best_path=True, keep_spelled=keep_spelled)
 
 
 def longest_match(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Strip ``body`` and add ``tokens``, taking the longest term from left to right."""
-    return _segment(docs, lexicon, False, False)
+    return _segment(docs, lexicon, best_path=False, keep_spelled=False)
 
 
 def content_words(docs: DataFrame, lexicon: DataFrame, stop_list: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Plan shapes that stay safe at scale: checkpoints, skew-proof joins, numbering, blocks."""
+"""Plan shapes that stay safe at scale: checkpoints, skew-proof joins, tiles, training passes."""
