@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests import plain
 from tests.support import assert_rows, records, rows_of, stored, summary, text_lines
 from topicmill.jobs import density, features, inputs, news, notes, reviews
-from topicmill.kernels import gibbs
+from topicmill.kernels import gibbs, lloyd
 from topicmill.kernels.rows import rows_of as kernel_rows
 from topicmill.operators import kmeans, mixture, tfidf
 from topicmill.plans.models import figures
@@ -180,6 +180,15 @@ def test_review_kmeans(spark, tables, tmp_path):
     assert (summary(tmp_path)["n_lines"], summary(tmp_path)["n_terms"]) == matrix.shape
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_texts_without_terms_do_not_swallow_the_topics(seed):
+    rng, topics = np.random.default_rng(seed), np.arange(400) % 4
+    docs = [rng.choice(90, 16, replace=False) + 90 * topic for topic in topics] + [[]] * 200
+    rows = kernel_rows(pa.table({"features": pa.array(docs, LONGS)}))
+    clusters, _ = lloyd.cluster_rows(rows, 6, 50, rng)
+    assert plain.indices(topics, clusters[:400])["homogeneity"] >= 0.7
+
+
 def test_suggested_tags_are_the_majority_of_the_cluster(spark, tables, tmp_path):
     labels, votes = plain.labels(tables), defaultdict(Counter)
     rows = records(reviews.tag_lines_from_clusters(spark, tables.path, str(tmp_path)), "line_no")

@@ -15,11 +15,21 @@ def denoised(sq_distances: np.ndarray, rows: DenseRows | SparseRows) -> np.ndarr
 
 
 def _spread_centers(rows: DenseRows | SparseRows, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++; gives fewer than ``k`` centres only if there are fewer distinct rows."""
-    chosen = [rng.integers(len(rows))]
+    """Greedy k-means++; gives fewer than ``k`` centres only if there are fewer distinct rows.
+
+    A text without terms is drawn only when no other is left. Most texts are nearer to it than to
+    each other, so as a first centre it would capture nearly all of them for good.
+    """
+
+    def draw(odds: np.ndarray, n: int) -> np.ndarray:
+        if odds[rows.lengths > 0].any():
+            odds = odds * (rows.lengths > 0)
+        return rng.choice(len(rows), n, p=odds / odds.sum())
+
+    chosen = list(draw(np.ones(len(rows)), 1))
     nearest = denoised(rows.sq_distances(rows.as_centers(chosen))[:, 0], rows)
     while len(chosen) < k and nearest.any():
-        trials = rng.choice(len(rows), 2 + int(np.log(k)), p=nearest / nearest.sum())
+        trials = draw(nearest, 2 + int(np.log(k)))
         outcomes = np.minimum(nearest[:, None], rows.sq_distances(rows.as_centers(trials)))
         best = outcomes.sum(axis=0).argmin()
         chosen.append(trials[best])

@@ -40,6 +40,8 @@ SAMPLES_PER_TASK = 16
 # A run has settled once a pass moves at most this share of the documents and of the cost.
 SETTLED_DOCS = 0.01
 SETTLED_COST = 1e-3
+# A start whose cost has flattened is given up if it lags by more than this many of its last gains.
+CATCH_UP_PASSES = 5
 # A group within these bounds is clustered by one task, all others by passes over blocks.
 SMALL_GROUP_DOCS = 10_000
 SMALL_GROUP_ENTRIES = 500_000
@@ -296,8 +298,14 @@ class _Fit:
         is_flat = self.runs.totals(after.costs) >= (1 - SETTLED_COST) * last_costs
         return (n_moved == 0) | (is_flat & (n_moved <= SETTLED_DOCS * self.n_docs[:, None]))
 
+    def lags_behind(self, costs: np.ndarray, last_costs: np.ndarray) -> np.ndarray:
+        """Groups by runs: whether the run gains too little to reach its cheapest rival."""
+        best = np.repeat(costs[self.runs.cheapest(costs)], self.runs.n_starts).reshape(costs.shape)
+        gain = np.subtract(last_costs, costs, out=np.zeros(costs.shape), where=np.isfinite(costs))
+        return (gain <= SETTLED_COST * costs) & (costs > best + CATCH_UP_PASSES * gain)
+
     def run(self, vector_ddl: str, max_iter: int) -> KMeansModel:
-        """Costs only fall, so a start that has settled above a rival leaves the later passes."""
+        """Iterate until the cheapest starts have settled. Beaten starts leave the later passes."""
         active = np.ones((len(self.n_docs), len(self.runs.ks)), bool)
         costs = np.full(active.shape, np.inf)
         after = self.seed(active, vector_ddl)
@@ -312,9 +320,9 @@ class _Fit:
             settled = self.has_settled(before, after, costs)
             for place in [*refilled, *refills]:
                 settled[place] = False
-            costs = np.where(active, self.runs.totals(after.costs), np.inf)
+            last_costs, costs = costs, np.where(active, self.runs.totals(after.costs), np.inf)
             leading = self.runs.cheapest(costs)
-            active = active & (leading | ~settled)
+            active = active & (leading | ~(settled | self.lags_behind(costs, last_costs)))
             log.info("pass %d: cost %g, %d runs left", n_passes, costs[leading].sum(), active.sum())
             if settled[active].all():
                 break
