@@ -4,19 +4,22 @@ Spark's own file sources skip empty files and names that start with a dot or an
 crawled tree those are documents too, so tasks list and read the tree through Arrow instead.
 """
 
+import os
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.plans.workspace import cores, materialize, task_count
+from topicmill.plans.workspace import cores, materialize_with, task_count
 from topicmill.sources import folders
 
 LISTING = "path string, is_folder boolean, size long, modified_us long"
+ENTRIES_PER_BATCH = 10_000
 BYTES_PER_TASK = 128 << 20
 # Opening a file takes about as long as reading this many bytes.
 OPEN_COST_BYTES = 16 << 10
@@ -38,33 +41,70 @@ def _listing(entries: list[fs.FileInfo]) -> pa.RecordBatch:
     )
 
 
-def _list_files(spark: SparkSession, uri: str, top: fs.FileInfo) -> DataFrame:
-    """Walk the tree one depth at a time, with each depth's folders dealt out to tasks."""
+def list_folder(file_system: fs.FileSystem, folder: str, n: int) -> Iterator[pa.RecordBatch]:
+    """The entries of one folder, at most ``n`` at a time.
+
+    A mounted folder is read as a stream. For other stores Arrow offers only the whole listing.
+    """
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            while paths := [entry.path for entry in islice(entries, n)]:
+                yield _listing(file_system.get_file_info(paths))
+    else:
+        entries = file_system.get_file_info(fs.FileSelector(folder))
+        yield from (_listing(entries[first : first + n]) for first in range(0, len(entries), n))
+
+
+def _list_files(spark: SparkSession, uri: str, top: fs.FileInfo) -> tuple[DataFrame, int]:
+    """The files under ``top`` and the work of reading them, with each depth listed by tasks."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, _ = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
-                yield _listing(file_system.get_file_info(fs.FileSelector(folder)))
+                yield from list_folder(file_system, folder, ENTRIES_PER_BATCH)
 
     depths = [spark.createDataFrame(pa.table(_listing([top])))]
-    while not (pending := depths[-1].where("is_folder").select("path")).isEmpty():
-        dealt = pending.repartition(cores(spark), "path")
-        depths.append(materialize(dealt.mapInArrow(list_folders, LISTING)))
-    return reduce(DataFrame.unionByName, depths).where("not is_folder")
+    n_folders, work = int(not top.is_file), 0
+    while n_folders:
+        pending = depths[-1].where("is_folder").select("path")
+        dealt = pending.repartition(min(cores(spark), n_folders), "path")
+        entries, n_folders, n_bytes = materialize_with(
+            dealt.mapInArrow(list_folders, LISTING),
+            F.count_if("is_folder"),
+            F.sum(F.col("size") + OPEN_COST_BYTES),
+        )
+        depths.append(entries)
+        work += n_bytes or 0
+    return reduce(DataFrame.unionByName, depths).where("not is_folder"), work
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as ``(file_path, modified_at, file_bytes)``.
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as ``(path, file_path, modified_at)``, dealt out for reading.
 
-    Paths are relative to the root, and a plain file given as root yields itself. A file that
-    cannot be read has null bytes.
+    ``path`` is what Arrow's file system opens, and ``file_path`` is relative to the root. A plain
+    file given as root yields itself.
     """
     uri = file_system_uri(spark, root)
     file_system, path = fs.FileSystem.from_uri(uri)
     top = file_system.get_file_info(path)
     if top.type == fs.FileType.NotFound:
         raise FileNotFoundError(root)
+    files, work = _list_files(spark, uri, top)
+    parent = path.rpartition("/")[0] if top.is_file else path.rstrip("/")
+    return files.repartition(task_count(spark, work, BYTES_PER_TASK), "path").select(
+        "path",
+        F.substr("path", F.lit(len(parent) + 2)).alias("file_path"),
+        F.timestamp_micros("modified_us").alias("modified_at"),
+    )
+
+
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of ``list_tree`` as ``(file_path, modified_at, file_bytes)``.
+
+    A file that cannot be read has null bytes.
+    """
+    uri = file_system_uri(spark, root)
 
     def content(file_system: fs.FileSystem, path: str) -> bytes | None:
         try:
@@ -77,17 +117,9 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
         file_system, _ = fs.FileSystem.from_uri(uri)
         for batch in batches:
             contents = [content(file_system, path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
+            described = batch.drop_columns("path")
+            yield described.append_column("file_bytes", pa.array(contents, pa.binary()))
 
-    files = _list_files(spark, uri, top)
-    work = files.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0] or 0
-    parent = path.rpartition("/")[0] if top.is_file else path.rstrip("/")
-    return (
-        files.repartition(task_count(spark, work, BYTES_PER_TASK), "path")
-        .mapInArrow(read_files, f"{LISTING}, file_bytes binary")
-        .select(
-            F.substr("path", F.lit(len(parent) + 2)).alias("file_path"),
-            F.timestamp_micros("modified_us").alias("modified_at"),
-            "file_bytes",
-        )
+    return list_tree(spark, root).mapInArrow(
+        read_files, "file_path string, modified_at timestamp, file_bytes binary"
     )
