@@ -6,7 +6,6 @@ hand it just the model rows of its own features; see ``models``.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -74,7 +73,6 @@ class Block(NamedTuple):
         return cls(batch["group"][at].as_py(), doc_ids, rows, batch["state"][at].as_buffer())
 
 
-@cache
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -62,13 +62,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measure(table)[1] <= broadcast_limit(table.sparkSession)
 
 
-def broadcast_slices(table: DataFrame, key: str) -> Iterator[pa.Table]:
+def broadcast_slices(table: DataFrame, *key: str, limit: int | None = None) -> Iterator[pa.Table]:
     """Cut a table by key into non-empty slices that can be broadcast one at a time."""
     table, n_bytes = measure(table)
-    share = n_bytes / broadcast_limit(table.sparkSession)
+    share = n_bytes / (limit or broadcast_limit(table.sparkSession))
     n_slices = 1 if share <= 1 else math.ceil(2 * share)
     for number in range(n_slices):
-        rows = table.where(F.pmod(F.xxhash64(key), F.lit(n_slices)) == number).toArrow()
+        rows = table.where(F.pmod(F.xxhash64(*key), F.lit(n_slices)) == number).toArrow()
         if rows.num_rows:
             yield rows
 
@@ -138,6 +138,15 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return facts.join(table.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def salted_join(crowded: DataFrame, table: DataFrame, on: Sequence[str], side: int) -> DataFrame:
+    """Inner join that deals a key with many ``crowded`` rows into parts of about ``side``."""
+    hot = _hot_keys(crowded, on, side)
+    if hot is None:
+        return crowded.join(table, list(on))
+    crowded, table = _salt(crowded, table, on, hot, "_salt")
+    return crowded.join(table, [*on, "_salt"]).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], side: int) -> DataFrame:
     """Inner join where a key may have many rows on both sides.
 

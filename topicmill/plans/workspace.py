@@ -3,18 +3,22 @@
 import math
 import re
 import tempfile
+import threading
 import uuid
 import weakref
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.sources import folders
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _checkpoints: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +44,26 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, as a query whose shuffle files Spark frees as soon as it has run."""
+    settings = rows.sparkSession.conf
+    with _settings_lock:
+        before = settings.get(RELEASE_SHUFFLES)
+        settings.set(RELEASE_SHUFFLES, "true")
+        try:
+            return rows.select("*")
+        finally:
+            settings.set(RELEASE_SHUFFLES, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a reliable checkpoint, which outlives lost executors."""
+    """Compute the rows once into a reliable checkpoint, which outlives lost executors.
+
+    The shuffles that led there are freed, so a job of many steps needs the disk of its largest.
+    """
     if rows not in _checkpoints:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        rows = _releasing_shuffles(rows).checkpoint()
         _checkpoints.add(rows)
     return rows
 
@@ -65,6 +84,21 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
+class _WithCode:
+    """Pickles as the wrapped value together with the code of its classes."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a bounded object of this package to executors that need not have the package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that each fills the cores that the others leave idle."""
     shared_folder(spark)

@@ -30,6 +30,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def spread_table(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the table at ``path`` by its first column, if it cannot give every core a split.
+
+    That pays before heavy work per row. Larger tables are never shuffled for this.
+    """
+    spark = rows.sparkSession
+    n_files, n_bytes = folders.extent(spark, path)
+    if max(n_files, n_bytes / SPLIT_BYTES) < cores(spark):
+        return rows.repartition(cores(spark), rows.columns[0])
+    return rows
+
+
 def read_table(
     spark: SparkSession,
     data_dir: str,
@@ -37,17 +49,11 @@ def read_table(
     spread: bool = False,
     distinct: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a table, or the ``distinct`` rows of some of its columns.
-
-    Ask for ``spread`` before heavy work per row: a table too small to give every core a split is
-    then dealt out by its first column. Larger tables are never shuffled for this.
-    """
+    """Read a table, or the ``distinct`` rows of some of its columns; see ``spread_table``."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if spread:
-        n_files, n_bytes = folders.extent(spark, path)
-        if max(n_files, n_bytes / SPLIT_BYTES) < cores(spark):
-            rows = rows.repartition(cores(spark), rows.columns[0])
+        rows = spread_table(rows, path)
     return rows.select(*distinct).distinct() if distinct else rows
 
 
