@@ -26,12 +26,12 @@ def centroids(weights: DataFrame, members: DataFrame) -> DataFrame:
     )
     sizes = members.groupBy("label").agg(F.count("*").alias("n_docs"))
     mean = (F.col("weight") / F.col("n_docs")).alias("mean_weight")
-    return lookup(sums, sizes, ["label"]).select("label", "term", mean, "n_holding", "n_docs")
+    return sums.join(sizes, "label").select("label", "term", mean, "n_holding", "n_docs")
 
 
 def keywords(centers: DataFrame, stop_list: DataFrame, n: int) -> DataFrame:
     """The ``n`` heaviest terms of each centre that are no stop words, with ``term_rank``."""
-    content = lookup(centers, stop_list.select("term").distinct(), ["term"], "left_anti")
+    content = centers.join(stop_list.select("term"), "term", "left_anti")
     order = [F.round("mean_weight", DECIMALS).desc(), "term"]
     return top_per_group(content, ["label"], order, n, "term_rank")
 
@@ -43,7 +43,7 @@ def _sq_lengths(centers: DataFrame) -> DataFrame:
 def exemplars(weights: DataFrame, centers: DataFrame, n: int) -> DataFrame:
     """The ``n`` documents nearest their own centre by ``cosine``, with ``exemplar_rank``."""
     centers = materialize(centers.select("label", "term", "mean_weight"))
-    directions = lookup(centers, _sq_lengths(centers), ["label"]).select(
+    directions = centers.join(_sq_lengths(centers), "label").select(
         "label", "term", (F.col("mean_weight") / F.sqrt("sq_length")).alias("direction")
     )
     cosines = (
@@ -66,7 +66,7 @@ def nearest_centroid(
     """
     lengths = labels.select("label").join(_sq_lengths(centers), "label", "left")
     lengths, n_labels = counted(number_rows(lengths.fillna(0, "sq_length"), ["label"], "label_no"))
-    cells = lookup(centers.withColumnRenamed("mean_weight", "value"), lengths, ["label"])
+    cells = centers.withColumnRenamed("mean_weight", "value").join(lengths, "label")
     entries = tfidf.term_counts(docs.repartition("doc_id"), keep_empty=True)
     products = label_sums(
         lookup(entries, factors.select("term", "idf"), ["term"], "left"),

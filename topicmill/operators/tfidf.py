@@ -54,7 +54,7 @@ def fit(docs: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     docs, n_docs = counted(docs)
     terms = vocabulary(docs, by)
     if by:
-        terms = lookup(terms, docs.groupBy(*by).agg(F.count("*").alias("n_docs")), by)
+        terms = terms.join(docs.groupBy(*by).agg(F.count("*").alias("n_docs")), list(by))
     else:
         terms = terms.withColumn("n_docs", F.lit(n_docs).cast("long"))
     return docs, terms.select(*by, "term", "df", idf(F.col("n_docs"), F.col("df")).alias("idf"))
@@ -72,7 +72,8 @@ def weights(docs: DataFrame, factors: DataFrame) -> DataFrame:
     rows = term_counts(docs.repartition("doc_id") if fits_broadcast(factors) else docs)
     raw = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("doc_id")))
-    return lookup(rows, factors, ["term"]).select(*rows.columns, (raw / length).alias("weight"))
+    known = lookup(rows, factors, ["term"], uses="df")
+    return known.select(*rows.columns, (raw / length).alias("weight"))
 
 
 def vectors(docs: DataFrame, factors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +85,7 @@ def vectors(docs: DataFrame, factors: DataFrame, by: Sequence[str] = ()) -> Data
     entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", raw.alias("raw")))
     others = [name for name in docs.columns if name != "counts"]
     return (
-        lookup(term_counts(docs, keep_empty=True), factors, [*by, "term"], "left")
+        lookup(term_counts(docs, keep_empty=True), factors, [*by, "term"], "left", uses="df")
         .groupBy(*others)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicmill.plans.workspace import materialize_with, side_by_side
+from topicmill.plans.workspace import materialize, materialize_with, side_by_side
 
 BROADCAST_SETTING = "spark.topicmill.broadcastBytes"
 BROADCAST_BYTES = 128 << 20
@@ -73,17 +73,19 @@ def broadcast_slices(table: DataFrame, *key: str, limit: int | None = None) -> I
             yield rows
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], part_rows: int) -> DataFrame | None:
+def _hot_keys(
+    rows: DataFrame, on: Sequence[str], part_rows: int, uses: str | None = None
+) -> DataFrame | None:
     """The hashes of keys with over ``part_rows`` rows and the parts each needs; None if none.
 
-    The counts are estimates. They decide where rows meet, never which rows do.
+    The counts are estimates, from a sample unless the column ``uses`` holds them. They decide where
+    rows meet, never which rows do.
     """
-    share = min(1.0, SIGHTINGS_PER_PART / part_rows)
+    share = 1.0 if uses else min(1.0, SIGHTINGS_PER_PART / part_rows)
     hot = (
-        rows.select(F.xxhash64(*on).alias("_key"))
-        .sample(share, seed=0)
-        .groupBy("_key")
-        .agg(F.ceil(F.count("*") / (share * part_rows)).cast("int").alias("_parts"))
+        rows.sample(share, seed=0)
+        .groupBy(F.xxhash64(*on).alias("_key"))
+        .agg(F.ceil(F.sum(uses or F.lit(1)) / (share * part_rows)).cast("int").alias("_parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"), "_key")
         .limit(MAX_HOT_KEYS)
@@ -114,19 +116,29 @@ def _salt(
     )
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    uses: str | None = None,
+) -> DataFrame:
     """Join facts, whose keys may be very uneven, to a table with few rows per key.
 
     A table that fits is broadcast, so the facts do not move. Of a larger one, the rows of the hot
     keys are broadcast and only the other facts are shuffled: for terms, that is a small share.
     If even those rows do not fit, the hot keys are salted over many tasks.
+
+    ``uses`` names a column of the table that tells about how many facts have the key. Without it
+    the facts are stored and sampled, so that whatever leads to them is computed once.
     """
     table, on = reusable(table), list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
     # Both sides must hash a key alike.
     table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
-    hot = _hot_keys(facts, on, LOOKUP_ROWS_PER_TASK)
+    facts = facts if uses else materialize(facts)
+    hot = _hot_keys(table if uses else facts, on, LOOKUP_ROWS_PER_TASK, uses)
     if hot is None:
         return facts.join(table.hint("merge"), on, how)
     hot_rows = reusable(_with_parts(table, on, hot, "left_semi"))

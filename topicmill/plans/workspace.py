@@ -1,13 +1,16 @@
 """The shared folder for checkpoints and default outputs, and how work is sized into tasks."""
 
+import atexit
 import math
 import re
+import shutil
 import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,7 +27,8 @@ _settings_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a single-machine session may do without the setting; it gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
@@ -35,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="topicmill-"))
+        temporary = tempfile.mkdtemp(prefix="topicmill-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -44,16 +50,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def _releasing_shuffles(rows: DataFrame) -> DataFrame:
-    """The same rows, as a query whose shuffle files Spark frees as soon as it has run."""
-    settings = rows.sparkSession.conf
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting for the moment in which a query is created and takes it over."""
     with _settings_lock:
-        before = settings.get(RELEASE_SHUFFLES)
-        settings.set(RELEASE_SHUFFLES, "true")
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
         try:
-            return rows.select("*")
+            yield
         finally:
-            settings.set(RELEASE_SHUFFLES, before)
+            spark.conf.set(key, before)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +69,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if rows not in _checkpoints:
         shared_folder(rows.sparkSession)
-        rows = _releasing_shuffles(rows).checkpoint()
+        with setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
+            query = rows.select("*")
+        rows = query.checkpoint()
         _checkpoints.add(rows)
     return rows
 
