@@ -254,6 +254,21 @@ def mixture_score(doc: list[str], n_docs: int, counts, total: int, n_terms: int)
     return score
 
 
+def kmeans_cost(matrix: np.ndarray, k: int, seed: int) -> float:
+    """The cost of one converged k-means++ run over all rows."""
+    rng = np.random.default_rng(seed)
+    centers = matrix[[rng.integers(len(matrix))]]
+    while len(centers) < k:
+        odds = sq_distances(matrix, centers).min(axis=1).clip(0)
+        centers = np.vstack([centers, matrix[rng.choice(len(matrix), p=odds / odds.sum())]])
+    cost, last_cost = 1e300, math.inf
+    while cost < (1 - 1e-4) * last_cost:
+        squares = sq_distances(matrix, centers)
+        own, last_cost, cost = squares.argmin(axis=1), cost, squares.min(axis=1).sum()
+        centers = np.array([matrix[own == cluster].mean(axis=0) for cluster in np.unique(own)])
+    return cost
+
+
 def scatter(matrix: np.ndarray, clusters) -> tuple[float, float]:
     """The summed squared distance to the own cluster's mean, and the share nearest to it."""
     _, own = np.unique(clusters, return_inverse=True)

@@ -3,12 +3,15 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import plain
-from tests.support import records, stored, text_lines
+from tests.support import records, rows_of, stored, text_lines
 from tests.test_text_clustering import assert_report, clusters_by_line, column, never
-from topicmill.jobs import features, reviews
+from topicmill.jobs import features, inputs, reviews
+from topicmill.kernels import descent
+from topicmill.kernels.rows import rows_of as kernel_rows
 from topicmill.operators import embeddings
 
 
@@ -75,3 +78,37 @@ def test_paragraph_kmeans_continues_from_the_saved_model(spark, tables, tmp_path
     assert plain.v_measure_against(labels, clusters_by_line(rows)) >= 0.3
     assert_report(rows, "line_no", dict(tables.rows("review_texts")), tmp_path)
     assert len(text_lines(tmp_path / "positions")) == len(rows)
+
+
+def test_an_epoch_sees_exactly_the_context_windows(spark, built):
+    docs = known_words(built)
+    vocabulary, line_nos = sorted({word for doc in docs.values() for word in doc}), list(docs)
+    numbered = [[vocabulary.index(word) for word in doc] for doc in docs.values()]
+    text, seen = kernel_rows(pa.table({"features": numbered})), []
+    for batch in descent.batches(text, 2, np.random.default_rng(0)):
+        for stretch, place in np.argwhere(batch.counted):
+            center = batch.centers[stretch, place]
+            near = batch.sources[stretch, batch.near[stretch, place] > 0]
+            word, left, right = (
+                [vocabulary[column] for column in text.columns[some]]
+                for some in ([center], near[near < center], near[near > center])
+            )
+            doc = text.row_of[center]
+            seen.append((line_nos[doc], center - text.offsets[doc], *word, left, right))
+    assert sorted(seen) == sorted(rows_of(features.context_windows(spark, built.path)))
+
+
+def test_the_steps_of_a_recurring_word_add_up():
+    vectors, steps = np.zeros((3, 2), np.float32), np.float32([[1, 0], [0, 2], [0.5, 1]])
+    descent.move(vectors, np.array([2, 0, 2]), steps, reach=10)
+    assert vectors.tolist() == [[0, 2], [0, 0], [1.5, 1]]
+
+
+def test_the_size_of_the_cluster_does_not_change_the_vectors(spark, built, monkeypatch):
+    def train(n_partitions: int) -> np.ndarray:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_partitions)
+        docs = inputs.review_words(spark, built.path).repartition(n_partitions)
+        trained = embeddings.paragraph_vectors(docs, embeddings.Training(dims=8, merges=2))
+        return np.array(column(records(trained.docs, "doc_id"), "vec"))
+
+    assert train(2) == pytest.approx(train(7), abs=1e-4)

@@ -12,6 +12,8 @@ from topicmill.functions.numbers import log_rising
 from topicmill.jobs import features, ingest, labels
 from topicmill.operators import agreement
 from topicmill.plans import joins, workspace
+from topicmill.plans.blocks import STATE, HeldBlocks, map_blocks, pack
+from topicmill.plans.models import JoinedModel
 from topicmill.plans.ordering import number_rows
 from topicmill.plans.tiles import map_tiles
 
@@ -56,6 +58,46 @@ def test_a_hot_key_is_spread_over_tasks(spark, large_table, monkeypatch):
     assert largest_share(workspace.materialize(joined).where("key = 0")) < 0.4
 
 
+@pytest.mark.parametrize("uses", [None, "count"])
+def test_hot_keys_are_found_without_computing_the_facts_again(spark, large_table, uses):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    facts = skewed(spark, 6000, "fact")
+    watched = facts.mapInArrow(count_rows, facts.schema)
+    joined = joins.lookup(watched, facts.groupBy("key").count(), ["key"], "left", uses)
+    assert len(rows_of(joined)) == n_computed.value == 6000
+
+
+@pytest.mark.parametrize("blocks_per_task", [10_000, 2])
+def test_a_large_model_goes_to_the_documents(spark, monkeypatch, capsys, blocks_per_task):
+    def start(block):
+        yield block.leave(block.doc_ids)
+
+    def visit(block, rows):
+        assert block.state == block.doc_ids.tobytes()
+        yield {"n": [len(block.rows)], "total": [rows["value"].sum()]}
+
+    monkeypatch.setattr("topicmill.plans.models.BLOCKS_PER_FEATURE_TASK", blocks_per_task)
+    docs = spark.range(80, numPartitions=8).selectExpr("id AS doc_id", "array(0L, 1L) AS features")
+    model = JoinedModel(spark.range(3).selectExpr("id AS feature", "id + 1 AS value"))
+    with HeldBlocks(pack(docs)) as blocks:
+        states = workspace.materialize(map_blocks(blocks.stored, start, STATE))
+        visited = model.map_blocks(blocks, visit, "n long, total long", states)
+        assert rows_of(visited) == [(10, 3)] * 8
+        visited.explain("formatted")
+    explained = capsys.readouterr().out
+    shuffled = set(re.findall(r"\) Exchange\nInput.*", explained))
+    # The one shuffle of the documents is that which filled their cache.
+    assert "InMemoryRelation" in explained
+    assert sum("doc_ids" in columns for columns in shuffled) == 1
+    assert len(re.findall(r"\) Exchange\nInput.*doc_ids.*\nArguments.*ENSURE", explained)) == 0
+
+
 def test_tiled_join_equals_a_plain_join(spark):
     left, right = skewed(spark, 300, "a"), skewed(spark, 450, "b")
     assert_rows(joins.tiled_join(left, right, ["key"], 20), rows_of(left.join(right, "key")))

@@ -67,8 +67,30 @@ def test_fit(spark, tables, tmp_path):
     assert len(stored(tmp_path / "broken", "doc_id")) == n_broken
 
 
-def test_no_cluster_stays_empty_when_copies_fill_the_seed_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_DOCS", 10)
+def test_rare_far_groups_get_centres_of_their_own(spark):
+    rng = np.random.default_rng(0)
+    far = np.repeat(rng.normal(0, 30, (15, 8)), 4, axis=0)
+    matrix = rng.permutation(np.vstack([rng.normal(0, 0.4, (60_000, 8)), far]))
+    cheapest = min(plain.kmeans_cost(matrix, 20, seed) for seed in range(10))
+    assert kmeans.fit(frame(spark, matrix), 20, n_starts=2).cost <= 1.05 * cheapest
+
+
+def test_a_run_makes_exactly_the_lloyd_rounds_that_it_is_allowed(spark):
+    matrix = np.random.default_rng(1).uniform(size=(3000, 6))
+    centers = {}
+    for max_iter in (1, 3):
+        model = kmeans.fit(frame(spark, matrix), 8, stopping=kmeans.Stopping(max_iter, 0, 0))
+        assert model.n_passes == max_iter
+        rows = records(model.dense_centers(6), "center_id")
+        centers[max_iter] = np.array([row["vec"] for row in rows])
+    moved = centers[1]
+    for _ in range(2):
+        own, _ = nearest(matrix, moved)
+        moved = np.array([matrix[own == cluster].mean(axis=0) for cluster in range(8)])
+    assert moved == pytest.approx(centers[3]) and moved != pytest.approx(centers[1])
+
+
+def test_no_cluster_stays_empty_among_many_copies(spark):
     points = frame(spark, np.array([[1.0, 1.0]] * 3000 + [[2.0, n] for n in range(4)]))
     for k, n_used in ((5, 5), (7, 5)):
         model = kmeans.fit(points, k)
@@ -88,6 +110,8 @@ def test_elbow(spark, tables, tmp_path):
         assert (len(centers), row["n_docs"]) == (row["k"], len(matrix))
         assert row["is_elbow"] == (at == elbow)
         assert row["cost"] == pytest.approx(nearest(matrix, centers)[1].sum())
+        cheapest = min(plain.kmeans_cost(matrix, row["k"], seed) for seed in range(10))
+        assert row["cost"] <= 1.15 * cheapest
         assert row["total_ss"] == pytest.approx(matrix.var(axis=0).sum() * len(matrix), rel=1e-9)
     assert costs[4] <= 1.15 * nearest(matrix, refined(tables)[0])[1].sum()
 

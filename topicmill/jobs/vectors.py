@@ -14,6 +14,7 @@ from topicmill.jobs.inputs import VECTOR_DIMS
 from topicmill.jobs.steps import cluster_dense
 from topicmill.operators import agreement, centers, kmeans, scaling
 from topicmill.operators import silhouette as silhouettes
+from topicmill.operators.kmeans import Stopping
 from topicmill.plans.joins import lookup, with_totals
 from topicmill.plans.workspace import materialize, output_folder
 from topicmill.sources import sinks
@@ -41,13 +42,14 @@ def kmeans_fit(
     k: int = 20,
     n_starts: int = 10,
     seed: int = 1,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """Fit k-means, keeping the cheapest start; writes ``broken``, ``centers`` and ``summary``."""
     out_dir = output_folder(spark, out_dir, "kmeans_fit")
     stored = read_table(spark, data_dir, "stored_vectors")
     sinks.write_table(stored.where(~arrays.is_vector("vec", VECTOR_DIMS)), f"{out_dir}/broken")
     vectors = inputs.stored_vectors(spark, data_dir)
-    return cluster_dense(vectors, VECTOR_DIMS, out_dir, k, n_starts, seed)
+    return cluster_dense(vectors, VECTOR_DIMS, out_dir, k, n_starts, seed, stopping)
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,7 @@ def kmeans_elbow_sweep(
     ks: Sequence[int] = (1, 5, 10, 15, 20, 25, 30),
     n_starts: int = 2,
     seed: int = 1,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """The cost for each k, and the elbow: the k furthest below the line from first to last.
 
@@ -92,7 +95,7 @@ def kmeans_elbow_sweep(
     """
     out_dir, ks = output_folder(spark, out_dir, "kmeans_elbow_sweep"), sorted({1, *ks})
     vectors = inputs.stored_vectors(spark, data_dir)
-    model = kmeans.fit_settings(vectors, [(k, seed) for k in ks], n_starts)
+    model = kmeans.fit_settings(vectors, [(k, seed) for k in ks], n_starts, stopping)
     fitted, costs = materialize(model.dense_centers(VECTOR_DIMS)), model.costs[0].copy()
     found = [fitted.where(F.col("setting") == at).drop("setting") for at in range(len(ks))]
     for at in range(1, len(ks)):
@@ -121,11 +124,11 @@ def kmeans_seed_stability(
     data_dir: str,
     k: int = 10,
     seeds: Sequence[int] = (1, 2, 3, 4, 5),
-    max_iter: int = 20,
+    stopping: Stopping = Stopping(max_iter=20),
 ) -> DataFrame:
     """One fit per seed, each with its cost and its adjusted Rand index against the cheapest."""
     vectors = inputs.stored_vectors(spark, data_dir)
-    model = kmeans.fit_settings(vectors, [(k, seed) for seed in seeds], max_iter=max_iter)
+    model = kmeans.fit_settings(vectors, [(k, seed) for seed in seeds], stopping=stopping)
     seed = arrays.literal(seeds, "int")[F.col("setting")].alias("seed")
     runs = materialize(model.assign().select(seed, "doc_id", "cluster_id"))
     costs = centers.scatter(runs.join(vectors, "doc_id"), "seed", "cluster_id")

@@ -1,60 +1,151 @@
 """K-means arithmetic on one bounded set of rows."""
 
+from dataclasses import dataclass
+
 import numpy as np
 
-from topicmill.kernels.rows import DenseRows, SparseRows, sq_lengths
+from topicmill.kernels.rows import DenseRows, SparseRows, sq_lengths, uniform
+
+Rows = DenseRows | SparseRows
 
 # A squared distance below this share of a row's squared norm is floating-point noise.
 NOISE = 1e-13
+# Squared distances that differ by less than this share count as equal.
+TIE = 1e-11
 DISTANCES_PER_STEP = 1 << 21
+# So many sparse centres are made dense at once.
+CENTERS_PER_STEP = 64
+# The first draw of candidates is uniform, and the later ones go by squared distance.
+SEED_DRAWS = 3
+CANDIDATES_PER_CLUSTER = 3
+MARK_RANGE = 1 << 16
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """When a run of k-means ends.
+
+    That is after ``max_iter`` rounds, after a round that moves no document, or after one that both
+    lowers the cost by at most the share ``cost_tolerance`` and moves at most the share
+    ``moved_tolerance`` of the documents. With tolerances of 0, runs converge exactly.
+    """
 
+    max_iter: int = 300
+    cost_tolerance: float = 1e-3
+    moved_tolerance: float = 0.01
 
-def denoised(sq_distances: np.ndarray, rows: DenseRows | SparseRows) -> np.ndarray:
-    """One squared distance per row, exactly 0 where the row is the centre itself."""
-    return np.where(sq_distances > NOISE * rows.sq_norms, sq_distances, 0.0)
+    def __post_init__(self):
+        if self.max_iter < 1:
+            raise ValueError("max_iter must be at least 1")
 
+    def has_settled(self, sq_mark_change, n_docs, cost, last_cost):
+        """Whether a round was the last, from the summed squared change of the clusters' marks."""
+        n_moved = sq_mark_change / (MARK_RANGE**2 / 6)
+        is_flat = cost >= (1 - self.cost_tolerance) * last_cost
+        return (n_moved == 0) | (is_flat & (n_moved <= self.moved_tolerance * n_docs))
 
-def _spread_centers(rows: DenseRows | SparseRows, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++; gives fewer than ``k`` centres only if there are fewer distinct rows.
 
-    A text without terms is drawn only when no other is left. Most texts are nearer to it than to
-    each other, so as a first centre it would capture nearly all of them for good.
+def marks_of(doc_ids: np.ndarray) -> np.ndarray:
+    """A random number per document, whose sum over its members is a cluster's *mark*.
+
+    A mark stays the same while the members do, and the squared change of the marks estimates how
+    many documents moved, with no labels being kept.
     """
+    return np.floor((uniform(doc_ids) - 0.5) * MARK_RANGE) + 0.5
 
-    def draw(odds: np.ndarray, n: int) -> np.ndarray:
-        if odds[rows.lengths > 0].any():
-            odds = odds * (rows.lengths > 0)
-        return rng.choice(len(rows), n, p=odds / odds.sum())
 
-    chosen = list(draw(np.ones(len(rows)), 1))
-    nearest = denoised(rows.sq_distances(rows.as_centers(chosen))[:, 0], rows)
-    while len(chosen) < k and nearest.any():
-        trials = draw(nearest, 2 + int(np.log(k)))
-        outcomes = np.minimum(nearest[:, None], rows.sq_distances(rows.as_centers(trials)))
-        best = outcomes.sum(axis=0).argmin()
-        chosen.append(trials[best])
-        nearest = denoised(outcomes[:, best], rows)
-    return rows.as_centers(chosen)
+def closest(sq_distances: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first nearest centre and the squared distance, exactly 0 for the centre itself."""
+    least = sq_distances.min(axis=1)
+    labels = (sq_distances <= (least * (1 + TIE) + NOISE * rows.sq_norms)[:, None]).argmax(axis=1)
+    return labels, np.where(least > NOISE * rows.sq_norms, least, 0.0)
 
 
-def cluster_rows(
-    rows: DenseRows | SparseRows, k: int, max_iter: int, rng: np.random.Generator
+def draw_candidates(
+    rows: Rows, doc_ids: np.ndarray, sq_distances: np.ndarray, n: int, *salts: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's cluster and squared distance after k-means++ and Lloyd iterations."""
-    centers = _spread_centers(rows, k, rng)
-    distances = rows.sq_distances(centers)
-    labels = distances.argmin(axis=1)
-    for _ in range(max_iter):
-        sizes = np.bincount(labels, minlength=centers.shape[1])
-        centers = rows.sums(labels, len(sizes)) / np.maximum(sizes, 1)
-        if not sizes.all():
-            farthest = np.argsort(-distances.min(axis=1))[: np.count_nonzero(sizes == 0)]
-            centers[:, sizes == 0] = rows.as_centers(farthest)
-        distances = rows.sq_distances(centers)
-        labels, before = distances.argmin(axis=1), labels
+    """Up to ``n`` rows drawn in proportion to their squared distance, and their times in the race.
+
+    A row's time depends on nothing but itself, so the earliest of several blocks' draws are a draw
+    from all their rows (Efraimidis and Spirakis, 2006). Texts without terms are not drawn: most
+    texts are nearer to them than to each other, so they would capture nearly all for good.
+    """
+    able = np.flatnonzero((sq_distances > 0) & (rows.lengths > 0))
+    odds = np.where(np.isinf(sq_distances[able]), 1, sq_distances[able])
+    times = -np.log1p(-uniform(doc_ids[able], *salts)) / odds
+    earliest = np.argsort(times)[:n]
+    return able[earliest], times[earliest]
+
+
+def reduce_candidates(
+    candidates: np.ndarray, weights: np.ndarray, k: int, seed: tuple[int, ...]
+) -> np.ndarray:
+    """Up to ``k`` centres for weighted candidates, by greedy k-means++ and Lloyd steps on them.
+
+    Both are columns. The work is done on the candidates' distances, whatever their dimension.
+    """
+    candidates, weights = candidates[:, weights > 0], weights[weights > 0]
+    if not len(weights):
+        return candidates
+    points, rng = DenseRows(candidates.T), np.random.default_rng(seed)
+    apart = points.sq_distances(candidates) * (1 - np.eye(len(weights)))
+    chosen = [rng.choice(len(weights), p=weights / weights.sum())]
+    while len(chosen) < k and (odds := weights * apart[chosen].min(axis=0)).any():
+        trials = rng.choice(len(weights), 2 + int(np.log(k)), p=odds / odds.sum())
+        costs = np.minimum(odds, weights * apart[trials]).sum(axis=1)
+        chosen.append(trials[(costs <= costs.min() * (1 + TIE)).argmax()])
+
+    shares, labels = np.eye(len(weights))[:, chosen], None
+    for _ in weights:
+        pulls = apart @ shares
+        labels, before = closest(pulls - (shares * pulls).sum(axis=0) / 2, points)[0], labels
         if np.array_equal(labels, before):
             break
-    return labels, denoised(distances.min(axis=1), rows)
+        members = weights[:, None] * (labels[:, None] == np.arange(len(chosen)))
+        filled = members.any(axis=0)
+        shares[:, filled] = members[:, filled] / members[:, filled].sum(axis=0)
+    return candidates @ shares
+
+
+def _first_centers(rows: Rows, doc_ids: np.ndarray, k: int, seed: tuple[int, ...]) -> np.ndarray:
+    chosen, distances, nearest = [], [], np.full(len(rows), np.inf)
+    for draw in range(SEED_DRAWS):
+        drawn, _ = draw_candidates(rows, doc_ids, nearest, CANDIDATES_PER_CLUSTER * k, *seed, draw)
+        for first in range(0, len(drawn), CENTERS_PER_STEP):
+            distances.append(rows.sq_distances(rows.as_centers(drawn[first:][:CENTERS_PER_STEP])))
+        chosen.extend(drawn)
+        if not chosen:
+            return np.zeros((len(rows.features), 1))
+        labels, nearest = closest(np.hstack(distances), rows)
+    candidates, weights = rows.take(np.array(chosen)), np.bincount(labels, minlength=len(chosen))
+    found = reduce_candidates(candidates.as_centers(np.arange(len(chosen))), weights, k, seed)
+    centers = np.zeros((len(rows.features), found.shape[1]))
+    centers[rows.features.searchsorted(candidates.features)] = found
+    return centers
+
+
+def cluster_rows(
+    rows: Rows, doc_ids: np.ndarray, k: int, seed: tuple[int, ...], stopping: Stopping
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's cluster and squared distance: the very run that passes over blocks would make."""
+    first = _first_centers(rows, doc_ids, k, seed)
+    sums, sizes = np.pad(first, [(0, 0), (0, k - first.shape[1])]), np.arange(k) < first.shape[1]
+    own_marks, marks, cost, refill = marks_of(doc_ids), np.inf, np.inf, None
+    for _ in range(stopping.max_iter):
+        distances = rows.sq_distances(sums / np.maximum(sizes, 1))
+        labels, nearest = closest(np.where(sizes > 0, distances, np.inf), rows)
+        members, refilled = labels.copy(), refill
+        if refilled:
+            members[refilled[0]] = refilled[1]
+        sums, sizes = rows.sums(members, k), np.bincount(members, minlength=k)
+        last_marks, marks = marks, np.bincount(members, own_marks, k)
+        last_cost, cost, refill = cost, nearest.sum(), None
+        if not sizes.all() and nearest.any():
+            refill = np.lexsort([doc_ids, nearest.astype(np.float32)])[-1], sizes.argmin()
+        change = ((marks - last_marks) ** 2).sum()
+        if stopping.has_settled(change, len(rows), cost, last_cost) and not (refill or refilled):
+            break
+    return labels, nearest
 
 
 def nearest_center(matrix: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from topicmill.kernels.arrow import lists, offsets_of, ragged, spans, to_numpy
+from topicmill.kernels.arrow import offsets_of, ragged, spans, to_numpy
 
 # Sparse rows are multiplied in bundles of about this many entries, which stay in the CPU cache.
 BUNDLE_ENTRIES = 4096
@@ -73,9 +73,10 @@ class DenseRows:
         """The chosen rows as columns."""
         return self.matrix[rows].T
 
-    def take(self, rows: np.ndarray) -> dict:
-        """The chosen rows in the form that ``rows_of`` reads."""
-        return {"vec": self.matrix[rows]}
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The chosen rows, with an entry for every value."""
+        offsets, columns = offsets_of(self.lengths[rows]), np.tile(self.features, len(rows))
+        return SparseRows(self.features, offsets, columns, self.matrix[rows].ravel())
 
 
 class SparseRows:
@@ -152,14 +153,12 @@ class SparseRows:
             centers[self.columns[entries], center] = self.values[entries]
         return centers
 
-    def take(self, rows: np.ndarray) -> dict:
-        """The chosen rows in the form that ``rows_of`` reads."""
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The chosen rows, with only the features that they use."""
         entries = spans(self.offsets[rows], self.lengths[rows])
+        used, columns = np.unique(self.columns[entries], return_inverse=True)
         offsets = offsets_of(self.lengths[rows])
-        return {
-            "features": lists(offsets, self.features[self.columns[entries]]),
-            "values": lists(offsets, self.values[entries]),
-        }
+        return SparseRows(self.features[used], offsets, columns, self.values[entries])
 
 
 def rows_of(table: pa.Table) -> DenseRows | SparseRows:

@@ -4,6 +4,11 @@ MLlib fits one start at a time, keeps its centres dense on one machine and may l
 empty. Here all starts, seeds and values of k share every pass, and centres are a sparse table
 that may be as wide as the vocabulary.
 
+Every run is seeded from all rows by k-means|| (Bahmani et al., 2012): a few passes draw candidates
+by their squared distance from those drawn before, one more counts the rows nearest to each, and
+the weighted candidates are reduced to k centres. The run then iterates until its ``Stopping`` rule
+ends it; none is given up for being behind.
+
 Vectors are rows of ``doc_id`` with a dense ``vec`` or with sparse ``features`` and ``values``.
 An optional ``group``, numbered from 0, gives each group a model of its own. A *run* is one start
 of one setting. Every cluster of every run and group has a *slot* in the table of sums.
@@ -20,46 +25,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.kernels.arrow import offsets_of, to_batch
-from topicmill.kernels.lloyd import cluster_rows, denoised
-from topicmill.kernels.rows import rows_of, uniform
-from topicmill.plans.blocks import Block, arrow_schema, map_blocks, pack
+from topicmill.functions import arrays
+from topicmill.kernels.arrow import lists, offsets_of, to_batch, to_numpy
+from topicmill.kernels.lloyd import (
+    CANDIDATES_PER_CLUSTER,
+    CENTERS_PER_STEP,
+    SEED_DRAWS,
+    Stopping,
+    closest,
+    cluster_rows,
+    draw_candidates,
+    marks_of,
+    reduce_candidates,
+)
+from topicmill.plans.blocks import Block, HeldBlocks, arrow_schema, pack
 from topicmill.plans.joins import lookup
-from topicmill.plans.models import CELL, Columns, Model, cells_of, figures, sum_cells
-from topicmill.plans.ordering import number_rows
-from topicmill.plans.workspace import counted, materialize, task_count
+from topicmill.plans.models import CELL, Columns, Model, cells_of, figures, splice, sum_cells
+from topicmill.plans.ordering import number_rows, top_per_group
+from topicmill.plans.workspace import counted, task_count
 
 log = logging.getLogger(__name__)
 
-# Each start takes its first centres from a random sample of about this size.
-SEED_DOCS = 4000
-SEED_ENTRIES = 500_000
-SEED_DOCS_PER_CLUSTER = 16
-SEED_ITERATIONS = 50
-SAMPLES_PER_TASK = 16
-# A run has settled once a pass moves at most this share of the documents and of the cost.
-SETTLED_DOCS = 0.01
-SETTLED_COST = 1e-3
-# A start whose cost has flattened is given up if it lags by more than this many of its last gains.
-CATCH_UP_PASSES = 5
-# A group within these bounds is clustered by one task, all others by passes over blocks.
+# A group within these bounds is clustered by one task, with the same result as by passes.
 SMALL_GROUP_DOCS = 10_000
 SMALL_GROUP_ENTRIES = 500_000
 GROUPS_PER_FIT = 5000
 
-MARK_RANGE = 1 << 16
 N_FIGURES = 3
 ASSIGNMENT = "doc_id long, n_features long, group int, run int, cluster_id int, sq_distance double"
+CANDIDATE = "slot int, n_wanted int, time double, features array<long>, values array<double>"
 
 
 def tally(block: Block, labels: np.ndarray, sq_distances: np.ndarray, k: int, slot: int) -> Columns:
-    """Cells with each cluster's sum of vectors, and three figures: size, cost and mark.
-
-    A mark sums a random integer per member. It stays the same while the members do, and the
-    squared change of the marks estimates how many documents moved, with no labels being kept.
-    """
-    marks = np.floor((uniform(block.doc_ids) - 0.5) * MARK_RANGE) + 0.5
-    per_cluster = [np.bincount(labels, weights, k) for weights in (None, sq_distances, marks)]
+    """Cells with each cluster's sum of vectors, and three figures: size, cost and mark."""
+    summed = (None, sq_distances, marks_of(block.doc_ids))
+    per_cluster = [np.bincount(labels, weights, k) for weights in summed]
     return cells_of(block.rows.features, block.rows.sums(labels, k), per_cluster, slot)
 
 
@@ -67,11 +67,12 @@ class _Runs:
     """The runs of a fit, and where their slots lie."""
 
     def __init__(self, settings: Sequence[tuple[int, int]], n_starts: int):
-        self.n_starts = n_starts
+        self.settings, self.n_starts = settings, n_starts
         self.ks = np.repeat([k for k, _ in settings], n_starts)
         self.seeds = [(seed, start) for _, seed in settings for start in range(n_starts)]
         self.offsets = offsets_of(self.ks)
         self.slots_per_group = int(self.offsets[-1])
+        self.run_of = np.repeat(np.arange(len(self.ks)), self.ks)
 
     def places(self, run: int) -> slice:
         """The run's clusters among the slots of any one group."""
@@ -86,7 +87,8 @@ class _Runs:
 
     def cheapest(self, costs: np.ndarray) -> np.ndarray:
         """Groups by runs: whether the run is the cheapest start of its setting."""
-        best_start = costs.reshape(len(costs), -1, self.n_starts).argmin(axis=2)
+        # Single precision makes starts that found the same clusters tie, so the first one wins.
+        best_start = costs.astype(np.float32).reshape(len(costs), -1, self.n_starts).argmin(axis=2)
         return (best_start[..., None] == np.arange(self.n_starts)).reshape(costs.shape)
 
 
@@ -109,21 +111,25 @@ class _Centers:
     sizes: np.ndarray
     sq_sums: np.ndarray
 
+    def _sq_distances(self, block: Block, cells: Columns, places: np.ndarray) -> np.ndarray:
+        """Rows by the given clusters of the block's group, which are ascending and not empty."""
+        slots = places + block.group * self.runs.slots_per_group
+        mine = np.flatnonzero((cells["slot"] >= slots[0]) & (cells["slot"] <= slots[-1]))
+        clusters, sizes = slots.searchsorted(cells["slot"][mine]), self.sizes[block.group, places]
+        centers = np.zeros((len(block.rows.features), len(places)))
+        centers[cells["column"][mine], clusters] = cells["value"][mine] / sizes[clusters]
+        return block.rows.sq_distances(centers, self.sq_sums[block.group, places] / sizes**2)
+
     def nearest(self, block: Block, cells: Columns) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per active run: its number, and each row's label and squared distance."""
         for run in np.flatnonzero(self.active[block.group]):
-            slot, k = self.runs.first_slot(block.group, run), int(self.runs.ks[run])
-            mine = np.flatnonzero((cells["slot"] >= slot) & (cells["slot"] < slot + k))
-            clusters = cells["slot"][mine] - slot
-            sizes = self.sizes[block.group, self.runs.places(run)]
-            means = cells["value"][mine] / sizes[clusters]
-            centers = np.zeros((len(block.rows.features), k))
-            centers.put(cells["column"][mine] * k + clusters, means)
-            sq_norms = self.sq_sums[block.group, self.runs.places(run)] / np.maximum(sizes, 1) ** 2
-            distances = block.rows.sq_distances(centers, sq_norms)
-            distances[:, sizes == 0] = np.inf
-            labels = distances.argmin(axis=1)
-            yield run, labels, denoised(distances[np.arange(len(labels)), labels], block.rows)
+            places = self.runs.places(run)
+            filled = np.flatnonzero(self.sizes[block.group, places])
+            distances = np.full((len(block.rows), filled.max(initial=0) + 1), np.inf)
+            for first in range(0, len(filled), CENTERS_PER_STEP):
+                some = filled[first : first + CENTERS_PER_STEP]
+                distances[:, some] = self._sq_distances(block, cells, some + places.start)
+            yield run, *closest(distances, block.rows)
 
     def assignments(self, block: Block, cells: Columns) -> Iterator[Columns]:
         """Rows of ``ASSIGNMENT``."""
@@ -140,12 +146,15 @@ class _Centers:
 
 @dataclass(frozen=True)
 class KMeansModel:
-    """The cheapest start for each group and setting. ``costs`` is groups by settings."""
+    """The cheapest start for each group and setting.
+
+    ``costs`` is groups by settings, and ``n_passes`` the number of rounds of the longest run.
+    """
 
     costs: np.ndarray
     n_docs: int
     n_passes: int
-    _blocks: DataFrame
+    _blocks: HeldBlocks
     _sums: Model
     _centers: _Centers
 
@@ -159,7 +168,7 @@ class KMeansModel:
 
         If there are several settings, each vector gets a row per ``setting``.
         """
-        blocks = self._blocks if vectors is None else materialize(pack(vectors))
+        blocks = self._blocks if vectors is None else HeldBlocks(pack(vectors))
         rows = self._sums.map_blocks(blocks, self._centers.assignments, ASSIGNMENT)
         if self.costs.shape[1] > 1:
             setting = F.col("run") / self._centers.runs.n_starts
@@ -167,8 +176,7 @@ class KMeansModel:
         return rows.drop("group", "run")
 
     def _cells(self) -> DataFrame:
-        runs = self._centers.runs
-        run_of = np.repeat(np.arange(len(runs.ks)), runs.ks)
+        runs, run_of = self._centers.runs, self._centers.runs.run_of
         group, place = np.nonzero(self._centers.active[:, run_of])
         slots = {
             "slot": (group * runs.slots_per_group + place).astype(np.int32),
@@ -201,22 +209,28 @@ class KMeansModel:
 
 
 class _Fit:
-    """The passes of one fit over its cached blocks."""
+    """The passes of one fit over its blocks."""
 
-    def __init__(self, blocks: DataFrame, runs: _Runs):
-        self.blocks = blocks
-        self.runs = runs
-        groups = blocks.groupBy("group").agg(
+    def __init__(self, blocks: HeldBlocks, runs: _Runs):
+        self.blocks, self.runs, self.spark = blocks, runs, blocks.stored.sparkSession
+        groups = blocks.stored.groupBy("group").agg(
             F.sum("n_docs"),
             F.sum("n_entries"),
+            F.max("longest"),
             F.count("*"),
             F.sum(F.size("features")),
             F.max(F.coalesce(F.array_max("features") + 1, F.lit(0))),
         )
         found = {group: figures for group, *figures in groups.collect()}
-        extents = np.array([found.get(at, [0] * 5) for at in range(max(found, default=0) + 1)])
-        self.n_docs, self.n_entries, self.n_blocks, self.n_block_features, widths = extents.T
+        extents = np.array([found.get(at, [0] * 6) for at in range(max(found, default=0) + 1)]).T
+        self.n_docs, self.n_entries, self.longest = extents[:3]
+        self.n_blocks, self.n_block_features, widths = extents[3:]
         self.n_features = np.minimum(widths, self.n_block_features)
+        self.all_runs = np.ones((len(self.n_docs), len(runs.ks)), bool)
+
+    def _totals(self, sums: Model, runs: _Runs) -> _Totals:
+        per_slot = figures(sums, N_FIGURES, len(self.n_docs) * runs.slots_per_group)
+        return _Totals(sums, *per_slot.reshape(N_FIGURES + 1, len(self.n_docs), -1))
 
     def _add_up(self, partial: DataFrame, active: np.ndarray) -> _Totals:
         """Sum cells. An entry fills one cell per run at most, and a feature one per slot."""
@@ -227,39 +241,81 @@ class _Fit:
             return int((sums + N_FIGURES * n_parts * n_slots).sum())
 
         max_partial = bound(self.n_block_features, self.n_blocks)
-        sums = sum_cells(partial, max_partial, bound(self.n_features, 1))
-        per_slot = figures(sums, N_FIGURES, len(active) * self.runs.slots_per_group)
-        return _Totals(sums, *per_slot.reshape(N_FIGURES + 1, len(active), -1))
-
-    def seed(self, active: np.ndarray, vector_ddl: str) -> _Totals:
-        """Cluster a bounded sample for each run, in a task of its own, and tally the result."""
-        runs, schema = self.runs, arrow_schema(CELL)
-        n_docs = np.maximum(self.n_docs, 1)
-        shares = np.minimum(SEED_DOCS / n_docs, SEED_ENTRIES / np.maximum(self.n_entries, 1))
-        shares = np.maximum(shares, SEED_DOCS_PER_CLUSTER * max(runs.ks.max(), 4) / n_docs)
-
-        def draw(block: Block) -> Iterator[dict]:
-            for run, seed in enumerate(runs.seeds):
-                chosen = np.flatnonzero(uniform(block.doc_ids, *seed) < shares[block.group])
-                sample = np.full(len(chosen), block.group * len(runs.ks) + run)
-                yield {"sample": sample, "doc_id": block.doc_ids[chosen]} | block.rows.take(chosen)
-
-        def cluster_sample(sample: pa.Table) -> pa.Table:
-            group, run = divmod(sample["sample"][0].as_py(), len(runs.ks))
-            block = Block.of(sample.sort_by("doc_id"))
-            rng = np.random.default_rng(runs.seeds[run])
-            found = cluster_rows(block.rows, runs.ks[run], SEED_ITERATIONS, rng)
-            cells = tally(block, *found, runs.ks[run], runs.first_slot(group, run))
-            return pa.table(to_batch(cells, schema))
-
-        n_tasks = task_count(self.blocks.sparkSession, active.size, SAMPLES_PER_TASK)
-        partial = (
-            map_blocks(self.blocks, draw, f"sample int, doc_id long, {vector_ddl}")
-            .repartitionById(min(n_tasks, active.size), "sample")
-            .groupBy("sample")
-            .applyInArrow(cluster_sample, CELL)
+        return self._totals(sum_cells(partial, max_partial, bound(self.n_features, 1)), self.runs)
+
+    def _draw(self, pool: Model, drawn: _Centers, draw: int) -> DataFrame:
+        """The cells of every run's next candidates, each a cluster of size 1 in the pool."""
+        runs = drawn.runs
+
+        def race(block: Block, cells: Columns) -> Iterator[dict]:
+            for run, _, sq_distances in drawn.nearest(block, cells):
+                n, salts = runs.ks[run] // SEED_DRAWS, (*runs.seeds[run], draw)
+                chosen, times = draw_candidates(block.rows, block.doc_ids, sq_distances, n, *salts)
+                rows = block.rows.take(chosen)
+                yield {
+                    "slot": np.full(len(rows), runs.first_slot(block.group, run) + draw * n),
+                    "n_wanted": np.full(len(rows), n),
+                    "time": times,
+                    "features": lists(rows.offsets, rows.features[rows.columns]),
+                    "values": lists(rows.offsets, rows.values),
+                }
+
+        entrants = pool.map_blocks(self.blocks, race, CANDIDATE)
+        sized = "arrays_zip(array_append(features, -1L), array_append(`values`, 1d))"
+        return (
+            top_per_group(entrants, ["slot"], ["time"], int(runs.ks.max()) // SEED_DRAWS, "rank")
+            .where("rank <= n_wanted")
+            .selectExpr("slot + rank - 1 AS slot", f"inline({sized}) AS (feature, value)")
+            .select("feature", "slot", "value")
+        )
+
+    def _reduce(self, pool: Model, drawn: _Centers) -> DataFrame:
+        """The cells of every run's first centres, from its candidates and the rows they attract."""
+        runs, pooled, schema = self.runs, drawn.runs, arrow_schema(CELL)
+
+        def weigh(block: Block, cells: Columns) -> Iterator[Columns]:
+            for run, labels, _ in drawn.nearest(block, cells):
+                places, counts = np.unique(labels, return_counts=True)
+                slots = places + pooled.first_slot(block.group, run)
+                yield {"feature": np.full(len(slots), -1), "slot": slots, "value": counts}
+
+        def reduce_run(cells: pa.Table) -> pa.Table:
+            features, slots, values, (group, *_), (run, *_) = map(to_numpy, cells.columns)
+            features, rows = np.unique(features, return_inverse=True)
+            matrix = np.zeros((len(features), pooled.ks[run]))
+            matrix[rows, slots - pooled.first_slot(group, run)] = values
+            centers = reduce_candidates(matrix[1:], matrix[0], runs.ks[run], runs.seeds[run])
+            sizes, slot = np.ones(centers.shape[1]), runs.first_slot(group, run)
+            return pa.table(to_batch(cells_of(features[1:], centers, [sizes], slot), schema))
+
+        weights = pool.map_blocks(self.blocks, weigh, CELL).groupBy("feature", "slot").sum("value")
+        run_of = arrays.literal(pooled.run_of.tolist(), "int")
+        return (
+            weights.union(pool.table().select("feature", "slot", "value").where("feature >= 0"))
+            .withColumn("group", F.expr(f"slot div {pooled.slots_per_group}"))
+            .withColumn("run", run_of[F.col("slot") % pooled.slots_per_group])
+            .groupBy("group", "run")
+            .applyInArrow(reduce_run, CELL)
         )
-        return self._add_up(partial, active)
+
+    def seed(self) -> _Totals:
+        """The first centres of every run."""
+        per_cluster = SEED_DRAWS * CANDIDATES_PER_CLUSTER
+        pooled = _Runs([(per_cluster * k, s) for k, s in self.runs.settings], self.runs.n_starts)
+        max_cells = int((self.longest + 1).sum()) * pooled.slots_per_group
+
+        def as_centers(pool: Model) -> _Centers:
+            totals = self._totals(pool, pooled)
+            return _Centers(pooled, self.all_runs, totals.sizes, totals.sq_sums)
+
+        pool = splice(self.spark, [])
+        for draw in range(SEED_DRAWS):
+            before, drawn = pool, self._draw(pool, as_centers(pool), draw)
+            pool = sum_cells(drawn, max_cells // SEED_DRAWS, max_cells, onto=before)
+            before.release()
+        first = sum_cells(self._reduce(pool, as_centers(pool)), max_cells, max_cells)
+        pool.release()
+        return self._totals(first, self.runs)._replace(marks=np.inf)
 
     def reassign(self, sums: Model, centers: _Centers, refills: dict) -> _Totals:
         """One pass. ``refills`` sends a document per group and run into an empty cluster."""
@@ -276,103 +332,92 @@ class _Fit:
         partial = sums.map_blocks(self.blocks, visit, CELL)
         return self._add_up(partial, centers.active)
 
-    def refills(self, sums: Model, centers: _Centers, sizes: np.ndarray) -> dict:
+    def refills(self, sums: Model, centers: _Centers, after: _Totals) -> dict:
         """For each active run with an empty cluster: its worst-placed document and that cluster."""
-        lacking = centers.active & (self.runs.totals(sizes == 0) > 0)
+        lacking = (self.runs.totals(after.sizes == 0) > 0) & (self.runs.totals(after.costs) > 0)
         if not lacking.any():
             return {}
         farthest = (
             sums.map_blocks(self.blocks, replace(centers, active=lacking).assignments, ASSIGNMENT)
-            .where("sq_distance > 0")
             .groupBy("group", "run")
-            .agg(F.max(F.struct("sq_distance", "doc_id"))["doc_id"])
+            .agg(F.max(F.struct(F.col("sq_distance").cast("float"), "doc_id"))["doc_id"])
         )
         return {
-            (group, run): (doc_id, sizes[group, self.runs.places(run)].argmin())
+            (group, run): (doc_id, after.sizes[group, self.runs.places(run)].argmin())
             for group, run, doc_id in farthest.collect()
         }
 
-    def has_settled(self, before: _Totals, after: _Totals, last_costs: np.ndarray) -> np.ndarray:
-        """Groups by runs: whether the pass from ``before`` to ``after`` changed next to nothing."""
-        n_moved = self.runs.totals((after.marks - before.marks) ** 2) / (MARK_RANGE**2 / 6)
-        is_flat = self.runs.totals(after.costs) >= (1 - SETTLED_COST) * last_costs
-        return (n_moved == 0) | (is_flat & (n_moved <= SETTLED_DOCS * self.n_docs[:, None]))
-
-    def lags_behind(self, costs: np.ndarray, last_costs: np.ndarray) -> np.ndarray:
-        """Groups by runs: whether the run gains too little to reach its cheapest rival."""
-        best = np.repeat(costs[self.runs.cheapest(costs)], self.runs.n_starts).reshape(costs.shape)
-        gain = np.subtract(last_costs, costs, out=np.zeros(costs.shape), where=np.isfinite(costs))
-        return (gain <= SETTLED_COST * costs) & (costs > best + CATCH_UP_PASSES * gain)
-
-    def run(self, vector_ddl: str, max_iter: int) -> KMeansModel:
-        """Iterate until the cheapest starts have settled. Beaten starts leave the later passes."""
-        active = np.ones((len(self.n_docs), len(self.runs.ks)), bool)
-        costs = np.full(active.shape, np.inf)
-        after = self.seed(active, vector_ddl)
-        refills = {}
-        for n_passes in range(1, max_iter + 1):
-            before, refilled = after, refills
-            centers = _Centers(self.runs, active, before.sizes, before.sq_sums)
+    def run(self, stopping: Stopping) -> KMeansModel:
+        """Iterate until every run has ended. A run that has ended takes no part in later passes."""
+        runs, active, costs = self.runs, self.all_runs, np.full(self.all_runs.shape, np.inf)
+        after, best, refills, n_passes = self.seed(), splice(self.spark, []), {}, 0
+        while active.any():
+            before, refilled, n_passes = after, refills, n_passes + 1
+            centers = _Centers(runs, active, before.sizes, before.sq_sums)
             after = self.reassign(before.sums, centers, refilled)
-            refills = self.refills(before.sums, centers, after.sizes)
-            before.sums.release()
+            refills = self.refills(before.sums, centers, after)
 
-            settled = self.has_settled(before, after, costs)
+            last_costs, costs = costs, np.where(active, runs.totals(after.costs), costs)
+            change = runs.totals((after.marks - before.marks) ** 2)
+            settled = stopping.has_settled(change, self.n_docs[:, None], costs, last_costs)
             for place in [*refilled, *refills]:
                 settled[place] = False
-            last_costs, costs = costs, np.where(active, self.runs.totals(after.costs), np.inf)
-            leading = self.runs.cheapest(costs)
-            active = active & (leading | ~(settled | self.lags_behind(costs, last_costs)))
-            log.info("pass %d: cost %g, %d runs left", n_passes, costs[leading].sum(), active.sum())
-            if settled[active].all():
-                break
-        best_costs = costs[leading].reshape(len(costs), -1)
-        best = replace(centers, active=leading)
-        n_docs = int(self.n_docs.sum())
-        return KMeansModel(best_costs, n_docs, n_passes, self.blocks, before.sums, best)
+            ended = active & (settled | (n_passes == stopping.max_iter))
+            active = active & ~ended
+            leading = ~active & runs.cheapest(np.where(active, np.inf, costs))
+            if (leading & ended).any():
+                old, new = ((leading & some)[:, runs.run_of].ravel() for some in (~ended, ended))
+                best = splice(self.spark, [(best, old), (before.sums, new)])
+            before.sums.release()
+            log.info("pass %d: %d runs left", n_passes, active.sum())
+
+        final, best_costs = self._totals(best, runs), costs[leading].reshape(len(costs), -1)
+        centers = _Centers(runs, leading, final.sizes, final.sq_sums)
+        return KMeansModel(best_costs, int(self.n_docs.sum()), n_passes, self.blocks, best, centers)
 
 
 def fit_settings(
     vectors: DataFrame,
     settings: Sequence[tuple[int, int]],
     n_starts: int = 1,
-    max_iter: int = 300,
+    stopping: Stopping = Stopping(),
 ) -> KMeansModel:
     """Fit one model per ``(k, seed)`` setting, each the cheapest of ``n_starts`` starts."""
-    if min(n_starts, max_iter, *(k for k, _ in settings)) < 1:
-        raise ValueError("k, n_starts and max_iter must be at least 1")
-    is_dense = "vec" in vectors.columns
-    vector_ddl = "vec array<double>" if is_dense else "features array<long>, values array<double>"
-    blocks = materialize(pack(vectors)).persist()
-    try:
-        return _Fit(blocks, _Runs(settings, n_starts)).run(vector_ddl, max_iter)
-    finally:
-        blocks.unpersist()
+    if min(n_starts, *(k for k, _ in settings)) < 1:
+        raise ValueError("k and n_starts must be at least 1")
+    with HeldBlocks(pack(vectors)) as blocks:
+        return _Fit(blocks, _Runs(settings, n_starts)).run(stopping)
 
 
 def fit(
-    vectors: DataFrame, k: int, n_starts: int = 1, max_iter: int = 300, seed: int = 1
+    vectors: DataFrame, k: int, n_starts: int = 1, stopping: Stopping = Stopping(), seed: int = 1
 ) -> KMeansModel:
     """Fit ``k`` clusters. None stays empty if there are ``k`` distinct vectors."""
-    return fit_settings(vectors, [(k, seed)], n_starts, max_iter)
+    return fit_settings(vectors, [(k, seed)], n_starts, stopping)
 
 
 def cluster_groups(
-    vectors: DataFrame, by: str, k: int, max_iter: int = 300, seed: int = 1
+    vectors: DataFrame,
+    by: str,
+    k: int,
+    n_starts: int = 1,
+    stopping: Stopping = Stopping(),
+    seed: int = 1,
 ) -> DataFrame:
     """Cluster the sparse vectors of each non-null ``by`` value on their own.
 
     Returns ``doc_id, n_features, cluster_id, sq_distance``. Groups measured to be small take one
-    task each. The others are spread over blocks and fitted together, sharing their passes.
+    task each. The others are spread over blocks and fitted together, sharing their passes. Either
+    way a group gets the clusters that ``fit`` would give it.
     """
     ddl = "doc_id long, n_features long, cluster_id int, sq_distance double"
     schema = arrow_schema(ddl)
 
     def cluster_whole(group: pa.Table) -> pa.Table:
-        group = group.sort_by("doc_id")
-        rows = rows_of(group)
-        found = cluster_rows(rows, k, max_iter, np.random.default_rng(seed))
-        return pa.table([group["doc_id"], rows.lengths, *found], schema=schema)
+        _, doc_ids, rows, *_ = Block.of(group.drop_columns(by).sort_by("doc_id"))
+        runs = (cluster_rows(rows, doc_ids, k, (seed, at), stopping) for at in range(n_starts))
+        cheapest = min(runs, key=lambda run: np.float32(run[1].sum()))
+        return pa.table([doc_ids, rows.lengths, *cheapest], schema=schema)
 
     vectors, n_docs = counted(vectors.select("doc_id", by, "features", "values"))
     n_entries = F.sum(F.size("features"))
@@ -390,6 +435,6 @@ def cluster_groups(
             .repartitionByRange(n_tasks, "group", "doc_id")
             .sortWithinPartitions("group")
         )
-        results.append(fit(some, k, max_iter=max_iter, seed=seed).assign())
+        results.append(fit(some, k, n_starts, stopping, seed).assign())
     results.append(small.repartition(2 * n_tasks, by).groupBy(by).applyInArrow(cluster_whole, ddl))
     return reduce(DataFrame.unionByName, results)

@@ -11,16 +11,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicmill.kernels.arrow import flat, lists, stretches, to_batch, to_numpy
 from topicmill.kernels.rows import DenseRows, SparseRows, rows_of
+from topicmill.plans.ordering import POSITION_BITS
+from topicmill.plans.workspace import materialize_with
 
 BLOCK = (
-    "block_id long, group int, n_docs long, n_entries long, features array<long>,"
-    " doc_ids binary, offsets binary, columns binary, values binary, state binary"
+    "group int, n_docs long, n_entries long, longest long, features array<long>,"
+    " doc_ids binary, offsets binary, columns binary, values binary"
 )
+# What a pass leaves for the next one about the documents of a block.
+STATE = "block_id int, state binary"
 BLOCK_ENTRIES = 1_000_000
 BLOCK_DOCS = 50_000
 
@@ -31,7 +36,8 @@ class Block(NamedTuple):
     group: int
     doc_ids: np.ndarray
     rows: DenseRows | SparseRows
-    state: pa.Buffer | None = None
+    block_id: int | None = None
+    state: bytes | None = None
 
     @classmethod
     def of(cls, table: pa.Table) -> "Block":
@@ -39,24 +45,27 @@ class Block(NamedTuple):
         group = table["group"][0].as_py() if "group" in table.column_names else 0
         return cls(group, to_numpy(table["doc_id"]).astype(np.int64), rows_of(table))
 
-    def encode(self, state: np.ndarray | None = None) -> dict:
+    def encode(self) -> dict:
         """The block as the columns of one row of ``BLOCK``."""
         rows = self.rows
         is_dense = isinstance(rows, DenseRows)
         values = rows.matrix if is_dense else rows.values
         return {
-            "block_id": [self.doc_ids.min()],
             "group": [self.group],
             "n_docs": [len(rows)],
             "n_entries": [values.size],
+            "longest": [rows.lengths.max()],
             "features": lists(np.array([0, len(rows.features)]), rows.features),
             "doc_ids": [self.doc_ids.tobytes()],
             "offsets": [None if is_dense else rows.offsets.tobytes()],
             "columns": [None if is_dense else rows.columns.tobytes()],
             "values": [values.tobytes()],
-            "state": [None if state is None else state.tobytes()],
         }
 
+    def leave(self, state: np.ndarray) -> dict:
+        """The columns of one row of ``STATE``."""
+        return {"block_id": [self.block_id], "state": [state.tobytes()]}
+
     @classmethod
     def decode(cls, batch: pa.RecordBatch | pa.Table, at: int) -> "Block":
         """The inverse of ``encode``, for one row."""
@@ -70,7 +79,8 @@ class Block(NamedTuple):
             rows = SparseRows(batch["features"][at].values.to_numpy(), offsets, columns, values)
         else:
             rows = DenseRows(values.reshape(len(doc_ids), -1))
-        return cls(batch["group"][at].as_py(), doc_ids, rows, batch["state"][at].as_buffer())
+        held = (name for name in ("block_id", "state") if name in batch.schema.names)
+        return cls(batch["group"][at].as_py(), doc_ids, rows, *(batch[n][at].as_py() for n in held))
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -129,3 +139,50 @@ def map_blocks(blocks: DataFrame, visit: Callable[[Block], Iterable[dict]], ddl:
                 yield from (to_batch(found, schema) for found in visit(Block.decode(batch, at)))
 
     return blocks.mapInArrow(visit_partition, ddl)
+
+
+class HeldBlocks:
+    """Blocks that are stored once, each with a ``block_id``, and cached inside a ``with`` block.
+
+    They are dealt out by id at most once. States and model rows are then sent to where they lie,
+    so no pass moves or rewrites the documents.
+    """
+
+    def __init__(self, packed: DataFrame):
+        part = F.shiftright("block_id", POSITION_BITS)
+        stored, self.n_parts, self.n_blocks = materialize_with(
+            packed.withColumn("block_id", F.monotonically_increasing_id()),
+            F.coalesce(F.max(part) + 1, F.lit(1)),
+            F.count("*"),
+        )
+        block_id = part + self.n_parts * (F.col("block_id") % (1 << POSITION_BITS))
+        self.stored = stored.withColumn("block_id", block_id.cast("int"))
+        self._cached: dict[bool, DataFrame] | None = None
+
+    def __enter__(self) -> "HeldBlocks":
+        self._cached = {}
+        return self
+
+    def __exit__(self, *_) -> None:
+        for rows in self._cached.values():
+            rows.unpersist()
+        self._cached = None
+
+    def align(self, rows: DataFrame, key: str = "block_id") -> DataFrame:
+        """Send rows to the partitions of the blocks that they name."""
+        return rows.repartitionById(self.n_parts, key).sortWithinPartitions(key)
+
+    def rows(self, states: DataFrame | None = None, aligned: bool = False) -> DataFrame:
+        """The blocks, with their ``STATE`` if given, and ready to meet aligned rows if asked."""
+        if states is not None:
+            states = self.align(states.select("block_id", "state"))
+            return self.rows(aligned=True).join(states.hint("merge"), "block_id")
+        if self._cached and aligned in self._cached:
+            return self._cached[aligned]
+        rows = self.align(self.stored) if aligned else self.stored
+        if self._cached is not None:
+            self._cached[aligned] = rows.persist()
+            if aligned:
+                # Spark relies on the partitioning of a cache only once it is filled.
+                rows.write.format("noop").mode("append").save()
+        return rows

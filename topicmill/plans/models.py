@@ -1,19 +1,22 @@
 """Bringing a model, a table with a ``feature`` column, to the blocks that a pass visits.
 
-A model that fits the broadcast limit is broadcast. A larger one stays a checkpointed table and is
-joined to the blocks, so neither corpus nor model ever has to fit in one place.
+A model that fits the broadcast limit is broadcast. A larger one stays a checkpointed table, and
+each block is sent the rows it needs, so neither corpus nor model ever has to fit in one place.
 """
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions import arrays
 from topicmill.kernels.arrow import flat, spans, to_batch, to_numpy
-from topicmill.plans.blocks import Block, arrow_schema, map_blocks
-from topicmill.plans.joins import broadcast_limit, lookup
+from topicmill.plans.blocks import Block, HeldBlocks, arrow_schema, map_blocks
+from topicmill.plans.joins import broadcast_limit, lookup, salted_join
 from topicmill.plans.workspace import counted
 
 # A sparse matrix of sums. Negative features hold one figure per slot, such as a cluster's size.
@@ -21,6 +24,8 @@ CELL = "feature long, slot int, value double"
 CELL_BYTES = 20
 # So few partial cells are added up where they are collected, which saves a shuffle per pass.
 DIRECT_CELLS = 1_000_000
+# A feature that more blocks use than this is served by several tasks.
+BLOCKS_PER_FEATURE_TASK = 10_000
 
 Columns = dict[str, np.ndarray]
 # Gets a block and the model rows of its features, with ``column``, the feature's place in the
@@ -45,7 +50,9 @@ class BroadcastModel:
         """The inner join of the model with a small table."""
         return self._spark.createDataFrame(self.rows.join(wanted, key, join_type="inner"))
 
-    def map_blocks(self, blocks: DataFrame, visit: Visit, ddl: str) -> DataFrame:
+    def map_blocks(
+        self, blocks: HeldBlocks, visit: Visit, ddl: str, states: DataFrame | None = None
+    ) -> DataFrame:
         """Visit each block with the model rows of its features."""
         if self._shared is None:
             columns = {name: to_numpy(self.rows[name]) for name in self.rows.column_names}
@@ -61,7 +68,7 @@ class BroadcastModel:
             rows = {name: values.take(needed, axis=0) for name, values in held.items()}
             return visit(block, rows | {"column": np.repeat(np.arange(len(counts)), counts)})
 
-        return map_blocks(blocks, visit_with_rows, ddl)
+        return map_blocks(blocks.rows(states), visit_with_rows, ddl)
 
     def release(self) -> None:
         """Free the executors' copies. A task that is run again can still fetch the model."""
@@ -83,7 +90,9 @@ class JoinedModel:
         """The inner join of the model with a small table."""
         return lookup(self._stored, self._stored.sparkSession.createDataFrame(wanted), [key])
 
-    def map_blocks(self, blocks: DataFrame, visit: Visit, ddl: str) -> DataFrame:
+    def map_blocks(
+        self, blocks: HeldBlocks, visit: Visit, ddl: str, states: DataFrame | None = None
+    ) -> DataFrame:
         """Visit each block with the model rows of its features."""
         schema = arrow_schema(ddl)
         names = [name for name in self._stored.columns if name != "feature"]
@@ -99,10 +108,15 @@ class JoinedModel:
         # A feature has a row per slot at most. These travel together, once to each block that
         # uses the feature, however many of its documents do.
         by_feature = self._stored.groupBy("feature").agg(F.collect_list(F.struct(*names)))
-        wanted = blocks.selectExpr("block_id AS needed_by", "explode(features) AS feature")
-        needed = wanted.join(by_feature.toDF("feature", "rows").hint("merge"), "feature")
-        pairs = blocks.groupBy("block_id").cogroup(needed.groupBy("needed_by"))
-        return pairs.applyInArrow(visit_pair, ddl)
+        wanted = blocks.stored.selectExpr("block_id AS needed_by", "explode(features) AS feature")
+        by_feature = by_feature.toDF("feature", "rows").hint("merge")
+        if blocks.n_blocks > BLOCKS_PER_FEATURE_TASK:
+            needed = salted_join(wanted, by_feature, ["feature"], BLOCKS_PER_FEATURE_TASK)
+        else:
+            needed = wanted.join(by_feature, "feature")
+        sent = blocks.align(needed, "needed_by").groupBy("needed_by")
+        waiting = blocks.rows(states, aligned=True).groupBy("block_id")
+        return waiting.cogroup(sent).applyInArrow(visit_pair, ddl)
 
     def release(self) -> None:
         """Executors keep no copy of this model."""
@@ -111,7 +125,7 @@ class JoinedModel:
 Model = BroadcastModel | JoinedModel
 
 
-def model_of(rows: DataFrame, max_rows: int, row_bytes: int) -> Model:
+def model_of(rows: DataFrame, max_rows: float, row_bytes: int) -> Model:
     """The fitting kind of model. If the known bound ``max_rows`` is too loose, rows are counted."""
     spark = rows.sparkSession
     room = broadcast_limit(spark) // row_bytes
@@ -159,6 +173,20 @@ def sum_cells(
     return BroadcastModel(spark, cells.filter(to_numpy(cells["value"]) != 0))
 
 
+def splice(spark: SparkSession, parts: Sequence[tuple[Model, np.ndarray]]) -> Model:
+    """One model of cells, taking from each of several the slots that its mask selects."""
+    if all(isinstance(model, BroadcastModel) for model, _ in parts):
+        taken = (model.rows.filter(mask[to_numpy(model.rows["slot"])]) for model, mask in parts)
+        cells = pa.concat_tables([arrow_schema(CELL).empty_table(), *taken], None, "default")
+        if len(cells) * CELL_BYTES <= broadcast_limit(spark):
+            return BroadcastModel(spark, cells)
+    taken = (
+        model.table().where(arrays.literal(mask.tolist(), "boolean")[F.col("slot")])
+        for model, mask in parts
+    )
+    return model_of(reduce(DataFrame.unionByName, taken), math.inf, CELL_BYTES)
+
+
 def figures(cells: Model, n_figures: int, n_slots: int) -> np.ndarray:
     """For a model of cells: a row with each slot's sum of squares, then one row per figure."""
     if isinstance(cells, BroadcastModel):
