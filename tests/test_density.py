@@ -1,5 +1,7 @@
 """Radius searches and DBSCAN, against all pairwise distances."""
 
+import os
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from tests import plain
 from tests.support import assert_rows, records, rows_of, stored
 from topicmill.jobs import density
+from topicmill.kernels import pivots
 from topicmill.kernels.graphs import thin
 from topicmill.operators import dbscan, neighbors, plane, plane_dbscan
 from topicmill.operators.components import connected_components
@@ -88,6 +91,20 @@ def test_core_distances_at_extreme_scales(spark, hard_points):
     assert sorted(rows_of(reached.select("point_id", "core_distance"))) == expected
 
 
+def test_a_lone_point_meets_only_the_near_edge_of_a_cluster(spark, monkeypatch):
+    most, candidates = [], plane.nearest_candidates
+
+    def count_candidates(*args):
+        most.extend(candidates(*args).groupBy("x", "y").count().groupBy().max("count").first())
+        return candidates(*args)
+
+    monkeypatch.setattr(plane, "nearest_candidates", count_candidates)
+    matrix = np.vstack([np.random.default_rng(2).normal(size=(20_000, 2)), [[4000, -3000]]])
+    reached = plane.core_distances(points_of(spark, matrix), 10).where("point_id = 20000").first()
+    assert reached.core_distance == np.sort(plain.distances(matrix, matrix[-1]))[9]
+    assert most[0] < 300
+
+
 def test_core_distance_needs_enough_points(spark):
     reached = plane.core_distances(points_of(spark, np.eye(9, 2)), 10)
     assert rows_of(reached.select("core_distance")) == [(None,)] * 9
@@ -118,8 +135,7 @@ def test_vector_pairs(spark, tables):
     assert_rows(density.radius_pairs_vectors(spark, tables.path), close_vectors(tables))
 
 
-def test_approximate_vector_pairs_are_true_and_nearly_all(spark, tables, monkeypatch):
-    monkeypatch.setattr(neighbors, "POINTS_PER_BUCKET", 20)
+def test_approximate_vector_pairs_are_true_and_nearly_all(spark, tables):
     true = {pair[:2]: pair[4] for pair in close_vectors(tables)}
     found = rows_of(density.approx_radius_pairs(spark, tables.path))
     assert len({pair[:2] for pair in found}) == len(found) >= 0.95 * len(true)
@@ -133,7 +149,7 @@ def test_vector_dbscan(spark, tables):
 
 
 def test_pivot_cells_and_tiles_lose_no_pair(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "POINTS_PER_PIVOT", 100)
+    monkeypatch.setattr(neighbors, "POINTS_PER_ROUTE", 200)
     monkeypatch.setattr(neighbors, "DENSE_TILE_SIDE", 60)
     rng = np.random.default_rng(6)
     matrix = 1e6 + np.vstack([rng.uniform(0, 4, (600, 3)), rng.normal(2, 0.02, (300, 3))])
@@ -147,19 +163,51 @@ def test_pivot_cells_and_tiles_lose_no_pair(spark, monkeypatch):
     assert_rows(clustered, list(zip(range(len(matrix)), *plain.dbscan(near, 6))))
 
 
-def test_near_copies_do_not_all_meet_each_other(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "DENSE_TILE_SIDE", 100)
-    rng = np.random.default_rng(8)
-    matrix = np.vstack([rng.normal(0, 0.01, (1500, 3)), rng.normal(0, 0.6, (150, 3))])
-    rows = [(n, 1, vec) for n, vec in enumerate(matrix.tolist())]
-    points = spark.createDataFrame(rows, "doc_id long, weight long, vec array<double>")
-    compared, in_tile = spark.sparkContext.accumulator(0), neighbors.Search.in_tile
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs that the tiles of an exact search compare."""
+    n_pairs, in_tile = spark.sparkContext.accumulator(0), neighbors.Search.in_tile
 
     def count_comparisons(search, tile, n_first):
-        compared.add(n_first * (len(tile) - n_first) or n_first**2 // 2)
+        n_pairs.add(n_first * (len(tile) - n_first) or n_first**2 // 2)
         return in_tile(search, tile, n_first)
 
     monkeypatch.setattr(neighbors.Search, "in_tile", count_comparisons)
+    return n_pairs
+
+
+def test_cells_are_split_again_until_topics_are_apart(spark, monkeypatch, compared):
+    monkeypatch.setattr(neighbors, "DENSE_TILE_SIDE", 30)
+    monkeypatch.setattr(pivots, "PIVOT_COUNTS", (6,))
+    rng = np.random.default_rng(9)
+    matrix = np.repeat(rng.normal(0, 50, (300, 6)), 5, axis=0) + rng.normal(0, 0.01, (1500, 6))
+    rows = [(n, 1, vec) for n, vec in enumerate(matrix.tolist())]
+    points = spark.createDataFrame(rows, "doc_id long, weight long, vec array<double>")
+    assert neighbors.dense_pairs(points, neighbors.Search([0.25])).count() == 300 * 10
+    assert compared.value < 0.02 * len(matrix) ** 2 / 2
+
+
+def test_the_approximate_search_compares_fewer_pairs(spark, monkeypatch, compared):
+    n_met, similar = spark.sparkContext.accumulator(0), neighbors._similar_signatures
+
+    def count_meetings(tile, n_first, sq_limit):
+        sizes = np.unique(tile["bucket"], return_counts=True)[1]
+        n_met.add(int(sizes @ (sizes - 1)) // 2)
+        return similar(tile, n_first, sq_limit)
+
+    monkeypatch.setattr(neighbors, "_similar_signatures", count_meetings)
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    n_true = density.radius_pairs_vectors(spark, folder).count()
+    assert density.approx_radius_pairs(spark, folder).count() >= 0.95 * n_true
+    assert n_met.value < compared.value
+
+
+def test_near_copies_do_not_all_meet_each_other(spark, monkeypatch, compared):
+    monkeypatch.setattr(neighbors, "DENSE_TILE_SIDE", 100)
+    rng = np.random.default_rng(8)
+    matrix = np.vstack([rng.normal(0, 0.01, (1500, 3)), rng.normal(0, 0.6, (150, 3))])
+    rows = [(n, 1, vec) for n, vec in enumerate(matrix.tolist())]
+    points = spark.createDataFrame(rows, "doc_id long, weight long, vec array<double>")
     clustered = dbscan.cluster_vectors(points.drop("weight"), 0.5, 6)
     expected = plain.dbscan(plain.neighbors(matrix, 0.5), 6)
     assert_rows(clustered, list(zip(range(len(matrix)), *expected)))

@@ -1,6 +1,6 @@
 """Neighbourhoods of points in the plane, given as rows of ``(point_id, x, y)``.
 
-All searches are exact equi-joins on grid cells, and all radii are inclusive.
+All searches are exact equi-joins on grid cells or tree nodes, and all radii are inclusive.
 """
 
 from collections.abc import Iterator
@@ -11,19 +11,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions import arrays
 from topicmill.kernels.arrow import to_numpy
 from topicmill.kernels.curve import curve_keys, radius_bounds
 from topicmill.plans import grid
 from topicmill.plans.grid import CELL, REACH
-from topicmill.plans.joins import lookup, measure, tiled_join
-from topicmill.plans.ordering import top_per_group
-from topicmill.plans.workspace import materialize, materialize_with
+from topicmill.plans.joins import lookup, measure, reusable, salted_join, tiled_join
+from topicmill.plans.ordering import number_rows, top_per_group
+from topicmill.plans.workspace import counted, materialize, materialize_with
 
 TILE_SIDE = 4000
 # A cell with more distinct positions than this is judged by its bounding box, or quartered.
 CROWDED_CELL = 256
 WHOLE_PLANE = 1e200
+CHILDREN = 16
 
 
 def _as_others(placed: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,8 +76,8 @@ def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
         near, others = (
             rows if is_last else lookup(rows, boxes, CELL, "left_anti") for rows in (probes, placed)
         )
-        met = near.join(_as_others(others, CELL), CELL).where(_distance() <= radius)
-        found.append(met.select("x", "y", "other_weight"))
+        met = salted_join(near, _as_others(others, CELL), CELL, TILE_SIDE)
+        found.append(met.where(_distance() <= radius).select("x", "y", "other_weight"))
         if is_last:
             break
         touching, n_cut = materialize_with(
@@ -97,8 +97,8 @@ def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
     return lookup(points, counts.toDF("x", "y", "n_neighbors"), ["x", "y"])
 
 
-def _with_bounds(sites: DataFrame, k: int) -> DataFrame:
-    """Add a ``radius`` that holds ``k`` points for certain, found among neighbours on the curve."""
+def _along_curve(sites: DataFrame, k: int) -> DataFrame:
+    """Add ``node``, the place on the curve, and a ``radius`` that holds ``k`` of the neighbours."""
 
     @F.arrow_udf("binary")
     def curve_key(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -107,34 +107,57 @@ def _with_bounds(sites: DataFrame, k: int) -> DataFrame:
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros((3, 0))
         for batch in batches:
-            known = np.hstack([known[:, -2 * k :], [to_numpy(column) for column in batch.columns]])
+            known = np.hstack([known[:, -2 * k :], [to_numpy(one) for one in batch.columns[:3]]])
             radii = radius_bounds(*known, k)[-len(batch) :]
             yield batch.append_column("radius", pa.array(np.minimum(radii * REACH, WHOLE_PLANE)))
 
     keyed = materialize(sites.withColumn("key", curve_key("x", "y")))
-    ordered = keyed.repartitionByRange("key").sortWithinPartitions("key").select("x", "y", "weight")
-    return ordered.mapInArrow(bound, "x double, y double, weight long, radius double")
+    ordered = number_rows(keyed, ["key", "x", "y"], "node").select("x", "y", "weight", "node")
+    return ordered.mapInArrow(bound, "x double, y double, weight long, node long, radius double")
+
+
+def _box_tree(sites: DataFrame, n_sites: int) -> list[DataFrame]:
+    """Levels of ``(parent, node, weight, box)``, from the top down to the sites themselves.
+
+    A node has ``CHILDREN`` that follow each other on the curve, so no node is ever crowded.
+    """
+    parent = F.expr(f"node div {CHILDREN} AS parent")
+    levels = [reusable(sites.select(parent, "node", "weight", grid.point_box().alias("box")))]
+    box = "struct(min(box.x0) AS x0, max(box.x1) AS x1, min(box.y0) AS y0, max(box.y1) AS y1)"
+    while CHILDREN ** len(levels) < n_sites:
+        nodes = levels[0].groupBy(F.col("parent").alias("node"))
+        above = nodes.agg(F.sum("weight").alias("weight"), F.expr(box).alias("box"))
+        levels.insert(0, reusable(above.select(parent, "*")))
+    return levels
+
+
+def nearest_candidates(queries: DataFrame, levels: list[DataFrame], k: int) -> DataFrame:
+    """For each ``(x, y, radius)``, the ``distance`` and ``other_weight`` of its nearest sites.
+
+    A query descends only into boxes within its radius. Any box that holds ``k`` points shrinks that
+    radius to its far corner, so a lone point opens just the near edge of a large cluster.
+    """
+    nearest = grid.least_distance(grid.point_box(), F.col("box"))
+    farthest = F.when(F.col("weight") >= k, grid.greatest_distance(grid.point_box(), F.col("box")))
+    radius = F.least("radius", F.min(farthest).over(Window.partitionBy("x", "y")))
+    met = queries.repartition("x", "y").withColumn("node", F.lit(0).cast("long"))
+    for level in levels:
+        probes = met.selectExpr("x", "y", "radius", "node AS parent")
+        met = lookup(probes, level, ["parent"]).withColumn("distance", nearest)
+        met = met.where("distance <= radius")
+        if level is not levels[-1]:
+            met = met.withColumn("radius", radius).where("distance <= radius")
+    return met.selectExpr("x", "y", "distance", "weight AS other_weight")
 
 
 def core_distances(points: DataFrame, k: int) -> DataFrame:
     """Add ``core_distance``, the distance to the ``k``-th nearest point, the point itself first.
 
-    Each position searches a grid as coarse as its own bound, so lone points and tight clumps
-    both meet few candidates. The distance is null if there are fewer than ``k`` points.
+    The distance is exact, and null if there are fewer than ``k`` points.
     """
-    side = F.pow(4.0, F.ceil(F.log(4.0, 2 * F.col("radius") * REACH**2)))
-    # A double allows about a thousand different sides.
-    sites, sides = materialize_with(_with_bounds(_sites(points), k), F.collect_set(side))
-    queries = sites.where("radius > 0").select("x", "y", "radius", side.alias("side"))
-    keys = ["side", *CELL]
-    every_side = F.explode(arrays.literal(sides, "double"))
-    others = grid.place(sites.drop("radius").withColumn("side", every_side), F.col("side"))
-    probes = grid.probe(queries, F.col("radius"), F.col("side"))
-    met = (
-        tiled_join(probes, _as_others(others, keys), keys, 25 * TILE_SIDE)
-        .where(_distance() <= F.col("radius"))
-        .select("x", "y", _distance().alias("distance"), "other_weight")
-    )
+    sites, n_sites = counted(_along_curve(_sites(points), k))
+    queries = sites.where("radius > 0").select("x", "y", "radius")
+    met = nearest_candidates(queries, _box_tree(sites, n_sites), k)
     held = F.sum("other_weight").over(Window.partitionBy("x", "y").orderBy("distance"))
     reached = (
         top_per_group(met, ["x", "y"], ["distance"], k, "rank")

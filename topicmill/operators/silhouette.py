@@ -99,6 +99,7 @@ def exact(vectors: DataFrame) -> DataFrame:
 
 
 def _sums_against_all(vectors: DataFrame, sample: pa.Table, n_clusters: int) -> DataFrame:
+    """One whole pass, after which no executor holds this slice of the sample any more."""
     shared = vectors.sparkSession.sparkContext.broadcast(sample.sort_by("cluster"))
     schema = arrow_schema(DISTANCE_SUM)
 
@@ -111,7 +112,10 @@ def _sums_against_all(vectors: DataFrame, sample: pa.Table, n_clusters: int) ->
                 (sums,) = distance_sums(_members(some), others)
                 yield to_batch(_sum_rows(some, others, sums), schema)
 
-    return vectors.mapInArrow(sum_batches, DISTANCE_SUM)
+    sums = vectors.mapInArrow(sum_batches, DISTANCE_SUM).groupBy(*POINT, "other")
+    totals = materialize(sums.agg(F.sum("total").alias("total")))
+    shared.destroy()
+    return totals
 
 
 def estimate(vectors: DataFrame, tolerance: float, seed: int = 1) -> tuple[int, int, float | None]:
