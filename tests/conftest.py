@@ -56,6 +56,12 @@ def built(tmp_path_factory) -> Tables:
     return Tables.write(tmp_path_factory.mktemp(BUILT), **small_tables.build())
 
 
+@pytest.fixture
+def supplied() -> Tables:
+    """The tables that figures of quality are measured on."""
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture
 def tables(request, built) -> Tables:
     if request.param == BUILT:

@@ -19,11 +19,14 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<float>": pa.list_(pa.float32()),
     "array<double>": pa.list_(pa.float64()),
+    "array<struct<word:string,word_tag:string>>": pa.list_(
+        pa.struct({"word": pa.string(), "word_tag": pa.string()})
+    ),
 }
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
-    fields = [field.split() for field in SCHEMAS[name].split(",")]
+    fields = [field.split() for field in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
@@ -46,15 +49,17 @@ class Tables:
         return str(self.folder)
 
     def rows(self, name: str) -> list[tuple]:
-        columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+        columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
         table = pq.read_table(self.folder / f"{name}.parquet", columns=columns)
         return list(zip(*table.to_pydict().values()))
 
-    def append(self, name: str, rows: list[tuple]) -> None:
+    def append(self, name: str, rows: list[tuple]) -> Path:
         """Add one more file to a table that is a folder."""
         folder = self.folder / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(name, rows), file)
+        return file
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

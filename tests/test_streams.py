@@ -1,6 +1,8 @@
 """Streams fed in several batches, stopped in between, and made to replay a batch."""
 
+import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,6 +13,10 @@ from tests.support import Tables, assert_rows, rows_of, stored
 from tests.test_vectors import nearest
 from topicmill.jobs import streams
 from topicmill.streaming.batches import BatchTable, summing
+from topicmill.streaming.density import DensityClusters
+from topicmill.streaming.models import Forgetting
+
+A_YEAR_AGO = time.time() - 365 * 24 * 3600
 
 
 @pytest.fixture
@@ -29,7 +35,8 @@ def follow(spark, tmp_path):
         # As if the job had stopped after writing its second batch, but before recording that.
         for record in ("1", ".1.crc"):
             (tmp_path / "out/checkpoint/commits" / record).unlink()
-        growing.append(name, run.parts[2])
+        # The last file is a backfill that has kept its old time.
+        os.utime(growing.append(name, run.parts[2]), (A_YEAR_AGO, A_YEAR_AGO))
         return job(spark, growing.path, str(tmp_path / "out"), batch_files=1, **options)
 
     return run
@@ -86,23 +93,67 @@ def test_density_clusters_end_as_if_computed_at_once(tables, follow):
     assert_rows(follow(streams.stream_density_clusters, tables, "plane_points"), expected)
 
 
-def test_centres_follow_the_vectors_and_forget(built, follow, tmp_path):
-    result = follow(streams.stream_kmeans_update, built, "stored_vectors", decay=0.5)
-    whole = dict(zip(*plain.whole_vectors(built, "stored_vectors", 100)))
-    ids, start = plain.whole_vectors(built, "saved_centers", 100)
-    centers, weights = start.copy(), np.zeros(len(ids))
-    for part in follow.parts:
-        matrix = np.array([whole[n] for n, _ in part if n in whole])
-        own, weights = nearest(matrix, centers)[0], weights / 2
+def test_a_density_batch_reads_only_the_regions_it_touches(spark, tmp_path):
+    def points(rows):
+        return spark.createDataFrame(rows, "point_id long, x double, y double")
+
+    clusters = DensityClusters(spark, str(tmp_path), 0.2, 2, n_regions=16)
+    clusters.add(points([(n, 1000.0 * n + 9, 9.0) for n in range(40)]), 0)
+    (own,) = clusters.points.read().where("point_id = 3").select("region").first()
+    for file in tmp_path.glob("points/*/*/*.parquet"):
+        if file.parent.name != f"region={own}":
+            # Made unreadable for the test.
+            file.write_bytes(b"no table")
+    near = clusters.stored_near(points([(99, 3009.1, 9.0)]), 1)
+    assert rows_of(near.select("point_id")) == [(3,)]
+
+
+def moved_centers(tables, batches: list[list], how: Forgetting) -> list[list[tuple]]:
+    ids, start = plain.whole_vectors(tables, "saved_centers", 100)
+    centers, weights, models = start.copy(), np.full(len(ids), how.prior_weight), []
+    for matrix in map(np.array, batches):
+        own = nearest(matrix, centers)[0]
         for c in set(own):
-            total = weights[c] * centers[c] + matrix[own == c].sum(axis=0)
-            weights[c] += sum(own == c)
-            centers[c] = total / weights[c]
-    shifts = np.linalg.norm(centers - start, axis=1)
-    assert_rows(result, list(zip(ids, centers.tolist(), weights, shifts)))
+            fading = how.decay ** np.arange(sum(own == c) + 1)
+            kept, gained = weights[c] * fading[-1], fading[:-1].sum()
+            weights[c] = kept + gained
+            centers[c] = (kept * centers[c] + gained * matrix[own == c].mean(axis=0)) / weights[c]
+        shifts = np.linalg.norm(centers - start, axis=1)
+        models.append(list(zip(ids, centers.tolist(), weights, shifts)))
+    return models
+
+
+@pytest.mark.parametrize("how", [Forgetting(0.9, 5.0), Forgetting(1.0, 100.0)])
+def test_centres_follow_the_vectors_and_forget(built, follow, tmp_path, how):
+    result = follow(streams.stream_kmeans_update, built, "stored_vectors", forgetting=how)
+    whole = dict(zip(*plain.whole_vectors(built, "stored_vectors", 100)))
+    batches = [[whole[n] for n, _ in part if n in whole] for part in follow.parts]
+    assert_rows(result, moved_centers(built, batches, how)[-1])
     assert len(list((tmp_path / "out/models").glob("batch=*"))) == 3
 
 
+def test_deliveries_are_followed_in_order_and_only_once(spark, built, tmp_path):
+    feed = [(n, (9, 2, 5)[n % 3], vec) for n, vec in built.rows("stored_vectors")]
+    made = Tables.write(tmp_path, saved_centers=built.rows("saved_centers"))
+    for arrived in ((2, 5), (9,)):
+        for half in (feed[::2], feed[1::2]):
+            made.append("vector_feed", [row for row in half if row[1] in arrived])
+        result = streams.follow_vector_feed(spark, made.path, str(tmp_path / "out"))
+    whole = dict(zip(*plain.whole_vectors(built, "stored_vectors", 100)))
+    batches = [[whole[n] for n, own, _ in feed if own == no and n in whole] for no in (2, 5, 9)]
+    models = zip((2, 5, 9), moved_centers(built, batches, Forgetting()))
+    assert_rows(result, [(no, *center) for no, model in models for center in model])
+
+
+def test_a_run_removes_its_own_superseded_batches_and_no_others(spark, tmp_path):
+    for batch_ids in ([0], range(1, 10)):
+        table = BatchTable(spark, str(tmp_path), "n long", summing(), snapshot_every=3)
+        for batch_id in batch_ids:
+            table.write(batch_id, spark.range(1, 2).toDF("n"))
+    assert [batch_id for batch_id in range(10) if table.has(batch_id)] == [0, 5, 6, 7, 8, 9]
+    assert (rows_of(table.read()), rows_of(table.read(before=8))) == ([(10,)], [(8,)])
+
+
 def test_batch_table_ignores_replays_and_unfinished_batches(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "key long, n long", summing("key"), snapshot_every=3)
     assert table.read().isEmpty()

@@ -2,7 +2,7 @@
 
 Each takes in the files that have arrived since its last run on the same ``out_dir``, in batches,
 and returns the stored result. Batch borders and restarts do not change that result, except in
-``stream_kmeans_update``, which forgets by the batch.
+``stream_kmeans_update``, whose centres move between batches.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,12 @@ from topicmill.functions import arrays
 from topicmill.jobs import inputs
 from topicmill.jobs.density import MIN_POINTS, POINT_RADIUS
 from topicmill.operators.density import role
+from topicmill.plans.ordering import number_rows
 from topicmill.plans.workspace import output_folder
-from topicmill.sources.tables import stream_table
+from topicmill.sources.tables import read_table, stream_table
 from topicmill.streaming import corpus, models
 from topicmill.streaming.density import DensityClusters
+from topicmill.streaming.models import Forgetting, MovingCenters
 
 
 def stream_news_consolidate(
@@ -79,12 +81,18 @@ def stream_assign_vectors(
     )
 
 
+def _with_shift(moved: DataFrame, saved: DataFrame) -> DataFrame:
+    shift = F.sqrt(arrays.total(F.zip_with("vec", "start", lambda now, then: (now - then) ** 2)))
+    started = moved.join(saved.withColumnRenamed("vec", "start"), "center_id")
+    return started.select(*moved.columns, shift.alias("shift"))
+
+
 def stream_kmeans_update(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     batch_files: int | None = None,
-    decay: float = 0.9,
+    forgetting: Forgetting = Forgetting(),
 ) -> DataFrame:
     """Move the saved centres along with arriving vectors, saving the model after each batch.
 
@@ -96,12 +104,34 @@ def stream_kmeans_update(
     moved = models.update_centers(
         vectors.where(arrays.is_vector("vec", inputs.VECTOR_DIMS)),
         saved,
-        decay,
+        forgetting,
         output_folder(spark, out_dir, "stream_kmeans_update"),
     )
-    shift = F.sqrt(arrays.total(F.zip_with("vec", "start", lambda now, then: (now - then) ** 2)))
-    started = moved.join(saved.withColumnRenamed("vec", "start"), "center_id")
-    return started.select(*moved.columns, shift.alias("shift"))
+    return _with_shift(moved, saved)
+
+
+def follow_vector_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forgetting: Forgetting = Forgetting(),
+) -> DataFrame:
+    """Move the saved centres through the feed's numbered deliveries, to show how topics drift.
+
+    Each delivery is one batch, however it lies in files. Returns every centre after every
+    ``batch_no``, with its ``weight`` and its ``shift`` from where it started. Run again on the same
+    ``out_dir``, it takes only the deliveries that have been added since.
+    """
+    feed = read_table(spark, data_dir, "vector_feed")
+    saved = inputs.saved_centers(spark, data_dir)
+    moving = MovingCenters(saved, forgetting, output_folder(spark, out_dir, "follow_vector_feed"))
+    deliveries = number_rows(feed.select("batch_no").distinct(), ["batch_no"], "batch")
+    whole = feed.where(arrays.is_vector("vec", inputs.VECTOR_DIMS))
+    for batch_no, batch_id in deliveries.toLocalIterator():
+        if not moving.models.has(batch_id):
+            moving.add(whole.where(F.col("batch_no") == batch_no), batch_id)
+    history = moving.models.changes().join(deliveries, "batch")
+    return _with_shift(history.select("batch_no", "center_id", "vec", "weight"), saved)
 
 
 def stream_class_accuracy(
@@ -119,9 +149,10 @@ def stream_density_clusters(
     batch_files: int | None = None,
     radius: float = POINT_RADIUS,
     min_points: int = MIN_POINTS,
+    n_regions: int = 32,
 ) -> DataFrame:
     """Maintain density clusters as points arrive: noise may join them, and they may merge."""
     out_dir = output_folder(spark, out_dir, "stream_density_clusters")
     points = inputs.as_points(stream_table(spark, data_dir, "plane_points", batch_files))
-    clustered = DensityClusters(spark, out_dir, radius, min_points).follow(points)
+    clustered = DensityClusters(spark, out_dir, radius, min_points, n_regions).follow(points)
     return clustered.select("point_id", "cluster_id", role().alias("point_role"))

@@ -7,24 +7,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.kernels.arrow import to_batch, to_numpy
 from topicmill.kernels.lloyd import nearest_center
 from topicmill.operators.kmeans import N_FIGURES, tally
 from topicmill.plans.blocks import Block, arrow_schema, map_blocks, pack
-from topicmill.plans.joins import broadcast_limit, broadcast_slices, measure
+from topicmill.plans.joins import broadcast_limit, broadcast_slices, measure, reusable
 from topicmill.plans.models import CELL, CELL_BYTES, sum_cells
 from topicmill.plans.workspace import materialize
 
 NEAREST = "sq_distance double, center_id long"
 
 
-def _nearest_in(spark: SparkSession, centers: pa.Table) -> Column:
-    centers = centers.sort_by("center_id")
-    shared = spark.sparkContext.broadcast([to_numpy(centers[n]) for n in ("center_id", "vec")])
-
+def _nearest_in(shared: Broadcast) -> Column:
     @F.arrow_udf(NEAREST)
     def nearest(vecs: pa.Array) -> pa.Array:
         ids, matrix = shared.value
@@ -36,21 +34,24 @@ def _nearest_in(spark: SparkSession, centers: pa.Table) -> Column:
 
 
 def assigner(centers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``center_id`` and ``sq_distance`` to vectors, or to a stream of them.
+    """A function that adds ``center_id`` and ``sq_distance`` to any number of tables of vectors.
 
-    Centres too large for one broadcast are searched slice by slice. Without centres the function
-    returns no rows.
+    Centres too large for one broadcast are searched in one pass per slice. Without centres the
+    function returns no rows.
     """
-    slices = broadcast_slices(centers.select(F.col("center_id").cast("long"), "vec"), "center_id")
-    found = [_nearest_in(centers.sparkSession, some) for some in slices]
-    nothing = F.lit(None).cast(f"struct<{NEAREST}>")
+    centers = reusable(centers.select(F.col("center_id").cast("long"), "vec"))
 
     def assign(vectors: DataFrame) -> DataFrame:
-        return (
-            vectors.where(F.lit(bool(found)))
-            .withColumn("_nearest", F.least(nothing, nothing, *found))
-            .select(*vectors.columns, "_nearest.center_id", "_nearest.sq_distance")
-        )
+        rows, shared = vectors.withColumn("_nearest", F.lit(None).cast(f"struct<{NEAREST}>")), None
+        for some in broadcast_slices(centers, "center_id"):
+            if shared is not None:
+                rows = materialize(rows)
+                shared.destroy()
+            ordered = some.sort_by("center_id").columns
+            shared = vectors.sparkSession.sparkContext.broadcast([*map(to_numpy, ordered)])
+            rows = rows.withColumn("_nearest", F.least("_nearest", _nearest_in(shared)))
+        found = rows.where(F.lit(shared is not None))
+        return found.select(*vectors.columns, "_nearest.center_id", "_nearest.sq_distance")
 
     return assign
 
@@ -87,12 +88,15 @@ def scatter(members: DataFrame, by: str, cluster: str) -> DataFrame:
 def move(centers: DataFrame, vectors: DataFrame, decay: float) -> DataFrame:
     """Move centres towards the vectors nearest to them; returns ``center_id, vec, weight``.
 
-    A centre's old place counts as ``decay * weight`` documents, so 0 forgets it, as a Lloyd step
-    does, and 1 keeps the mean of everything seen. A centre without new vectors stays.
+    A centre's old place counts as ``weight`` vectors. With each vector that it receives, all that
+    it had before fades by the factor ``decay``, so 1 keeps the mean of everything seen. Vectors of
+    one call share their weight equally. A centre without new vectors stays as it is.
     """
-    kept, arrived = decay * F.col("weight"), F.coalesce("n_docs", F.lit(0))
-    blended = (kept * F.col("old") + F.col("total")) / (kept + F.col("n_docs"))
-    coordinate = F.struct("dim", F.coalesce(blended, "old").alias("value"))
+    n_new = F.coalesce("n_docs", F.lit(0))
+    kept = F.col("weight") * decay**n_new
+    arrived = n_new if decay == 1 else (1 - decay**n_new) / (1 - decay)
+    blended = (kept * F.col("old") + arrived / F.col("n_docs") * F.col("total")) / (kept + arrived)
+    coordinate = F.struct("dim", F.when(n_new > 0, blended).otherwise(F.col("old")).alias("value"))
     return (
         centers.select("center_id", "weight", F.posexplode("vec").alias("dim", "old"))
         .join(coordinate_sums(assign(vectors, centers)), ["center_id", "dim"], "left")
@@ -124,7 +128,8 @@ def _refine_table(vectors: DataFrame, centers: DataFrame, max_iter: int) -> Data
     """``refine`` for centres that are too many to hold in one place."""
     centers = centers.withColumn("weight", F.lit(0.0))
     for _ in range(max_iter):
-        before, centers = centers, materialize(move(centers, vectors, decay=0.0))
+        weightless = centers.withColumn("weight", F.lit(0.0))
+        before, centers = centers, materialize(move(weightless, vectors, decay=1.0))
         if centers.exceptAll(before).isEmpty():
             break
     return centers.select("center_id", "vec", F.col("weight").cast("long").alias("n_docs"))

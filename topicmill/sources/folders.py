@@ -52,3 +52,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, hadoop_path = _locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself just written, with all that it holds."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.delete(hadoop_path, True)

@@ -20,9 +20,15 @@ SCHEMAS = {
     "saved_centers": "center_id long, vec array<double>",
     "dict_entries": "entry_id long, dict_name string, term string, freq long, word_tag string",
     "stop_lines": "stop_id long, list_name string, raw_line string",
+    "wire_texts": "text_id long, body string",
+    "wire_hand_tags": "text_id long, words array<struct<word:string,word_tag:string>>",
+    "vector_feed": "feed_id long, batch_no int, vec array<float>",
     "documents": "doc_id long, text string, lang string",
 }
 SPLIT_BYTES = 128 << 20
+BATCH_BYTES = 64 << 30
+# Spark ignores files that are older than the newest one by more than this; a week by default.
+MAX_FILE_AGE = "3650000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,11 +66,14 @@ def read_table(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as they arrive: so many per batch, or about one split per core."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read a table's files as they arrive: so many per batch, or up to ``BATCH_BYTES``.
+
+    A file is read however old its time is, so backfills and copies that keep file times count too.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", cores(spark) * SPLIT_BYTES)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # The file source takes a single file only in the form of a pattern.
     return reader.parquet(f"{data_dir}/{name}.[p]arquet")

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -11,23 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicmill.kernels.arrow import to_numpy
-from topicmill.plans.workspace import cores
+from topicmill.plans.workspace import cores, setting
 from topicmill.sources import folders
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# Keeps state on the executors' disks; the default store holds all of it on their heaps.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def drain(writer: DataStreamWriter, out_dir: str) -> None:
+
+def drain(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
     """Process all that has arrived, then stop. A later call resumes from ``out_dir``."""
     writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True)
-    writer.start().awaitTermination()
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        query = writer.start()
+    query.awaitTermination()
 
 
 def for_each_batch(
     stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Drain a stream into ``handle``, which may see its last batch again after a stop."""
-    drain(stream.writeStream.outputMode(mode).foreachBatch(handle), out_dir)
+    drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), out_dir)
 
 
 def dealt(batch: DataFrame, key: str) -> DataFrame:
@@ -76,6 +81,10 @@ class BatchTable:
     Without ``fold`` the table is all of these rows. With it, a batch holds only changes and
     ``fold`` merges them on reading, so a batch costs what it brings, not what is stored. Every
     ``snapshot_every`` batches the merged table is stored instead, and reading starts from there.
+    A run removes the folders that it has written itself once two snapshots have superseded them.
+
+    With ``partition``, each batch has a subfolder per value of that column, and a filter on it
+    reads only those.
     """
 
     spark: SparkSession
@@ -83,6 +92,8 @@ class BatchTable:
     schema: str
     fold: Fold | None = None
     snapshot_every: int = 20
+    partition: str | None = None
+    _written: list[int] = field(default_factory=list, init=False)
 
     def _is_snapshot(self, batch_id: int) -> bool:
         return self.fold is not None and (batch_id + 1) % self.snapshot_every == 0
@@ -124,5 +135,13 @@ class BatchTable:
         if self._is_snapshot(batch_id):
             rows = rows.withColumn("batch", F.lit(batch_id))
             rows = self.fold(self.changes(batch_id).unionByName(rows))
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        if self.partition:
+            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        else:
+            writer = rows.write
+        writer.mode("overwrite").parquet(self._folder(batch_id))
         folders.touch(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+        oldest_kept = batch_id - self.snapshot_every
+        while self._is_snapshot(batch_id) and self._written and self._written[0] < oldest_kept:
+            folders.remove(self.spark, self._folder(self._written.pop(0)))
+        self._written.append(batch_id)

@@ -33,7 +33,7 @@ def append_articles(files: DataFrame, out_dir: str) -> DataFrame:
     )
     path = f"{out_dir}/corpus"
     writer = articles.writeStream.format("parquet").partitionBy("status").option("path", path)
-    drain(writer, out_dir)
+    drain(files.sparkSession, writer, out_dir)
     stored = files.sparkSession.read.schema(articles.schema).parquet(path)
     return stored.where(F.col("status") == "readable").drop("status")
 

@@ -4,11 +4,12 @@ Added points never split a cluster or demote a core. A batch therefore recluster
 points within two radii of its own, and records which clusters that has merged:
 
 * ``points`` holds each point's ``is_core`` and ``anchors``, one core of every cluster it touches.
+  It is stored by ``region``, and a batch reads only the regions that its points come near.
 * ``clusters`` leads from each anchor to its cluster's present ``root`` and ``cluster_id``, so a
   merge or a renumbering rewrites no point.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators import density, plane_dbscan
@@ -16,36 +17,53 @@ from topicmill.operators.components import connected_components, relabel
 from topicmill.plans import grid
 from topicmill.plans.joins import lookup
 from topicmill.plans.ordering import number_rows
-from topicmill.plans.workspace import materialize
+from topicmill.plans.workspace import materialize, materialize_with
 from topicmill.streaming.batches import BatchTable, for_each_batch, newest
 
+# A region is a set of square tiles, each at least this many radii wide.
+TILE_RADII = 1000
+
 
 class DensityClusters:
-    """The stored clustering in ``out_dir``."""
+    """The stored clustering in ``out_dir``, which must keep its settings from run to run."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, radius: float, min_points: int):
+    def __init__(
+        self, spark: SparkSession, out_dir: str, radius: float, min_points: int, n_regions: int
+    ):
         self.out_dir, self.radius, self.min_points = out_dir, radius, min_points
+        self.n_regions = n_regions
         self.points = BatchTable(
             spark,
             f"{out_dir}/points",
-            "point_id long, x double, y double, is_core boolean, anchors array<long>",
+            "point_id long, x double, y double, is_core boolean, anchors array<long>, region int",
             newest(["point_id"]),
+            partition="region",
         )
         self.clusters = BatchTable(
             spark, f"{out_dir}/clusters", "anchor long, root long, cluster_id long"
         )
 
+    def _region(self, x: str, y: str) -> Column:
+        side = grid.side_at_least(TILE_RADII * self.radius)
+        return F.pmod(F.hash(*(grid.snap(F.col(axis), side) for axis in (x, y))), self.n_regions)
+
+    def stored_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The points of earlier batches whose roles or links the new ones can change."""
+        reach = 2 * self.radius
+        side = grid.side_at_least(2 * reach)
+        touched, regions = materialize_with(
+            grid.probe(arrived, reach, side).select(grid.CELL).distinct(),
+            F.collect_set(self._region(*grid.CELL)),
+        )
+        stored = self.points.changes(before=batch_id).where(F.col("region").isin(regions))
+        near = lookup(grid.place(stored, side), touched, grid.CELL, "left_semi")
+        return self.points.fold(near.drop(*grid.CELL, "region"))
+
     def _surroundings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The new points, and the stored ones whose roles or links they can change."""
         if batch_id == 0:
             no_anchors = F.array().cast("array<long>")
             return arrived.withColumns({"was_core": F.lit(False), "anchors": no_anchors})
-        reach = 2 * self.radius
-        side = grid.side_at_least(2 * reach)
-        touched = grid.probe(arrived, reach, side).select(grid.CELL).distinct()
-        stored = grid.place(self.points.changes(before=batch_id), side)
-        near = self.points.fold(lookup(stored, touched, grid.CELL, "left_semi").drop(*grid.CELL))
-        near = near.withColumnRenamed("is_core", "was_core")
+        near = self.stored_near(arrived, batch_id).withColumnRenamed("is_core", "was_core")
         return materialize(near.unionByName(arrived, allowMissingColumns=True))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +83,7 @@ class DensityClusters:
         if batch_id:
             roots, anchors = self._merge(region, roots, self.clusters.latest(before=batch_id))
         numbers = number_rows(roots.select("root").distinct(), ["root"], "cluster_id")
-        self.points.write(batch_id, anchors)
+        self.points.write(batch_id, anchors.withColumn("region", self._region("x", "y")))
         self.clusters.write(batch_id, lookup(roots.toDF("anchor", "root"), numbers, ["root"]))
 
     @staticmethod

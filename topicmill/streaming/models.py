@@ -3,6 +3,8 @@
 Each function drains its stream into ``out_dir`` and returns the stored result.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,24 +53,48 @@ def assign_vectors(vectors: DataFrame, saved: DataFrame, dims: int, out_dir: str
     )
 
 
-def update_centers(vectors: DataFrame, saved: DataFrame, decay: float, out_dir: str) -> DataFrame:
-    """Move the saved centres after each batch, and store that batch's model in ``models``.
+@dataclass(frozen=True)
+class Forgetting:
+    """How centres follow new vectors.
 
-    With every batch, all earlier vectors lose weight by the factor ``decay``. The saved centres
-    start without weight. Returns the last model as ``center_id, vec, weight``.
+    A saved centre counts as ``prior_weight`` vectors. With every vector that a centre receives,
+    all earlier ones fade by the factor ``decay``, whatever the size of the batches.
     """
-    if not 0 <= decay <= 1:
-        raise ValueError("decay must lie between 0 and 1")
-    schema = "center_id long, vec array<double>, weight double"
-    models = BatchTable(vectors.sparkSession, f"{out_dir}/models", schema)
-    first = saved.select("center_id", "vec", F.lit(0.0).alias("weight"))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        model = models.latest(before=batch_id) if batch_id else first
-        models.write(batch_id, centers.move(model, batch, decay))
-
-    for_each_batch(vectors, out_dir, update)
-    return models.latest() if models.has(0) else first
+
+    decay: float = 0.999
+    prior_weight: float = 100.0
+
+    def __post_init__(self):
+        if not 0 <= self.decay <= 1 or self.prior_weight < 0:
+            raise ValueError("decay must lie between 0 and 1, and prior_weight not be negative")
+
+
+class MovingCenters:
+    """The saved centres, and in ``models`` what each batch has made of them."""
+
+    def __init__(self, saved: DataFrame, how: Forgetting, out_dir: str):
+        schema = "center_id long, vec array<double>, weight double"
+        self.decay = how.decay
+        self.models = BatchTable(saved.sparkSession, f"{out_dir}/models", schema)
+        self.first = saved.select("center_id", "vec", F.lit(1.0 * how.prior_weight).alias("weight"))
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Move the centres by one batch of vectors; batches are numbered from 0."""
+        model = self.models.latest(before=batch_id) if batch_id else self.first
+        self.models.write(batch_id, centers.move(model, batch, self.decay))
+
+    def read(self) -> DataFrame:
+        """The last model, as ``center_id, vec, weight``."""
+        return self.models.latest() if self.models.has(0) else self.first
+
+
+def update_centers(
+    vectors: DataFrame, saved: DataFrame, how: Forgetting, out_dir: str
+) -> DataFrame:
+    """Move the saved centres after each batch, and store that batch's model in ``models``."""
+    moving = MovingCenters(saved, how, out_dir)
+    for_each_batch(vectors, out_dir, moving.add)
+    return moving.read()
 
 
 def track_accuracy(predictions: DataFrame, out_dir: str) -> DataFrame:
