@@ -1,6 +1,7 @@
 """Files, trees, dictionaries, stored models and restart points."""
 
 import pytest
+from pyarrow import fs
 
 from tests import plain
 from tests.support import Tables, assert_rows, records, rows_of, stored, summary, text_lines
@@ -8,6 +9,7 @@ from topicmill.jobs import ingest
 from topicmill.operators import lexicon
 from topicmill.plans.stages import Stages
 from topicmill.sources import sinks
+from topicmill.sources.tree import list_folder
 
 
 def readable(tables):
@@ -70,6 +72,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         "a b.txt": [f" line {n}\rstill {n}　" for n in range(300)],
         "a!.txt": ["", "", "same", "same"],
         "a+.txt": [],
+        "a-.txt": ["\ufeffmarked"] * 90,
         "b.txt": ["last"],
     }
     for name, lines in files.items():
@@ -138,3 +141,11 @@ def test_stages_run_again_only_after_a_change(spark, tmp_path):
     assert [run(1, 1), run(1, 1), run(1, 2), run(2, 2)] == [["a", "b"], [], ["b"], ["a", "b"]]
     source.write_text("other")
     assert run(2, 2) == ["a", "b"]
+
+
+def test_a_large_folder_is_listed_in_bounded_batches(tmp_path):
+    for number in range(25):
+        (tmp_path / f"{number}.txt").touch()
+    batches = list(list_folder(fs.LocalFileSystem(), str(tmp_path), 10))
+    assert [len(batch) for batch in batches] == [10, 10, 5]
+    assert len({path for batch in batches for path in batch["path"].to_pylist()}) == 25

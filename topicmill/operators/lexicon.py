@@ -14,7 +14,8 @@ def read_dictionary(spark: SparkSession, path: str, name: str, first_id: int) ->
     """The entries of a dictionary file, with ``entry_id`` rising from ``first_id`` by line."""
 
     def part(group: int):
-        return F.nullif(F.regexp_extract(text.strip("line"), ENTRY_LINE, group), F.lit(""))
+        entry = text.strip(F.ltrim("line", F.lit(lines.BYTE_ORDER_MARK)))
+        return F.nullif(F.regexp_extract(entry, ENTRY_LINE, group), F.lit(""))
 
     return lines.read_numbered_lines(spark, path).select(
         (F.col("doc_no") + first_id).alias("entry_id"),

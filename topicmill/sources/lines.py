@@ -7,6 +7,9 @@ from topicmill.plans.joins import lookup
 from topicmill.plans.workspace import materialize
 
 NAME_SUFFIX = ".txt"
+BYTE_ORDER_MARK = "\ufeff"
+# The endings of files that Spark unpacks while reading.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,25 +21,40 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Rows of ``(doc_no, line)``, numbered from 0 through the files in name order.
 
     The text is never shuffled: lines are counted per file split, and only those counts, one row
-    per split, are added up in order.
+    per split, are added up in order. Spark's reader drops a U+FEFF that begins a file. It is put
+    back where the file's size shows it, so a line reads the same wherever the files are divided.
     """
     lines = materialize(
         read_lines(spark, path).select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
     unescaped = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     before = F.sum("n").over(Window.orderBy(unescaped, "split")) - F.col("n")
+    # The mark takes three bytes, and the last line may lack its line feed.
+    unread = F.col("file_size") - F.sum("n_bytes").over(Window.partitionBy("file"))
+    lost_mark = (F.col("split") == 0) & unread.isin(2, 3) & ~F.col("file").rlike(COMPRESSED)
     shifts = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
-        .select("file", "split", (before - F.col("first_row")).alias("shift"))
+        lines.groupBy("file", "file_size", "split")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("row").alias("first_row"),
+            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        )
+        .select(
+            "file",
+            "split",
+            (before - F.col("first_row")).alias("shift"),
+            F.when(lost_mark, F.col("first_row")).alias("marked_row"),
+        )
     )
+    mark = F.when(F.col("row") == F.col("marked_row"), BYTE_ORDER_MARK)
     return lookup(lines, shifts, ["file", "split"]).select(
-        (F.col("row") + F.col("shift")).alias("doc_no"), "line"
+        (F.col("row") + F.col("shift")).alias("doc_no"), F.concat_ws("", mark, "line").alias("line")
     )
 
 
