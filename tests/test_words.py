@@ -2,8 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate, product
 
 import numpy as np
+import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,6 +15,7 @@ from tests.small_tables import FILLERS, ODD_TEXTS, TOPICS, han
 from tests.support import Tables, assert_rows, records, rows_of, text_lines
 from topicmill.jobs import features, news, notes, words
 from topicmill.kernels.cuts import cut, prefix_table
+from topicmill.kernels.viterbi import best_labels
 from topicmill.operators import tagging
 
 
@@ -95,19 +99,20 @@ def test_token_file_from_text_files(spark, built, tmp_path):
 
 def test_words_held_out_of_the_dictionary_come_out_whole(spark, tmp_path):
     rng, known = random.Random(1), sum(TOPICS, [])
-    letters = [han(2000 + n, 1) for n in range(150)]
+    letters, rare = [han(2000 + n, 1) for n in range(150)], [han(1550, 2), han(1560, 3)]
     names = [han(1000 + 4 * n, 2 + n % 2) for n in range(40)]
     names += [han(1500, 1) + "的" + han(1502, 1), letters[0] + letters[1]]
+    names += [han(1510, 5), han(1520, 12), known[0] + han(1540, 1), "".join(rare)]
     texts = [
         [*rng.choices(known + letters + FILLERS * 20, k=9), rng.choice(names), rng.choice(known)]
         for _ in range(600)
     ]
     bodies = ["".join(text) for text in texts] + ["去Zanzibar住１２天"] + ODD_TEXTS
-    freqs = Counter(known + letters + FILLERS * 20)
+    freqs = Counter((known + letters + FILLERS * 20) * 100 + rare)
     made = Tables.write(
         tmp_path,
         travel_notes=[(n, n, None, None, body) for n, body in enumerate(bodies)],
-        dict_entries=[(n, "base", term, 100 * freqs[term], "n") for n, term in enumerate(freqs)],
+        dict_entries=[(n, "base", *entry, "n") for n, entry in enumerate(freqs.items())],
         stop_lines=[],
     )
     cuts = records(words.segment_unknown_words(spark, made.path), "note_id")
@@ -125,6 +130,101 @@ def test_words_held_out_of_the_dictionary_come_out_whole(spark, tmp_path):
     assert {token for row in rows_of(recut) for token in row[2].split()} >= set(names)
 
 
+def placed(tokens: list[str]) -> set[tuple[int, str]]:
+    return set(zip(accumulate(map(len, tokens)), tokens))
+
+
+def test_held_out_words_of_the_notes_are_found_at_every_length(spark, supplied, tmp_path):
+    entries, true_cuts = plain.lexicon(supplied).entries, plain.note_cuts(supplied)
+    used = sorted({t for cut in true_cuts.values() for t in cut if regex.match(r"\p{Lo}{2,}$", t)})
+    held_out = set(random.Random(5).sample(used, len(used) // 20))
+    kept = [row for row in supplied.rows("dict_entries") if plain.strip(row[2]) not in held_out]
+    made = Tables.write(tmp_path, travel_notes=supplied.rows("travel_notes"), dict_entries=kept)
+    found, right = defaultdict(list), defaultdict(list)
+    for row in records(words.segment_unknown_words(spark, made.path), "note_id"):
+        truth, cut = placed(true_cuts[row["note_id"]]), placed(row["tokens"])
+        # Where the whole lexicon knows no word either, the truth is unknown.
+        unknown = {end for end, token in truth if token not in entries}
+        for end, token in truth | cut:
+            if token in held_out and (end, token) in truth:
+                found[min(len(token), 4)].append((end, token) in cut)
+            if token in row["new_words"] and (end, token) in cut:
+                if unknown.isdisjoint(range(end - len(token) + 1, end + 1)):
+                    right[min(len(token), 4)].append((end, token) in truth)
+    # Many long words are two listed words, which a use or two cannot tell from a chance meeting.
+    for length, floor in ((2, 0.9), (3, 0.8), (4, 0.6)):
+        assert np.mean(found[length]) >= floor and np.mean(right[length]) >= floor
+
+
+@pytest.mark.parametrize("kind", ["supplied", "odd", "none"])
+def test_segmenters_are_scored_against_hand_cuts(spark, supplied, built, tmp_path, kind):
+    tables = supplied
+    if kind != "supplied":
+        cuts = [None, [], ["研究", None], ["研究", ""], ["研"], ["研究", "生命"]]
+        cuts += [["研究"], ["研", "究"], ["研究", "生命", "\t", "𠂚😀"]] * (kind == "odd")
+        hand = [(n, cut and [(word, None) for word in cut]) for n, cut in enumerate(cuts)]
+        texts = [*((n, "\u3000研究 ") for n in range(8)), (8, "研究生命\t𠂚😀"), (9, None)]
+        lists = {"dict_entries": built.rows("dict_entries")}
+        tables = Tables.write(tmp_path, wire_texts=texts, wire_hand_tags=hand, **lists)
+    lexicon, bodies = plain.lexicon(tables), dict(tables.rows("wire_texts"))
+    given = [(n, [one["word"] for one in cut or []]) for n, cut in tables.rows("wire_hand_tags")]
+    whole = [(n, cut) for n, cut in given if cut and all(cut)]
+    hand = [cut for n, cut in whole if "".join(cut) == plain.strip(bodies.get(n))]
+    n_words = sum(map(len, hand))
+    n_unlisted = sum(len(word) > 1 and word not in lexicon.entries for cut in hand for word in cut)
+    expected = []
+    for method in (lexicon.best_path, lexicon.longest_match):
+        cuts = [method("".join(cut)) for cut in hand]
+        n_tokens = sum(map(len, cuts))
+        n = sum(len(placed(cut) & placed(true)) for cut, true in zip(cuts, hand))
+        scores = [n / n_tokens, n / n_words, 2 * n / (n_tokens + n_words)] if hand else [None] * 3
+        counts = len(hand), n_words, n_tokens, n, n_unlisted
+        expected.append((f"segment_{method.__name__}", *counts, *scores))
+    assert_rows(words.segmenter_accuracy(spark, tables.path), expected)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5), max_size=4), st.integers(0, 10**6))
+def test_decoding_finds_the_best_of_all_sequences(lengths, seed):
+    rng = np.random.default_rng(seed)
+    scores, transitions = rng.normal(size=(sum(lengths), 3)), rng.normal(size=(3, 3))
+    expected = []
+    for text in np.split(scores, np.cumsum(lengths, dtype=int))[:-1]:
+        paths = np.array(list(product(range(3), repeat=len(text))), int)
+        totals = text[np.arange(len(text)), paths].sum(axis=1)
+        expected.extend(paths[(totals + transitions[paths[:, :-1], paths[:, 1:]].sum(1)).argmax()])
+    assert best_labels(scores, np.array(lengths, int), transitions).tolist() == expected
+
+
+def test_context_tells_the_noun_from_the_verb(spark, tmp_path):
+    rng = random.Random(4)
+    nouns, verbs = ([han(first + 2 * n, 2) for n in range(20)] for first in (0, 100))
+    frame = [(nouns, "n"), ([*verbs[:3], "教授"], "v"), (["的"], "u"), ([*nouns[:3], "教授"], "n")]
+    texts = [[(rng.choice(options), tag) for options, tag in frame] for _ in range(200)]
+    entries = [*product(nouns, "n"), *product(verbs, "v"), ("的", "u"), ("教授", "n")]
+    made = Tables.write(
+        tmp_path,
+        wire_texts=[(n, "".join(word for word, _ in text)) for n, text in enumerate(texts)],
+        wire_hand_tags=list(enumerate(texts[:80])),
+        dict_entries=[(n, "base", term, 500, tag) for n, (term, tag) in enumerate(entries)],
+    )
+    rows = records(words.tag_wire_texts(spark, made.path), "text_id", "token_pos")
+    assert [(row["token"], row["word_tag"]) for row in rows] == sum(texts, [])
+    assert {row["tag_source"] for row in rows if row["token"] == "教授"} == {"lexicon", "context"}
+
+
+def test_names_held_out_of_the_dictionaries_get_their_entity_type(spark, supplied, tmp_path):
+    entries = supplied.rows("dict_entries")
+    kept = [row for row in entries if row[4] not in tagging.ENTITY_TYPES or row[0] % 3]
+    wire = {name: supplied.rows(name) for name in ("wire_texts", "wire_hand_tags")}
+    made = Tables.write(tmp_path, dict_entries=kept, **wire)
+    rows = records(words.tagger_accuracy(spark, made.path), "word_tag")
+    unlisted = {row["word_tag"]: row for row in rows if not row["in_lexicon"]}
+    for tag in tagging.ENTITY_TYPES:
+        assert unlisted[tag]["tag_recall"] >= 0.5 and unlisted[tag]["tag_precision"] >= 0.5
+    assert sum(row["n_correct"] for row in rows) >= 0.9 * sum(row["n_words"] for row in rows)
+
+
 def test_unlisted_names_are_tagged_by_their_context(spark, tmp_path):
     rng, frames = random.Random(2), {"nr": "记者{}报道", "ns": "前往{}旅行", "nt": "加入{}工作"}
     names = {tag: [han(300 * at + 3 * n, 3) for n in range(40)] for at, tag in enumerate(frames)}

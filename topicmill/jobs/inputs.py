@@ -1,6 +1,7 @@
 """The input tables in the shapes that operators take: cleaned, and keyed by ``doc_id``."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ VECTOR_DIMS = 100
 ENTRY_IDS_PER_FILE = 1 << 40
 
 
+def file_entries(spark: SparkSession, paths: Sequence[str], first_id: int = 0) -> DataFrame:
+    """The entries of one or more dictionary files, in the order in which they load."""
+    files = (
+        lexicon.read_dictionary(spark, path, path, first_id + number * ENTRY_IDS_PER_FILE)
+        for number, path in enumerate(paths)
+    )
+    return reduce(DataFrame.unionByName, files)
+
+
 def merged_lexicon(
     spark: SparkSession,
     data_dir: str,
@@ -28,9 +38,7 @@ def merged_lexicon(
         entries = entries.where(F.col("dict_name").isin(*dictionaries))
     if dictionary_files:
         next_id = (entries.agg(F.max("entry_id")).first()[0] or 0) + 1
-        for number, path in enumerate(dictionary_files):
-            first_id = next_id + number * ENTRY_IDS_PER_FILE
-            entries = entries.unionByName(lexicon.read_dictionary(spark, path, path, first_id))
+        entries = entries.unionByName(file_entries(spark, dictionary_files, next_id))
     return lexicon.merge(entries)
 
 
@@ -63,6 +71,21 @@ def notes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return rows.withColumnRenamed("note_id", "doc_id")
 
 
+def wire_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each short news item as ``(doc_id, body)``."""
+    return read_table(spark, data_dir, "wire_texts", spread=True).toDF("doc_id", "body")
+
+
+def hand_cut_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, body, tokens, tags)`` for the news items whose hand words spell them exactly."""
+    hand = read_table(spark, data_dir, "wire_hand_tags").selectExpr(
+        "text_id AS doc_id", "words.word AS tokens", "words.word_tag AS tags"
+    )
+    whole = hand.where("array_size(tokens) > 0 and forall(tokens, token -> token != '')")
+    texts = read_table(spark, data_dir, "wire_texts").toDF("doc_id", "body")
+    return texts.join(whole, "doc_id").where(F.array_join("tokens", "") == text.strip("body"))
+
+
 def token_lines(spark: SparkSession, data_dir: str, token_file: str | None = None) -> DataFrame:
     """``(doc_id, line)`` from ``review_tokens``, or from a text file with lines numbered from 0."""
     if token_file:

@@ -1,15 +1,16 @@
 """Jobs that turn text into tokens, and tag them."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions import text
 from topicmill.jobs import inputs
-from topicmill.operators import new_words, segmentation, stopwords, tagging
+from topicmill.operators import cut_scores, new_words, segmentation, stopwords, tagging
 from topicmill.plans.joins import lookup, reusable
-from topicmill.plans.workspace import materialize, output_folder
+from topicmill.plans.workspace import materialize, output_folder, side_by_side
 from topicmill.sources import lines, sinks
 from topicmill.sources.tables import read_table
 
@@ -119,3 +120,48 @@ def tag_entities_in_context(
     lexicon = reusable(inputs.merged_lexicon(spark, data_dir))
     cut, _ = new_words.segment(articles, lexicon)
     return tagging.tag_in_context(cut, lexicon, cues).withColumnRenamed("doc_id", "line_id")
+
+
+def segmenter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score both dictionary segmenters against hand-cut news, and count the words they lack.
+
+    Only items whose hand words spell their text exactly are counted.
+    """
+    hand = materialize(inputs.hand_cut_texts(spark, data_dir).drop("tags"))
+    lexicon, texts = reusable(inputs.merged_lexicon(spark, data_dir)), hand.drop("tokens")
+    cuts = {
+        "segment_best_path": segmentation.best_path(texts, lexicon),
+        "segment_longest_match": segmentation.longest_match(texts, lexicon),
+    }
+    return cut_scores.compare_cuts(hand, cuts, lexicon)
+
+
+def tag_wire_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the short news items with the class that it has in its sentence.
+
+    The tagger learns from the hand-tagged items, so it also tells apart the uses of a word that the
+    dictionary lists under one class only.
+    """
+    lexicon = reusable(inputs.merged_lexicon(spark, data_dir))
+    cut, _ = new_words.segment(inputs.wire_texts(spark, data_dir), lexicon)
+    hand = materialize(inputs.hand_cut_texts(spark, data_dir))
+    return tagging.tag_in_context(cut, lexicon, {}, hand).withColumnRenamed("doc_id", "text_id")
+
+
+def tagger_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 2) -> DataFrame:
+    """Cross-validate the tagger on the hand-tagged items: precision and recall of each tag.
+
+    Every item is tagged by a model that has seen the hand tags of the other folds only.
+    """
+    lexicon = reusable(inputs.merged_lexicon(spark, data_dir))
+    hand = materialize(inputs.hand_cut_texts(spark, data_dir))
+    others = inputs.wire_texts(spark, data_dir).join(hand, "doc_id", "left_anti")
+    cut = segmentation.best_path(others, lexicon, keep_spelled=True).select("doc_id", "tokens")
+    docs = materialize(cut.union(hand.select("doc_id", "tokens")))
+
+    def tag_fold(fold: int) -> DataFrame:
+        is_tested = F.pmod(F.hash("doc_id"), n_folds) == fold
+        return tagging.tag_in_context(docs, lexicon, {}, hand.where(~is_tested)).where(is_tested)
+
+    folds = side_by_side(spark, *(partial(tag_fold, fold) for fold in range(n_folds)))
+    return cut_scores.compare_tags(hand, reduce(DataFrame.union, folds))

@@ -137,7 +137,12 @@ def longest_match(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     return _segment(docs, lexicon, best_path=False, keep_spelled=False)
 
 
-def content_words(docs: DataFrame, lexicon: DataFrame, stop_list: DataFrame) -> DataFrame:
-    """``best_path`` without white-space tokens and without the words of a stop list."""
+def content_of(cut: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Drop from ``tokens`` the white space and the words of a stop list."""
     # Lexicon terms are stripped, so a blank token is always a single character.
-    return stopwords.remove(best_path(docs, lexicon), stop_list, also=list(text.WHITE_SPACE))
+    return stopwords.remove(cut, stop_list, also=list(text.WHITE_SPACE))
+
+
+def content_words(docs: DataFrame, lexicon: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """The ``content_of`` the ``best_path``."""
+    return content_of(best_path(docs, lexicon), stop_list)

@@ -1,31 +1,39 @@
-"""Word classes and entity types for the ``tokens`` of cut documents."""
+"""Word classes and entity types for the ``tokens`` of cut documents.
+
+Tagging in context learns, by counting, how clues hint at a word's tag and how tags follow each
+other. It then gives each text the sequence of tags that scores best as a whole.
+"""
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.plans.joins import lookup
-from topicmill.plans.ordering import number_rows, top_per_group
+from topicmill.functions import arrays, text
+from topicmill.kernels.arrow import lists, offsets_of, to_numpy
+from topicmill.kernels.viterbi import best_labels
+from topicmill.plans.joins import lookup, reusable
 from topicmill.plans.products import label_sums
-from topicmill.plans.workspace import counted, materialize
+from topicmill.plans.workspace import materialize, materialize_with
 
-# The tags that Chinese word lists commonly give to names.
+# The tags that Chinese word lists commonly give to names, numerals and signs.
 ENTITY_TYPES = {"nr": "person", "ns": "place", "nt": "organisation"}
-# How many sightings of a clue weigh as much as the overall share of a tag.
-SMOOTHING = 20.0
+NUMERAL_TAG, SIGN_TAG = "m", "w"
 WORD = ["doc_id", "token_pos"]
-# What hints at a word's tag: its neighbours, their tags, its spelling, and how common it is.
-CLUES = [
-    "word_before",
-    "word_after",
-    "tag_before",
-    "tag_after",
-    "left(token, 1)",
-    "right(token, 1)",
-    "string(length(token))",
-    "string(floor(ln(freq)))",
-]
+# What hints at a word's tag, and how many sightings of the clue weigh as much as the tag's share.
+CLUES = {
+    "word_before": 10,
+    "word_after": 10,
+    "left(token, 1)": 50,
+    "right(token, 1)": 50,
+    "string(length(token))": 20,
+    "string(floor(ln(freq)))": 20,
+}
+# Only hand tags can tell how far to trust the lexicon, and which words serve in several classes.
+LISTED_AS = "if(in_lexicon, coalesce(word_tag, ''), '?')"
+HAND_CLUES = {LISTED_AS: 5, "token": 3}
 
 
 def tag_from_lexicon(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -43,86 +51,169 @@ def _translate(key: Column, meanings: Mapping[str, str]) -> Column:
     return result
 
 
-def _clues(words: DataFrame, *columns: str) -> DataFrame:
+def _in_context(docs: DataFrame, lexicon: DataFrame, cues: Mapping[str, str]) -> DataFrame:
+    """``tag_from_lexicon`` without white space, with neighbours and the tags that rules give."""
+    in_text = Window.partitionBy("doc_id").orderBy("token_pos")
+    is_word = F.col("token").rlike(r"[\p{L}\p{N}]")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    last_word = F.last(F.when(is_word, F.col("token")), ignorenulls=True).over(earlier)
+    is_numeral = F.col("word_tag").isNull() & F.col("token").rlike(r"^\p{N}+\z")
+    return (
+        tag_from_lexicon(docs.select("doc_id", "tokens").repartition("doc_id"), lexicon)
+        .where(text.strip("token") != "")
+        .withColumns(
+            {
+                "word_before": F.lag("token").over(in_text),
+                "word_after": F.lead("token").over(in_text),
+                "sign": F.when(~is_word, SIGN_TAG),
+                "cue": _translate(last_word, cues),
+                "numeral": F.when(is_numeral, NUMERAL_TAG),
+            }
+        )
+    )
+
+
+def _examples(words: DataFrame, tag: Column, by_hand: bool) -> DataFrame:
+    """The words whose ``tag`` is known, with the ``next_tag`` if that is known too."""
+    next_tag = F.lead("tag").over(Window.partitionBy("doc_id").orderBy("token_pos"))
+    known = words.withColumn("tag", tag).withColumn("next_tag", next_tag)
+    return known.where("tag is not null").withColumn("by_hand", F.lit(by_hand))
+
+
+def _clues(words: DataFrame, clues: Mapping[str, int], *columns: str) -> DataFrame:
     """One row per word and clue; ``term`` is the clue's ``kind`` followed by its value."""
-    values = ", ".join(f"concat('{kind}:', {clue})" for kind, clue in enumerate(CLUES))
-    clues = words.selectExpr(*columns, f"posexplode(array({values})) AS (kind, term)")
-    return clues.where("term is not null")
+    values = ", ".join(f"concat('{kind}:', {clue})" for kind, clue in enumerate(clues))
+    found = words.selectExpr(*columns, f"posexplode(array({values})) AS (kind, term)")
+    return found.where("term is not null")
 
 
-def _evidence(known: DataFrame) -> DataFrame:
-    """Per clue and ``word_tag``, as ``value``: how much the clue raises the tag's log odds.
+def _evidence(examples: DataFrame, clues: Mapping[str, int]) -> DataFrame:
+    """Per clue and ``tag``, as ``value``: how much the clue raises the tag's log odds.
 
     A clue counts once per distinct word that shows it, because unknown words resemble rare words
     more than frequent ones. Smoothing towards the tag's share of all clues of that kind makes the
-    evidence zero for a tag that was never seen with the clue, so the model stays sparse.
+    evidence zero for a tag that was never seen with the clue, so the model stays sparse. The word
+    itself counts once per use, and is smoothed towards the words that are listed like it.
     """
+    is_word_itself = F.col("kind") == len(CLUES) + 1
+    witness = F.when(is_word_itself, F.concat_ws(" ", *WORD)).otherwise(F.col("token"))
+    peers = F.struct("kind", F.when(is_word_itself, F.col("listed_as")).alias("listed_as"))
+    columns = [*WORD, "token", "tag", "by_hand", f"{LISTED_AS} AS listed_as"]
     counts = materialize(
-        _clues(known, "token", "word_tag")
-        .groupBy("kind", "term", "word_tag")
-        .agg(F.count_distinct("token").alias("n"))
+        _clues(examples.where("sign is null"), clues, *columns)
+        .where(F.col("by_hand") | (F.col("kind") < len(CLUES)))
+        .groupBy(peers.alias("peers"), "term", "tag")
+        .agg(F.count_distinct(witness).alias("n"))
+    )
+    shares = counts.groupBy("peers", "tag").agg(
+        F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY peers) AS share")
     )
-    shares = counts.groupBy("kind", "word_tag").agg(
-        F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY kind) AS share")
+    smoothing = arrays.literal(list(clues.values()), "double")[F.col("peers.kind")]
+    value = F.log1p(F.col("n") / (smoothing * F.col("share"))).alias("value")
+    return counts.join(shares, ["peers", "tag"]).select("term", "tag", value)
+
+
+def _sequence_model(examples: DataFrame, tags: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each tag's log count of distinct words, and how much likelier than by chance it follows each.
+
+    Both have one figure per tag or pair of tags, whatever the size of the corpus.
+    """
+    n_words, n_pairs = np.zeros(len(tags)), np.ones((len(tags), len(tags)))
+    word = F.when(F.col("sign").isNull(), F.col("token"))
+    counts = examples.groupingSets([["tag"], ["tag", "next_tag"]], "tag", "next_tag").agg(
+        F.grouping("next_tag"), F.count("*"), F.count_distinct(word)
     )
-    value = F.log1p(F.col("n") / (SMOOTHING * F.col("share"))).alias("value")
-    return lookup(counts, shares, ["kind", "word_tag"]).select("term", "word_tag", value)
+    for tag, next_tag, is_total, n, n_distinct in counts.collect():
+        if is_total:
+            n_words[tags.index(tag)] = n_distinct
+        elif next_tag is not None:
+            n_pairs[tags.index(tag), tags.index(next_tag)] += n
+    by_chance = np.outer(n_pairs.sum(axis=1), n_pairs.sum(axis=0)) / n_pairs.sum()
+    return np.log(n_words + 1e-30), np.log(n_pairs / by_chance)
 
 
-def _infer_tags(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Naive Bayes, learnt from the known words: a ``guess`` for each unknown word."""
-    tags = known.groupBy("word_tag").agg(F.count_distinct("token").alias("n_words"))
-    tags, n_tags = counted(number_rows(tags, ["word_tag"], "label_no"))
-    model = lookup(_evidence(known), tags, ["word_tag"])
-    clues = _clues(unknown.repartition("doc_id"), *WORD)
-    sums = label_sums(clues, model, n_tags, lambda value: value, keys=WORD)
-    order = [F.expr("rint(1e9 * (ln(n_words) + total))").desc(), "word_tag"]
-    best = top_per_group(lookup(sums, tags, ["label_no"]), WORD, order, 1, "rank")
-    return best.selectExpr(*WORD, "word_tag AS guess")
+def _decode(
+    words: DataFrame, examples: DataFrame, clues: Mapping[str, int], rule_tags: set[str]
+) -> DataFrame:
+    """A ``guess`` for each word, given the ``fixed`` tags; null if the examples allow none."""
+    examples, seen = materialize_with(examples, F.collect_set("tag"))
+    tags = sorted({*rule_tags, *seen})
+    priors, transitions = _sequence_model(examples, tags)
+    names = F.array(*map(F.lit, tags))
+    learnt = arrays.literal([tag if n >= 0 else None for tag, n in zip(tags, priors)], "string")
+
+    @F.arrow_udf("array<long>")
+    def best_sequence(texts: pa.Array) -> pa.Array:
+        positions, labels, totals = map(to_numpy, texts.flatten().flatten())
+        owners = np.repeat(np.arange(len(texts)), to_numpy(texts.value_lengths()))
+        opens = (np.diff(positions, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+        scores = np.full((opens.sum(), len(tags)), -np.inf)
+        # Rounded, so that the order in which clues were added up cannot decide a tie.
+        scores[np.cumsum(opens) - 1, labels] = totals.round(9) + priors[labels]
+        lengths = np.bincount(owners[opens], minlength=len(texts))
+        return lists(offsets_of(lengths), best_labels(scores, lengths, transitions))
+
+    def number(tag: str) -> Column:
+        return (F.array_position(names, F.col(tag)) - 1).alias("label_no")
+
+    model = _evidence(examples, clues).select("term", number("tag"), "value")
+    hints = _clues(words.where("fixed is null").repartition("doc_id"), clues, *WORD)
+    certain = words.where("fixed is not null").select(*WORD, number("fixed"), F.lit(0.0))
+    option = F.struct("token_pos", "label_no", "total")
+    chosen = F.arrays_zip(F.array_distinct("options.token_pos"), best_sequence("options"))
+    return (
+        label_sums(hints, model, len(tags), lambda value: value, keys=WORD)
+        .union(certain)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(option)).alias("options"))
+        .select("doc_id", F.inline_outer(chosen).alias("token_pos", "label_no"))
+        .select(*WORD, learnt[F.expr("int(label_no)")].alias("guess"))
+    )
 
 
 def tag_in_context(
-    docs: DataFrame, lexicon: DataFrame, cues: Mapping[str, str], numeral_tag: str = "m"
+    docs: DataFrame,
+    lexicon: DataFrame,
+    cues: Mapping[str, str],
+    hand_tagged: DataFrame | None = None,
 ) -> DataFrame:
     """Tag every word, also where the lexicon cannot; signs and white space give no rows.
 
-    ``tag_source`` tells what decided, in this order: a ``cue``, which is a word that announces
-    the tag of the next one; the ``lexicon``; being a ``numeral``; or the ``context``, judged by
-    a model learnt from the lexicon's words in these same documents.
+    The model learns from the lexicon's words in these same documents, and from ``hand_tagged``
+    rows of ``(doc_id, tokens, tags)`` if there are any. Only then may context overrule the lexicon,
+    as for a word that serves as a noun and as a verb.
+
+    ``tag_source`` tells what decided: a ``cue``, which is a word that announces the tag of the next
+    one; being a ``numeral``; the ``lexicon``; or the ``context``.
     """
-    in_text = Window.partitionBy("doc_id").orderBy("token_pos")
-    words = materialize(
-        tag_from_lexicon(docs.select("doc_id", "tokens").repartition("doc_id"), lexicon)
-        .where(F.col("token").rlike(r"[\p{L}\p{N}]"))
-        .withColumns(
-            {
-                "word_before": F.lag("token").over(in_text),
-                "word_after": F.lead("token").over(in_text),
-                "tag_before": F.lag("word_tag").over(in_text),
-                "tag_after": F.lead("word_tag").over(in_text),
-            }
-        )
+    lexicon, by_rule = reusable(lexicon), F.coalesce("sign", "cue", "numeral")
+    words = materialize(_in_context(docs, lexicon, cues))
+    clues, fixed = CLUES, F.coalesce(by_rule, "word_tag")
+    examples = _examples(words, F.coalesce("sign", "word_tag"), by_hand=False)
+    if hand_tagged is not None:
+        given = hand_tagged.select("doc_id", F.posexplode("tags").alias("token_pos", "tag"))
+        taught = _in_context(hand_tagged, lexicon, cues).join(given, WORD)
+        examples = examples.unionByName(_examples(taught, F.coalesce("sign", "tag"), by_hand=True))
+        if not given.dropna().isEmpty():
+            clues, fixed = CLUES | HAND_CLUES, by_rule
+    rule_tags = {SIGN_TAG, NUMERAL_TAG, *cues.values()}
+    guesses = _decode(words.withColumn("fixed", fixed), examples, clues, rule_tags)
+    source = (
+        F.when(F.col("cue").isNotNull(), "cue")
+        .when(F.col("numeral").isNotNull(), "numeral")
+        .when(F.col("guess") == F.col("word_tag"), "lexicon")
+        .when(F.col("guess").isNotNull(), "context")
     )
-    sources = {
-        "cue": _translate(F.col("word_before"), cues),
-        "lexicon": F.col("word_tag"),
-        "numeral": F.when(F.col("token").rlike(r"^\p{N}+\z"), numeral_tag),
-    }
-    is_open = F.coalesce(*sources.values()).isNull()
-    unknown = words.where(is_open)
-    guesses = _infer_tags(words.where(F.col("word_tag").isNotNull()), unknown)
-    sources["context"] = F.col("guess")
-    tag = F.coalesce(*sources.values())
-    source = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()))
     return (
-        unknown.join(guesses, WORD, "left")
-        .unionByName(words.where(~is_open), allowMissingColumns=True)
+        words.where("sign is null")
+        .join(guesses, WORD)
+        .withColumn("guess", F.coalesce(fixed, "guess"))
         .select(
-            "doc_id",
-            "token_pos",
+            *WORD,
             "token",
-            tag.alias("word_tag"),
+            F.col("guess").alias("word_tag"),
             source.alias("tag_source"),
-            _translate(tag, ENTITY_TYPES).alias("entity_type"),
+            _translate(F.col("guess"), ENTITY_TYPES).alias("entity_type"),
+            "in_lexicon",
         )
     )
