@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import plain
-from tests.support import assert_rows, records, rows_of, stored, summary, text_lines
+from tests.small_tables import TOPICS
+from tests.support import Tables, assert_rows, records, rows_of, stored, summary, text_lines
 from topicmill.jobs import density, features, inputs, news, notes, reviews
 from topicmill.kernels import gibbs, lloyd
 from topicmill.kernels.rows import rows_of as kernel_rows
-from topicmill.operators import kmeans, mixture, tfidf
+from topicmill.operators import kmeans, mixture, new_words, tfidf
 from topicmill.plans.models import figures
 
 LONGS = pa.list_(pa.int64())
@@ -122,7 +123,7 @@ def test_note_flow_resumes_after_a_stop(spark, tables, tmp_path, monkeypatch):
     assert_report(rows, "note_id", {n[0]: n[4] for n in tables.rows("travel_notes")}, tmp_path)
 
 
-def assert_site_clusters(spark, tables, k: int) -> None:
+def assert_site_clusters(spark, tables, k: int) -> list[int]:
     lines, sites = plain.note_lines(tables), defaultdict(list)
     rows = records(notes.site_topic_clusters(spark, tables.path, k), "note_id")
     assert [(r["note_id"], r["site"]) for r in rows] == sorted(
@@ -134,17 +135,18 @@ def assert_site_clusters(spark, tables, k: int) -> None:
         docs = [plain.terms(lines[row["note_id"]]) for row in mine]
         assert column(mine, "n_terms") == [len(set(doc)) for doc in docs]
         plain.assert_settled(plain.tfidf(docs), mine, k)
+    return column(rows, "cluster_id")
 
 
 def test_each_site_gets_its_own_clusters(spark, tables):
     assert_site_clusters(spark, tables, 20)
 
 
-def test_large_sites_are_fitted_across_tasks(spark, built, monkeypatch):
+def test_a_site_gets_the_same_clusters_in_one_task_and_across_tasks(spark, built, monkeypatch):
+    in_one_task = assert_site_clusters(spark, built, 3)
     monkeypatch.setattr(kmeans, "SMALL_GROUP_DOCS", 5)
     monkeypatch.setattr(kmeans, "GROUPS_PER_FIT", 3)
-    monkeypatch.setattr(kmeans, "SEED_DOCS", 10)
-    assert_site_clusters(spark, built, 3)
+    assert assert_site_clusters(spark, built, 3) == in_one_task
 
 
 def test_saved_model_places_notes(spark, tables, tmp_path):
@@ -185,7 +187,7 @@ def test_texts_without_terms_do_not_swallow_the_topics(seed):
     rng, topics = np.random.default_rng(seed), np.arange(400) % 4
     docs = [rng.choice(90, 16, replace=False) + 90 * topic for topic in topics] + [[]] * 200
     rows = kernel_rows(pa.table({"features": pa.array(docs, LONGS)}))
-    clusters, _ = lloyd.cluster_rows(rows, 6, 50, rng)
+    clusters, _ = lloyd.cluster_rows(rows, np.arange(len(docs)), 6, (seed,), lloyd.Stopping(50))
     assert plain.indices(topics, clusters[:400])["homogeneity"] >= 0.7
 
 
@@ -316,14 +318,14 @@ def test_lost_caches_change_no_result(spark, built, monkeypatch):
     def run() -> list[list]:
         _, vectors = tfidf.fit_vectors(inputs.review_counts(spark, built.path))
         topics = mixture.cluster(inputs.review_terms(spark, built.path), mixture.Sampling(sweeps=4))
-        return [rows_of(topics), rows_of(kmeans.fit(vectors, 4, max_iter=3).assign())]
+        model = kmeans.fit(vectors, 4, stopping=kmeans.Stopping(max_iter=3))
+        return [rows_of(topics), rows_of(model.assign())]
 
     def lose_caches(*args):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return figures(*args)
 
-    monkeypatch.setattr(kmeans, "SEED_DOCS", 10)
     undisturbed = run()
     monkeypatch.setattr(mixture, "figures", lose_caches)
     monkeypatch.setattr(kmeans, "figures", lose_caches)
@@ -395,3 +397,94 @@ def test_digest_describes_the_written_clusters(spark, tables, tmp_path):
         assert row["mean_sq_distance"] == pytest.approx(np.mean(column(members, "sq_distance")))
         assert row["keywords"] == column(cells[:10], "term")
         assert row["excerpts"] == list(dict.fromkeys(text for _, text in nearest if text))[:3]
+
+
+def test_topic_tree(spark, tables, tmp_path):
+    docs = plain.review_terms(tables)
+    rows = records(reviews.topic_tree_corpora(spark, tables.path, str(tmp_path)), "line_no")
+    matrix, paths = plain.tfidf(docs.values()), np.array(column(rows, "topic_path"))
+    assert column(rows, "line_no") == list(docs)
+
+    def squares(path: str) -> np.ndarray:
+        members = matrix[np.char.startswith(paths, path)]
+        return plain.distances(members, members.mean(axis=0)) ** 2
+
+    tree = {node["path"]: node for node in stored(tmp_path / "tree", "path")}
+    for path, node in tree.items():
+        found = squares(path)
+        assert (node["n_docs"], node["cost"]) == (len(found), pytest.approx(found.sum(), abs=1e-9))
+    groups = [""]
+    while len(groups) < 20:
+        groups.remove(split := max(groups, key=lambda path: tree[path]["cost"]))
+        groups += [f"{split}0", f"{split}1"]
+        inside = np.char.startswith(paths, split)
+        sides = [path[len(split)] for path in paths[inside]]
+        assert sides[0] == "0" and plain.scatter(matrix[inside], sides)[1] >= 0.95
+        assert len(groups) != 5 or set(groups) == set(column(rows, "coarse_path"))
+    assert set(groups) == set(paths) and len(tree) == 39
+    for path in groups:
+        reported = np.array(column(rows, "sq_distance"))[paths == path]
+        assert reported == pytest.approx(squares(path), abs=1e-9)
+    assert plain.v_measure_against(plain.labels(tables), dict(zip(docs, paths))) >= 0.4
+
+    texts = dict(tables.rows("review_texts"))
+    assert [tuple(row.values()) for row in stored(tmp_path / "corpus", "line_no")] == [
+        (row["line_no"], texts[row["line_no"]], f"t{row['coarse_path']}", f"t{row['topic_path']}")
+        for row in rows
+        if row["line_no"] in texts
+    ]
+
+
+@pytest.mark.parametrize(
+    "lines, paths", [([], []), ([None, ""], ["", ""]), (["aa bb", None, "bb aa"], ["0", "1", "0"])]
+)
+def test_a_topic_tree_ends_with_the_distinct_vectors(spark, tmp_path, lines, paths):
+    made = Tables.write(tmp_path, review_tokens=list(enumerate(lines)), review_texts=[])
+    expected = [(n, path, path, 0.0) for n, path in enumerate(paths)]
+    assert_rows(reviews.topic_tree_corpora(spark, made.path), expected)
+
+
+def test_both_long_flows_take_the_callers_files(spark, built, tmp_path):
+    files = {"notes": "研究生命起源Zanzibar\n\n起源\n", "stop": "起源\n", "words": "研究生命 900\n2024\n"}
+    for name, content in files.items():
+        (tmp_path / name).write_text(f"\ufeff{content}" if name != "notes" else content)
+    own = {"dictionary_files": [str(tmp_path / "words")], "k": 2}
+    notes.notes_to_cluster_report(
+        spark,
+        built.path,
+        str(tmp_path / "travel"),
+        notes_file=str(tmp_path / "notes"),
+        stop_file=str(tmp_path / "stop"),
+        whole_words=True,
+        **own,
+    )
+    assert text_lines(tmp_path / "travel/tokens") == ["研究生命 Zanzibar ", "", ""]
+    assert len(text_lines(tmp_path / "travel/report")) == 3
+
+    made = Tables.write(
+        tmp_path / "in", news_files=[("1.txt", None, b"2024")], dict_entries=[], stop_lines=[]
+    )
+    assert news.news_files_to_accuracy(spark, made.path, **own).first().n_tokens == 1
+
+
+def test_the_flow_from_files_alone_resumes_after_a_stop(spark, built, tmp_path, monkeypatch):
+    bodies = [plain.one_line(note[4]) for note in built.rows("travel_notes")]
+    listed = {term: entry[0] for term, entry in plain.lexicon(built).entries.items()}
+    del listed[held_out := TOPICS[3][1]]
+    files = {"corpus": bodies, "words": [f"{t} {n}" for t, n in listed.items()], "stop": ["的"]}
+    for name, content in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in content))
+    corpus, words, stop, out = (str(tmp_path / name) for name in (*files, "out"))
+    with monkeypatch.context() as broken, pytest.raises(AssertionError):
+        broken.setattr(kmeans, "fit", never)
+        notes.files_to_cluster_report(spark, corpus, [words], stop, out, k=6)
+    monkeypatch.setattr(new_words, "segment", never)
+    rows = records(notes.files_to_cluster_report(spark, corpus, [words], stop, out, k=6), "doc_no")
+
+    assert ["".join(row["tokens"]) for row in rows] == bodies
+    assert all(row["tokens"].count(held_out) == row["body"].count(held_out) for row in rows)
+    kept = [[token for token in row["tokens"] if token.strip() and token != "的"] for row in rows]
+    lines = ["".join(f"{token} " for token in tokens) for tokens in kept]
+    assert text_lines(tmp_path / "out/tokens") == lines
+    plain.assert_settled(plain.tfidf([plain.terms(line) for line in lines]), rows, 6)
+    assert_report(rows, "doc_no", dict(enumerate(bodies)), tmp_path / "out")

@@ -13,7 +13,7 @@ from topicmill.operators.hashing import N_BUCKETS
 from topicmill.operators.profiles import DECIMALS
 from topicmill.plans.joins import lookup
 from topicmill.plans.ordering import number_rows
-from topicmill.plans.workspace import output_folder
+from topicmill.plans.workspace import materialize, output_folder
 from topicmill.sources.tables import read_table
 
 
@@ -85,15 +85,14 @@ def hashed_term_counts(spark: SparkSession, data_dir: str, n_buckets: int = N_BU
 def idf_fit(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
     """The document frequency and its inverse for every bucket."""
     counts = hashing.bucket_counts(inputs.review_terms(spark, data_dir), n_buckets)
-    _, factors = hashing.fit(counts.select("features"), n_buckets)
-    return factors.withColumnRenamed("n_docs", "n_lines")
+    return hashing.fit(counts, n_buckets).withColumnRenamed("n_docs", "n_lines")
 
 
 def idf_apply(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
     """The bucket weights of all lines under an IDF fitted on the labelled lines alone."""
     docs = inputs.review_terms(spark, data_dir)
     labelled = docs.join(inputs.review_labels(spark, data_dir), "doc_id", "left_semi")
-    _, factors = hashing.fit(hashing.bucket_counts(labelled, n_buckets), n_buckets)
+    factors = hashing.fit(hashing.bucket_counts(labelled, n_buckets), n_buckets)
     return _by_line(hashing.weights(hashing.bucket_counts(docs, n_buckets), factors))
 
 
@@ -103,7 +102,8 @@ def sentence_hashed_tfidf(
     """Spaced documents taken from white-space tokens to hashed TF-IDF, with their language."""
     docs = read_table(spark, data_dir, "documents", spread=True)
     tokens = docs.select("doc_id", "lang", text.whitespace_tokens("text").alias("tokens"))
-    counts, factors = hashing.fit(hashing.bucket_counts(tokens, n_buckets), n_buckets)
+    counts = materialize(hashing.bucket_counts(tokens, n_buckets))
+    factors = hashing.fit(counts, n_buckets)
     return hashing.weights(counts, factors).select("doc_id", "bucket_id", "lang", "tf", "weight")
 
 

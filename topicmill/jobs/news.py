@@ -8,28 +8,32 @@ from pyspark.sql import functions as F
 from topicmill.functions import text
 from topicmill.functions.numbers import percent
 from topicmill.jobs import inputs
+from topicmill.jobs.steps import cut_words
 from topicmill.operators import hashing, kmeans, segmentation
 from topicmill.operators.hashing import N_BUCKETS
 from topicmill.plans.joins import lookup
 from topicmill.plans.stages import Stages
-from topicmill.plans.workspace import materialize_with, output_folder, side_by_side
+from topicmill.plans.workspace import materialize, materialize_with, output_folder, side_by_side
 from topicmill.sources import gbk, lines, sinks
 from topicmill.sources.tables import read_table, table_path
 
 # ``inline`` holds the field names of an article, which have spaces inside.
 NEWS_DICTIONARIES = ("base", "inline")
-MAX_ITER = 20
+STOPPING = kmeans.Stopping(max_iter=20)
 
 
 def _article_tokens(
-    parsed: DataFrame, data_dir: str, dictionary_files: Sequence[str] = ()
+    parsed: DataFrame,
+    data_dir: str,
+    dictionary_files: Sequence[str] = (),
+    whole_words: bool = False,
 ) -> DataFrame:
     """``(doc_id, file_stem, tokens)`` of the valid lines, without stop words and inner spaces."""
     spark = parsed.sparkSession
-    cut = segmentation.content_words(
-        parsed.where("is_valid").selectExpr("line_id AS doc_id", "file_stem", "body"),
-        inputs.merged_lexicon(spark, data_dir, NEWS_DICTIONARIES, dictionary_files),
-        inputs.stop_list(spark, data_dir, "news"),
+    articles = parsed.where("is_valid").selectExpr("line_id AS doc_id", "file_stem", "body")
+    lexicon = inputs.merged_lexicon(spark, data_dir, NEWS_DICTIONARIES, dictionary_files)
+    cut = segmentation.content_of(
+        cut_words(articles, lexicon, whole_words), inputs.stop_list(spark, data_dir, "news")
     )
     closed_up = "transform(tokens, token -> replace(token, ' ', '')) AS tokens"
     return cut.selectExpr("doc_id", "file_stem", closed_up)
@@ -46,14 +50,15 @@ def _count_articles(
     out_dir: str,
     n_buckets: int,
     class_pattern: str | None,
-    dictionary_files: Sequence[str] = (),
+    dictionary_files: Sequence[str],
+    whole_words: bool,
 ) -> DataFrame:
     """Set ``malformed`` lines aside, and give the others their ``label`` and bucket counts."""
     parsed = lines.parse_named_lines(named_lines.toDF("line_id", "raw_line"))
     malformed = parsed.where("not is_valid").select("line_id", "raw_line")
     tokens, _ = side_by_side(
         parsed.sparkSession,
-        lambda: _article_tokens(parsed, data_dir, dictionary_files),
+        lambda: _article_tokens(parsed, data_dir, dictionary_files, whole_words),
         lambda: sinks.write_table(malformed, f"{out_dir}/malformed"),
     )
     labelled = tokens.withColumn("label", text.class_of("file_stem", class_pattern))
@@ -62,9 +67,9 @@ def _count_articles(
 
 def _cluster(counts: DataFrame, n_buckets: int, k: int, seed: int, normalize: bool) -> DataFrame:
     """Replace bucket counts by ``cluster_id`` and ``sq_distance``."""
-    counts, factors = hashing.fit(counts, n_buckets)
-    vectors = hashing.vectors(counts, factors, n_buckets, normalize)
-    assigned = kmeans.fit(vectors, k, max_iter=MAX_ITER, seed=seed).assign()
+    counts = materialize(counts)
+    vectors = hashing.vectors(counts, hashing.fit(counts, n_buckets), n_buckets, normalize)
+    assigned = kmeans.fit(vectors, k, stopping=STOPPING, seed=seed).assign()
     return counts.drop("features", "values").join(assigned.drop("n_features"), "doc_id")
 
 
@@ -129,6 +134,7 @@ def news_hashed_kmeans(
     k: int = 10,
     seed: int = 1,
     dictionary_files: Sequence[str] = (),
+    whole_words: bool = False,
     class_pattern: str | None = None,
     normalize: bool = False,
 ) -> DataFrame:
@@ -139,6 +145,7 @@ def news_hashed_kmeans(
     and returns each article with its cluster. Accuracy is the share of a class that lies in its
     largest cluster. The class is a name's first character, or what ``class_pattern`` matches in
     it. ``normalize`` scales articles to unit length, so long ones form no clusters of their own.
+    ``whole_words`` keeps new names, Latin words and numbers from being cut into characters.
     """
     out_dir = output_folder(spark, out_dir, "news_hashed_kmeans")
     if lines_path:
@@ -146,7 +153,7 @@ def news_hashed_kmeans(
     else:
         named_lines = read_table(spark, data_dir, "news_lines", spread=True)
     counts = _count_articles(
-        named_lines, data_dir, out_dir, n_buckets, class_pattern, dictionary_files
+        named_lines, data_dir, out_dir, n_buckets, class_pattern, dictionary_files, whole_words
     )
     assigned = _cluster(counts, n_buckets, k, seed, normalize)
     assigned = sinks.write_table(assigned, f"{out_dir}/assignments")
@@ -167,6 +174,8 @@ def news_files_to_accuracy(
     n_buckets: int = N_BUCKETS,
     k: int = 10,
     seed: int = 1,
+    dictionary_files: Sequence[str] = (),
+    whole_words: bool = False,
     class_pattern: str | None = None,
     normalize: bool = False,
 ) -> DataFrame:
@@ -177,6 +186,7 @@ def news_files_to_accuracy(
     """
     out_dir = output_folder(spark, out_dir, "news_files_to_accuracy")
     word_lists = [table_path(data_dir, name) for name in ("dict_entries", "stop_lines")]
+    word_lists += dictionary_files
     stages = Stages(spark, out_dir, [tree_root or table_path(data_dir, "news_files"), *word_lists])
 
     def merge(path: str) -> None:
@@ -185,14 +195,18 @@ def news_files_to_accuracy(
 
     def count(path: str) -> None:
         named_lines = lines.read_numbered_lines(spark, merged)
-        articles = _count_articles(named_lines, data_dir, out_dir, n_buckets, class_pattern)
+        articles = _count_articles(
+            named_lines, data_dir, out_dir, n_buckets, class_pattern, dictionary_files, whole_words
+        )
         sinks.write_table(articles, path)
 
     def cluster(path: str) -> None:
         sinks.write_table(_cluster(spark.read.parquet(counts), n_buckets, k, seed, normalize), path)
 
     merged = stages.run("merged", merge)
-    counts = stages.run("counts", count, n_buckets=n_buckets, class_pattern=class_pattern)
+    counts = stages.run(
+        "counts", count, n_buckets=n_buckets, class_pattern=class_pattern, whole_words=whole_words
+    )
     assignments = stages.run("assignments", cluster, k=k, seed=seed, normalize=normalize)
     return _report_accuracy(spark.read.parquet(assignments), k, out_dir)
 

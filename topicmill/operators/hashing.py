@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions import arrays
-from topicmill.plans.joins import ROW_OVERHEAD_BYTES, broadcast_limit, lookup
-from topicmill.plans.workspace import counted
+from topicmill.plans.joins import ROW_OVERHEAD_BYTES, broadcast_limit, lookup, with_totals
 
 N_BUCKETS = 2000
 
@@ -37,18 +36,17 @@ def entries(counts: DataFrame) -> DataFrame:
     return counts.select(*others, F.inline(pairs).alias("bucket_id", "tf"))
 
 
-def fit(counts: DataFrame, n_buckets: int = N_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """A checkpoint of the counts, and ``bucket_id, df, n_docs, idf`` for every bucket."""
-    counts, n_docs = counted(counts)
-    used = counts.selectExpr("explode(features) AS bucket_id", "1 AS n")
-    every = counts.sparkSession.range(n_buckets).selectExpr("int(id)", "0")
-    factors = (
-        used.union(every)
-        .groupBy("bucket_id")
-        .agg(F.sum("n").alias("df"), F.lit(n_docs).cast("long").alias("n_docs"))
+def fit(counts: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """``bucket_id, df, n_docs, idf`` for every bucket, from a single pass over the counts."""
+    # Every document also counts towards bucket -1, which thereby gives their number.
+    used = counts.selectExpr("explode(array_append(features, -1)) AS bucket_id", "1 AS n")
+    every = counts.sparkSession.range(-1, n_buckets).selectExpr("int(id)", "0")
+    frequencies = used.union(every).groupBy("bucket_id").agg(F.sum("n").alias("df"))
+    return (
+        with_totals(frequencies, [], n_docs=F.max("df"))
+        .where("bucket_id >= 0")
         .withColumn("idf", F.expr("ln((1 + n_docs) / (1 + df))"))
     )
-    return counts, factors
 
 
 def weights(counts: DataFrame, factors: DataFrame) -> DataFrame:
