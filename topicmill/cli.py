@@ -30,6 +30,7 @@ from topicmill.jobs import (
 )
 
 Job = Callable[..., DataFrame]
+Modules = Sequence[types.ModuleType]
 JOB_MODULES = (
     ingest,
     words,
@@ -52,11 +53,11 @@ SESSION_SETTINGS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Modules = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -104,13 +105,13 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict:
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Modules = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(
         prog="topicmill", description="Group large document collections by content, on Spark."
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -122,9 +123,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Modules = JOB_MODULES) -> None:
     """Run one job in the session that ``spark-submit`` or the Spark defaults describe."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("topicmill").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"topicmill {options.job.__name__}")

@@ -36,15 +36,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def spread_table(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the table at ``path`` by its first column, if it cannot give every core a split.
+def spread_table(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal out the table at ``path`` by its key, if it cannot give every core a split.
 
     That pays before heavy work per row. Larger tables are never shuffled for this.
     """
     spark = rows.sparkSession
     n_files, n_bytes = folders.extent(spark, path)
     if max(n_files, n_bytes / SPLIT_BYTES) < cores(spark):
-        return rows.repartition(cores(spark), rows.columns[0])
+        return rows.repartition(cores(spark), key)
     return rows
 
 
@@ -59,7 +59,7 @@ def read_table(
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if spread:
-        rows = spread_table(rows, path)
+        rows = spread_table(rows, path, rows.columns[0])
     return rows.select(*distinct).distinct() if distinct else rows
 
 
