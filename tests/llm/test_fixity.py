@@ -12,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import frame, with_clashing_columns
-from tests.support import records, rows_of
-from topicmill.llm import fixity, warc
+from tests.llm.corpora import data_folder, frame, with_clashing_columns
+from tests.support import records, rows_of, stored
+from topicmill import cli
+from topicmill.llm import fixity, jobs, warc
 
 PAGES = "url string, html string"
 DATE = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -121,3 +122,14 @@ def test_empty_replicas(spark, tmp_path):
     assert not findings(spark, {"a": empty, "b": empty})
     folders = replicas(tmp_path, full={"one": member(1)}) | {"empty": empty}
     assert findings(spark, folders) == {("empty", "one", 0, "missing", "full")}
+
+
+def test_archiving_and_auditing_from_the_command_line(spark, tmp_path):
+    a, b, index, found = (str(tmp_path / name) for name in ("a", "b", "index", "found"))
+    source = data_folder("sf0.001")
+    cli.main(["archive_pages", "--data-dir", source, "--out-dir", a, "--result", index], [jobs])
+    (archive,) = Path(shutil.copytree(a, b)).iterdir()
+    archive.write_bytes(archive.read_bytes()[:-1])
+    cli.main(["audit_archives", "--replicas", a, b, "--result", found], [jobs])
+    (finding,), last = stored(found, "offset"), stored(index, "offset")[-1]
+    assert (finding["replica"], finding["url"], finding["repair_from"]) == (b, last["url"], a)

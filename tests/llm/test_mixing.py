@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import frame
 from tests.support import records, rows_of
-from topicmill.llm import jobs, mixing
+from topicmill.llm import jobs, mixing, steps
 
 SOURCES = "source string, source_size long, weight double"
 DOCS = "doc_id long, source string, text string"
@@ -69,7 +69,7 @@ def test_odd_rows(spark, no_broadcast):
 
 def test_an_empty_table(spark):
     docs = frame(spark, [], DOCS)
-    assert mixing.mix(docs, jobs.source_plan(docs, mixing.word_count("text"), (1,))).isEmpty()
+    assert mixing.mix(docs, steps.source_plan(docs, mixing.word_count("text"), (1,))).isEmpty()
 
 
 def test_the_mix_of_the_corpus(spark):

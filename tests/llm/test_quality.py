@@ -11,7 +11,7 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose
 from tests.support import records, rows_of
-from topicmill.llm import attention, jobs, quality
+from topicmill.llm import attention, jobs, quality, steps
 
 LABELS = "doc_id long, label int"
 
@@ -72,7 +72,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     reversed_docs = pq.read_table(f"{source}/documents.parquet")[::-1]
     pq.write_table(reversed_docs, tmp_path / "documents.parquet")
-    one, other = (jobs.quality_model(spark, folder).weights for folder in (source, str(tmp_path)))
+    one, other = (steps.quality_model(spark, folder).weights for folder in (source, str(tmp_path)))
     assert all(np.array_equal(one[name], other[name]) for name in one)
 
 

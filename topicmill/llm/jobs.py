@@ -2,79 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm import (
     decontamination,
+    fixity,
     jaccard_join,
     licenses,
     mixing,
     phrase_dedup,
     projection_dedup,
     quality,
+    steps,
     suffix_dedup,
     token_counts,
+    warc,
 )
-from topicmill.llm.attention import GatedAttention
+from topicmill.llm.steps import MIN_QUALITY_SCORE, SOURCE_WEIGHTS, documents, read
 from topicmill.plans.workspace import materialize
-from topicmill.sources.tables import spread_table, table_path
-
-MIN_QUALITY_SCORE = 0.3
-N_FOLDS = 5
-SOURCE_WEIGHTS = (5, 2, 1)
-
-
-def read(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """A table with all of its columns, by default dealt out to every core."""
-    path = table_path(data_dir, name)
-    rows = spark.read.parquet(path)
-    return spread_table(rows, path) if spread else rows
 
 
 def embedding_near_duplicates(
     spark: SparkSession, data_dir: str, threshold: float = 0.9
 ) -> DataFrame:
     """Group the embeddings that are linked by a high cosine, and keep the first of each group."""
-    return projection_dedup.near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold)
+    embeddings = read(spark, data_dir, "embeddings", "vec_id")
+    return projection_dedup.near_duplicate_vectors(embeddings, threshold)
 
 
 def long_repeat_removal(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
     """Every document without the long passages that an earlier one holds, and what was cut."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = documents(spark, data_dir).select("doc_id", "text")
     cleaned = suffix_dedup.remove_long_repeats(docs, min_words)
     return cleaned.select("doc_id", "n_words", "n_removed", "removed", "text")
 
 
 def repeated_phrase_removal(spark: SparkSession, data_dir: str, window: int = 13) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = documents(spark, data_dir).select("doc_id", "text")
     kept = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
     return phrase_dedup.remove_repeated_phrases(docs, window).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(kept), 256).alias("kept_sha256")
     )
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
-
-
-def quality_model(spark: SparkSession, data_dir: str) -> GatedAttention:
-    """The classifier that the quality labels give, without those of one held-out fold."""
-    labels = read(spark, data_dir, "labels", spread=False).where(~_is_held_out())
-    return quality.fit_quality_model(
-        read(spark, data_dir, "documents"), labels.selectExpr("doc_id", "quality AS label")
-    )
-
-
 def quality_scores(
     spark: SparkSession, data_dir: str, min_score: float = MIN_QUALITY_SCORE
 ) -> DataFrame:
     """Score every document's quality, and say whether its label was held out of training."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.score_quality(docs, quality_model(spark, data_dir)).select(
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return quality.score_quality(docs, steps.quality_model(spark, data_dir)).select(
         "doc_id",
-        _is_held_out().alias("held_out"),
+        steps.is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= min_score).cast("int").alias("predicted"),
     )
@@ -82,41 +62,36 @@ def quality_scores(
 
 def shingle_components(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Group the documents that are linked by the Jaccard similarity of their 5-word shingles."""
-    return jaccard_join.index_shingles(read(spark, data_dir, "documents"), threshold).components()
+    return jaccard_join.index_shingles(documents(spark, data_dir), threshold).components()
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and licence notices in every document."""
-    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+    return licenses.scan_licenses(documents(spark, data_dir))
 
 
 def tokens_per_line(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """The number of tokens in every document, and how they fall to its lines."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = documents(spark, data_dir).select("doc_id", "text")
     vocabulary = token_counts.Vocabulary.read(spark, ranks_file)
     return token_counts.attribute_tokens(docs, vocabulary).drop("text")
 
 
-def source_plan(docs: DataFrame, size: Column, weights: Sequence[float]) -> DataFrame:
-    """Targets that add up to one and a half times the corpus, with no source more than doubled."""
-    return mixing.plan_mix(mixing.weigh_in_turn(mixing.source_sizes(docs, size), weights))
-
-
 def source_mix(
     spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS
 ) -> DataFrame:
     """How many words of each document a mix takes whose sources have the weights in turn."""
     size = mixing.word_count("text").alias("size")
-    sized = materialize(read(spark, data_dir, "documents").select("doc_id", "source", size))
-    drawn = mixing.count_copies(sized, source_plan(sized, F.col("size"), weights))
+    sized = materialize(documents(spark, data_dir).select("doc_id", "source", size))
+    drawn = mixing.count_copies(sized, steps.source_plan(sized, F.col("size"), weights))
     taken = (F.col("size") * F.col("n_copies")).alias("taken")
     return drawn.select("doc_id", "size", "source_size", "target", taken, "n_copies", "source")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, max_words: int = 10) -> DataFrame:
     """How many words of each document repeat benchmark items, and a digest of those items' ids."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    benchmark = read(spark, data_dir, "benchmark", spread=False)
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    benchmark = read(spark, data_dir, "benchmark")
     return decontamination.decontaminate(docs, benchmark, max_words).select(
         "doc_id",
         "n_words",
@@ -125,3 +100,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, max_words: int =
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_removed") > 0).alias("contaminated"),
     )
+
+
+def archive_pages(
+    spark: SparkSession, data_dir: str, out_dir: str, file_bytes: int = 1 << 30
+) -> DataFrame:
+    """Write all pages into a new folder of WARC files, and list where each record lies."""
+    return warc.write_archives(read(spark, data_dir, "pages"), out_dir, file_bytes)
+
+
+def audit_archives(spark: SparkSession, replicas: Sequence[str]) -> DataFrame:
+    """Compare folders that should hold the same WARC files, and locate every damaged record."""
+    return fixity.audit_replicas(spark, {folder: folder for folder in replicas})
