@@ -12,7 +12,7 @@ null ``source`` is a source of its own. An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import decontamination, jaccard_join, jobs, mixing, phrase_dedup, quality
+from topicmill.llm import decontamination, jaccard_join, mixing, phrase_dedup, quality, steps
 from topicmill.plans.stages import Stages
 from topicmill.plans.workspace import output_folder
 from topicmill.sources.tables import table_path
@@ -39,8 +39,8 @@ def _what_is_left(cut: DataFrame) -> DataFrame:
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted on the labelled corpus, rejects."""
-    scored = quality.score_quality(_packed(docs), jobs.quality_model(spark, sf_dir))
-    return _unpacked(scored.where(F.col("score") >= jobs.MIN_QUALITY_SCORE))
+    scored = quality.score_quality(_packed(docs), steps.quality_model(spark, sf_dir))
+    return _unpacked(scored.where(F.col("score") >= steps.MIN_QUALITY_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,13 +55,14 @@ def cut_repeated_phrases(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that repeat ten words of a benchmark item, or the whole of a shorter one."""
-    benchmark = jobs.read(spark, sf_dir, "benchmark", spread=False)
+    benchmark = steps.read(spark, sf_dir, "benchmark")
     return _what_is_left(decontamination.decontaminate(_packed(docs), benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents to the sources' target weights; ``copy`` numbers the repeats."""
-    return mixing.mix(docs, jobs.source_plan(docs, mixing.word_count("text"), jobs.SOURCE_WEIGHTS))
+    plan = steps.source_plan(docs, mixing.word_count("text"), steps.SOURCE_WEIGHTS)
+    return mixing.mix(docs, plan)
 
 
 STAGES = [
@@ -77,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take the ``documents`` in ``sf_dir`` through all stages, and return the training mix."""
     inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
     stages = Stages(spark, output_folder(spark, out_dir, "corpus"), inputs)
-    docs = jobs.read(spark, sf_dir, "documents")
+    docs = steps.documents(spark, sf_dir)
     for name, stage in STAGES:
 
         def write(folder: str, stage=stage, docs=docs) -> None:
