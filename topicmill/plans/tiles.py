@@ -24,11 +24,14 @@ PARTS_PER_TASK = 8
 def _deal_into_tiles(rows: DataFrame, side: int) -> tuple[DataFrame, int]:
     """Each row once per tile, with its ``_part`` and its ``_partner``; and the parts this fills."""
     rows, n_rows = counted(rows)
-    per_kind = ", ".join(f"ceil(count_if(kind = {kind}) / {side})" for kind in KINDS)
-    meetings = " + ".join(f"_parts[{a}] * _parts[{b}]" for a in KINDS for b in KINDS if not a & b)
-    parts = rows.groupBy("cell").agg(F.expr(f"array({per_kind}) AS _parts"))
+    sizes = [f"count_if(kind = {kind})" for kind in KINDS]
+    per_kind = [f"ceil({size} / {side})" for size in sizes]
+    copies = " + ".join(f"{sizes[a]} * {per_kind[b]}" for a in KINDS for b in KINDS if not a & b)
+    parts = rows.groupBy("cell").agg(
+        F.expr(f"array({', '.join(per_kind)}) AS _parts"), F.expr(f"{copies} AS _copies")
+    )
     several, n_copies = materialize_with(
-        parts.where(f"_parts != {ONE_PART}"), F.expr(f"coalesce(sum({meetings}), 0)")
+        parts.where(f"_parts != {ONE_PART}"), F.expr("coalesce(sum(_copies), 0)")
     )
     tiles = (
         lookup(rows, several, ["cell"], "left")
@@ -42,7 +45,7 @@ def _deal_into_tiles(rows: DataFrame, side: int) -> tuple[DataFrame, int]:
             f"_place * {len(KINDS)} + _other_kind AS _partner",
         )
     )
-    return tiles, n_rows // side + n_copies
+    return tiles, (n_rows + n_copies) // side
 
 
 def map_tiles(
