@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,20 @@ from topicmill.plans.blocks import arrow_schema
 
 # A chunk holds whole rows, so it exceeds this by at most one text.
 CHUNK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, np.ndarray | pa.Array]
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a few chunks at a time, unless the session has chosen a size.
+
+    A batch of the default 64 MB is held several times over outside the heap, in every task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * CHUNK_BYTES)
+
+
 def text_chunks(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> list[pa.RecordBatch]:
     """The batch in pieces whose ``text`` takes about ``limit`` bytes."""
     sizes = to_numpy(pc.binary_length(batch["text"]).fill_null(0))
@@ -28,6 +38,7 @@ def map_chunks(
     rows: DataFrame, visit: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """All the rows that ``visit`` yields for the chunks of a table with a ``text`` column."""
+    _prefer_small_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,6 +64,7 @@ def annotate(
 
     They replace columns of the same name. All other columns stay in the JVM, untouched.
     """
+    _prefer_small_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
