@@ -88,7 +88,8 @@ def reduce_candidates(
     if not len(weights):
         return candidates
     points, rng = DenseRows(candidates.T), np.random.default_rng(seed)
-    apart = points.sq_distances(candidates) * (1 - np.eye(len(weights)))
+    apart = points.sq_distances(candidates)
+    apart[apart <= NOISE * (points.sq_norms + NOISE * sq_lengths(points.matrix))] = 0
     chosen = [rng.choice(len(weights), p=weights / weights.sum())]
     while len(chosen) < k and (odds := weights * apart[chosen].min(axis=0)).any():
         trials = rng.choice(len(weights), 2 + int(np.log(k)), p=odds / odds.sum())
@@ -135,12 +136,12 @@ def cluster_rows(
         distances = rows.sq_distances(sums / np.maximum(sizes, 1))
         labels, nearest = closest(np.where(sizes > 0, distances, np.inf), rows)
         members, refilled = labels.copy(), refill
-        if refilled:
+        if refilled and nearest[refilled[0]]:
             members[refilled[0]] = refilled[1]
         sums, sizes = rows.sums(members, k), np.bincount(members, minlength=k)
         last_marks, marks = marks, np.bincount(members, own_marks, k)
         last_cost, cost, refill = cost, nearest.sum(), None
-        if not sizes.all() and nearest.any():
+        if not refilled and not sizes.all() and nearest.any():
             refill = np.lexsort([doc_ids, nearest.astype(np.float32)])[-1], sizes.argmin()
         change = ((marks - last_marks) ** 2).sum()
         if stopping.has_settled(change, len(rows), cost, last_cost) and not (refill or refilled):

@@ -318,23 +318,25 @@ class _Fit:
         return self._totals(first, self.runs)._replace(marks=np.inf)
 
     def reassign(self, sums: Model, centers: _Centers, refills: dict) -> _Totals:
-        """One pass. ``refills`` sends a document per group and run into an empty cluster."""
+        """One pass. ``refills`` sends a document into an empty cluster, unless it is a centre."""
         runs = self.runs
 
         def visit(block: Block, cells: Columns) -> Iterator[Columns]:
             for run, labels, sq_distances in centers.nearest(block, cells):
                 if (block.group, run) in refills:
                     doc_id, cluster = refills[block.group, run]
-                    labels[block.doc_ids == doc_id] = cluster
+                    labels[(block.doc_ids == doc_id) & (sq_distances > 0)] = cluster
                 slot = runs.first_slot(block.group, run)
                 yield tally(block, labels, sq_distances, runs.ks[run], slot)
 
         partial = sums.map_blocks(self.blocks, visit, CELL)
         return self._add_up(partial, centers.active)
 
-    def refills(self, sums: Model, centers: _Centers, after: _Totals) -> dict:
+    def refills(self, sums: Model, centers: _Centers, after: _Totals, refilled: dict) -> dict:
         """For each active run with an empty cluster: its worst-placed document and that cluster."""
         lacking = (self.runs.totals(after.sizes == 0) > 0) & (self.runs.totals(after.costs) > 0)
+        for place in refilled:
+            lacking[place] = False
         if not lacking.any():
             return {}
         farthest = (
@@ -355,7 +357,7 @@ class _Fit:
             before, refilled, n_passes = after, refills, n_passes + 1
             centers = _Centers(runs, active, before.sizes, before.sq_sums)
             after = self.reassign(before.sums, centers, refilled)
-            refills = self.refills(before.sums, centers, after)
+            refills = self.refills(before.sums, centers, after, refilled)
 
             last_costs, costs = costs, np.where(active, runs.totals(after.costs), costs)
             change = runs.totals((after.marks - before.marks) ** 2)
