@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicmill.functions import arrays
 from topicmill.operators import kmeans
 from topicmill.plans.joins import lookup
-from topicmill.plans.workspace import materialize
+from topicmill.plans.workspace import materialize, materialize_afresh
 
 # Stands in for a feature that every document has once, so that its sum is a group's size.
 COUNTER = -1
@@ -41,7 +41,7 @@ def _split(placed: DataFrame, paths: list[str], n_starts: int, seed: int) -> Dat
     """Lengthen these paths by a side, except in groups without two distinct vectors."""
     chosen = placed.where(F.col("path").isin(paths))
     sides = kmeans.cluster_groups(chosen, "path", 2, n_starts, seed=seed)
-    sided = materialize(placed.join(sides.select("doc_id", "cluster_id"), "doc_id", "left"))
+    sided = materialize_afresh(placed.join(sides.select("doc_id", "cluster_id"), "doc_id", "left"))
     firsts = (
         sided.groupBy("path")
         .agg(F.min_by("cluster_id", "doc_id").alias("first"), F.max("cluster_id").alias("last"))

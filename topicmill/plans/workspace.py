@@ -76,6 +76,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def materialize_afresh(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a loop that joins a table with itself.
+
+    Spark carries its size estimate through a checkpoint and multiplies estimates in a join, so
+    their digits would double with every turn. This checkpoint has no estimate.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    scanned = stored.queryExecution().toRdd(), stored.schema(), False
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(*scanned), spark)
+
+
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     """The checkpoint of the rows, followed by aggregates over them that cost no further pass."""
     if rows in _checkpoints:
