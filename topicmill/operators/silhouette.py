@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.kernels.arrow import to_batch, to_numpy
@@ -46,8 +46,8 @@ def _sum_rows(points: pa.Table, others: Members, sums: np.ndarray) -> dict:
     return own | {"other": np.tile(others.clusters, len(sums)), "total": sums.ravel()}
 
 
-def _sizes(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    sizes = rows.groupBy("cluster").agg(F.count("*").alias("n_docs"))
+def _sizes(rows: DataFrame, *further: Column) -> tuple[DataFrame, int, int]:
+    sizes = rows.groupBy("cluster").agg(F.count("*").alias("n_docs"), *further)
     sizes, n_docs, n_clusters = materialize_with(sizes, F.sum("n_docs"), F.count("*"))
     return sizes, n_docs or 0, n_clusters
 
@@ -185,17 +185,16 @@ def _plane_bounds(points: DataFrame, cells: pa.Table, n_clusters: int) -> tuple[
 
 
 def estimate_in_plane(points: DataFrame, tolerance: float) -> float | None:
-    """The mean silhouette of ``(point_id, cluster, x, y)`` rows within ``tolerance``.
+    """The mean silhouette of stored ``(point_id, cluster, x, y)`` rows within ``tolerance``.
 
     Every point is scored against a grid of cells per cluster, which bounds the result from both
     sides. If no grid brings the bounds close enough, ``estimate`` takes over.
     """
-    points = materialize(points.select("point_id", "cluster", "x", "y"))
-    _, n_points, n_clusters = _sizes(points)
+    boxes, n_points, n_clusters = _sizes(points, grid.box().alias("box"))
     if not 2 <= n_clusters < n_points:
         return None
     n_tasks = task_count(points.sparkSession, n_points, 10 * VECTORS_PER_TASK)
-    boxed = lookup(points, points.groupBy("cluster").agg(grid.box().alias("box")), ["cluster"])
+    boxed = lookup(points, boxes, ["cluster"])
     width = F.greatest(F.expr("box.x1 - box.x0"), F.expr("box.y1 - box.y0"))
     outline = F.array(F.avg("x"), F.avg("y"), F.sqrt(F.var_pop("x") + F.var_pop("y")))
     for resolution in GRID_RESOLUTIONS:
