@@ -168,8 +168,10 @@ def _vectors(rng: np.random.Generator) -> dict:
     matrix[:, 7] = 0
     broken = [None, [], [0.5] * 99, [None] * 100, [NAN] + [0.0] * 99, [0.0] * 99 + [INF]]
     centers = [*topics[:6].tolist(), topics[2].tolist(), [9.0] * 100, [NAN] * 100, [0.0]]
+    vectors = [(7 * at - 3, vec) for at, vec in enumerate(matrix.tolist() + broken)]
     return {
-        "stored_vectors": [(7 * at - 3, vec) for at, vec in enumerate(matrix.tolist() + broken)],
+        "stored_vectors": vectors,
+        "vector_feed": [(n, (9, 2, 5)[n % 3], vec) for n, vec in vectors],
         "saved_centers": [(20 - 2 * at, vec) for at, vec in enumerate(centers)],
     }
 
@@ -184,6 +186,17 @@ def _documents(rng: random.Random) -> list[tuple]:
     return [(at, *doc) for at, doc in enumerate(docs + docs[:2])]
 
 
+def _wire() -> dict:
+    """Hand cuts that cannot be used, followed by three that spell their text."""
+    cuts = [None, [], ["研究", None], ["研究", ""], ["研"], ["研究", "生命"]]
+    cuts += [["研究"], ["研", "究"], ["研究", "生命", "\t", "𠂚😀"]]
+    words = [cut and [(word, None) for word in cut] for cut in cuts]
+    return {
+        "wire_texts": list(enumerate(["\u3000研究 "] * 8 + ["研究生命\t𠂚😀", None])),
+        "wire_hand_tags": list(enumerate(words)),
+    }
+
+
 def build() -> dict[str, list[tuple]]:
     """The rows of every table."""
     rng, numbers = random.Random(7), np.random.default_rng(7)
@@ -192,6 +205,7 @@ def build() -> dict[str, list[tuple]]:
         **_news(rng),
         **_reviews(rng),
         **_vectors(numbers),
+        **_wire(),
         "travel_notes": _notes(rng),
         "run_predictions": _predictions(rng),
         "plane_points": _points(numbers),

@@ -133,7 +133,7 @@ def test_centres_follow_the_vectors_and_forget(built, follow, tmp_path, how):
 
 
 def test_deliveries_are_followed_in_order_and_only_once(spark, built, tmp_path):
-    feed = [(n, (9, 2, 5)[n % 3], vec) for n, vec in built.rows("stored_vectors")]
+    feed = built.rows("vector_feed")
     made = Tables.write(tmp_path, saved_centers=built.rows("saved_centers"))
     for arrived in ((2, 5), (9,)):
         for half in (feed[::2], feed[1::2]):

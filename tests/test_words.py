@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
-import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -156,16 +155,14 @@ def test_held_out_words_of_the_notes_are_found_at_every_length(spark, supplied,
         assert np.mean(found[length]) >= floor and np.mean(right[length]) >= floor
 
 
-@pytest.mark.parametrize("kind", ["supplied", "odd", "none"])
-def test_segmenters_are_scored_against_hand_cuts(spark, supplied, built, tmp_path, kind):
-    tables = supplied
-    if kind != "supplied":
-        cuts = [None, [], ["研究", None], ["研究", ""], ["研"], ["研究", "生命"]]
-        cuts += [["研究"], ["研", "究"], ["研究", "生命", "\t", "𠂚😀"]] * (kind == "odd")
-        hand = [(n, cut and [(word, None) for word in cut]) for n, cut in enumerate(cuts)]
-        texts = [*((n, "\u3000研究 ") for n in range(8)), (8, "研究生命\t𠂚😀"), (9, None)]
-        lists = {"dict_entries": built.rows("dict_entries")}
-        tables = Tables.write(tmp_path, wire_texts=texts, wire_hand_tags=hand, **lists)
+def test_without_usable_hand_cuts_there_are_no_scores(spark, built, tmp_path):
+    names = ("wire_texts", "wire_hand_tags", "dict_entries")
+    given = {name: built.rows(name)[:6] for name in names}
+    rows = rows_of(words.segmenter_accuracy(spark, Tables.write(tmp_path, **given).path))
+    assert [row[1:] for row in rows] == [(0, 0, 0, 0, 0, None, None, None)] * 2
+
+
+def test_segmenters_are_scored_against_hand_cuts(spark, tables):
     lexicon, bodies = plain.lexicon(tables), dict(tables.rows("wire_texts"))
     given = [(n, [one["word"] for one in cut or []]) for n, cut in tables.rows("wire_hand_tags")]
     whole = [(n, cut) for n, cut in given if cut and all(cut)]
@@ -177,7 +174,7 @@ def test_segmenters_are_scored_against_hand_cuts(spark, supplied, built, tmp_pat
         cuts = [method("".join(cut)) for cut in hand]
         n_tokens = sum(map(len, cuts))
         n = sum(len(placed(cut) & placed(true)) for cut, true in zip(cuts, hand))
-        scores = [n / n_tokens, n / n_words, 2 * n / (n_tokens + n_words)] if hand else [None] * 3
+        scores = [n / n_tokens, n / n_words, 2 * n / (n_tokens + n_words)]
         counts = len(hand), n_words, n_tokens, n, n_unlisted
         expected.append((f"segment_{method.__name__}", *counts, *scores))
     assert_rows(words.segmenter_accuracy(spark, tables.path), expected)
