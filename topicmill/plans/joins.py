@@ -177,6 +177,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], side: int)
     return left.join(right.hint("merge"), [*on, *salts]).drop(*salts)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: str) -> DataFrame:
+    """Join rows whose keys may be hot to an aggregate by the same key, without a broadcast.
+
+    Adaptive execution splits a hot key only if nothing stands between the shuffles and the join,
+    so the aggregate is finished first.
+    """
+    return rows.join(materialize(totals), on)
+
+
 def with_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group, or over all rows, without gathering the group."""
     named = [total.alias(name) for name, total in totals.items()]
