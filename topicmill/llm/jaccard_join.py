@@ -24,7 +24,7 @@ from topicmill.kernels.arrow import to_numpy
 from topicmill.llm import shingle_sets
 from topicmill.llm.chunks import Columns, identified_texts
 from topicmill.operators.components import connected_components
-from topicmill.plans.joins import salted_join
+from topicmill.plans.joins import join_totals, salted_join
 from topicmill.plans.tiles import map_tiles
 from topicmill.plans.workspace import counted, materialize
 
@@ -188,7 +188,7 @@ def _open_cells(cells: DataFrame, hubs_only: bool) -> DataFrame:
         .where("is_open")
         .selectExpr("cell", "hub.best.doc_id AS hub_id", "hub.component AS hub_component")
     )
-    rows = cells.join(hubs, "cell")
+    rows = join_totals(cells, hubs, "cell")
     is_settled = F.col("component") == F.col("hub_component")
     if hubs_only:
         rows = rows.where(~is_settled | (F.col("doc_id") == F.col("hub_id")))

@@ -18,6 +18,7 @@ from topicmill.kernels.arrow import flat, to_batch, to_numpy
 from topicmill.llm.chunks import Columns
 from topicmill.operators.components import connected_components
 from topicmill.plans.blocks import arrow_schema
+from topicmill.plans.joins import join_totals
 from topicmill.plans.ordering import number_rows
 from topicmill.plans.tiles import map_tiles
 from topicmill.plans.workspace import counted, materialize
@@ -143,7 +144,7 @@ def _count_in_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
     along = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0d, (sum, x) -> sum + x)")
     is_core = along > F.col("norm") * (math.cos(math.acos(threshold) / 2) + 1e-9)
     rows = materialize(
-        crowded.join(centres, "component").select(
+        join_totals(crowded, centres, "component").select(
             F.col("component").alias("cell"),
             is_core.cast("int").alias("kind"),
             F.col("vec_id").alias("doc_id"),
@@ -155,7 +156,8 @@ def _count_in_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
     totals = core.groupBy("cell").agg(F.sum("n_copies").alias("total"))
     count = partial(_count_in_tile, threshold=threshold)
     compared = map_tiles(rows, TILE_SIDE, count, "vec_id long, n_links long")
-    return compared.union(core.join(totals, "cell").selectExpr("doc_id", "total - n_copies"))
+    mutual = join_totals(core, totals, "cell").selectExpr("doc_id", "total - n_copies")
+    return compared.union(mutual)
 
 
 def _count_links(

@@ -23,6 +23,7 @@ from topicmill.llm.exchange import (
 )
 from topicmill.llm.words import BY_SPACE_ANY_CASE, mix
 from topicmill.plans.blocks import arrow_schema
+from topicmill.plans.joins import join_totals
 from topicmill.plans.workspace import materialize
 
 # A circle is the set of documents that hold some shingle, known by a hash of their ids. `rank`
@@ -137,7 +138,7 @@ def _add_up_crowds(crowds: DataFrame, by_doc: Exchange) -> DataFrame:
     totals = crowds.groupBy("key").agg(
         F.sum("n_holders").alias("total"), F.bit_xor("circle").alias("circle")
     )
-    counted = crowds.select("key", "n_holders", "holders").join(totals, "key")
+    counted = join_totals(crowds.select("key", "n_holders", "holders"), totals, "key")
     return counted.sortWithinPartitions("key", "holders").mapInArrow(tell_holders, BLOCKS)
 
 

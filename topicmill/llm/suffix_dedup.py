@@ -23,6 +23,7 @@ from topicmill.llm.cutting import SPANS, Ranges, merge_ranges, remove_spans
 from topicmill.llm.exchange import BLOCKS, FirstHolders, Records, bucket_counts, padded
 from topicmill.llm.words import BY_SPACE, Words, mix
 from topicmill.plans.blocks import arrow_schema
+from topicmill.plans.joins import join_totals
 from topicmill.plans.workspace import materialize, materialize_with
 
 # The windows that chose a suffix cover the words from `start` up to `end`, its context. The first
@@ -82,7 +83,7 @@ def _shared_places(texts: DataFrame, min_words: int) -> DataFrame:
         )
         .where("is_shared")
     )
-    return places.join(shared.drop("is_shared"), "head")
+    return join_totals(places, shared.drop("is_shared"), "head")
 
 
 def _cut_contexts(chunk: pa.RecordBatch) -> Iterator[Columns]:
