@@ -29,9 +29,10 @@ def build_trees(records: DataFrame) -> list[DataFrame]:
 
     Nodes have a ``replica``, a ``path`` and a ``sha256``; the leaves also say what they are.
     """
-    path = F.concat(F.md5("file"), F.lpad(F.hex("offset"), OFFSET_DIGITS, "0")).alias("path")
-    described = ["file", "offset", "length", "is_intact", "url"]
-    levels = [materialize(records.select("replica", path, "sha256", *described))]
+    path = F.concat(F.md5("file"), F.lpad(F.hex("offset"), OFFSET_DIGITS, "0"))
+    described = ["replica", "file", "offset", "length", "is_intact", "url"]
+    leaves = materialize(records.select(*described, F.unhex("sha256").alias("sha256")))
+    levels = [leaves.withColumns({"path": path, "sha256": F.lower(F.hex("sha256"))})]
     children = F.sort_array(F.collect_set(F.concat("path", "sha256")))
     for digits in LEVEL_DIGITS[-2::-1]:
         parents = levels[0].groupBy("replica", F.left("path", F.lit(digits)))
@@ -43,8 +44,8 @@ def build_trees(records: DataFrame) -> list[DataFrame]:
 def _differing(nodes: DataFrame, n_replicas: int) -> DataFrame:
     """As ``parent``, the paths at which the replicas do not all have the same node."""
     agree = (F.count_distinct("replica") == n_replicas) & (F.min("sha256") == F.max("sha256"))
-    verdicts = nodes.groupBy(F.col("path").alias("parent")).agg(agree.alias("agree"))
-    return verdicts.where("not agree").select("parent")
+    compared = nodes.groupBy(F.col("path").alias("parent")).agg(agree.alias("agree"))
+    return compared.where("not agree").select("parent")
 
 
 def suspect_leaves(levels: Sequence[DataFrame], n_replicas: int) -> DataFrame:
