@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import small_tables
 from tests.support import Tables
+from topicmill.cli import SESSION_SETTINGS
 from topicmill.plans.joins import BROADCAST_SETTING
 
 BUILT = "built"
@@ -31,9 +32,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     builder = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         # Small inputs still fill several partitions, so that partition borders get tested.
