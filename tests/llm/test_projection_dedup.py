@@ -49,6 +49,17 @@ def test_families_larger_than_the_window_get_all_their_links(spark, monkeypatch)
     assert found_in(spark, vectors, window=16, n_passes=4) == by_all_pairs(vectors)
 
 
+def test_near_duplicates_inside_a_loose_hot_cluster_are_found(spark, monkeypatch):
+    monkeypatch.setattr(projection_dedup, "TILE_SIDE", 200)
+    rng = np.random.default_rng(2)
+    centre = rng.normal(size=64)
+    vectors = [at_cosine(rng, centre, 0.9) for _ in range(700)]
+    vectors += [at_cosine(rng, vector, 0.9001) for vector in vectors[:100]]
+    vectors = rng.permutation([*vectors, *rng.normal(size=(200, 64))])
+    found, expected = found_in(spark, vectors, window=8), by_all_pairs(vectors)
+    assert [row[2:] for row in found] == [row[2:] for row in expected]
+
+
 def test_passes_grow_with_the_table():
     passes = [projection_dedup.passes_needed(n, 0.9, 128, 1e-4) for n in (0, 128, 10**5, 10**9)]
     assert passes[0] == passes[1] == 1 and 20 < passes[2] < passes[3]

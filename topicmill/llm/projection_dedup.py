@@ -2,6 +2,7 @@
 
 In each pass a vector's key is the side it takes of 64 random hyperplanes. Sorted by key, similar
 vectors tend to lie close together, so each is compared only with a window of those that follow.
+Where more vectors share a key prefix than a window covers, that whole run is compared in tiles.
 The pairs that their exact cosine confirms are united across the passes.
 """
 
@@ -15,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.kernels.arrow import flat, to_batch, to_numpy
+from topicmill.kernels.graphs import lowest_connected
 from topicmill.llm.chunks import Columns
 from topicmill.operators.components import connected_components
 from topicmill.plans.blocks import arrow_schema
-from topicmill.plans.joins import join_totals
+from topicmill.plans.joins import join_totals, lookup
 from topicmill.plans.ordering import number_rows
 from topicmill.plans.tiles import map_tiles
-from topicmill.plans.workspace import counted, materialize
+from topicmill.plans.workspace import counted, materialize, materialize_with
 
 LINKS = "src long, dst long, src_copies long, dst_copies long"
+# The vectors that agree in these columns lie next to each other in a pass.
+RUN = ["pass_no", "n_dims", "prefix"]
 KEY_BITS = 64
 WINDOWS_PER_BLOCK = 8
 # Each pass shuffles every vector once, and this many passes share one shuffle.
@@ -31,13 +35,17 @@ PASSES_PER_WAVE = 4
 TILE_SIDE = 1500
 
 
+def _prefix_bits(n_vectors: int, window: int) -> int:
+    """How many leading bits of the keys leave at most a window of vectors in an average run."""
+    return math.ceil(math.log2(max(n_vectors / window, 1)))
+
+
 def passes_needed(n_vectors: int, threshold: float, window: int, miss_rate: float) -> int:
     """How many passes miss only that share of the pairs that lie right at the threshold.
 
-    A pass finds a pair whose keys agree on enough bits to leave at most a window of others.
+    A pass connects every pair whose keys share their prefix, however many others share it too.
     """
-    n_bits = math.log2(max(n_vectors / window, 1))
-    found = (1 - math.acos(threshold) / math.pi) ** n_bits
+    found = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(n_vectors, window)
     return 1 if found == 1 else math.ceil(math.log(miss_rate) / math.log1p(-found))
 
 
@@ -53,8 +61,8 @@ def _directions(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray
         yield rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _rank(vectors: DataFrame, n_passes: int, seed: int) -> DataFrame:
-    """``(pass_no, vec_id, place)``: the order of the vectors by key, one pass after another."""
+def _rank(vectors: DataFrame, n_passes: int, n_bits: int, seed: int) -> DataFrame:
+    """``RUN`` and ``(vec_id, place)``: the order of the vectors by key, one pass after another."""
     ddl = "pass_no int, n_dims int, key long, vec_id long"
     schema = arrow_schema(ddl)
 
@@ -75,7 +83,13 @@ def _rank(vectors: DataFrame, n_passes: int, seed: int) -> DataFrame:
     # Vectors with equal keys get other neighbours in every pass.
     keys = vectors.mapInArrow(hash_all, ddl).withColumn("luck", F.hash("vec_id", "pass_no"))
     ranked = number_rows(keys, ["pass_no", "n_dims", "key", "luck", "vec_id"], "place")
-    return ranked.select("pass_no", "vec_id", "place")
+    prefix = F.shiftrightunsigned("key", KEY_BITS - n_bits) if n_bits else F.lit(0)
+    return ranked.withColumn("prefix", prefix).select(*RUN, "vec_id", "place")
+
+
+def _waves(rows: DataFrame, n_passes: int) -> Iterator[DataFrame]:
+    for first in range(0, n_passes, PASSES_PER_WAVE):
+        yield rows.where(F.col("pass_no").between(first, first + PASSES_PER_WAVE - 1))
 
 
 def _compare_windows(
@@ -100,17 +114,74 @@ def _compare_windows(
 
     # The first window of a block also serves as the end of the block before.
     blocks = F.expr(f"array(place div {block_rows}, (place - {window}) div {block_rows})")
-    placed = ranked.join(vectors, "vec_id").withColumn("block", F.explode(F.array_distinct(blocks)))
+    placed = ranked.select("pass_no", "vec_id", "place").join(vectors, "vec_id")
+    placed = placed.withColumn("block", F.explode(F.array_distinct(blocks)))
     return placed.groupBy("pass_no", "block").applyInArrow(compare, LINKS)
 
 
-def _count_in_tile(tile: pa.Table, n_first: int, threshold: float) -> Iterator[Columns]:
+def _overfull_runs(ranked: DataFrame, components: DataFrame, window: int) -> DataFrame:
+    """``(pass_no, vec_id, cell, kind)`` for the runs in which a window may have missed a link.
+
+    The members of a run's largest component are of kind 1, as they need not meet each other again.
+    """
+    members = ranked.join(components, "vec_id", "left").withColumn(
+        "component", F.coalesce("component", "vec_id")
+    )
+    runs = (
+        members.groupBy(*RUN, "component")
+        .agg(F.count("*").alias("n"), F.min("place").alias("place"))
+        .groupBy(*RUN)
+        .agg(
+            F.min("place").alias("cell"),
+            F.sum("n").alias("size"),
+            F.max(F.struct("n", "component")).alias("largest"),
+        )
+        .where(f"size > {window} + 1 and size > largest.n")
+    )
+    return lookup(members, runs, RUN).selectExpr(
+        "pass_no", "vec_id", "cell", "int(component = largest.component) AS kind"
+    )
+
+
+def _compare_tile(
+    tile: pa.Table, n_first: int, threshold: float
+) -> tuple[slice, slice, np.ndarray]:
+    """The rows of the tile's two sides, and which of them link, each pair once."""
     ((_, units),) = _directions(tile["embedding"])
-    ids, copies = to_numpy(tile["doc_id"]), to_numpy(tile["n_copies"])
     first, second = slice(n_first), slice(n_first % len(tile), None)
     linked = units[first] @ units[second].T >= threshold
-    if n_first == len(tile):
-        linked = np.triu(linked, 1)
+    return first, second, np.triu(linked, 1) if n_first == len(tile) else linked
+
+
+def _span_tile(tile: pa.Table, n_first: int, threshold: float) -> Iterator[Columns]:
+    """At most one edge per vector, which together connect just what the tile's links do."""
+    _, second, linked = _compare_tile(tile, n_first, threshold)
+    a, b = np.nonzero(linked)
+    ids = to_numpy(tile["doc_id"])
+    roots = ids[lowest_connected(len(ids), a, second.start + b)]
+    yield {"src": roots[roots != ids], "dst": ids[roots != ids]}
+
+
+def _connect_runs(
+    overfull: DataFrame, vectors: DataFrame, components: DataFrame, threshold: float
+) -> DataFrame:
+    """The components, merged wherever two vectors of an over-full run link."""
+    overfull, n_passes = materialize_with(overfull, F.max("pass_no") + 1)
+    if n_passes is None:
+        return components
+    edges, span = components.toDF("src", "dst"), partial(_span_tile, threshold=threshold)
+    for wave in _waves(overfull, n_passes):
+        rows = wave.join(vectors, "vec_id").selectExpr(
+            "cell", "kind", "vec_id AS doc_id", "embedding"
+        )
+        found = map_tiles(rows, TILE_SIDE, span, "src long, dst long")
+        edges = materialize(found.union(edges).distinct())
+    return materialize(connected_components(edges)).toDF("vec_id", "component")
+
+
+def _count_in_tile(tile: pa.Table, n_first: int, threshold: float) -> Iterator[Columns]:
+    first, second, linked = _compare_tile(tile, n_first, threshold)
+    ids, copies = to_numpy(tile["doc_id"]), to_numpy(tile["n_copies"])
     yield {"vec_id": ids[first], "n_links": linked @ copies[second]}
     yield {"vec_id": ids[second], "n_links": copies[first] @ linked}
 
@@ -223,14 +294,16 @@ def near_duplicate_vectors(
     )
 
     n_passes = n_passes or passes_needed(n_vectors, threshold, window, miss_rate)
-    ranked = _rank(vectors.select("vec_id", "embedding"), n_passes, seed)
+    n_bits = _prefix_bits(n_vectors, window)
+    ranked = _rank(vectors.select("vec_id", "embedding"), n_passes, n_bits, seed)
     links = None
-    for first in range(0, n_passes, PASSES_PER_WAVE):
-        wave = ranked.where(F.col("pass_no").between(first, first + PASSES_PER_WAVE - 1))
+    for wave in _waves(ranked, n_passes):
         found = _compare_windows(wave, vectors, threshold, window)
         links = materialize((found if links is None else found.union(links)).distinct())
 
     components = materialize(connected_components(links)).toDF("vec_id", "component")
+    overfull = _overfull_runs(ranked, components, window)
+    components = _connect_runs(overfull, vectors, components, threshold)
     per_group = (
         groups.join(_count_links(links, vectors, components, threshold, window), "vec_id", "left")
         .join(components, "vec_id", "left")
