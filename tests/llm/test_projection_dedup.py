@@ -56,8 +56,15 @@ def test_near_duplicates_inside_a_loose_hot_cluster_are_found(spark, monkeypatch
     vectors = [at_cosine(rng, centre, 0.9) for _ in range(700)]
     vectors += [at_cosine(rng, vector, 0.9001) for vector in vectors[:100]]
     vectors = rng.permutation([*vectors, *rng.normal(size=(200, 64))])
-    found, expected = found_in(spark, vectors, window=8), by_all_pairs(vectors)
-    assert [row[2:] for row in found] == [row[2:] for row in expected]
+    assert found_in(spark, vectors, window=8) == by_all_pairs(vectors)
+
+
+def test_a_loose_family_of_thousands_gets_all_its_links(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=64)
+    vectors = [at_cosine(rng, centre, 0.92) for _ in range(4000)]
+    vectors = rng.permutation([*vectors, *vectors[:50], *rng.normal(size=(90, 64))])
+    assert found_in(spark, vectors) == by_all_pairs(vectors)
 
 
 def test_passes_grow_with_the_table():

@@ -3,7 +3,8 @@
 In each pass a vector's key is the side it takes of 64 random hyperplanes. Sorted by key, similar
 vectors tend to lie close together, so each is compared only with a window of those that follow.
 Where more vectors share a key prefix than a window covers, that whole run is compared in tiles.
-The pairs that their exact cosine confirms are united across the passes.
+The pairs that their exact cosine confirms are united across the passes, and the links are then
+counted within each component.
 """
 
 import math
@@ -25,7 +26,8 @@ from topicmill.plans.ordering import number_rows
 from topicmill.plans.tiles import map_tiles
 from topicmill.plans.workspace import counted, materialize, materialize_with
 
-LINKS = "src long, dst long, src_copies long, dst_copies long"
+# Two vectors that links lead between, directly or through others.
+EDGES = "src long, dst long"
 # The vectors that agree in these columns lie next to each other in a pass.
 RUN = ["pass_no", "n_dims", "prefix"]
 KEY_BITS = 64
@@ -92,31 +94,36 @@ def _waves(rows: DataFrame, n_passes: int) -> Iterator[DataFrame]:
         yield rows.where(F.col("pass_no").between(first, first + PASSES_PER_WAVE - 1))
 
 
+def _spanning_edges(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> Columns:
+    """At most one of ``EDGES`` per vector, which connect just what the links between rows do."""
+    roots = ids[lowest_connected(len(ids), a, b)]
+    roots, ids = roots[roots != ids], ids[roots != ids]
+    return {"src": np.minimum(roots, ids), "dst": np.maximum(roots, ids)}
+
+
 def _compare_windows(
     ranked: DataFrame, vectors: DataFrame, threshold: float, window: int
 ) -> DataFrame:
-    """``LINKS`` between vectors that are at most ``window`` places apart in some pass."""
-    schema, block_rows = arrow_schema(LINKS), WINDOWS_PER_BLOCK * window
+    """``EDGES`` for the links between vectors at most ``window`` places apart in some pass."""
+    schema, block_rows = arrow_schema(EDGES), WINDOWS_PER_BLOCK * window
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
-        ids, copies = to_numpy(block["vec_id"]), to_numpy(block["n_copies"])
         is_own = to_numpy(block["place"]) // block_rows == block["block"][0].as_py()
-        found = []
+        found = [np.empty((0, 2), np.int64)]
         for rows, units in _directions(block["embedding"]):
             for first in range(0, np.count_nonzero(is_own[rows]), window):
                 cosines = units[first:][:window] @ units[first:][: 2 * window].T
-                a, b = np.nonzero(np.tril(np.triu(cosines >= threshold, 1), window))
-                a, b = rows[first + a], rows[first + b]
-                a, b = np.where(ids[a] < ids[b], [a, b], [b, a])
-                found.append(pa.record_batch([ids[a], ids[b], copies[a], copies[b]], schema=schema))
-        return pa.Table.from_batches(found, schema)
+                pairs = np.argwhere(np.tril(np.triu(cosines >= threshold, 1), window))
+                found.append(rows[first + pairs])
+        edges = _spanning_edges(to_numpy(block["vec_id"]), *np.concatenate(found).T)
+        return pa.table(edges, schema)
 
     # The first window of a block also serves as the end of the block before.
     blocks = F.expr(f"array(place div {block_rows}, (place - {window}) div {block_rows})")
     placed = ranked.select("pass_no", "vec_id", "place").join(vectors, "vec_id")
     placed = placed.withColumn("block", F.explode(F.array_distinct(blocks)))
-    return placed.groupBy("pass_no", "block").applyInArrow(compare, LINKS)
+    return placed.groupBy("pass_no", "block").applyInArrow(compare, EDGES)
 
 
 def _overfull_runs(ranked: DataFrame, components: DataFrame, window: int) -> DataFrame:
@@ -154,12 +161,9 @@ def _compare_tile(
 
 
 def _span_tile(tile: pa.Table, n_first: int, threshold: float) -> Iterator[Columns]:
-    """At most one edge per vector, which together connect just what the tile's links do."""
     _, second, linked = _compare_tile(tile, n_first, threshold)
     a, b = np.nonzero(linked)
-    ids = to_numpy(tile["doc_id"])
-    roots = ids[lowest_connected(len(ids), a, second.start + b)]
-    yield {"src": roots[roots != ids], "dst": ids[roots != ids]}
+    yield _spanning_edges(to_numpy(tile["doc_id"]), a, second.start + b)
 
 
 def _connect_runs(
@@ -174,7 +178,7 @@ def _connect_runs(
         rows = wave.join(vectors, "vec_id").selectExpr(
             "cell", "kind", "vec_id AS doc_id", "embedding"
         )
-        found = map_tiles(rows, TILE_SIDE, span, "src long, dst long")
+        found = map_tiles(rows, TILE_SIDE, span, EDGES)
         edges = materialize(found.union(edges).distinct())
     return materialize(connected_components(edges)).toDF("vec_id", "component")
 
@@ -186,8 +190,8 @@ def _count_in_tile(tile: pa.Table, n_first: int, threshold: float) -> Iterator[C
     yield {"vec_id": ids[second], "n_links": copies[first] @ linked}
 
 
-def _count_in_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
-    """``(vec_id, n_links)`` that add up to all links among each component's crowded vectors.
+def _count_links(members: DataFrame, threshold: float) -> DataFrame:
+    """``(vec_id, n_links)``: all links within each component, each counting for all its copies.
 
     Vectors within half the threshold's angle of the centre all link with each other, and are
     counted without being compared. The others are compared in tiles, which emit only counts.
@@ -199,11 +203,11 @@ def _count_in_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
             units[rows] = np.fromiter(found, object, len(rows))
         return pa.array(units, pa.list_(pa.float64()))
 
-    crowded = materialize(
-        crowded.withColumn("unit", F.arrow_udf(unit_vectors, "array<double>")("embedding"))
+    members = materialize(
+        members.withColumn("unit", F.arrow_udf(unit_vectors, "array<double>")("embedding"))
     )
     centres = (
-        crowded.select("component", F.posexplode("unit"))
+        members.select("component", F.posexplode("unit"))
         .groupBy("component", "pos")
         .agg(F.sum("col").alias("value"))
         .groupBy("component")
@@ -215,7 +219,7 @@ def _count_in_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
     along = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0d, (sum, x) -> sum + x)")
     is_core = along > F.col("norm") * (math.cos(math.acos(threshold) / 2) + 1e-9)
     rows = materialize(
-        join_totals(crowded, centres, "component").select(
+        join_totals(members, centres, "component").select(
             F.col("component").alias("cell"),
             is_core.cast("int").alias("kind"),
             F.col("vec_id").alias("doc_id"),
@@ -228,30 +232,7 @@ def _count_in_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
     count = partial(_count_in_tile, threshold=threshold)
     compared = map_tiles(rows, TILE_SIDE, count, "vec_id long, n_links long")
     mutual = join_totals(core, totals, "cell").selectExpr("doc_id", "total - n_copies")
-    return compared.union(mutual)
-
-
-def _count_links(
-    links: DataFrame, vectors: DataFrame, components: DataFrame, threshold: float, window: int
-) -> DataFrame:
-    """``(vec_id, n_links)``, where a link to a vector counts for all of its copies.
-
-    A vector with a window's worth of partners may have more than the passes could show it, so the
-    links among such crowded vectors are counted anew.
-    """
-    ends = links.selectExpr("src AS vec_id", "dst AS partner", "dst_copies AS n_links").union(
-        links.select("dst", "src", "src_copies")
-    )
-    crowded, n_crowded = counted(
-        ends.groupBy("vec_id").count().where(F.col("count") >= window).select("vec_id")
-    )
-    counts = ends.select("vec_id", "n_links")
-    if n_crowded:
-        among = ends.join(crowded, "vec_id").join(crowded.toDF("partner"), "partner")
-        members = vectors.join(crowded, "vec_id").join(components, "vec_id")
-        counts = counts.union(among.select("vec_id", -F.col("n_links")))
-        counts = counts.union(_count_in_crowds(members, threshold))
-    return counts.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    return compared.union(mutual).groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
 def near_duplicate_vectors(
@@ -266,8 +247,9 @@ def near_duplicate_vectors(
 
     Gives ``(vec_id, n_links, component_id, kept)`` for every row: the other vectors linked
     directly, the smallest id that links lead to, and whether that is the row's own. No link lies
-    below the threshold. Unless ``n_passes`` is given, it grows with the table so that about
-    ``miss_rate`` of the pairs right at the threshold are missed, and fewer of the closer ones.
+    below the threshold. Unless ``n_passes`` is given, it grows with the table so that a pair right
+    at the threshold stays apart with a chance of at most ``miss_rate``, and a closer one with less.
+    Within a component, every link is counted.
 
     Equal vectors are merged before the passes and always link. A vector that is null, empty or
     zero, holds a null or non-finite value, or has no id, links with nothing and is kept. Vectors of
@@ -296,16 +278,16 @@ def near_duplicate_vectors(
     n_passes = n_passes or passes_needed(n_vectors, threshold, window, miss_rate)
     n_bits = _prefix_bits(n_vectors, window)
     ranked = _rank(vectors.select("vec_id", "embedding"), n_passes, n_bits, seed)
-    links = None
+    edges = None
     for wave in _waves(ranked, n_passes):
         found = _compare_windows(wave, vectors, threshold, window)
-        links = materialize((found if links is None else found.union(links)).distinct())
+        edges = materialize((found if edges is None else found.union(edges)).distinct())
 
-    components = materialize(connected_components(links)).toDF("vec_id", "component")
+    components = materialize(connected_components(edges)).toDF("vec_id", "component")
     overfull = _overfull_runs(ranked, components, window)
     components = _connect_runs(overfull, vectors, components, threshold)
     per_group = (
-        groups.join(_count_links(links, vectors, components, threshold, window), "vec_id", "left")
+        groups.join(_count_links(vectors.join(components, "vec_id"), threshold), "vec_id", "left")
         .join(components, "vec_id", "left")
         .select(
             "digest",
