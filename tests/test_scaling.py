@@ -3,7 +3,11 @@
 import numpy as np
 import pytest
 
-from topicmill.operators import mixture
+from tests import plain
+from tests.support import assert_rows
+from topicmill.kernels import distances, pivots
+from topicmill.kernels.rows import DenseRows
+from topicmill.operators import mixture, neighbors
 from topicmill.plans import models
 
 
@@ -39,3 +43,43 @@ def test_the_counts_of_a_large_mixture_stay_on_the_executors(spark, relayed, mon
     treat_as_large(monkeypatch)
     assert sorted(mixture.cluster(docs, how).collect()) == expected
     assert relayed == []
+
+
+def one_topic(n_vectors):
+    """A cloud that no plane divides, in which every vector has a twin at about distance 0.5."""
+    rng = np.random.default_rng(1)
+    cloud = rng.normal(0, 0.22, (n_vectors // 2, 100))
+    return np.vstack([cloud, cloud + rng.normal(0, 0.05, cloud.shape)])
+
+
+def pairs_within(matrix, radius):
+    return [(a, b) for a, near in enumerate(plain.neighbors(matrix, radius)) for b in near if a < b]
+
+
+def test_the_vectors_of_a_large_topic_are_sent_a_few_times(spark, monkeypatch):
+    n_sent, in_tile = spark.sparkContext.accumulator(0), neighbors.Search.in_tile
+
+    def count_rows(search, tile, n_first):
+        n_sent.add(len(tile))
+        return in_tile(search, tile, n_first)
+
+    monkeypatch.setattr(neighbors.Search, "in_tile", count_rows)
+    monkeypatch.setattr(neighbors, "DENSE_TILE_SIDE", 50)
+    monkeypatch.setattr(pivots, "PIVOT_COUNTS", (4,))
+    matrix = one_topic(1000)
+    rows = [(n, 1, vec) for n, vec in enumerate(matrix.tolist())]
+    points = spark.createDataFrame(rows, "doc_id long, weight long, vec array<double>")
+    pairs = neighbors.dense_pairs(points, neighbors.Search([0.25])).select("id_a", "id_b")
+    assert_rows(pairs, pairs_within(matrix, 0.5))
+    assert n_sent.value <= 3 * len(matrix)
+
+
+def test_no_split_adds_more_rows_than_it_saves_comparisons():
+    sample = DenseRows(one_topic(1000))
+    assert pivots.choose_pivots(sample, np.ones(1000, bool), 10**6, 0.35, 500) is None
+
+
+def test_ruling_out_on_few_dimensions_loses_no_pair():
+    matrix = one_topic(1000)
+    found = [pair for a, b, _ in distances.close_dense(matrix, 1000, 0.25) for pair in zip(a, b)]
+    assert sorted(found) == sorted(pairs_within(matrix, 0.5))

@@ -39,8 +39,14 @@ def choose_pivots(
 ) -> np.ndarray | None:
     """The pivots that split a cell of ``n_rows`` most cheaply, or None if no split pays.
 
-    Sending a row to a cell costs as much as ``copy_cost`` comparisons.
+    Sending a row to a cell costs as much as ``copy_cost`` comparisons. The copies of successive
+    splits multiply, so a split must also cut the cost by a larger factor than it adds rows.
     """
+    fitted = sample
+    if 1 < len(sample) < n_rows:
+        # Pivots seem to part the rows that they were fitted to, so other rows judge them.
+        fitted, sample = DenseRows(sample.matrix[::2]), DenseRows(sample.matrix[1::2])
+        is_home = is_home[1::2]
     scale = n_rows / len(sample)
 
     def comparisons(cell: np.ndarray, at_home: np.ndarray) -> float:
@@ -49,11 +55,12 @@ def choose_pivots(
 
     best, least = None, WORTHWHILE * comparisons(np.zeros(len(sample), int), is_home)
     for k in PIVOT_COUNTS:
-        labels, _ = cluster_rows(sample, np.arange(len(sample)), k, (k,), Stopping(max_iter=3))
+        labels, _ = cluster_rows(fitted, np.arange(len(fitted)), k, (k,), Stopping(max_iter=3))
         sizes = np.bincount(labels, minlength=k)
-        pivots = (sample.sums(labels, k)[:, sizes > 0] / sizes[sizes > 0]).T
+        pivots = (fitted.sums(labels, k)[:, sizes > 0] / sizes[sizes > 0]).T
         _, cell, at_home = cells_in_reach(sample, is_home, pivots, radius)
         cost = comparisons(cell, at_home) + copy_cost * scale * len(cell)
+        cost *= len(cell) / len(sample)
         if cost < least:
             best, least = pivots, cost
     return best
