@@ -1,5 +1,7 @@
 """What trainings, searches and taggers move and hold. All texts and vectors here are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -83,3 +85,13 @@ def test_ruling_out_on_few_dimensions_loses_no_pair():
     matrix = one_topic(1000)
     found = [pair for a, b, _ in distances.close_dense(matrix, 1000, 0.25) for pair in zip(a, b)]
     assert sorted(found) == sorted(pairs_within(matrix, 0.5))
+
+
+def test_a_tight_family_is_measured_in_little_memory():
+    family = np.random.default_rng(2).normal(0, 0.01, (1100, 100))
+    tracemalloc.start()
+    n_pairs = sum(len(a) for a, _, _ in distances.close_dense(family, len(family), 0.25))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_pairs == 1100 * 1099 // 2
+    assert peak < 40e6
