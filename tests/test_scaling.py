@@ -9,7 +9,7 @@ from tests import plain
 from tests.support import assert_rows
 from topicmill.kernels import distances, pivots
 from topicmill.kernels.rows import DenseRows
-from topicmill.operators import mixture, neighbors
+from topicmill.operators import kmeans, mixture, neighbors
 from topicmill.plans import models
 
 
@@ -95,3 +95,36 @@ def test_a_tight_family_is_measured_in_little_memory():
     tracemalloc.stop()
     assert n_pairs == 1100 * 1099 // 2
     assert peak < 40e6
+
+
+def topic_vectors(spark, n_docs):
+    rng, docs = np.random.default_rng(3), topic_terms(n_docs)
+    rows = [(n, n % 2, terms, rng.random(5).tolist()) for n, terms in enumerate(docs)]
+    ddl = "doc_id long, site int, features array<long>, values array<double>"
+    return spark.createDataFrame(rows, ddl).coalesce(2)
+
+
+@pytest.fixture
+def relayed_in_passes(relayed, monkeypatch):
+    """For each pass of k-means, whether a model went through the driver."""
+    went, reassign = [], kmeans._Fit.reassign
+
+    def record(*arguments):
+        relayed.clear()
+        totals = reassign(*arguments)
+        went.append(bool(relayed))
+        return totals
+
+    monkeypatch.setattr(kmeans._Fit, "reassign", record)
+    return went
+
+
+def test_the_centers_of_large_groups_stay_on_the_executors(spark, relayed_in_passes, monkeypatch):
+    def clusters():
+        return kmeans.cluster_groups(topic_vectors(spark, 80), "site", 3, 2, kmeans.Stopping(3))
+
+    expected = [tuple(row) for row in clusters().collect()]
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(kmeans, "SMALL_GROUP_DOCS", 5)
+    assert_rows(clusters(), expected)
+    assert set(relayed_in_passes) == {False}
