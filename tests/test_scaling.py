@@ -128,3 +128,22 @@ def test_the_centers_of_large_groups_stay_on_the_executors(spark, relayed_in_pas
     monkeypatch.setattr(kmeans, "SMALL_GROUP_DOCS", 5)
     assert_rows(clusters(), expected)
     assert set(relayed_in_passes) == {False}
+
+
+def test_a_text_vector_is_not_stored_once_per_crowded_term(spark, monkeypatch):
+    rows = [(n, 1, terms, [5**-0.5] * 5) for n, terms in enumerate(topic_terms(80))]
+    ddl = "doc_id long, weight long, features array<long>, values array<double>"
+    points = spark.createDataFrame(rows, ddl)
+    stored, checkpoint = [], type(points).checkpoint
+
+    def record(table):
+        stored.append(set(table.columns))
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(points), "checkpoint", record)
+    monkeypatch.setattr(neighbors, "CROWDED_TERM", 2)
+    pairs = neighbors.sparse_pairs(points, neighbors.Search([0.49])).select("id_a", "id_b")
+    terms = [set(row[2]) for row in rows]
+    close = [(a, b) for b in range(80) for a in range(b) if len(terms[a] & terms[b]) >= 4]
+    assert_rows(pairs, close)
+    assert not any({"cell", "features"} <= columns for columns in stored)
