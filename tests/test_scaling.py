@@ -147,3 +147,12 @@ def test_a_text_vector_is_not_stored_once_per_crowded_term(spark, monkeypatch):
     close = [(a, b) for b in range(80) for a in range(b) if len(terms[a] & terms[b]) >= 4]
     assert_rows(pairs, close)
     assert not any({"cell", "features"} <= columns for columns in stored)
+
+
+def test_a_model_that_outgrew_the_broadcast_stays_away(spark, relayed_in_passes, monkeypatch):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(
+        "topicmill.plans.shards.broadcast_limit", lambda _: 10**9 if relayed_in_passes else 0
+    )
+    kmeans.fit(topic_vectors(spark, 80), 10, 4, kmeans.Stopping(2))
+    assert relayed_in_passes == [False, False]
