@@ -1,5 +1,6 @@
 """What trainings, searches and taggers move and hold. All texts and vectors here are made up."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -9,7 +10,7 @@ from tests import plain
 from tests.support import assert_rows
 from topicmill.kernels import distances, pivots
 from topicmill.kernels.rows import DenseRows
-from topicmill.operators import kmeans, mixture, neighbors
+from topicmill.operators import kmeans, mixture, neighbors, tagging
 from topicmill.plans import models
 
 
@@ -156,3 +157,25 @@ def test_a_model_that_outgrew_the_broadcast_stays_away(spark, relayed_in_passes,
     )
     kmeans.fit(topic_vectors(spark, 80), 10, 4, kmeans.Stopping(2))
     assert relayed_in_passes == [False, False]
+
+
+def shuffled_columns(rows, capsys):
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
+@pytest.fixture
+def lexicon(spark):
+    entries = [("the", 9, "u"), ("cat", 5, "n"), ("hat", 5, "n"), ("runs", 5, "v")]
+    return spark.createDataFrame(entries, "term string, freq long, word_tag string")
+
+
+def test_a_taught_tagger_shuffles_only_whole_texts(spark, lexicon, capsys, monkeypatch):
+    monkeypatch.setattr("topicmill.plans.products.BAND_LABELS", 3)
+    rows = [(n, ["the", noun, "runs", "."], list("unvw")) for n, noun in enumerate(["cat", "hat"])]
+    hand = spark.createDataFrame(rows, "doc_id long, tokens array<string>, tags array<string>")
+    tagged = tagging.tag_in_context(hand.drop("tags"), lexicon, {}, hand)
+    assert shuffled_columns(tagged, capsys) == [["doc_id", "tokens"]]
+    expected = [(n, place, tag) for n in range(2) for place, tag in enumerate("unv")]
+    assert_rows(tagged.select("doc_id", "token_pos", "word_tag"), expected)

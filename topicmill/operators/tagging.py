@@ -15,13 +15,16 @@ from topicmill.functions import arrays, text
 from topicmill.kernels.arrow import lists, offsets_of, to_numpy
 from topicmill.kernels.viterbi import best_labels
 from topicmill.plans.joins import lookup, reusable
-from topicmill.plans.products import label_sums
-from topicmill.plans.workspace import materialize, materialize_with
+from topicmill.plans.products import band_sums
+from topicmill.plans.workspace import materialize, materialize_with, task_count
 
 # The tags that Chinese word lists commonly give to names, numerals and signs.
 ENTITY_TYPES = {"nr": "person", "ns": "place", "nt": "organisation"}
 NUMERAL_TAG, SIGN_TAG = "m", "w"
 WORD = ["doc_id", "token_pos"]
+# What a word carries through decoding, so that the result needs no join with the words.
+DETAILS = ["token", "word_tag", "in_lexicon", "rule", "fixed"]
+TOKENS_PER_TASK = 500_000
 # What hints at a word's tag, and how many sightings of the clue weigh as much as the tag's share.
 CLUES = {
     "word_before": 10,
@@ -51,6 +54,12 @@ def _translate(key: Column, meanings: Mapping[str, str]) -> Column:
     return result
 
 
+def _dealt(docs: DataFrame) -> DataFrame:
+    """The stored texts, dealt out whole. Their words get rows only inside these partitions."""
+    docs, n_tokens = materialize_with(docs.select("doc_id", "tokens"), F.sum(F.size("tokens")))
+    return docs.repartition(task_count(docs.sparkSession, n_tokens or 0, TOKENS_PER_TASK), "doc_id")
+
+
 def _in_context(docs: DataFrame, lexicon: DataFrame, cues: Mapping[str, str]) -> DataFrame:
     """``tag_from_lexicon`` without white space, with neighbours and the tags that rules give."""
     in_text = Window.partitionBy("doc_id").orderBy("token_pos")
@@ -59,7 +68,7 @@ def _in_context(docs: DataFrame, lexicon: DataFrame, cues: Mapping[str, str]) ->
     last_word = F.last(F.when(is_word, F.col("token")), ignorenulls=True).over(earlier)
     is_numeral = F.col("word_tag").isNull() & F.col("token").rlike(r"^\p{N}+\z")
     return (
-        tag_from_lexicon(docs.select("doc_id", "tokens").repartition("doc_id"), lexicon)
+        tag_from_lexicon(_dealt(docs), lexicon)
         .where(text.strip("token") != "")
         .withColumns(
             {
@@ -80,10 +89,15 @@ def _examples(words: DataFrame, tag: Column, by_hand: bool) -> DataFrame:
     return known.where("tag is not null").withColumn("by_hand", F.lit(by_hand))
 
 
+def _clue_terms(clues: Mapping[str, int]) -> str:
+    """SQL for a word's clues, each as its kind followed by its value, or null if it has none."""
+    values = ", ".join(f"concat('{kind}:', {clue})" for kind, clue in enumerate(clues))
+    return f"array({values})"
+
+
 def _clues(words: DataFrame, clues: Mapping[str, int], *columns: str) -> DataFrame:
     """One row per word and clue; ``term`` is the clue's ``kind`` followed by its value."""
-    values = ", ".join(f"concat('{kind}:', {clue})" for kind, clue in enumerate(clues))
-    found = words.selectExpr(*columns, f"posexplode(array({values})) AS (kind, term)")
+    found = words.selectExpr(*columns, f"posexplode({_clue_terms(clues)}) AS (kind, term)")
     return found.where("term is not null")
 
 
@@ -113,61 +127,74 @@ def _evidence(examples: DataFrame, clues: Mapping[str, int]) -> DataFrame:
     return counts.join(shares, ["peers", "tag"]).select("term", "tag", value)
 
 
-def _sequence_model(examples: DataFrame, tags: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each tag's log count of distinct words, and how much likelier than by chance it follows each.
+def _sequence_model(
+    examples: DataFrame, rule_tags: set[str]
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The tags, their log counts of distinct words, and how much likelier each follows each.
 
-    Both have one figure per tag or pair of tags, whatever the size of the corpus.
+    That is one figure per tag or pair of tags, whatever the size of the corpus.
     """
-    n_words, n_pairs = np.zeros(len(tags)), np.ones((len(tags), len(tags)))
     word = F.when(F.col("sign").isNull(), F.col("token"))
-    counts = examples.groupingSets([["tag"], ["tag", "next_tag"]], "tag", "next_tag").agg(
-        F.grouping("next_tag"), F.count("*"), F.count_distinct(word)
-    )
-    for tag, next_tag, is_total, n, n_distinct in counts.collect():
+    by_tags = examples.groupingSets([["tag"], ["tag", "next_tag"]], "tag", "next_tag")
+    counts = by_tags.agg(F.grouping("next_tag"), F.count("*"), F.count_distinct(word)).collect()
+    tags = sorted({*rule_tags, *(row.tag for row in counts)})
+    n_words, n_pairs = np.zeros(len(tags)), np.ones((len(tags), len(tags)))
+    for tag, next_tag, is_total, n, n_distinct in counts:
         if is_total:
             n_words[tags.index(tag)] = n_distinct
         elif next_tag is not None:
             n_pairs[tags.index(tag), tags.index(next_tag)] += n
     by_chance = np.outer(n_pairs.sum(axis=1), n_pairs.sum(axis=0)) / n_pairs.sum()
-    return np.log(n_words + 1e-30), np.log(n_pairs / by_chance)
+    return tags, np.log(n_words + 1e-30), np.log(n_pairs / by_chance)
 
 
 def _decode(
     words: DataFrame, examples: DataFrame, clues: Mapping[str, int], rule_tags: set[str]
 ) -> DataFrame:
-    """A ``guess`` for each word, given the ``fixed`` tags; null if the examples allow none."""
-    examples, seen = materialize_with(examples, F.collect_set("tag"))
-    tags = sorted({*rule_tags, *seen})
-    priors, transitions = _sequence_model(examples, tags)
+    """A ``guess`` for each word, given the ``fixed`` tags; null if the examples allow none.
+
+    Words are scored and decoded in the partitions of their texts, and keep their ``DETAILS``.
+    """
+    tags, priors, transitions = _sequence_model(examples, rule_tags)
     names = F.array(*map(F.lit, tags))
     learnt = arrays.literal([tag if n >= 0 else None for tag, n in zip(tags, priors)], "string")
 
     @F.arrow_udf("array<long>")
-    def best_sequence(texts: pa.Array) -> pa.Array:
-        positions, labels, totals = map(to_numpy, texts.flatten().flatten())
-        owners = np.repeat(np.arange(len(texts)), to_numpy(texts.value_lengths()))
-        opens = (np.diff(positions, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    def best_sequence(
+        places: pa.Array, first_labels: pa.Array, fixed_labels: pa.Array, bands: pa.Array
+    ) -> pa.Array:
+        n_rows = to_numpy(places.value_lengths())
+        place, first, fixed = (to_numpy(c.flatten()) for c in (places, first_labels, fixed_labels))
+        sums, owners = to_numpy(bands.flatten()), np.repeat(np.arange(len(places)), n_rows)
+        opens = (np.diff(place, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+        word, labels = np.cumsum(opens) - 1, first[:, None] + np.arange(sums.shape[1])
+        is_option = np.where(fixed[:, None] < 0, labels < len(tags), labels == fixed[:, None])
+        options = word[np.nonzero(is_option)[0]], labels[is_option]
         scores = np.full((opens.sum(), len(tags)), -np.inf)
         # Rounded, so that the order in which clues were added up cannot decide a tie.
-        scores[np.cumsum(opens) - 1, labels] = totals.round(9) + priors[labels]
-        lengths = np.bincount(owners[opens], minlength=len(texts))
-        return lists(offsets_of(lengths), best_labels(scores, lengths, transitions))
+        scores[options] = sums[is_option].round(9) + priors[options[1]]
+        lengths = np.bincount(owners[opens], minlength=len(places))
+        return lists(offsets_of(n_rows), best_labels(scores, lengths, transitions)[word])
 
     def number(tag: str) -> Column:
         return (F.array_position(names, F.col(tag)) - 1).alias("label_no")
 
     model = _evidence(examples, clues).select("term", number("tag"), "value")
-    hints = _clues(words.where("fixed is null").repartition("doc_id"), clues, *WORD)
-    certain = words.where("fixed is not null").select(*WORD, number("fixed"), F.lit(0.0))
-    option = F.struct("token_pos", "label_no", "total")
-    chosen = F.arrays_zip(F.array_distinct("options.token_pos"), best_sequence("options"))
+    keys, needed = [*WORD, *DETAILS], f"if(fixed is null, {_clue_terms(clues)}, null)"
+    hints = words.selectExpr(*keys, f"posexplode_outer({needed}) AS (kind, term)")
+    copies = "int(count_if(coalesce(kind, 0) = 0))"
+    fields = ["token_pos", "first_label", "fixed_label", "sums"]
+    chosen = F.arrays_zip("words", best_sequence(*(F.col("words")[name] for name in fields)))
     return (
-        label_sums(hints, model, len(tags), lambda value: value, keys=WORD)
-        .union(certain)
+        band_sums(hints, model, len(tags), lambda value: value, keys, n_copies=copies)
+        .withColumn("fixed_label", F.coalesce(number("fixed"), F.lit(-1)))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(option)).alias("options"))
-        .select("doc_id", F.inline_outer(chosen).alias("token_pos", "label_no"))
-        .select(*WORD, learnt[F.expr("int(label_no)")].alias("guess"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields, *DETAILS, "n_copies"))).alias("words"))
+        .select("doc_id", F.inline_outer(chosen).alias("word", "label_no"))
+        .where("word.first_label = 0")
+        .select("doc_id", "word.*", learnt[F.expr("int(label_no)")].alias("guess"))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), "n_copies")))
+        .select(*keys, "guess")
     )
 
 
@@ -187,27 +214,28 @@ def tag_in_context(
     one; being a ``numeral``; the ``lexicon``; or the ``context``.
     """
     lexicon, by_rule = reusable(lexicon), F.coalesce("sign", "cue", "numeral")
-    words = materialize(_in_context(docs, lexicon, cues))
+    words = _in_context(docs, lexicon, cues)
     clues, fixed = CLUES, F.coalesce(by_rule, "word_tag")
     examples = _examples(words, F.coalesce("sign", "word_tag"), by_hand=False)
     if hand_tagged is not None:
         given = hand_tagged.select("doc_id", F.posexplode("tags").alias("token_pos", "tag"))
         taught = _in_context(hand_tagged, lexicon, cues).join(given, WORD)
-        examples = examples.unionByName(_examples(taught, F.coalesce("sign", "tag"), by_hand=True))
+        taught = materialize(_examples(taught, F.coalesce("sign", "tag"), by_hand=True))
+        examples = examples.unionByName(taught)
         if not given.dropna().isEmpty():
             clues, fixed = CLUES | HAND_CLUES, by_rule
     rule_tags = {SIGN_TAG, NUMERAL_TAG, *cues.values()}
-    guesses = _decode(words.withColumn("fixed", fixed), examples, clues, rule_tags)
+    rule = F.coalesce(*(F.when(F.isnotnull(name), name) for name in ("sign", "cue", "numeral")))
+    words = words.where("doc_id is not null").withColumns({"fixed": fixed, "rule": rule})
     source = (
-        F.when(F.col("cue").isNotNull(), "cue")
-        .when(F.col("numeral").isNotNull(), "numeral")
+        F.when(F.col("rule").isNotNull(), F.col("rule"))
         .when(F.col("guess") == F.col("word_tag"), "lexicon")
         .when(F.col("guess").isNotNull(), "context")
     )
     return (
-        words.where("sign is null")
-        .join(guesses, WORD)
-        .withColumn("guess", F.coalesce(fixed, "guess"))
+        _decode(words, examples, clues, rule_tags)
+        .where("rule is distinct from 'sign'")
+        .withColumn("guess", F.coalesce("fixed", "guess"))
         .select(
             *WORD,
             "token",

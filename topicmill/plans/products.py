@@ -12,7 +12,7 @@ from topicmill.plans.joins import lookup
 BAND_LABELS = 32
 
 
-def label_sums(
+def band_sums(
     entries: DataFrame,
     cells: DataFrame,
     n_labels: int,
@@ -20,13 +20,13 @@ def label_sums(
     keys: Sequence[str] = ("doc_id",),
     **totals: str,
 ) -> DataFrame:
-    """Per document and ``label_no``: the ``total`` score of the document's entries.
+    """Per document and band: the ``sums`` of its entries' scores, from the ``first_label`` on.
 
     ``entries`` have the ``keys`` of their document and a ``term``, which may be null. ``cells``
     are the model, as ``(term, label_no, value)`` with labels numbered from 0; without any label,
     each document still gets a row for number 0. ``score`` turns the name of a value into SQL for
     an entry's score, which is 0 where the model has no value. ``totals`` are further SQL
-    aggregates over each document's entries.
+    aggregates over each document's entries. The last band is filled up with zeros.
     """
     n_labels = max(n_labels, 1)
     n_bands = math.ceil(n_labels / BAND_LABELS)
@@ -44,7 +44,22 @@ def label_sums(
         lookup(in_bands, bands, ["term", "band"], "left")
         .groupBy(*keys, "band")
         .agg(F.expr(f"array({sums}) AS sums"), *(F.expr(f"{s} AS {n}") for n, s in totals.items()))
-        .selectExpr(*keys, "band", *totals, "posexplode(sums) AS (place, total)")
-        .selectExpr(*keys, f"band * {width}L + place AS label_no", "total", *totals)
-        .where(F.col("label_no") < n_labels)
+        .selectExpr(*keys, f"band * {width}L AS first_label", "sums", *totals)
+    )
+
+
+def label_sums(
+    entries: DataFrame,
+    cells: DataFrame,
+    n_labels: int,
+    score: Callable[[str], str],
+    keys: Sequence[str] = ("doc_id",),
+    **totals: str,
+) -> DataFrame:
+    """``band_sums`` as one row per document and ``label_no``, with the ``total`` score."""
+    return (
+        band_sums(entries, cells, n_labels, score, keys, **totals)
+        .selectExpr(*keys, "first_label", *totals, "posexplode(sums) AS (place, total)")
+        .selectExpr(*keys, "first_label + place AS label_no", "total", *totals)
+        .where(F.col("label_no") < max(n_labels, 1))
     )
