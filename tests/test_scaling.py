@@ -11,7 +11,7 @@ from tests.support import assert_rows
 from topicmill.kernels import distances, pivots
 from topicmill.kernels.rows import DenseRows
 from topicmill.operators import kmeans, mixture, neighbors, tagging
-from topicmill.plans import models
+from topicmill.plans import blocks, models
 
 
 @pytest.fixture
@@ -179,3 +179,11 @@ def test_a_taught_tagger_shuffles_only_whole_texts(spark, lexicon, capsys, monke
     assert shuffled_columns(tagged, capsys) == [["doc_id", "tokens"]]
     expected = [(n, place, tag) for n in range(2) for place, tag in enumerate("unv")]
     assert_rows(tagged.select("doc_id", "token_pos", "word_tag"), expected)
+
+
+def test_a_task_gets_the_model_rows_of_one_block(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 20)
+    docs = spark.range(60, numPartitions=1).selectExpr("id AS doc_id", "array(0L, 1L) AS features")
+    held = blocks.HeldBlocks(blocks.pack(docs))
+    tasks = held.rows(aligned=True).selectExpr("spark_partition_id()").collect()
+    assert len(set(tasks)) == held.n_blocks == 6
