@@ -187,3 +187,19 @@ def test_a_task_gets_the_model_rows_of_one_block(spark, monkeypatch):
     held = blocks.HeldBlocks(blocks.pack(docs))
     tasks = held.rows(aligned=True).selectExpr("spark_partition_id()").collect()
     assert len(set(tasks)) == held.n_blocks == 6
+
+
+def test_a_model_beyond_the_broadcast_limit_travels_as_arrays(spark, monkeypatch):
+    def never(*_):
+        raise AssertionError("the model was sent as a nested row per feature")
+
+    def after_seeding(*arguments):
+        monkeypatch.setattr(models, "broadcast_limit", lambda _: 5000)
+        monkeypatch.setattr("topicmill.plans.shards.broadcast_limit", lambda _: 5000)
+        return reassign(*arguments)
+
+    vectors, reassign = topic_vectors(spark, 80), kmeans._Fit.reassign
+    expected = kmeans.fit(vectors, 10, 4, kmeans.Stopping(2)).cost
+    monkeypatch.setattr(kmeans._Fit, "reassign", after_seeding)
+    monkeypatch.setattr(models.JoinedModel, "map_blocks", never)
+    assert kmeans.fit(vectors, 10, 4, kmeans.Stopping(2)).cost == pytest.approx(expected)
