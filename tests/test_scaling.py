@@ -10,7 +10,7 @@ from tests import plain
 from tests.support import assert_rows
 from topicmill.kernels import distances, pivots
 from topicmill.kernels.rows import DenseRows
-from topicmill.operators import kmeans, mixture, neighbors, tagging
+from topicmill.operators import kmeans, mixture, neighbors, tagging, topic_tree
 from topicmill.plans import blocks, models
 
 
@@ -203,3 +203,11 @@ def test_a_model_beyond_the_broadcast_limit_travels_as_arrays(spark, monkeypatch
     monkeypatch.setattr(kmeans._Fit, "reassign", after_seeding)
     monkeypatch.setattr(models.JoinedModel, "map_blocks", never)
     assert kmeans.fit(vectors, 10, 4, kmeans.Stopping(2)).cost == pytest.approx(expected)
+
+
+def test_large_topics_are_split_on_the_executors(spark, relayed_in_passes, monkeypatch):
+    expected = topic_tree.grow(topic_vectors(spark, 16), 2).costs
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(kmeans, "SMALL_GROUP_DOCS", 5)
+    assert topic_tree.grow(topic_vectors(spark, 16), 2).costs == pytest.approx(expected)
+    assert set(relayed_in_passes) == {False}
