@@ -211,3 +211,18 @@ def test_large_topics_are_split_on_the_executors(spark, relayed_in_passes, monke
     monkeypatch.setattr(kmeans, "SMALL_GROUP_DOCS", 5)
     assert topic_tree.grow(topic_vectors(spark, 16), 2).costs == pytest.approx(expected)
     assert set(relayed_in_passes) == {False}
+
+
+def test_the_tagger_stores_no_row_per_word(spark, lexicon, monkeypatch):
+    rows = [(1, ["the", "cat", "runs"]), (2, [" "]), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
+    stored, checkpoint = set(), type(docs).checkpoint
+
+    def record(table):
+        stored.update(table.columns)
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(docs), "checkpoint", record)
+    tagged = tagging.tag_in_context(docs, lexicon, {}).select("token", "word_tag")
+    assert_rows(tagged, [("the", "u"), ("cat", "n"), ("runs", "v")])
+    assert "token_pos" not in stored
