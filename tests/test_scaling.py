@@ -226,3 +226,12 @@ def test_the_tagger_stores_no_row_per_word(spark, lexicon, monkeypatch):
     tagged = tagging.tag_in_context(docs, lexicon, {}).select("token", "word_tag")
     assert_rows(tagged, [("the", "u"), ("cat", "n"), ("runs", "v")])
     assert "token_pos" not in stored
+
+
+def test_tagging_by_cues_shuffles_only_whole_texts(spark, lexicon, capsys):
+    rows = [(1, ["cat", "by", ":", "Zub", "7"])]
+    docs = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
+    tagged = tagging.tag_in_context(docs, lexicon, {"by": "nr"})
+    assert shuffled_columns(tagged, capsys) == [["doc_id", "tokens"]]
+    sources = [("cat", "lexicon"), ("by", "context"), ("Zub", "cue"), ("7", "numeral")]
+    assert_rows(tagged.select("token", "tag_source"), sources)
