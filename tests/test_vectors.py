@@ -164,3 +164,30 @@ def test_silhouette_is_null_where_it_is_undefined(spark, tmp_path, values):
     )
     assert {row[2:] for row in rows_of(vectors.silhouette(spark, made.path))} == {(None, None)}
     assert vectors.approx_silhouette(spark, made.path).first().approx_silhouette is None
+
+
+def test_silhouette_measures_only_clusters_that_may_be_nearest(spark, monkeypatch):
+    n_pairs, measure = spark.sparkContext.accumulator(0), silhouette.distance_sums
+
+    def count_pairs(left, right, both_ways):
+        n_pairs.add(len(left.matrix) * len(right.matrix))
+        return measure(left, right, both_ways)
+
+    monkeypatch.setattr(silhouette, "distance_sums", count_pairs)
+    rng = np.random.default_rng(4)
+    clusters = np.append(np.arange(2999) % 12, 12)
+    matrix = rng.normal(size=(3000, 6)) + rng.normal(0, 2, (13, 6))[clusters]
+    matrix[::500] *= 100
+    matrix[clusters == 1] = matrix[1]
+    scores = plain.silhouettes(matrix, clusters)
+    means = [(c, sum(clusters == c), scores[clusters == c].mean()) for c in range(13)]
+    scored = silhouette.exact(frame(spark, matrix, clusters))
+    assert_rows(scored, [(*row, scores.mean()) for row in means])
+    assert n_pairs.value < 0.2 * len(matrix) ** 2
+
+
+def test_mirrored_patches_give_the_sums_of_all_distances():
+    matrix, clusters = np.random.default_rng(5).normal(size=(1300, 3)), np.arange(1300) // 500
+    members = silhouette.Members(matrix, clusters, np.ones(1300))
+    expected = [np.bincount(clusters, plain.distances(matrix, point)) for point in matrix]
+    assert silhouette.distance_sums(members, members)[0] == pytest.approx(np.array(expected))

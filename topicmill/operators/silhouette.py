@@ -17,18 +17,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.kernels.arrow import to_batch, to_numpy
-from topicmill.kernels.distances import Members, distance_sums
+from topicmill.kernels.distances import Members, distance_sum_bounds, distance_sums, moment_sums
+from topicmill.kernels.rows import sq_lengths
 from topicmill.operators.neighbors import merge_copies
 from topicmill.plans import grid
 from topicmill.plans.blocks import arrow_schema
-from topicmill.plans.joins import broadcast_slices, fits_broadcast, lookup, reusable, with_totals
+from topicmill.plans.joins import (
+    broadcast_limit,
+    broadcast_slices,
+    fits_broadcast,
+    lookup,
+    reusable,
+    with_totals,
+)
 from topicmill.plans.tiles import map_tiles
 from topicmill.plans.workspace import cores, materialize, materialize_with, task_count
 
 POINT = ["doc_id", "cluster", "weight"]
 DISTANCE_SUM = "doc_id long, cluster long, weight long, other long, total double"
 MIN_TILE_SIDE = 256
-MAX_TILE_SIDE = 32_000
+MAX_TILE_SIDE = 64_000
+# The kinds of rows in a cell of tiles; visitors are measured against its members only.
+MEMBER, VISITOR = 0, 1
+# Bounds are taken apart for the members between these multiples of a cluster's mean squared
+# radius, so that a few outliers do not loosen them.
+SHELLS = (1, 2, 8)
+POINTS_PER_STEP = 1024
 # Bounds the points-by-clusters matrix of sums that a task holds.
 SUMS_PER_TASK = 4_000_000
 FIRST_SAMPLE = 4000
@@ -63,28 +77,101 @@ def _scores(sums: DataFrame, sizes: DataFrame) -> DataFrame:
     return sized.groupBy(POINT).agg(score.alias("score"))
 
 
+def _shapes(points: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The clusters in order, their means, and the ``moment_sums`` of each of their shells."""
+    mean = "sum(weight * double(x)) / sum(weight)"
+    coordinates = (
+        points.select("cluster", "weight", F.posexplode("vec").alias("dim", "x"))
+        .groupBy("cluster", "dim")
+        .agg(F.expr(f"{mean} AS mean"), F.var_pop("x"))
+        .toArrow()
+        .sort_by([("cluster", "ascending"), ("dim", "ascending")])
+    )
+    clusters = np.unique(to_numpy(coordinates["cluster"]))
+    means, variances = (to_numpy(c).reshape(len(clusters), -1) for c in coordinates.columns[2:])
+    sq_radii, n_shells, width = variances.sum(axis=1), len(SHELLS) + 1, means.shape[1] + 2
+    ddl = "shell long, sums array<double>"
+    schema = arrow_schema(ddl)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in filter(len, batches):
+            own = clusters.searchsorted(to_numpy(batch["cluster"]))
+            offsets, weights = to_numpy(batch["vec"]) - means[own], to_numpy(batch["weight"])
+            is_beyond = sq_lengths(offsets)[:, None] > np.outer(sq_radii[own], SHELLS)
+            shells = own * n_shells + is_beyond.sum(axis=1)
+            for shell in np.unique(shells):
+                inside = shells == shell
+                sums[shell] = sums.get(shell, 0) + moment_sums(offsets[inside], weights[inside])
+        for shell, matrix in sums.items():
+            yield to_batch({"shell": [shell], "sums": matrix.reshape(1, -1)}, schema)
+
+    cells = points.mapInArrow(add_up, ddl).select("shell", F.posexplode("sums"))
+    shell, place, total = map(to_numpy, cells.groupBy("shell", "pos").sum("col").toArrow().columns)
+    moments = np.zeros((len(clusters), n_shells, width, width))
+    moments.put(shell * width**2 + place, total)
+    return clusters, means, moments
+
+
+def _in_needed_clusters(points: DataFrame) -> DataFrame:
+    """Each point as a member of its cluster's ``cell``, and as a visitor of the possibly nearest.
+
+    A cluster is left out only if its mean distance is certain to exceed that of another.
+    """
+    shared = points.sparkSession.sparkContext.broadcast(_shapes(points))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clusters, means, moments = shared.value
+        for some in (s for batch in batches for s in pa.table(batch).to_batches(POINTS_PER_STEP)):
+            matrix, bounds = to_numpy(some["vec"]), np.zeros((2, len(some), len(clusters)))
+            for at, (mean, shells) in enumerate(zip(means, moments)):
+                offsets, sizes = matrix - mean, shells[:, -1, -1]
+                for shell in np.flatnonzero(sizes):
+                    bounds[..., at] += distance_sum_bounds(offsets, shells[shell]) / sizes.sum()
+            is_own = to_numpy(some["cluster"])[:, None] == clusters
+            reached = np.where(is_own, np.inf, bounds[1]).min(axis=1, keepdims=True)
+            row, cell = np.nonzero(is_own | ~(bounds[0] > reached))
+            kinds = pa.array(np.where(is_own[row, cell], MEMBER, VISITOR), pa.int32())
+            yield some.take(row).append_column("cell", pa.array(cell)).append_column("kind", kinds)
+
+    return points.mapInArrow(place, points.selectExpr("*", "0L AS cell", "0 AS kind").schema)
+
+
+def _sum_tile(tile: pa.Table, n_first: int) -> Iterator[dict]:
+    """Rows of ``DISTANCE_SUM``: from the points of each part to the members in the other."""
+    parts = [part.sort_by("cluster") for part in (tile[:n_first], tile[n_first:]) if len(part)]
+    parts.sort(key=lambda part: part["kind"][0].as_py() == MEMBER)
+    members = [_members(part) for part in parts]
+    both_ways = len(parts) == 2 and parts[0]["kind"][0].as_py() == MEMBER
+    sums = distance_sums(members[0], members[-1], both_ways)
+    yield from map(_sum_rows, parts, reversed(members), sums)
+
+
 def exact(vectors: DataFrame) -> DataFrame:
     """Per ``cluster``: ``n_docs``, ``mean_silhouette`` and the ``overall_silhouette``.
 
-    The definition needs every distance, so the arithmetic is quadratic; beyond a few million
-    vectors use ``estimate``. Tiles give out only sums per point and cluster, never pairs.
+    A point is measured against all members of its own cluster and of every cluster that may be
+    its nearest. So the arithmetic is quadratic; beyond a few million vectors use ``estimate``.
+    Tiles give out only sums per point and cluster, never pairs.
     """
-    vectors = materialize(vectors)
+    spark = vectors.sparkSession
+    vectors, dims = materialize_with(vectors, F.max(F.size("vec")))
     sizes, n_docs, n_clusters = _sizes(vectors)
     if not 2 <= n_clusters < n_docs:
         undefined = F.lit(None).cast("double")
         return sizes.withColumns({"mean_silhouette": undefined, "overall_silhouette": undefined})
 
-    def sum_tile(tile: pa.Table, n_first: int) -> Iterator[dict]:
-        parts = [part.sort_by("cluster") for part in (tile[:n_first], tile[n_first:]) if len(part)]
-        members = [_members(part) for part in parts]
-        sums = distance_sums(members[0], members[-1], both_ways=len(parts) == 2)
-        yield from map(_sum_rows, parts, reversed(members), sums)
-
-    side = n_docs // math.isqrt(8 * cores(vectors.sparkSession))
-    side = min(side, MAX_TILE_SIDE, max(SUMS_PER_TASK // n_clusters, math.isqrt(SUMS_PER_TASK)))
-    points = merge_copies(vectors, "cluster", "vec").selectExpr("*", "0 AS cell", "0 AS kind")
-    sums = map_tiles(points, max(side, MIN_TILE_SIDE), sum_tile, DISTANCE_SUM)
+    points = merge_copies(vectors, "cluster", "vec")
+    n_moments = n_clusters * (len(SHELLS) + 1) * (dims + 2) ** 2
+    # Bounds pay only while the moments are fewer than the coordinates that they stand for.
+    if n_clusters > 2 and n_moments < min(n_docs * dims, broadcast_limit(spark) // 20):
+        placed, max_side = _in_needed_clusters(materialize(points)), MAX_TILE_SIDE
+        side = min(n_docs // (4 * cores(spark)), max_side // 4)
+    else:
+        placed, max_side = points.selectExpr("*", "0 AS cell", f"{MEMBER} AS kind"), None
+        side = n_docs // math.isqrt(8 * cores(spark))
+        side = min(side, MAX_TILE_SIDE, max(SUMS_PER_TASK // n_clusters, math.isqrt(SUMS_PER_TASK)))
+    sums = map_tiles(placed, max(side, MIN_TILE_SIDE), _sum_tile, DISTANCE_SUM, max_side)
     clusters = (
         _scores(sums, sizes)
         .groupBy("cluster")
