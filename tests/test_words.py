@@ -286,3 +286,16 @@ def test_frequent_term_estimates(spark, tables):
     for term, estimate, n_total, on_stop_list in rows:
         assert counts[term] >= 0.001 * total and abs(estimate - counts[term]) <= 0.0005 * total
         assert (n_total, on_stop_list) == (total, term in stop)
+
+
+def test_the_tagger_learns_from_each_distinct_word_and_pair_once(spark):
+    texts = [(n, ["the", " ", "cat", "Zub", "."]) for n in range(50)] + [(50, None)]
+    entries = [("the", 9, "u"), ("cat", 5, "n"), ("hat", 5, "n")]
+    examples, pairs = tagging._listed_examples(
+        spark.createDataFrame(texts, "doc_id long, tokens array<string>"),
+        spark.createDataFrame(entries, "term string, freq long, word_tag string"),
+    )
+    assert_rows(examples.select("token", "tag"), [("the", "u"), ("cat", "n"), (".", "w")])
+    assert rows_of(pairs.select("n")) == [(50,)] * 4
+    expected = [(0, "0:the", "n", 1), (1, "1:cat", "u", 1), (1, "1:Zub", "n", 1)]
+    assert_rows(tagging._neighbor_counts(pairs.union(pairs)), expected)

@@ -24,6 +24,9 @@ NUMERAL_TAG, SIGN_TAG = "m", "w"
 WORD = ["doc_id", "token_pos"]
 # What a word carries through decoding, so that the result needs no join with the words.
 DETAILS = ["token", "word_tag", "in_lexicon", "rule", "fixed"]
+EXAMPLE = [*WORD, "token", "tag", "sign", "word_tag", "in_lexicon", "freq", "by_hand"]
+# Two neighbouring words with their tags, where known, and how often they meet.
+PAIR = ["token", "word_after", "tag", "next_tag", "n"]
 TOKENS_PER_TASK = 500_000
 # What hints at a word's tag, and how many sightings of the clue weigh as much as the tag's share.
 CLUES = {
@@ -54,21 +57,26 @@ def _translate(key: Column, meanings: Mapping[str, str]) -> Column:
     return result
 
 
-def _dealt(docs: DataFrame) -> DataFrame:
-    """The stored texts, dealt out whole. Their words get rows only inside these partitions."""
+def _is_word(token: Column | str) -> Column:
+    return F.regexp_like(token, F.lit(r"[\p{L}\p{N}]"))
+
+
+def _stored(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored texts, and these dealt out whole, so that their words need not be shuffled."""
     docs, n_tokens = materialize_with(docs.select("doc_id", "tokens"), F.sum(F.size("tokens")))
-    return docs.repartition(task_count(docs.sparkSession, n_tokens or 0, TOKENS_PER_TASK), "doc_id")
+    n_tasks = task_count(docs.sparkSession, n_tokens or 0, TOKENS_PER_TASK)
+    return docs, docs.repartition(n_tasks, "doc_id")
 
 
-def _in_context(docs: DataFrame, lexicon: DataFrame, cues: Mapping[str, str]) -> DataFrame:
+def _in_context(dealt: DataFrame, lexicon: DataFrame, cues: Mapping[str, str]) -> DataFrame:
     """``tag_from_lexicon`` without white space, with neighbours and the tags that rules give."""
     in_text = Window.partitionBy("doc_id").orderBy("token_pos")
-    is_word = F.col("token").rlike(r"[\p{L}\p{N}]")
+    is_word = _is_word("token")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     last_word = F.last(F.when(is_word, F.col("token")), ignorenulls=True).over(earlier)
     is_numeral = F.col("word_tag").isNull() & F.col("token").rlike(r"^\p{N}+\z")
     return (
-        tag_from_lexicon(_dealt(docs), lexicon)
+        tag_from_lexicon(dealt, lexicon)
         .where(text.strip("token") != "")
         .withColumns(
             {
@@ -82,11 +90,57 @@ def _in_context(docs: DataFrame, lexicon: DataFrame, cues: Mapping[str, str]) ->
     )
 
 
-def _examples(words: DataFrame, tag: Column, by_hand: bool) -> DataFrame:
-    """The words whose ``tag`` is known, with the ``next_tag`` if that is known too."""
+def _listed_examples(docs: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the lexicon tags in the texts: each distinct word, and each distinct ``PAIR``.
+
+    The lexicon gives a word the same tag everywhere, so words are counted first and tagged after.
+    """
+    words = docs.select(F.filter("tokens", lambda token: text.strip(token) != "").alias("words"))
+    pairs = materialize(
+        words.select("words", F.posexplode_outer("words").alias("place", "token"))
+        .where("token is not null")
+        .groupBy("token", F.get("words", F.col("place") + 1).alias("word_after"))
+        .agg(F.count("*").alias("n"))
+    )
+    used = pairs.groupBy(F.col("token").alias("term")).agg(F.count("*").alias("n_pairs"))
+    listed = reusable(
+        lookup(used, lexicon.select("term", "freq", "word_tag"), ["term"], "left")
+        .withColumnRenamed("term", "token")
+        .withColumn("sign", F.when(~_is_word("token"), SIGN_TAG))
+        .withColumn("tag", F.coalesce("sign", "word_tag"))
+        .where("tag is not null")
+    )
+    for word, tag in (("token", "tag"), ("word_after", "next_tag")):
+        tags = listed.select("token", "tag", "n_pairs").toDF(word, tag, "n_pairs")
+        pairs = lookup(pairs, tags, [word], "left", uses="n_pairs").drop("n_pairs")
+    flags = {"in_lexicon": F.isnotnull("freq"), "by_hand": F.lit(False)}
+    examples = listed.withColumns(flags | dict.fromkeys(WORD, F.lit(None)))
+    return examples.select(EXAMPLE), pairs.select(PAIR)
+
+
+def _hand_examples(words: DataFrame, given: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each use of a word that was ``given`` a tag, and of a ``PAIR``."""
     next_tag = F.lead("tag").over(Window.partitionBy("doc_id").orderBy("token_pos"))
-    known = words.withColumn("tag", tag).withColumn("next_tag", next_tag)
-    return known.where("tag is not null").withColumn("by_hand", F.lit(by_hand))
+    taught = materialize(
+        words.join(given, WORD)
+        .withColumn("tag", F.coalesce("sign", "tag"))
+        .withColumns({"next_tag": next_tag, "by_hand": F.lit(True), "n": F.lit(1)})
+        .select(*dict.fromkeys([*EXAMPLE, *PAIR]))
+    )
+    return taught.where("tag is not null").select(EXAMPLE), taught.select(PAIR)
+
+
+def _neighbor_counts(pairs: DataFrame) -> DataFrame:
+    """For the first two ``kind``s of clue: the ``n`` distinct words per ``term`` and ``tag``."""
+    sides = (
+        pairs.repartition("token", "word_after")
+        .selectExpr("token", "word_after", "posexplode(array(next_tag, tag)) AS (kind, tag)")
+        .dropna()
+        .distinct()
+    )
+    term = F.expr("concat(kind, ':', if(kind = 0, token, word_after)) AS term")
+    words = sides.where(_is_word(F.expr("if(kind = 0, word_after, token)")))
+    return words.groupBy("kind", term, "tag").agg(F.count("*").alias("n"))
 
 
 def _clue_terms(clues: Mapping[str, int]) -> str:
@@ -101,7 +155,7 @@ def _clues(words: DataFrame, clues: Mapping[str, int], *columns: str) -> DataFra
     return found.where("term is not null")
 
 
-def _evidence(examples: DataFrame, clues: Mapping[str, int]) -> DataFrame:
+def _evidence(examples: DataFrame, neighbors: DataFrame, clues: Mapping[str, int]) -> DataFrame:
     """Per clue and ``tag``, as ``value``: how much the clue raises the tag's log odds.
 
     A clue counts once per distinct word that shows it, because unknown words resemble rare words
@@ -113,11 +167,14 @@ def _evidence(examples: DataFrame, clues: Mapping[str, int]) -> DataFrame:
     witness = F.when(is_word_itself, F.concat_ws(" ", *WORD)).otherwise(F.col("token"))
     peers = F.struct("kind", F.when(is_word_itself, F.col("listed_as")).alias("listed_as"))
     columns = [*WORD, "token", "tag", "by_hand", f"{LISTED_AS} AS listed_as"]
+    alone = examples.withColumns(dict.fromkeys(["word_before", "word_after"], F.lit(None)))
+    neighbors = neighbors.withColumn("listed_as", F.lit(None).cast("string"))
     counts = materialize(
-        _clues(examples.where("sign is null"), clues, *columns)
+        _clues(alone.where("sign is null"), clues, *columns)
         .where(F.col("by_hand") | (F.col("kind") < len(CLUES)))
         .groupBy(peers.alias("peers"), "term", "tag")
         .agg(F.count_distinct(witness).alias("n"))
+        .union(neighbors.select(peers, "term", "tag", "n"))
     )
     shares = counts.groupBy("peers", "tag").agg(
         F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY peers) AS share")
@@ -128,34 +185,30 @@ def _evidence(examples: DataFrame, clues: Mapping[str, int]) -> DataFrame:
 
 
 def _sequence_model(
-    examples: DataFrame, rule_tags: set[str]
+    examples: DataFrame, pairs: DataFrame, rule_tags: set[str]
 ) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The tags, their log counts of distinct words, and how much likelier each follows each.
 
     That is one figure per tag or pair of tags, whatever the size of the corpus.
     """
     word = F.when(F.col("sign").isNull(), F.col("token"))
-    by_tags = examples.groupingSets([["tag"], ["tag", "next_tag"]], "tag", "next_tag")
-    counts = by_tags.agg(F.grouping("next_tag"), F.count("*"), F.count_distinct(word)).collect()
-    tags = sorted({*rule_tags, *(row.tag for row in counts)})
-    n_words, n_pairs = np.zeros(len(tags)), np.ones((len(tags), len(tags)))
-    for tag, next_tag, is_total, n, n_distinct in counts:
-        if is_total:
-            n_words[tags.index(tag)] = n_distinct
-        elif next_tag is not None:
-            n_pairs[tags.index(tag), tags.index(next_tag)] += n
+    distinct = dict(examples.groupBy("tag").agg(F.count_distinct(word)).collect())
+    tags = sorted({*rule_tags, *distinct})
+    n_words, n_pairs = np.array([distinct.get(tag, 0) for tag in tags]), np.ones((len(tags),) * 2)
+    for tag, next_tag, n in pairs.groupBy("tag", "next_tag").sum("n").dropna().collect():
+        n_pairs[tags.index(tag), tags.index(next_tag)] += n
     by_chance = np.outer(n_pairs.sum(axis=1), n_pairs.sum(axis=0)) / n_pairs.sum()
     return tags, np.log(n_words + 1e-30), np.log(n_pairs / by_chance)
 
 
 def _decode(
-    words: DataFrame, examples: DataFrame, clues: Mapping[str, int], rule_tags: set[str]
+    words: DataFrame, evidence: DataFrame, clues: Mapping[str, int], sequences: tuple
 ) -> DataFrame:
     """A ``guess`` for each word, given the ``fixed`` tags; null if the examples allow none.
 
     Words are scored and decoded in the partitions of their texts, and keep their ``DETAILS``.
     """
-    tags, priors, transitions = _sequence_model(examples, rule_tags)
+    tags, priors, transitions = sequences
     names = F.array(*map(F.lit, tags))
     learnt = arrays.literal([tag if n >= 0 else None for tag, n in zip(tags, priors)], "string")
 
@@ -179,7 +232,7 @@ def _decode(
     def number(tag: str) -> Column:
         return (F.array_position(names, F.col(tag)) - 1).alias("label_no")
 
-    model = _evidence(examples, clues).select("term", number("tag"), "value")
+    model = evidence.select("term", number("tag"), "value")
     keys, needed = [*WORD, *DETAILS], f"if(fixed is null, {_clue_terms(clues)}, null)"
     hints = words.selectExpr(*keys, f"posexplode_outer({needed}) AS (kind, term)")
     copies = "int(count_if(coalesce(kind, 0) = 0))"
@@ -214,17 +267,18 @@ def tag_in_context(
     one; being a ``numeral``; the ``lexicon``; or the ``context``.
     """
     lexicon, by_rule = reusable(lexicon), F.coalesce("sign", "cue", "numeral")
-    words = _in_context(docs, lexicon, cues)
+    docs, dealt = _stored(docs)
+    words = _in_context(dealt, lexicon, cues)
     clues, fixed = CLUES, F.coalesce(by_rule, "word_tag")
-    examples = _examples(words, F.coalesce("sign", "word_tag"), by_hand=False)
+    examples, pairs = _listed_examples(docs, lexicon)
     if hand_tagged is not None:
         given = hand_tagged.select("doc_id", F.posexplode("tags").alias("token_pos", "tag"))
-        taught = _in_context(hand_tagged, lexicon, cues).join(given, WORD)
-        taught = materialize(_examples(taught, F.coalesce("sign", "tag"), by_hand=True))
-        examples = examples.unionByName(taught)
+        taught = _hand_examples(_in_context(_stored(hand_tagged)[1], lexicon, cues), given)
+        examples, pairs = map(DataFrame.union, (examples, pairs), taught)
         if not given.dropna().isEmpty():
             clues, fixed = CLUES | HAND_CLUES, by_rule
-    rule_tags = {SIGN_TAG, NUMERAL_TAG, *cues.values()}
+    sequences = _sequence_model(examples, pairs, {SIGN_TAG, NUMERAL_TAG, *cues.values()})
+    evidence = _evidence(examples, _neighbor_counts(pairs), clues)
     rule = F.coalesce(*(F.when(F.isnotnull(name), name) for name in ("sign", "cue", "numeral")))
     words = words.where("doc_id is not null").withColumns({"fixed": fixed, "rule": rule})
     source = (
@@ -233,7 +287,7 @@ def tag_in_context(
         .when(F.col("guess").isNotNull(), "context")
     )
     return (
-        _decode(words, examples, clues, rule_tags)
+        _decode(words, evidence, clues, sequences)
         .where("rule is distinct from 'sign'")
         .withColumn("guess", F.coalesce("fixed", "guess"))
         .select(
