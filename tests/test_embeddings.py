@@ -112,3 +112,20 @@ def test_the_size_of_the_cluster_does_not_change_the_vectors(spark, built, monke
         return np.array(column(records(trained.docs, "doc_id"), "vec"))
 
     assert train(2) == pytest.approx(train(7), abs=1e-4)
+
+
+def test_repeats_are_found_for_many_batches_at_once(monkeypatch):
+    rng, sorted_together, find = np.random.default_rng(0), [], descent.find_repeats
+
+    def record(rows):
+        sorted_together.append(len(rows))
+        return find(rows)
+
+    monkeypatch.setattr(descent, "find_repeats", record)
+    text = kernel_rows(pa.table({"features": rng.integers(900, size=(256, 20)).tolist()}))
+    for batch in descent.batches(text, 2, rng):
+        for rows, repeats in zip(batch.rows, batch.repeats):
+            uses = np.zeros((900, 1), np.float32)
+            descent.move(uses, repeats, np.ones(rows.size, np.float32), reach=1000)
+            assert uses.ravel().tolist() == np.bincount(rows.ravel(), minlength=900).tolist()
+    assert sorted_together == [10, 10, 10]
