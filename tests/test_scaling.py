@@ -4,6 +4,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import plain
@@ -11,7 +12,7 @@ from tests.support import assert_rows
 from topicmill.kernels import distances, pivots
 from topicmill.kernels.rows import DenseRows
 from topicmill.operators import kmeans, mixture, neighbors, tagging, topic_tree
-from topicmill.plans import blocks, models
+from topicmill.plans import blocks, models, shards
 
 
 @pytest.fixture
@@ -235,3 +236,40 @@ def test_tagging_by_cues_shuffles_only_whole_texts(spark, lexicon, capsys):
     assert shuffled_columns(tagged, capsys) == [["doc_id", "tokens"]]
     sources = [("cat", "lexicon"), ("by", "context"), ("Zub", "cue"), ("7", "numeral")]
     assert_rows(tagged.select("token", "tag_source"), sources)
+
+
+def test_a_model_of_many_cells_is_not_held_by_every_worker(spark, relayed_in_passes, monkeypatch):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(shards, "BROADCAST_CELLS", 100)
+    kmeans.fit(topic_vectors(spark, 80), 10, 4, kmeans.Stopping(1))
+    assert relayed_in_passes == [False]
+
+
+def with_peak(step):
+    tracemalloc.start()
+    result = step()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return result, peak
+
+
+def nearest_of_one_term_centers(terms, k):
+    block = blocks.Block.of(pa.table({"doc_id": terms, "features": terms[:, None].tolist()}))
+    ones = np.ones((1, k))
+    centers = kmeans._Centers(kmeans._Runs([(k, 1)], 1), np.ones((1, 1), bool), ones, ones)
+    cells = {"column": np.arange(k), "slot": np.arange(k), "value": ones[0]}
+    (_, labels, _), peak = with_peak(lambda: next(centers.nearest(block, cells)))
+    return labels, peak
+
+
+def test_distances_are_held_for_few_texts_at_a_time():
+    terms = np.arange(50_000) % 180
+    labels, peak = nearest_of_one_term_centers(terms, 180)
+    assert np.array_equal(labels, terms) and peak < 30e6
+
+
+def test_partial_sums_are_added_in_little_memory():
+    cells = {"feature": np.arange(50_000), "slot": np.zeros(50_000, int), "value": np.ones(50_000)}
+    batch = pa.record_batch(shards.in_shards(cells, 1)).take([0] * 60)
+    sums, peak = with_peak(lambda: shards.add_cells([batch]))
+    assert sums["value"].tolist() == [60] * 50_000 and peak < 40e6
