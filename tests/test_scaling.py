@@ -273,3 +273,16 @@ def test_partial_sums_are_added_in_little_memory():
     batch = pa.record_batch(shards.in_shards(cells, 1)).take([0] * 60)
     sums, peak = with_peak(lambda: shards.add_cells([batch]))
     assert sums["value"].tolist() == [60] * 50_000 and peak < 40e6
+
+
+def test_the_waves_of_a_topic_tree_do_not_store_the_vectors_again(spark, monkeypatch):
+    vectors = topic_vectors(spark, 24)
+    stored, checkpoint = [], type(vectors).checkpoint
+
+    def record(table):
+        stored.extend(table.columns)
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(vectors), "checkpoint", record)
+    assert len(topic_tree.grow(vectors, 3).splits) == 2
+    assert stored.count("features") == 2

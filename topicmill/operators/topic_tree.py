@@ -5,6 +5,7 @@ A group is named by its *path*, the sides taken from the top, where side 0 holds
 are split together, in waves, and the order of the splits is settled afterwards from their costs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from topicmill.functions import arrays
 from topicmill.operators import kmeans
 from topicmill.plans.joins import lookup
-from topicmill.plans.workspace import materialize, materialize_afresh
+from topicmill.plans.workspace import materialize, materialize_afresh, materialize_with, task_count
 
 # Stands in for a feature that every document has once, so that its sum is a group's size.
 COUNTER = -1
+ENTRIES_PER_TASK = 4_000_000
 
 
 def _entries(placed: DataFrame, *columns: str) -> DataFrame:
@@ -38,10 +40,12 @@ def _costs(placed: DataFrame) -> dict[str, float]:
 
 
 def _split(placed: DataFrame, paths: list[str], n_starts: int, seed: int) -> DataFrame:
-    """Lengthen these paths by a side, except in groups without two distinct vectors."""
+    """``(doc_id, path)`` with a side added to these paths, if they have two distinct vectors."""
     chosen = placed.where(F.col("path").isin(paths))
-    sides = kmeans.cluster_groups(chosen, "path", 2, n_starts, seed=seed)
-    sided = materialize_afresh(placed.join(sides.select("doc_id", "cluster_id"), "doc_id", "left"))
+    sides = kmeans.cluster_groups(chosen, "path", 2, n_starts, seed=seed, in_place=True)
+    # A row per document must not be broadcast in every wave, even while it would fit.
+    sides = sides.select("doc_id", "cluster_id").hint("merge")
+    sided = materialize_afresh(placed.select("doc_id", "path").join(sides, "doc_id", "left"))
     firsts = (
         sided.groupBy("path")
         .agg(F.min_by("cluster_id", "doc_id").alias("first"), F.max("cluster_id").alias("last"))
@@ -50,7 +54,7 @@ def _split(placed: DataFrame, paths: list[str], n_starts: int, seed: int) -> Dat
     side = (F.col("cluster_id") != F.col("first")).cast("int").cast("string")
     # There is one row per group of the tree.
     longer = sided.join(F.broadcast(firsts), "path", "left")
-    return longer.withColumn("path", F.concat_ws("", "path", side)).select(*placed.columns)
+    return longer.select("doc_id", F.concat_ws("", "path", side).alias("path"))
 
 
 def _group_of(groups: list[str]) -> Column:
@@ -120,20 +124,41 @@ class TopicTree:
         )
 
 
-def grow(vectors: DataFrame, n_groups: int, n_starts: int = 3, seed: int = 1) -> TopicTree:
-    """Split sparse vectors until there are ``n_groups``, or no group has two distinct vectors."""
-    placed = materialize(vectors.select("doc_id", "features", "values", F.lit("").alias("path")))
+def _grow(held: DataFrame, by_id: Callable, n_groups: int, n_starts: int, seed: int) -> TopicTree:
+    """The tree of vectors that are ``held`` in the layout which ``by_id`` gives to a table."""
+    placed = held.withColumn("path", F.lit(""))
     costs, tried, splits = _costs(placed), set(), []
     waiting = list(costs)
     while waiting and len(splits) + 1 < n_groups:
         waiting.sort(key=lambda path: (-costs[path], path))
         if waiting[0] not in tried:
             wave = [path for path in waiting[: n_groups - 1 - len(splits)] if path not in tried]
-            placed = _split(placed, wave, n_starts, seed)
+            paths = by_id(_split(placed, wave, n_starts, seed))
+            placed = held.join(paths.hint("merge"), "doc_id", "left").fillna("", "path")
             costs |= _costs(placed.where(~F.col("path").isin(list(costs))))
             tried.update(wave)
         path = waiting.pop(0)
         if f"{path}0" in costs:
             splits.append(path)
             waiting += [f"{path}0", f"{path}1"]
-    return TopicTree(placed, costs, splits)
+    return TopicTree(materialize_afresh(placed), costs, splits)
+
+
+def grow(vectors: DataFrame, n_groups: int, n_starts: int = 3, seed: int = 1) -> TopicTree:
+    """Split sparse vectors until there are ``n_groups``, or no group has two distinct vectors.
+
+    The vectors are dealt out once. A wave stores and moves only the documents' new paths.
+    """
+    stored, n_entries = materialize_with(
+        vectors.select("doc_id", "features", "values"), F.sum(F.size("features") + 1)
+    )
+    n_tasks = task_count(vectors.sparkSession, n_entries or 0, ENTRIES_PER_TASK)
+
+    def by_id(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
+
+    held = by_id(stored).persist()
+    try:
+        return _grow(held, by_id, n_groups, n_starts, seed)
+    finally:
+        held.unpersist()
