@@ -181,3 +181,11 @@ def test_indices_hold_for_tens_of_billions_of_rows(spark):
     scores = agreement.adjusted_indices(spark.createDataFrame(cells, CELLS)).first()
     assert scores.adjusted_rand == pytest.approx(0.25)
     assert scores.expected_mutual_info * 2 * scores.n_docs == pytest.approx(1, rel=1e-3)
+
+
+def test_blocks_of_uneven_partitions_get_a_task_each(spark, monkeypatch):
+    monkeypatch.setattr("topicmill.plans.blocks.BLOCK_ENTRIES", 20)
+    docs = spark.range(320, numPartitions=4).selectExpr("id AS doc_id", "array(0L, 1L) AS features")
+    held = HeldBlocks(pack(docs.where("doc_id >= 240")))
+    tasks = held.rows(aligned=True).selectExpr("spark_partition_id()").collect()
+    assert len(set(tasks)) == held.n_blocks == 8
