@@ -129,3 +129,33 @@ def test_repeats_are_found_for_many_batches_at_once(monkeypatch):
             descent.move(uses, repeats, np.ones(rows.size, np.float32), reach=1000)
             assert uses.ravel().tolist() == np.bincount(rows.ravel(), minlength=900).tolist()
     assert sorted_together == [10, 10, 10]
+
+
+@pytest.fixture
+def in_twelve_blocks(spark, monkeypatch):
+    """Made-up texts that all use the same 30 words."""
+    monkeypatch.setattr(embeddings, "WORDS_FOR_ONE_BLOCK", 50)
+    rng = np.random.default_rng(0)
+    texts = [[f"w{n}" for n in rng.permutation(30)] for _ in range(240)]
+    return spark.createDataFrame(enumerate(texts), "doc_id long, words array<string>")
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 0], ids=["words broadcast", "words joined"])
+def test_a_team_of_blocks_gives_one_copy_of_a_word(in_twelve_blocks, monkeypatch, limit):
+    n_copies, average = [], embeddings._average_copies
+
+    def count_copies(trained, n_teams):
+        n_copies.append(trained.where("block_id is null").count())
+        return average(trained, n_teams)
+
+    def train() -> np.ndarray:
+        trained = embeddings.paragraph_vectors(in_twelve_blocks, embeddings.Training(8, merges=2))
+        return np.array(column(records(trained.docs, "doc_id"), "vec"))
+
+    monkeypatch.setattr(embeddings, "_average_copies", count_copies)
+    expected = train()
+    monkeypatch.setattr("topicmill.plans.models.broadcast_limit", lambda _: limit)
+    monkeypatch.setattr(embeddings, "FEW_TEAMS", 2)
+    monkeypatch.setattr(embeddings, "cores", lambda _: 2)
+    assert train() == pytest.approx(expected, abs=1e-4)
+    assert n_copies == [360, 360, 60, 60]
