@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests import plain
 from tests.small_tables import FILLERS, ODD_TEXTS, TOPICS, han
 from tests.support import Tables, assert_rows, records, rows_of, text_lines
+from tests.test_scaling import shuffled_columns
 from topicmill.jobs import features, news, notes, words
 from topicmill.kernels.cuts import cut, prefix_table
 from topicmill.kernels.viterbi import best_labels
@@ -299,3 +300,10 @@ def test_the_tagger_learns_from_each_distinct_word_and_pair_once(spark):
     assert rows_of(pairs.select("n")) == [(50,)] * 4
     expected = [(0, "0:the", "n", 1), (1, "1:cat", "u", 1), (1, "1:Zub", "n", 1)]
     assert_rows(tagging._neighbor_counts(pairs.union(pairs)), expected)
+
+
+def test_pairs_without_hand_tags_are_counted_where_they_lie(spark, capsys):
+    rows = [("the", "cat", "u", "n", 7), ("the", "hat", "u", "n", 2), ("hat", None, "n", None, 2)]
+    counts = tagging._neighbor_counts(spark.createDataFrame(rows, tagging.PAIR), may_repeat=False)
+    assert not any("word_after" in columns for columns in shuffled_columns(counts, capsys))
+    assert_rows(counts, [(0, "0:the", "n", 2), (1, "1:cat", "u", 1), (1, "1:hat", "u", 1)])

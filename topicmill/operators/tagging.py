@@ -130,14 +130,13 @@ def _hand_examples(words: DataFrame, given: DataFrame) -> tuple[DataFrame, DataF
     return taught.where("tag is not null").select(EXAMPLE), taught.select(PAIR)
 
 
-def _neighbor_counts(pairs: DataFrame) -> DataFrame:
+def _neighbor_counts(pairs: DataFrame, may_repeat: bool = True) -> DataFrame:
     """For the first two ``kind``s of clue: the ``n`` distinct words per ``term`` and ``tag``."""
-    sides = (
-        pairs.repartition("token", "word_after")
-        .selectExpr("token", "word_after", "posexplode(array(next_tag, tag)) AS (kind, tag)")
-        .dropna()
-        .distinct()
-    )
+    both = ["token", "word_after", "posexplode(array(next_tag, tag)) AS (kind, tag)"]
+    if may_repeat:
+        sides = pairs.repartition("token", "word_after").selectExpr(*both).dropna().distinct()
+    else:
+        sides = pairs.selectExpr(*both).dropna()
     term = F.expr("concat(kind, ':', if(kind = 0, token, word_after)) AS term")
     words = sides.where(_is_word(F.expr("if(kind = 0, word_after, token)")))
     return words.groupBy("kind", term, "tag").agg(F.count("*").alias("n"))
@@ -278,7 +277,7 @@ def tag_in_context(
         if not given.dropna().isEmpty():
             clues, fixed = CLUES | HAND_CLUES, by_rule
     sequences = _sequence_model(examples, pairs, {SIGN_TAG, NUMERAL_TAG, *cues.values()})
-    evidence = _evidence(examples, _neighbor_counts(pairs), clues)
+    evidence = _evidence(examples, _neighbor_counts(pairs, hand_tagged is not None), clues)
     rule = F.coalesce(*(F.when(F.isnotnull(name), name) for name in ("sign", "cue", "numeral")))
     words = words.where("doc_id is not null").withColumns({"fixed": fixed, "rule": rule})
     source = (
