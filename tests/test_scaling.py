@@ -286,3 +286,8 @@ def test_the_waves_of_a_topic_tree_do_not_store_the_vectors_again(spark, monkeyp
     monkeypatch.setattr(type(vectors), "checkpoint", record)
     assert len(topic_tree.grow(vectors, 3).splits) == 2
     assert stored.count("features") == 2
+
+
+def test_candidates_with_few_terms_are_not_made_dense():
+    labels, peak = nearest_of_one_term_centers(np.arange(50_000), 180)
+    assert labels.tolist() == [*range(180), *[0] * 49_820] and peak < 30e6
