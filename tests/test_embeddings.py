@@ -159,3 +159,13 @@ def test_a_team_of_blocks_gives_one_copy_of_a_word(in_twelve_blocks, monkeypatch
     monkeypatch.setattr(embeddings, "cores", lambda _: 2)
     assert train() == pytest.approx(expected, abs=1e-4)
     assert n_copies == [360, 360, 60, 60]
+
+
+def test_inference_sends_the_words_straight_to_the_teams(in_twelve_blocks, monkeypatch):
+    trained = embeddings.paragraph_vectors(in_twelve_blocks, embeddings.Training(8, merges=1))
+    monkeypatch.setattr("topicmill.plans.models.BroadcastModel.__init__", never)
+    expected = records(trained.infer(in_twelve_blocks), "doc_id")
+    monkeypatch.setattr(embeddings, "FEW_TEAMS", 2)
+    monkeypatch.setattr(embeddings, "cores", lambda _: 2)
+    assert records(trained.infer(in_twelve_blocks), "doc_id") == expected
+    assert len(expected) == 240 and all(any(row["vec"]) for row in expected)
