@@ -291,3 +291,13 @@ def test_the_waves_of_a_topic_tree_do_not_store_the_vectors_again(spark, monkeyp
 def test_candidates_with_few_terms_are_not_made_dense():
     labels, peak = nearest_of_one_term_centers(np.arange(50_000), 180)
     assert labels.tolist() == [*range(180), *[0] * 49_820] and peak < 30e6
+
+
+def test_a_pass_hands_python_few_blocks_at_a_time(spark, monkeypatch):
+    def sizes(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 20)
+    docs = spark.range(60, numPartitions=1).selectExpr("id AS doc_id", "array(0d, 1d) AS vec")
+    with blocks.HeldBlocks(blocks.pack(docs)) as held:
+        assert_rows(held.rows().mapInArrow(sizes, "n long"), [(1,)] * 6)
